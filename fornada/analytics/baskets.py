@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fornada.functions.money import euros
 from fornada.functions.periods import period_start
 from fornada.operators.co_occurrence import frequent_pairs
+from fornada.operators.frames import sums
 from fornada.operators.joins import lookup
 from fornada.operators.order_statistics import value_at, value_ranks
 from fornada.plans.star import document_values
@@ -24,11 +25,11 @@ def basket_figures(facts: DataFrame) -> DataFrame:
         {"month_start": period_start(F.col("sale_date"), "month"), "value": euros("cents")}
     )
     group = ["store_id", "month_start"]
-    sums = [F.sum(name).alias(name) for name in ("cents", "num_lines")]
+    ranks = value_ranks(documents, group, "value", *sums("cents", "num_lines"))
     middle = (F.col("group_size") + 1) / 2
     median = (value_at("value", F.floor(middle)) + value_at("value", F.ceil(middle))) / 2
     count, total = F.sum("copies"), euros(F.sum("cents"))
-    return value_ranks(documents, group, "value", *sums).groupBy(*group).agg(
+    return ranks.groupBy(*group).agg(
         count.alias("num_documents"),
         total.alias("total_sales"),
         (F.sum("num_lines") / count).alias("avg_lines"),

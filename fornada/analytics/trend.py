@@ -1,4 +1,4 @@
-"""Daily series without gaps. They hold one row per store and day, so windows over them are small."""
+"""Daily series without gaps. With a row per store and day, windows over them are small."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ def fill_calendar(daily: DataFrame, first: Column, last: Column) -> DataFrame:
             "until": F.nvl2(F.lead("sale_date").over(by_store), "sale_date", last),
         }
     )
-    days = spans.withColumn("day", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
+    span = F.sequence(F.unix_date("since"), F.unix_date("until"))
+    days = spans.withColumn("day", F.explode(span))
     own_day = F.col("day") == F.unix_date("sale_date")
     return days.select(
         "store_id",

@@ -39,15 +39,15 @@ def sales_cents() -> Column:
 def two_decimals(number: Column) -> Column:
     """Print a double with two decimals by rounding its exact binary value, halves away from zero.
 
-    So 1.025, which is stored slightly low, prints as 1.02, and 0.125 as 0.13. Beyond 1e36 only
-    the first 17 digits are exact.
+    So 1.025, which is stored slightly low, prints as 1.02, and 0.125 as 0.13. Spark's formatter
+    stops at 17 digits, so it only gets the fraction, or numbers too large for a decimal (1e35).
     """
-    # format_number sends exact halves to the even side; they only occur at odd eighths.
-    exact_half = F.abs(number * 8) % 2 == 1
-    printed = F.format_number(F.when(exact_half, F.round(number, 2)).otherwise(number), 2)
-    # It also pads large integers with zeros, so those are put together from two 62-bit words.
-    high = (number / _WORD).cast("bigint").cast("decimal(18,0)")
-    low = (number % _WORD).cast("bigint")
-    digits = F.concat((high * _WORD + low).cast("string"), F.lit(".00"))
-    large = F.abs(number).between(2.0**53, 1e36)
-    return F.when(large, digits).otherwise(F.replace(printed, F.lit(",")))
+    size = F.abs(number)
+    fraction = size % 1
+    # The formatter sends exact halves to the even side; they only occur at odd eighths.
+    settled = F.when(fraction * 8 % 2 == 1, F.round(fraction, 2)).otherwise(fraction)
+    high, low = (size / _WORD).cast("bigint"), (size % _WORD).cast("bigint")
+    whole = (high.cast("decimal(17,0)") * _WORD + low).cast("decimal(35,0)")
+    exact = (whole + F.format_number(settled, 2).cast("decimal(3,2)")).cast("string")
+    digits = F.when(size < 1e35, exact).otherwise(F.replace(F.format_number(size, 2), F.lit(",")))
+    return F.concat(F.when(number < 0, "-").otherwise(""), digits)

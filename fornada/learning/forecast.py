@@ -39,12 +39,14 @@ def _extrapolate(daily: DataFrame, start: date, horizon: int) -> DataFrame:
 
     The level is the mean of the last 52 weeks. Each day is measured against the mean of its own
     52 weeks, so that growth does not pass for a pattern. The weekday factor is the mean of those
-    ratios, and the seasonal one is what the weekdays leave unexplained around the same time of year.
+    ratios, and the seasonal one is what the weekdays leave unexplained at that time of year.
     """
     store = Window.partitionBy("store_id")
-    history = fill_calendar(daily, F.col("sale_date"), F.lit(start - timedelta(days=1)))
-    ceiling = F.percentile("cents", _OUTLIER_QUANTILE).over(store)
     ago = F.datediff(F.lit(start), "sale_date")
+    # The history is a whole number of weeks, so that every weekday weighs the same in a level.
+    first_week = F.date_sub("sale_date", F.pmod(-ago, F.lit(7)))
+    history = fill_calendar(daily, first_week, F.lit(start - timedelta(days=1)))
+    ceiling = F.percentile("cents", _OUTLIER_QUANTILE).over(store)
     history = history.withColumns(
         {
             "cents": F.greatest(F.least("cents", ceiling), F.lit(0.0)),

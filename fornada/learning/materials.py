@@ -49,8 +49,9 @@ def predict_materials(examples: DataFrame, products: DataFrame) -> DataFrame:
     vectors = CountVectorizerModel.from_vocabulary(
         _commonest_clues(examples), "clues", "features", binary=True
     )
-    index = F.pmod(F.array_position(F.lit(classes), F.col("class")) - 1, F.lit(len(classes) + 1))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(examples.withColumn("label", index)))
+    place = F.array_position(F.lit(classes), F.col("class"))
+    training = examples.withColumn("label", F.when(place > 0, place - 1).otherwise(len(classes)))
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(training))
 
     scored = model.transform(vectors.transform(unknown.withColumn("clues", _clues())))
     scored = scored.withColumn("chances", F.slice(vector_to_array("probability"), 1, len(classes)))

@@ -27,32 +27,39 @@ _PAGE_SIZE = 16
 def recommend(facts: DataFrame, count: int) -> DataFrame:
     """The `count` best-scoring new products per customer, or all new ones if there are fewer."""
     bought = stage(facts.groupBy("nif", "sku").agg(F.count("*").alias("lines")), "bought")
-    customers = bought.groupBy("nif").agg(F.count("*").alias("owned"), F.sum("lines").alias("volume"))
-    customers = stage(customers, "customers")
-    population, all_lines = customers.agg(F.count("*"), F.sum("volume")).first()
-    products = bought.groupBy("sku").agg(
-        F.count("*").alias("buyers"),
-        (F.count("*") / population).alias("reach"),
-        (F.sum("lines") / F.lit(all_lines)).alias("line_share"),
-    )
-    products = number_rows(products, [F.desc("buyers"), "sku"], "rank", start=0)
-
+    customers, products = _margins(bought)
     purchases = lookup(bought, products, ["sku"], spread_by=["nif"])
-    memberships = _memberships(lookup(purchases, customers, ["nif"], spread_by=["sku"], sample_from=bought))
-    tastes = _tastes(lookup(purchases, memberships, ["nif"], spread_by=["sku"], how="inner", sample_from=bought), memberships)
+
+    def purchases_with(table: DataFrame) -> DataFrame:
+        return lookup(purchases, table, ["nif"], spread_by=["sku"], how="inner", sample_from=bought)
+
+    memberships = _memberships(purchases_with(customers))
+    tastes = _tastes(purchases_with(memberships), memberships)
     boosted = lookup(memberships, tastes, ["audience"], spread_by=["nif"], how="inner")
     boosted = boosted.select("nif", "weight", F.inline("offers"))
 
     offers = union_all([boosted, _popular(customers, products, count), bought])
-    scored = offers.groupBy("nif", "sku").agg(
-        (F.max("reach") + F.coalesce(F.sum(F.col("boost") * F.col("weight")), F.lit(0.0))).alias("score"),
-        F.count("lines").alias("bought"),
-    )
+    boost = F.coalesce(F.sum(F.col("boost") * F.col("weight")), F.lit(0.0))
     # Rounding removes the last bits, which depend on the order in which boosts were added.
-    new = scored.where(F.col("bought") == 0).withColumn("score", F.rint(F.col("score") * 1e12) / 1e12)
+    score = F.rint((F.max("reach") + boost) * 1e12) / 1e12
+    scored = offers.groupBy("nif", "sku").agg(score.alias("score"), F.sum("lines").alias("lines"))
+    new = scored.where(F.col("lines").isNull())
     return _best_per("nif", new, F.col("score"), count).select("nif", "sort_no", "sku", "score")
 
 
+def _margins(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How much each customer buys, and how widely each product sells, by `rank` from 0."""
+    count, lines = F.count("*"), F.sum("lines")
+    customers = stage(bought.groupBy("nif").agg(count.alias("owned"), lines.alias("volume")))
+    population, all_lines = customers.agg(count, F.sum("volume")).first()
+    products = bought.groupBy("sku").agg(
+        count.alias("buyers"),
+        (count / population).alias("reach"),
+        (lines / F.lit(all_lines)).alias("line_share"),
+    )
+    return customers, number_rows(products, [F.desc("buyers"), "sku"], "rank", start=0)
+
+
 def _memberships(purchases: DataFrame) -> DataFrame:
     """The audiences of each customer, whose weights add up to 1."""
     surprise = F.col("lines") * F.log(F.col("lines") / (F.col("volume") * F.col("line_share")))

@@ -48,5 +48,5 @@ def _customers_at(visits: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     )
     missed_visits = F.col("recency") * F.col("visits") / F.col("tenure")
     signals = ["recency", "tenure", "visits", "visits_lately", "visits_this_year", missed_visits]
-    features = array_to_vector(F.array(*map(F.log1p, signals)))
-    return history.where(F.col("tenure") > 0).select("nif", "bought_again", features.alias("features"))
+    features = array_to_vector(F.array(*map(F.log1p, signals))).alias("features")
+    return history.where(F.col("tenure") > 0).select("nif", "bought_again", features)

@@ -28,9 +28,9 @@ def segment_customers(activity: DataFrame, count: int, seed: int) -> DataFrame:
     if size == 0:
         return customers.withColumn("segment", F.lit(1))
 
-    point = [(measure - mean) / (spread or 1.0) for measure, (mean, spread) in zip(measures, scales)]
+    point = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(measures, scales)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     spend = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=lambda cluster: -spend[cluster])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

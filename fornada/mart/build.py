@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fornada import defaults, model
 from fornada.plans import addresses, dimensions, facts, lines
-from fornada.quality.integrity import publish_checked
+from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import scratch_scope
@@ -86,7 +86,7 @@ class MartBuild:
 
     def publish(self, names: Sequence[str] = MART_TABLES) -> Release:
         """Write what is missing, check ids and foreign keys, and make it all visible at once."""
-        return publish_checked(self.write(*names))
+        return require_integrity(self.write(*names)).publish()
 
     def _table(self, name: str) -> Table:
         return self._draft.step(name, lambda: write_table(self.warehouse, name, self._plan(name)))

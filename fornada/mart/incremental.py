@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fornada import model
 from fornada.functions.parsing import iso_day
 from fornada.mart.build import SALES_TABLES, MartBuild, write_table
-from fornada.operators.frames import highest, stack
+from fornada.operators.frames import any_of, highest, stack
 from fornada.operators.joins import without_keys
 from fornada.plans import dimensions, facts, lines
-from fornada.quality.integrity import publish_checked
+from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import scratch_scope, stage
-from fornada.storage.warehouse import Release, Table, Warehouse
+from fornada.storage.warehouse import Release, Table, Warehouse, in_partitions, partitions_of
 
 GROWING_TABLES = (model.DATES, model.CUSTOMERS, model.PRODUCTS, model.SALES)
 
+# Per store: the table that delivers its lines, that table's key, and the key's name on facts.
+_LINE_ORIGINS = {
+    model.RELATIONAL_STORE: ("shop_order_items", "id", "line_ref"),
+    model.DOCUMENT_STORE: ("order_documents", "doc_seq", "order_ref"),
+    model.TILL_STORE: ("till_rows", "line_no", "line_ref"),
+}
+
 
 def load_increment(sources: Sources, warehouse: Warehouse, load_time: datetime) -> Release:
     """Insert the days, customers, products and lines of `sources` that the mart lacks.
 
     Stored rows keep their values and ids; new ids and document numbers continue above them. A
-    delivery may overlap earlier ones, so loading it twice adds nothing. The new rows are written
-    as additional files, and all tables are published together. Address histories are ordered by
-    time and cannot simply be appended to; they are left to the next full load.
+    delivery may overlap earlier ones, so loading it twice adds nothing. Of the stored facts, only
+    those that the delivery could overlap are read. New rows become additional files, and all
+    tables are published together. Address histories are numbered by time and cannot simply be
+    appended to; they are left to the next full load.
     """
     stored = warehouse.current()
     with scratch_scope(sources.spark):
         if not stored.tables:
             return MartBuild(sources, warehouse, load_time).publish(SALES_TABLES)
-        tables = _Increment(sources, stored, load_time).write()
-    return publish_checked(stored.followed_by(tables, load_time=str(load_time)))
+        return _Increment(sources, stored, load_time).publish()
 
 
 def sold_before(sources: Sources, day: date) -> Sources:
@@ -62,23 +69,35 @@ def changed_rows(earlier: Release, later: Release) -> DataFrame:
     return stack({table: changed(table) for table in GROWING_TABLES}, "table_name")
 
 
-@dataclass(frozen=True)
 class _Increment:
-    sources: Sources
-    stored: Release
-    load_time: datetime
-
-    def write(self) -> list[Table]:
-        """Write the additions, and return each table with them included."""
-        spark, warehouse = self.sources.spark, self.stored.warehouse
+    def __init__(self, sources: Sources, stored: Release, load_time: datetime):
+        self.sources = sources
+        self.stored = stored
+        self.load_time = load_time
+        self.warehouse = stored.warehouse
+        self.sales = stored.read(model.SALES)
+        unused = (0, model.FIRST_DOCUMENT_NUMBER - 1)
+        self.last_numbers = stored.notes.get("last_numbers") or _last_numbers(self.sales, unused)
+
+    def publish(self) -> Release:
+        spark = self.sources.spark
         (arrived, documents), *keyed = concurrently(
             spark, self._arrivals, self._dates, self._customers, self._products
         )
         sold = lines.accepted(arrived, "id")
-        new_facts = facts.fact_rows(sold, documents, *(warehouse.read(table) for table in keyed))
-        return keyed + concurrently(
-            spark, lambda: self._append(model.SALES, new_facts), lambda: self._quarantine(arrived)
+        rows = facts.fact_rows(sold, documents, *map(self.warehouse.read, keyed))
+        added, quarantine = concurrently(
+            spark,
+            partial(write_table, self.warehouse, model.SALES, rows),
+            partial(self._quarantine, arrived),
         )
+        # Stored facts were checked when they were published, and dimensions have only grown.
+        require_integrity(self.stored.followed_by([*keyed, added]))
+        return self.stored.followed_by(
+            [*keyed, self.stored.extended(added), quarantine],
+            load_time=str(self.load_time),
+            last_numbers=_last_numbers(self.warehouse.read(added), self.last_numbers),
+        ).publish()
 
     def _dates(self) -> Table:
         known = self.stored.read(model.DATES)
@@ -98,19 +117,29 @@ class _Increment:
 
     def _arrivals(self) -> tuple[DataFrame, DataFrame]:
         """The numbered source lines that are not facts yet, and the documents of the good ones."""
-        sales = self.stored.read(model.SALES)
-        last_id, last_document = sales.agg(F.max("id"), F.max("document_num")).first()
-        delivered = lines.with_source_key(lines.source_lines(self.sources, with_raw=True))
-        new = delivered.join(lines.with_source_key(sales), list(lines.SOURCE_KEY), "left_anti")
-        arrived = facts.number_lines(new.drop("source_id", "item_no"), (last_id or 0) + 1)
-        next_document = last_document + 1 if last_document else model.FIRST_DOCUMENT_NUMBER
-        return arrived, self._documents(lines.accepted(arrived), sales, next_document)
-
-    def _documents(self, sold: DataFrame, sales: DataFrame, next_number: int) -> DataFrame:
+        last_id, last_document = self.last_numbers
+        delivered = lines.source_lines(self.sources, with_raw=True)
+        known = lines.with_source_key(self.sales.where(self._within_delivered_keys()))
+        new = lines.with_source_key(delivered).join(known, list(lines.SOURCE_KEY), "left_anti")
+        arrived = facts.number_lines(new.select(*delivered.columns), last_id + 1)
+        return arrived, self._documents(lines.accepted(arrived), last_document + 1)
+
+    def _within_delivered_keys(self) -> Column:
+        """A filter on facts by the range of keys that each store delivered; it reaches the scan."""
+
+        def within(store: int, table: str, key: str, on_facts: str) -> Column:
+            low, high = self.sources[table].agg(F.min(key), F.max(key)).first()
+            return (F.col("store_id") == store) & F.col(on_facts).between(low, high)
+
+        return any_of(within(store, *origin) for store, origin in _LINE_ORIGINS.items())
+
+    def _documents(self, sold: DataFrame, next_number: int) -> DataFrame:
         """A late line joins its stored document; any other document gets a new number."""
         key = list(model.DOCUMENT_KEY)
-        headers = facts.headers_of_lines(sold).withColumnRenamed("document_ref", "new_ref")
-        matched = stage(headers.join(facts.headers_of_facts(sales), key, "left"), "documents")
+        months = partitions_of(facts.with_partition_columns(sold), facts.FACT_PARTITIONS)
+        nearby = self.sales.where(in_partitions(facts.FACT_PARTITIONS, months))
+        headers = lines.headers_of_lines(sold).withColumnRenamed("document_ref", "new_ref")
+        matched = stage(headers.join(facts.headers_of_facts(nearby), key, "left"), "documents")
         is_new = F.col("document_num").isNull()
         new = matched.where(is_new).select(*key, F.col("new_ref").alias("document_ref"))
         continued = matched.where(~is_new).drop("new_ref")
@@ -118,14 +147,20 @@ class _Increment:
 
     def _quarantine(self, arrived: DataFrame) -> Table:
         """A quarantined line that is delivered again is judged again."""
-        earlier = self.stored.read(model.REJECTED_LINES)
-        untouched = earlier.join(lines.with_source_key(arrived), list(lines.SOURCE_KEY), "left_anti")
+        earlier, again = self.stored.read(model.REJECTED_LINES), lines.with_source_key(arrived)
+        untouched = earlier.join(again, list(lines.SOURCE_KEY), "left_anti")
         rows = untouched.unionByName(lines.rejected(arrived))
-        return self.stored.warehouse.write(model.REJECTED_LINES, rows)
+        return self.warehouse.write(model.REJECTED_LINES, rows)
 
     def _append(self, name: str, rows: DataFrame) -> Table:
-        return self.stored.extended(write_table(self.stored.warehouse, name, rows))
+        return self.stored.extended(self.warehouse.write(name, rows))
 
 
 def _next_id(table: DataFrame) -> int:
     return highest(table, "id") + 1
+
+
+def _last_numbers(sales: DataFrame, at_least: tuple[int, int]) -> tuple[int, int]:
+    """The highest fact id and document number in use."""
+    found = sales.agg(F.max("id"), F.max("document_num")).first()
+    return tuple(max(number or 0, floor) for number, floor in zip(found, at_least))

@@ -6,6 +6,7 @@ a trial run into the scratch folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,17 +132,12 @@ def incremental_mart_load(
     """
     sources = Sources.in_folder(spark, data_dir)
     warehouse = Warehouse.at_or_scratch(spark, out_dir)
-    deliveries = {
-        "first": incremental.sold_before(sources, backfill_until),
-        "second": sources,
-        "third": sources,
-    }
-    loads = {
-        name: incremental.load_increment(delivery, warehouse, LOAD_TIME)
-        for name, delivery in deliveries.items()
-    }
-    counts = [release.row_counts(incremental.GROWING_TABLES, name) for name, release in loads.items()]
-    audit = union_all([*counts, incremental.changed_rows(loads["first"], loads["third"])])
+    first, second, third = (
+        incremental.load_increment(delivery, warehouse, LOAD_TIME)
+        for delivery in (incremental.sold_before(sources, backfill_until), sources, sources)
+    )
+    counts = _row_counts(incremental.GROWING_TABLES, first=first, second=second, third=third)
+    audit = union_all([counts, incremental.changed_rows(first, third)])
     return audit.groupBy("table_name").agg(
         F.sum("first").alias("first_rows"),
         (F.sum("second") - F.sum("first")).alias("added_rows"),
@@ -184,15 +180,15 @@ def cascade_delete(
     inactive_since: date = date(2023, 6, 1),
     material: str = "Trigo",
 ) -> DataFrame:
-    """Load the mart, then purge inactive customers and one material with all that refers to them."""
+    """Load the mart, then purge inactive customers and one material, and all that uses them."""
     before = MartBuild.from_folder(spark, data_dir, out_dir).publish()
     doomed = {
         model.CUSTOMERS: maintenance.inactive_customers(before, DateRange(inactive_since)),
         model.PRODUCTS: before.read(model.PRODUCTS).where(F.col("material") == material),
     }
     after = maintenance.delete_cascading(before, doomed)
-    counts = [before.row_counts(model.STAR_TABLES, "before"), after.row_counts(model.STAR_TABLES, "after")]
-    return union_all(counts).groupBy("table_name").agg(
+    counts = _row_counts(model.STAR_TABLES, before=before, after=after)
+    return counts.groupBy("table_name").agg(
         F.sum("before").alias("rows_before"),
         (F.sum("before") - F.sum("after")).alias("rows_deleted"),
         F.sum("after").alias("rows_after"),
@@ -213,3 +209,8 @@ def merge_product_catalogue(
 
 def _load_tables(spark: SparkSession, data_dir: str, out_dir: str | None, *names: str) -> Release:
     return MartBuild.from_folder(spark, data_dir, out_dir).publish(names)
+
+
+def _row_counts(tables: Sequence[str], **releases: Release) -> DataFrame:
+    """Row counts of several releases, each in a column of its name, to be summed by table."""
+    return union_all(release.row_counts(tables, name) for name, release in releases.items())

@@ -21,7 +21,7 @@ from fornada.plans.dimensions import PRODUCT_COLUMNS
 from fornada.plans.facts import FACT_COLUMNS, FACT_PARTITIONS
 from fornada.plans.star import PublishedStar
 from fornada.quality.constraints import MART_FOREIGN_KEYS
-from fornada.quality.integrity import publish_checked
+from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently
 from fornada.sources.schemas import TILL_FIELDS
 from fornada.storage.scratch import scratch_scope, stage
@@ -42,7 +42,7 @@ def replace_period(release: Release, store_id: int, days: DateRange, facts: Data
     neighbours = release.read(model.SALES).where(in_partitions(FACT_PARTITIONS, months) & ~chosen)
     rows = neighbours.select(*FACT_COLUMNS).unionByName(facts.where(chosen).select(*FACT_COLUMNS))
     sales = release.patched(write_table(release.warehouse, model.SALES, rows), months)
-    return publish_checked(release.followed_by([sales]))
+    return require_integrity(release.followed_by([sales])).publish()
 
 
 def remove_till_resends(release: Release, till_rows: DataFrame, days: DateRange) -> Release:
@@ -75,7 +75,7 @@ def delete_cascading(release: Release, doomed: Mapping[str, DataFrame]) -> Relea
                 targets.setdefault(key.table, {})[key.column] = ids[key.parent]
         rewrites = (partial(_without, release, *target) for target in targets.items())
         tables = concurrently(spark, *rewrites)
-    return publish_checked(release.followed_by(tables))
+    return require_integrity(release.followed_by(tables)).publish()
 
 
 def inactive_customers(release: Release, days: DateRange) -> DataFrame:

@@ -27,6 +27,7 @@ from fornada.storage.scratch import stage
 
 MIN_PROBABILITY = 0.9
 
+_CONTACT_KINDS = ["email", "phone", "address"]
 _STRATUM = ["kind", "crowd"]
 _HOUSEHOLD = [*_STRATUM, "contact", "surname"]
 _PERSON = [*_HOUSEHOLD, "given"]
@@ -72,9 +73,8 @@ def link_people(records: DataFrame, min_probability: float = MIN_PROBABILITY) ->
 
 def _normalised(records: DataFrame) -> DataFrame:
     """Forms that ignore case, accents, spacing, email tags, country codes and slips in surnames."""
-    words = select_once(
-        records, "*", plain_words(F.col("name")).alias("names"), plain_words(F.col("address")).alias("street")
-    )
+    names, street = plain_words(F.col("name")), plain_words(F.col("address"))
+    words = select_once(records, "*", names.alias("names"), street.alias("street"))
     given = F.get("names", 0)
     usable = (F.array_size("names") > 1) & (F.length(given) > 1)
     email = F.regexp_replace(match_key(F.col("email")), r"\+[^@]*+@", "@")
@@ -93,12 +93,12 @@ def _normalised(records: DataFrame) -> DataFrame:
 def _with_shared_contact(profiles: DataFrame) -> DataFrame:
     """A row per NIF, name and contact that another NIF has too; `crowd` grades how many do."""
     named = profiles.where(F.col("given").isNotNull())
-    uses = named.unpivot(["nif", "given", "surname"], ["email", "phone", "address"], "kind", "contact")
-    uses = uses.dropna()
-    holders = uses.groupBy("kind", "contact").agg(F.count_distinct("nif").alias("nifs"))
+    contact = ["kind", "contact"]
+    uses = named.unpivot(["nif", "given", "surname"], _CONTACT_KINDS, *contact).dropna()
+    holders = uses.groupBy(*contact).agg(F.count_distinct("nif").alias("nifs"))
     crowd = F.floor(F.log(5.0, "nifs")).alias("crowd")
-    shared = holders.where(F.col("nifs") > 1).select("kind", "contact", crowd)
-    return lookup(uses, shared, ["kind", "contact"], spread_by=["nif", "given"], how="inner").distinct()
+    shared = holders.where(F.col("nifs") > 1).select(*contact, crowd)
+    return lookup(uses, shared, contact, spread_by=["nif", "given"], how="inner").distinct()
 
 
 def _scored_namesakes(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -110,7 +110,9 @@ def _scored_namesakes(members: DataFrame, profiles: DataFrame) -> DataFrame:
     (if_same,) = own_records.agg(F.avg("agreement")).first()
     by_chance, if_same = by_chance or 0.0, if_same or 1.0
 
-    groups = members.groupBy(*_PERSON).agg(F.min("nif").alias("first_nif"), F.count("*").alias("nifs"))
+    groups = members.groupBy(*_PERSON).agg(
+        F.min("nif").alias("first_nif"), F.count("*").alias("nifs")
+    )
     households = groups.groupBy(*_HOUSEHOLD).agg(
         F.sum(_pairs(F.col("nifs"))).alias("agreeing"), _pairs(F.sum("nifs")).alias("pairs")
     )
@@ -124,9 +126,10 @@ def _scored_namesakes(members: DataFrame, profiles: DataFrame) -> DataFrame:
     namesakes = lookup(namesakes, bearers, ["given"], spread_by=["first_nif"], costly=True)
     same = F.col("prior") * if_same
     different = (1 - F.col("prior")) * F.col("bearers") / F.lit(population)
+    probability = F.round(same / (same + different), 6)
     # Three kinds of contact and a logarithm: the priors are under a hundred rows.
     scored = namesakes.join(F.broadcast(priors), _STRATUM)
-    return scored.select(*_PERSON, "first_nif", F.round(same / (same + different), 6).alias("probability"))
+    return scored.select(*_PERSON, "first_nif", probability.alias("probability"))
 
 
 def _pairs(count: Column) -> Column:

@@ -20,7 +20,9 @@ def email_clusters(records: DataFrame, max_nifs: int = MAX_NIFS_PER_EMAIL) -> Da
     """Group the NIFs of (nif, email) records that shared emails link, over any number of steps."""
     email = F.when(F.col("email").contains("@"), match_key(F.col("email")))
     uses = stage(records.select("nif", email.alias("email")).distinct(), "uses")
-    shared = uses.dropna().groupBy("email").agg(F.min("nif").alias("first_nif"), F.count("*").alias("nifs"))
+    shared = uses.dropna().groupBy("email").agg(
+        F.min("nif").alias("first_nif"), F.count("*").alias("nifs")
+    )
     return cluster_nifs(uses, uses, shared.where(F.col("nifs").between(2, max_nifs)), ["email"])
 
 

@@ -15,6 +15,7 @@ from fornada import model
 from fornada.functions.money import sales_cents
 from fornada.functions.periods import GRAINS, period_label, period_start
 from fornada.model import ALL_TIME, DateRange
+from fornada.operators.frames import sums
 from fornada.operators.joins import lookup
 from fornada.plans.star import Star
 
@@ -82,17 +83,20 @@ class Cube:
 
         Each level is a column of its own name. A period is given by its first day.
         """
+        partial = self.partial_totals(*levels)
+        return partial if set(levels) <= set(GRAINS) else add_up(partial, *levels)
+
+    def partial_totals(self, *levels: str) -> DataFrame:
+        """Like `totals`, but namesakes are not added up yet. For callers that regroup anyway."""
         require_levels(*levels)
         periods = [period_start(F.col("sale_date"), g).alias(g) for g in levels if g in GRAINS]
         named = {name: LEVELS[name] for name in levels if name in LEVELS}
         keys = dict.fromkeys(level.fact_key for level in named.values())
         totals = self.facts().groupBy(*keys, *periods).agg(*_measures())
-        if not named:
-            return totals
         for name, level in named.items():
             members = self._rows_of(level).select(level.fact_key, level.member.alias(name))
             totals = totals.join(members, level.fact_key)
-        return add_up(totals, *levels)
+        return totals.drop(*keys)
 
     def per_row(self, level: str, *more: Column) -> DataFrame:
         """The rows of a level's dimension that have facts, with `cents`, `num_lines` and `more`."""
@@ -111,12 +115,13 @@ class Cube:
         listed = keys.take(MAX_LISTED_KEYS + 1)
         if len(listed) <= MAX_LISTED_KEYS:
             return facts.where(F.col(level.fact_key).isin([key for (key,) in listed]))
-        return lookup(facts, keys, keys.columns, spread_by=["order_ref", "line_ref"], how="left_semi")
+        line = ["order_ref", "line_ref"]
+        return lookup(facts, keys, [level.fact_key], spread_by=line, how="left_semi")
 
 
 def add_up(totals: DataFrame, *groups: Column | str) -> DataFrame:
     """Sum rows of totals into coarser groups."""
-    return totals.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in ("cents", "num_lines")))
+    return totals.groupBy(*groups).agg(*sums("cents", "num_lines"))
 
 
 def _measures() -> list[Column]:

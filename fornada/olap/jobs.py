@@ -177,7 +177,7 @@ def pivot_long(spark: SparkSession, data_dir: str, days: DateRange = ALL_TIME) -
 def pivot_wide_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DateRange = ALL_TIME
 ) -> DataFrame:
-    """Export the matrix of product names by stores as CSV, and return it with store_<id> columns."""
+    """Export the matrix of product names by stores as CSV; return it with store_<id> columns."""
     cells = pivot.cells(_cube(spark, data_dir, days), ("product", "store"))
     headers = {f"store_{store_id}": name for store_id, name, _ in model.STORES}
     wide = stage(pivot.matrix(cells, list(headers.values())).toDF("row_dim", *headers), "matrix")

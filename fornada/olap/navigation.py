@@ -99,9 +99,9 @@ def roll_up_to_material(cube: Cube) -> DataFrame:
         whole_cents(F.sum("cents")).alias("cents"), F.count("*").alias("num_products")
     )
     numbered = number_rows(materials, [F.desc("cents"), "category"], "sort_no")
-    share = F.try_divide("cents", numbered.agg(F.sum("cents")).scalar())
+    share = F.try_divide("cents", numbered.agg(F.sum("cents")).scalar()).alias("share")
     return numbered.select(
-        F.col("sort_no").cast("int"), "category", total_sales(), "num_products", share.alias("share")
+        F.col("sort_no").cast("int"), "category", total_sales(), "num_products", share
     )
 
 

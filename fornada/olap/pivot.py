@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from fornada.functions.money import two_decimals
 from fornada.functions.periods import GRAINS, period_label
-from fornada.functions.text import or_empty
-from fornada.olap.cube import Cube, add_up, require_levels
+from fornada.olap.cube import Cube, require_levels
 from fornada.olap.reports import total_sales
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
@@ -29,20 +28,25 @@ def cells(cube: Cube, *pairs: tuple[str, str]) -> DataFrame:
     """
     for pair in pairs:
         require_levels(*pair)
-    levels = dict.fromkeys(level for pair in pairs for level in pair)
-    labelled = cube.totals(*levels).withColumns({level: _label(level) for level in levels})
+    levels = list(dict.fromkeys(level for pair in pairs for level in pair))
+    # With no null members left, a null marks a level that a grouping set leaves out.
+    totals = cube.partial_totals(*levels).fillna("", levels)
+    unordered = dict.fromkeys(tuple(sorted(pair)) for pair in pairs)
+    grouped = totals.groupingSets([list(pair) for pair in unordered], *levels)
     placements = [
-        F.struct(
-            F.lit(rows).alias("row_level"),
-            F.lit(columns).alias("col_level"),
-            F.col(rows).alias("row_dim"),
-            F.col(columns).alias("col_dim"),
+        F.when(
+            F.col(rows).isNotNull() & F.col(columns).isNotNull(),
+            F.struct(
+                F.lit(rows).alias("row_level"),
+                F.lit(columns).alias("col_level"),
+                _label(rows).alias("row_dim"),
+                _label(columns).alias("col_dim"),
+            ),
         )
-        for rows, columns in pairs
+        for rows, columns in dict.fromkeys(pairs)
     ]
-    placed = labelled.select(F.inline(F.array(*placements)), "cents", "num_lines")
-    cell = ("row_level", "col_level", "row_dim", "col_dim")
-    return add_up(placed, *cell).select(*cell, total_sales())
+    summed = grouped.agg(F.sum("cents").alias("cents"))
+    return summed.select(F.inline(F.array(*placements)), total_sales()).dropna(subset="row_level")
 
 
 def matrix(pair_cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -105,7 +109,7 @@ def export_sheets(
 
 
 def _label(level: str) -> Column:
-    return period_label(F.col(level), level) if level in GRAINS else or_empty(F.col(level))
+    return period_label(F.col(level), level) if level in GRAINS else F.col(level)
 
 
 def _quoted(column: str) -> Column:

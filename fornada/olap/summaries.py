@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fornada.functions.money import euros
 from fornada.functions.periods import period_label, period_start
-from fornada.operators.frames import union_all
+from fornada.operators.frames import sums, union_all
 from fornada.plans.star import document_values
 
 CUBE_AXES = ("store_id", "document_type_id", "sale_year")
@@ -29,18 +29,18 @@ def subtotal_cube(facts: DataFrame) -> DataFrame:
     lies in a single cell, so documents add up like lines do.
     """
     dated = facts.withColumn("sale_year", F.year("sale_date"))
-    additive = ("cents", "num_lines", "num_documents")
-    sums = [F.sum(name).alias(name) for name in additive]
+    additive = sums("cents", "num_lines", "num_documents")
     documents = document_values(dated, "document_type_id", "sale_year")
-    buyers = documents.withColumn("num_documents", F.lit(1)).groupBy(*CUBE_AXES, "nif").agg(*sums)
+    documents = documents.withColumn("num_documents", F.lit(1))
+    buyers = documents.groupBy(*CUBE_AXES, "nif").agg(*additive)
     goods = dated.select(*CUBE_AXES, "sku").distinct()
     halves = [
-        buyers.cube(*CUBE_AXES).agg(*sums, F.count_distinct("nif").alias("num_customers")),
+        buyers.cube(*CUBE_AXES).agg(*additive, F.count_distinct("nif").alias("num_customers")),
         goods.cube(*CUBE_AXES).agg(F.count_distinct("sku").alias("num_products")),
     ]
     counts = ("num_lines", "num_documents", "num_customers", "num_products")
     return union_all(halves).fillna(ALL_MEMBERS, CUBE_AXES).groupBy(*CUBE_AXES).agg(
-        euros(F.sum("cents")).alias("total_sales"), *(F.sum(name).alias(name) for name in counts)
+        euros(F.sum("cents")).alias("total_sales"), *sums(*counts)
     )
 
 

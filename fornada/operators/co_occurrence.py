@@ -36,7 +36,8 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
     hopeful = pairs = stage(counted.where(F.col("listed") + F.col("spare") >= min_count), "pairs")
     for own, other in ("ab", "ba"):
         side = items.toDF(*(f"{name}_{own}" for name in items.columns))
-        pairs = lookup(pairs, side, [f"item_{own}"], spread_by=[f"item_{other}"], sample_from=hopeful)
+        key, partner = [f"item_{own}"], [f"item_{other}"]
+        pairs = lookup(pairs, side, key, spread_by=partner, sample_from=hopeful)
     together = F.col("listed") + F.array_size(F.array_intersect("aside_a", "aside_b"))
     return pairs.where(together >= min_count).select(
         "item_a", "item_b", together.alias("together"), "count_a", "count_b"

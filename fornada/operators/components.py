@@ -54,5 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_lower"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("has_lower"), F.count("*").alias("degree")
+    )
     return nodes.where((F.col("has_lower") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -28,6 +28,11 @@ def constant_table(spark: SparkSession, schema: str, rows: Sequence[Sequence[Any
     return spark.createDataFrame(pa.table(dict(zip(struct.names, zip(*rows)))), struct)
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, so that the result can be summed again."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 

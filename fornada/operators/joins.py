@@ -5,19 +5,18 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fornada.storage.files import SharedPath
 from fornada.storage.scratch import stage
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_SALTED_KEYS = 100
-_SLICES_PER_PARTITION = 8
+# A key is hot from this share of an even partition. Fine slices even out hash collisions.
+_HOT_SHARE = 0.25
+_SLICES_PER_PARTITION = 64
 
 
 def lookup(
@@ -32,7 +31,7 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to a `table` that has one row, or few, per key.
 
-    A table whose files fit the session's broadcast threshold is left for Spark to broadcast.
+    The table is broadcast only if all its input files fit the session's broadcast threshold.
     Otherwise a sample finds the hot keys: their rows are salted over many tasks, in proportion
     to their share, and only their `table` rows are copied. The sample decides where rows go,
     never what they match. Lesser skew is left to adaptive execution.
@@ -44,8 +43,8 @@ def lookup(
     in `sample_from`, or set `costly` to have the rows stored first.
     """
     keys = list(on)
-    if _fits_broadcast(table):
-        return rows.join(table, keys, how)
+    if _input_bytes(table) <= _broadcast_threshold(table.sparkSession):
+        return rows.join(F.broadcast(table), keys, how)
     if costly:
         rows = stage(rows)
     hot = _hot_key_slices(rows if sample_from is None else sample_from, keys)
@@ -78,19 +77,21 @@ def _hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     heaviest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_SALTED_KEYS + 1))
     total = heaviest.pop(None, 0)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_size = total / (partitions * _SLICES_PER_PARTITION)
+    per_partition = total / partitions
     return {
-        key: math.ceil(count / slice_size)
+        key: math.ceil(count / per_partition * _SLICES_PER_PARTITION)
         for key, count in heaviest.items()
-        if count >= max(_MIN_SAMPLED_ROWS, 2 * slice_size)
+        if count >= max(_MIN_SAMPLED_ROWS, _HOT_SHARE * per_partition)
     }
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    spark, files = table.sparkSession, table.inputFiles()
-    limit = _broadcast_threshold(spark)
-    sizes = (SharedPath(spark, unquote(file)).size() for file in files)
-    return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))
+def _input_bytes(table: DataFrame) -> int:
+    """The size of everything that `table` is computed from; huge if a source cannot tell its own.
+
+    Spark's estimate for the table itself is of no use, as it multiplies the two sides of a join.
+    """
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

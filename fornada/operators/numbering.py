@@ -5,7 +5,8 @@ ranges and stored once with their place in the range. Adding what lies in the ea
 number per range, gives the global result. Storing matters because Spark samples the range bounds,
 so two evaluations of one sort may cut it differently.
 
-Every `order` must tell all rows apart, or equal rows are numbered arbitrarily.
+Every `order` must tell all rows apart, or equal rows are numbered arbitrarily. The columns of a
+`group` must not be null.
 """
 
 from __future__ import annotations
@@ -14,11 +15,10 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
 Order = Sequence[Column | str]
@@ -39,31 +39,37 @@ def number_rows(rows: DataFrame, order: Order, name: str = "id", start: int = 1)
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add a bigint column that counts from 1 in `order` within each group, however large."""
-    numbered = number_rows(rows, [*group, *order], "_number")
-    return restart_per_group(numbered, "_number", group, name).drop("_number")
+    ranges = _sorted_ranges(rows, [*group, *order])
+    return _place_in_group(ranges, group, name).select(*rows.columns, name)
 
 
-def restart_per_group(
-    numbered: DataFrame, number: str, group: Sequence[str], name: str
+def number_overall_and_within(
+    rows: DataFrame, group: Sequence[str], order: Order, overall: str, within: str
 ) -> DataFrame:
-    """Turn a `number` that runs on through the groups into one that starts at 1 in each."""
-    firsts = numbered.groupBy(*group).agg(F.min(number).alias("_first"))
-    joined = lookup(numbered, firsts, group, spread_by=[number], how="inner")
-    return joined.select(*numbered.columns, (F.col(number) - F.col("_first") + 1).alias(name))
+    """`number_rows` by group and `order`, and `number_within` the groups, from one sort."""
+    ranges = _sorted_ranges(rows, [*group, *order])
+    number = _in_earlier_ranges(ranges, F.count("*")) + F.col("_place") + 1
+    placed = _place_in_group(ranges, group, within)
+    return placed.select(number.alias(overall), *rows.columns, within)
 
 
 def running_totals(rows: DataFrame, order: Order, **values: Column) -> DataFrame:
     """Add, under its name, the sum of each non-null value through each row in `order`."""
     ranges = _sorted_ranges(rows, order)
-    in_range = Window.partitionBy("_range").orderBy("_place")
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [
-        (_in_earlier_ranges(ranges, F.sum(value)) + F.sum(value).over(so_far)).alias(name)
+        (_in_earlier_ranges(ranges, F.sum(value)) + F.sum(value).over(_so_far())).alias(name)
         for name, value in values.items()
     ]
     return ranges.select(*rows.columns, *totals)
 
 
+def accumulate_within(rows: DataFrame, group: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Add the sum of `value` `before` each row of its group in `order`, and the `group_total`."""
+    pieces = _with_group_sums(_sorted_ranges(rows, [*group, *order]), group, F.sum(value))
+    before = F.col("_earlier") + F.sum(value).over(_so_far(*group)) - F.col(value)
+    return pieces.select(*rows.columns, before.alias("before"), "group_total")
+
+
 def place_among_few(*order: Column | str, within: Sequence[str] = ()) -> Column:
     """The place from 1, as a plain window. Only for rows that a calendar or a limit bounds."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
@@ -82,3 +88,30 @@ def _in_earlier_ranges(ranges: DataFrame, aggregate: Column) -> Column:
     # One JSON literal is a single call to Spark, however many ranges there are.
     offsets = F.lit(json.dumps(list(accumulate(sizes, initial=0))))
     return F.from_json(offsets, ArrayType(totals.schema[1].dataType))[F.col("_range")]
+
+
+def _with_group_sums(ranges: DataFrame, group: Sequence[str], aggregate: Column) -> DataFrame:
+    """Tell each row what its group has in earlier ranges and in all, and where its piece starts.
+
+    A piece is a group's share of one range, so no join key holds more rows than a range does.
+    """
+    piece = [*group, "_range"]
+    whole_group = Window.partitionBy(*group)
+    pieces = ranges.groupBy(*piece).agg(aggregate.alias("_own"), F.min("_place").alias("_start"))
+    sums = pieces.select(
+        *piece,
+        "_start",
+        (F.sum("_own").over(whole_group.orderBy("_range")) - F.col("_own")).alias("_earlier"),
+        F.sum("_own").over(whole_group).alias("group_total"),
+    )
+    return ranges.join(sums, piece)
+
+
+def _place_in_group(ranges: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    pieces = _with_group_sums(ranges, group, F.count("*"))
+    return pieces.withColumn(name, F.col("_earlier") + F.col("_place") - F.col("_start") + 1)
+
+
+def _so_far(*group: str) -> WindowSpec:
+    in_range = Window.partitionBy(*group, "_range").orderBy("_place")
+    return in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fornada.operators.joins import lookup
-from fornada.operators.numbering import running_totals
+from fornada.operators.numbering import accumulate_within
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *more: Column) -> DataFrame:
@@ -16,14 +15,8 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *more: Column
     all rows of the group. `more` are further aggregates over the rows with that value.
     """
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("copies"), *more)
-    running = running_totals(histogram, [*group, value], _through=F.col("copies"))
-    before = F.col("_through") - F.col("copies")
-    groups = running.groupBy(*group).agg(
-        F.min(before).alias("_start"), F.sum("copies").alias("group_size")
-    )
-    ranked = lookup(running, groups, group, spread_by=[value], how="inner")
-    below = (before - F.col("_start")).alias("below")
-    return ranked.select(*histogram.columns, below, "group_size")
+    ranked = accumulate_within(histogram, group, [value], "copies")
+    return ranked.withColumnsRenamed({"before": "below", "group_total": "group_size"})
 
 
 def value_at(value: str, place: Column) -> Column:

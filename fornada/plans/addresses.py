@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fornada.functions.parsing import iso_day
 from fornada.model import DOCUMENT_STORE, RELATIONAL_STORE
 from fornada.operators.joins import lookup, without_keys
-from fornada.operators.numbering import number_rows, restart_per_group
+from fornada.operators.numbering import number_overall_and_within
 from fornada.sources.catalog import Sources
 from fornada.sources.schemas import ADDRESS_FIELDS
 
@@ -64,7 +64,7 @@ def address_records(sources: Sources) -> DataFrame:
 def address_dimension(sources: Sources, customers: DataFrame) -> DataFrame:
     """Number the addresses of known customers by time; addresses on file win ties.
 
-    `history_no` comes from the table-wide numbering and not from a window per customer, because
+    `history_no` comes from a sort of the whole table and not from a window per customer, because
     a walk-in customer gathers addresses without limit.
     """
     owned = lookup(
@@ -75,8 +75,8 @@ def address_dimension(sources: Sources, customers: DataFrame) -> DataFrame:
         how="inner",
         sample_from=_addressees(sources),
     )
-    numbered = number_rows(owned, ["customer_id", "created_at", "source_store", "source_seq"])
-    return restart_per_group(numbered, "id", ["customer_id"], "history_no").select(
+    by_time = ["created_at", "source_store", "source_seq"]
+    return number_overall_and_within(owned, ["customer_id"], by_time, "id", "history_no").select(
         "id",
         "customer_id",
         "nif",

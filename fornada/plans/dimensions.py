@@ -38,7 +38,8 @@ def document_type_dimension(spark: SparkSession) -> DataFrame:
 
 def sale_days(sources: Sources) -> DataFrame:
     """Every day that a source names, whether or not a line of that day is accepted."""
-    texts = sources["order_documents"].select("date").union(sources["till_rows"].select("sale_date"))
+    documents, till_rows = sources["order_documents"], sources["till_rows"]
+    texts = documents.select("date").union(till_rows.select("sale_date"))
     # Counting first means that each distinct text is parsed once; a plain distinct would let
     # Spark push the parsing back down to every row.
     seen = texts.groupBy("date").count()

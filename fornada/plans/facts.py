@@ -89,8 +89,9 @@ def fact_rows(
     customer_ids = customers.select("nif", F.col("id").alias("customer_id"))
     product_ids = products.select("sku", F.col("id").alias("product_id"))
 
-    keyed = lookup(documents, customer_ids, ["nif"], spread_by=["document_num"])
-    keyed = lookup(keyed, date_ids, ["sale_date"], spread_by=["document_num"], sample_from=documents)
+    number = ["document_num"]
+    keyed = lookup(documents, customer_ids, ["nif"], spread_by=number)
+    keyed = lookup(keyed, date_ids, ["sale_date"], spread_by=number, sample_from=documents)
     facts = lookup(lines, product_ids, ["sku"], spread_by=["id"])
     facts = lookup(facts, keyed, DOCUMENT_KEY, spread_by=["id"], sample_from=lines)
 
@@ -99,13 +100,16 @@ def fact_rows(
 
 
 def laid_out(facts: DataFrame) -> DataFrame:
-    """Arrange facts for writing under `FACT_PARTITIONS`, in day order within each file.
+    """Arrange facts for writing under `FACT_PARTITIONS`.
 
-    Rebalancing gives a quiet month one file and splits a busy one over many tasks.
+    Sorting cuts them into equal ranges, so even one busy day is written by many tasks, and a
+    date filter can skip most of a month's files.
     """
-    dated = facts.withColumns({"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")})
-    balanced = dated.hint("rebalance", *FACT_PARTITIONS)
-    return balanced.sortWithinPartitions(*FACT_PARTITIONS, "sale_date", "id")
+    return with_partition_columns(facts).orderBy(*FACT_PARTITIONS, "sale_date", "id")
+
+
+def with_partition_columns(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")})
 
 
 def _or_fail(id_column: str) -> Column:

@@ -33,20 +33,22 @@ def nest_orders(sources: Sources, max_items: int = MAX_ITEMS) -> DataFrame:
     customers = _embedded_customers(sources)
     headers = lookup(orders, customers, ["customer_nif"], spread_by=["order_id"], how="inner")
 
-    stored = sources["shop_order_items"]
-    items = lookup(stored, _embedded_products(sources), ["product_id"], spread_by=["id"], how="inner")
+    stored, products = sources["shop_order_items"], _embedded_products(sources)
+    items = lookup(stored, products, ["product_id"], spread_by=["id"], how="inner")
     items = items.withColumn("cents", cents(F.col("product.price") * F.col("quantity")))
     sizes = stored.groupBy("order_id").count()
     oversize = stage(sizes.where(F.col("count") > max_items).select("order_id"), "oversize")
-
-    def of_orders(how: str) -> tuple[DataFrame, DataFrame]:
-        chosen = lookup(items, oversize, ["order_id"], spread_by=["id"], how=how, sample_from=stored)
-        return headers.join(oversize, "order_id", how), chosen
-
     if oversize.isEmpty():
         return _whole_documents(headers, items)
-    whole = _whole_documents(*of_orders("left_anti"))
-    return union_all([whole, _documents_in_parts(*of_orders("left_semi"), max_items)])
+
+    def headers_and_items(how: str) -> tuple[DataFrame, DataFrame]:
+        return (
+            headers.join(oversize, "order_id", how),
+            lookup(items, oversize, ["order_id"], spread_by=["id"], how=how, sample_from=stored),
+        )
+
+    whole = _whole_documents(*headers_and_items("left_anti"))
+    return union_all([whole, _documents_in_parts(*headers_and_items("left_semi"), max_items)])
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def _embedded_customers(sources: Sources) -> DataFrame:
 def _embedded_products(sources: Sources) -> DataFrame:
     materials = sources["master_products"].select("id", "material")
     return sources["shop_products"].join(materials, "id", "left").select(
-        F.col("id").alias("product_id"), F.struct("sku", "name", "price", "material").alias("product")
+        F.col("id").alias("product_id"),
+        F.struct("sku", "name", "price", "material").alias("product"),
     )
 
 
@@ -104,7 +107,9 @@ def _documents_in_parts(headers: DataFrame, items: DataFrame, max_items: int) ->
         F.count("*").alias("num_items"), F.sum("cents").alias("cents")
     )
     headers = stage(headers.join(totals, "order_id", "left"), "headers")
-    parts = lookup(lists, headers, ["order_id"], spread_by=["first_item_no"], how="inner", costly=True)
+    parts = lookup(
+        lists, headers, ["order_id"], spread_by=["first_item_no"], how="inner", costly=True
+    )
     parts = parts.withColumn("part", F.struct("first_item_no", "num_items"))
     return _as_documents(union_all([parts, headers.where(F.col("num_items").isNull())]), "part")
 

@@ -51,9 +51,10 @@ def insert_order_items(target: Release, sources: Sources) -> Insert:
     stored = target.read("shop_order_items")
     valid = entries.where(F.col("reason").isNull()).fillna({"quantity": DEFAULT_QUANTITY})
     new = without_keys(first_per_key(valid.drop("reason"), _PAIR, ["entry_no"]), stored, _PAIR)
-    rows = number_rows(new, ["entry_no"], start=highest(stored, "id") + 1)
+    numbered = number_rows(new, ["entry_no"], start=highest(stored, "id") + 1)
+    rows = numbered.select("id", *_PAIR, "quantity", "entry_no")
     refused = entries.where(F.col("reason").isNotNull())
-    return _append(target, "shop_order_items", rows.select("id", *_PAIR, "quantity", "entry_no"), refused)
+    return _append(target, "shop_order_items", rows, refused)
 
 
 def insert_customers(target: Release, master: DataFrame, load_time: datetime) -> Insert:

@@ -54,9 +54,8 @@ def key_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every SKU and NIF that either database knows, and which of them does."""
     sources = Sources.in_folder(spark, data_dir)
     keys = {"sku": enrichment.known_skus(sources), "nif": enrichment.known_nifs(sources)}
-    value = F.col("key").cast("string").alias("key_value")
-    listed = {kind: rows.select(value, "in_relational", "in_documents") for kind, rows in keys.items()}
-    return stack(listed, "key_type")
+    columns = [F.col("key").cast("string").alias("key_value"), "in_relational", "in_documents"]
+    return stack({kind: rows.select(*columns) for kind, rows in keys.items()}, "key_type")
 
 
 def nest_order_documents(
@@ -106,7 +105,8 @@ def insert_new_order_items(
 ) -> DataFrame:
     """Load incoming order items into a stored copy of the item table, and list those inserted."""
     sources = Sources.in_folder(spark, data_dir)
-    return inserts.insert_order_items(_stored_copy(sources, "shop_order_items", out_dir), sources).rows
+    target = _stored_copy(sources, "shop_order_items", out_dir)
+    return inserts.insert_order_items(target, sources).rows
 
 
 def insert_new_customers(
@@ -131,7 +131,8 @@ def sample_master(
     spark: SparkSession, data_dir: str, share: Fraction = Fraction(7, 10), seed: int = SEED
 ) -> DataFrame:
     """Draw a repeatable sample of exact size from the customer master list."""
-    return sample_exactly(Sources.in_folder(spark, data_dir)["master_customers"], "nif", share, seed)
+    customers = Sources.in_folder(spark, data_dir)["master_customers"]
+    return sample_exactly(customers, "nif", share, seed)
 
 
 def _stored_copy(sources: Sources, table: str, out_dir: str | None) -> Release:

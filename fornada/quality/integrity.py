@@ -47,12 +47,12 @@ def integrity_report(release: Release) -> DataFrame:
     )
 
 
-def publish_checked(release: Release) -> Release:
-    """Publish a mart if every id is unique and every foreign key finds its row; else raise."""
+def require_integrity(release: Release) -> Release:
+    """Return the mart if every id is unique and every foreign key finds its row; else raise."""
     broken = (F.col("repeated_ids") > 0) | (F.col("missing_ids") > 0)
     if findings := integrity_report(release).where(broken).collect():
         raise IntegrityError(f"the mart is inconsistent: {[row.asDict() for row in findings]}")
-    return release.publish()
+    return release
 
 
 def _mentions(table: str, keys: Sequence[ForeignKey]) -> Column:

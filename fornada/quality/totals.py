@@ -7,7 +7,7 @@ from fornada.functions.money import cents, euros
 from fornada.functions.parsing import finite
 from fornada.functions.periods import period_label, period_start
 from fornada.model import REJECTED_LINES, SALES
-from fornada.operators.frames import union_all
+from fornada.operators.frames import sums, union_all
 from fornada.plans.lines import source_lines
 from fornada.sources.catalog import Sources
 from fornada.storage.warehouse import Release
@@ -28,12 +28,11 @@ def reconcile(sources: Sources, release: Release) -> DataFrame:
         ]
     )
     period = F.coalesce(period_label(F.col("month"), "month"), F.lit("unknown"))
-    counts = ("source_lines", "loaded_lines", "rejected_lines")
     return (
         tallies.fillna(0)
         .groupBy("store_id", period.alias("period"))
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
+            *sums("source_lines", "loaded_lines", "rejected_lines"),
             *(euros(F.sum(name)).alias(name) for name in ("source_amount", "loaded_amount")),
         )
     )

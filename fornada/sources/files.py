@@ -37,15 +37,19 @@ class ParquetFiles(_Files):
 
 @dataclass(frozen=True)
 class JsonLines(_Files):
-    """One JSON object per line, as document databases export them. A corrupt line raises."""
+    """One JSON object per line, as document databases export them. A corrupt line raises.
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[table]).options(**READ_OPTIONS["json"]).json(self.path)
+    An `unnumbered` export lacks the table's first column; its rows are numbered in file order.
+    """
 
-    def read_in_file_order(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read an export that lacks the table's first column, and number its lines instead."""
-        key = SCHEMAS[table].names[0]
-        return _numbered_in_file_order(self.read(spark, table).drop(key), key)
+    unnumbered: bool = False
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        rows = spark.read.schema(SCHEMAS[table]).options(**READ_OPTIONS["json"]).json(self.path)
+        key = rows.columns[0]
+        if self.unnumbered:
+            return _numbered_in_file_order(rows.drop(key), key)
+        return rows.withColumn(key, F.coalesce(key, F.raise_error(f"{self.path} lacks a {key}")))
 
     def corrupt_records(self, spark: SparkSession, table: str) -> DataFrame:
         """Every line that `read` would raise on: its `file_name` and its text as `record`."""

@@ -34,7 +34,8 @@ def backfill(
         def pack(table: str) -> None:
             rows = sources[table]
             delivery = F.pmod(F.xxhash64(F.lit(table), rows.columns[0]), F.lit(deliveries))
-            rows.withColumn("delivery", delivery).write.parquet(f"{held}/{table}", partitionBy="delivery")
+            parcels = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            parcels.parquet(f"{held}/{table}")
             (inbox / table).make_folder()
 
         concurrently(spark, *(partial(pack, table) for table in tables))

@@ -28,8 +28,8 @@ def stream_document_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of orders and a stream of their items into sale lines."""
-    release = _backfilled(spark, data_dir, sales.start_order_lines, "shop_orders", "shop_order_items")
-    return release.read(sales.SALE_LINES)
+    tables = ("shop_orders", "shop_order_items")
+    return _backfilled(spark, data_dir, sales.start_order_lines, *tables).read(sales.SALE_LINES)
 
 
 def stream_till_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's best record current from two streams, under a stable id."""
     tables = ("order_documents", "till_rows")
-    return customers.read_customers(_backfilled(spark, data_dir, customers.start_customers, *tables))
+    release = _backfilled(spark, data_dir, customers.start_customers, *tables)
+    return customers.read_customers(release)
 
 
 def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +64,6 @@ def _backfilled(
     *tables: str,
 ) -> Release:
     warehouse = Warehouse(spark, scratch_folder(spark, "output"))
-    backfill(Sources.in_folder(spark, data_dir), tables, lambda arriving: [start(arriving, warehouse)])
+    sources = Sources.in_folder(spark, data_dir)
+    backfill(sources, tables, lambda arriving: [start(arriving, warehouse)])
     return warehouse.current()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fornada.functions.money import cents, euros
 from fornada.model import DOCUMENT_STORE, REJECTED_LINES, TILL_STORE
+from fornada.operators.frames import sums
 from fornada.plans import lines
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
@@ -109,9 +110,9 @@ def start_till_documents(
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("num_lines", "total_quantity", "cents")]
-        by_document = rows.groupBy("sale_date", "nif", *months)
-        return by_document.agg(F.min("order_ref").alias("order_ref"), *sums)
+        return rows.groupBy("sale_date", "nif", *months).agg(
+            F.min("order_ref").alias("order_ref"), *sums("num_lines", "total_quantity", "cents")
+        )
 
     return start_publishing(
         pieces,
@@ -150,8 +151,8 @@ def start_daily_sales(
         arrived = unbundle(batch)
         priced = pieces(lines.relational_lines(sources.using(shop_order_items=arrived["items"])))
         rows = release.read(DAILY_SALES).unionByName(arrived["lines"]).unionByName(priced)
-        sums = [F.sum(name).alias(name) for name in ("cents", "num_transactions")]
-        return [warehouse.write(DAILY_SALES, rows.groupBy("store_id", "sale_date").agg(*sums))]
+        daily = rows.groupBy("store_id", "sale_date").agg(*sums("cents", "num_transactions"))
+        return [warehouse.write(DAILY_SALES, daily)]
 
     return start_publishing(
         bundle(items=sources["shop_order_items"], lines=self_contained),

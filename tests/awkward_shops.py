@@ -52,6 +52,7 @@ CITIES = ["Viseu", "viseu", "", "Não Especificado", "c" * 41]
 CODES = ["1000-000", "1000-0000", ""]
 MATERIALS = ["Trigo", "trigo", "Ovo", "", "Não Especificado", "m" * 65]
 PRICES = [1.1, 2.35, 0.0, -1.5, 1 / 3, 15.0, 7.07, 99.99, math.nan, math.inf]
+TYPE_IDS = [3, 1, 2, 1, 2**32 + 1]
 QUANTITIES = [1, 2, 3, 5, 0, -1, 32767, -32768, 32768, 2**31 - 1]
 DAYS = [
     "2024-05-31",
@@ -66,7 +67,7 @@ DAYS = [
     "2021-12-31",
     "2030-06-01",
 ]
-BAD_DAYS = ["2023-02-29", "2024-05-31\n", " 2024-05-31", "2024-5-31", "31/05/2024", "0000-01-01", ""]
+BAD_DAYS = ["2023-02-29", "2024-05-31\n", " 2024-05-31", "2024-5-31", "1/5/24", "0000-01-01", ""]
 QUANTITY_TEXTS = ["1", "2", "3.7", "2 un", "\t+4", "-2", "0", "dois", "40000", "9" * 24, "٣", ""]
 PRICE_TEXTS = ["1.10", "2.35", "2,50", ".5 EUR", "5.", "1e1", "2e", "-3", "1e999", "NaN", "€1", ""]
 
@@ -120,6 +121,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         for key in keys(80)
     ]
     phones = ["+351 000 000 001", "", "9" * 33]
+    contacts = (EMAILS[9:30], STREETS, CITIES, CODES, phones)
+    listings = (NAMES[::2], SKUS + ["N1", "N2", "N3"] * 4, PRICES, NAMES, MATERIALS)
     return {
         "shop_customers": [
             (nif, *person(), pick(EMAILS[:20]), pick(phones), moment()) for nif in NIFS[:24]
@@ -131,7 +134,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "shop_products": products,
         "shop_document_types": [(1, "Fatura"), (2, "Recibo"), (3, "Fatura Simplificada")],
         "shop_orders": [(1, moment(), NIFS[0], 1)]
-        + [(key, moment(), pick(NIFS[:27]), pick([3, 1, 2, 1, 2**32 + 1])) for key in order_ids[1:]],
+        + [(key, moment(), pick(NIFS[:27]), pick(TYPE_IDS)) for key in order_ids[1:]],
         "shop_order_items": [
             (key, pick(QUANTITIES), pick([*product_ids, -1]), pick([*order_ids, -1]))
             for key in keys(500)
@@ -141,13 +144,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "till_rows": [(key, *chance.choice(sent)) for key in keys(300)],
         "till_export_lines": _export_lines(sent),
         "master_customers": [
-            (nif, *map(or_null, person()), *map(maybe, (EMAILS[9:30], STREETS, CITIES, CODES, phones)))
-            for nif in NIFS[10:]
-        ],
-        "master_products": [
-            (key, *map(maybe, (NAMES[::2], SKUS + ["N1", "N2", "N3"] * 4, PRICES, NAMES, MATERIALS)))
-            for key in keys(50, spread=2)
+            (nif, *map(or_null, person()), *map(maybe, contacts)) for nif in NIFS[10:]
         ],
+        "master_products": [(key, *map(maybe, listings)) for key in keys(50, spread=2)],
     }
 
 

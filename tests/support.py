@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fornada.definitions import sql_definition
+from fornada.sources.catalog import Sources
 from fornada.sources.schemas import SCHEMAS
 
 
@@ -37,6 +40,27 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def plan_of(result: DataFrame, mode: str = "extended") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def csv_rows(folder: str | Path) -> list[dict[str, str]]:
+    """The records of all CSV files in a folder, read by the standard library."""
+    records = []
+    for path in sorted(Path(folder).glob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file, strict=True)
+    return records
+
+
+def with_rows(sources: Sources, **tables: Sequence[tuple]) -> Sources:
+    """The sources with more rows in some tables."""
+    more = {name: frame(sources.spark, SCHEMAS[name], rows) for name, rows in tables.items()}
+    return sources.using(**{name: sources[name].union(rows) for name, rows in more.items()})
+
+
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL over a folder of source tables."""
     with duckdb.connect() as database:
@@ -51,6 +75,12 @@ def defined_rows(folder: str, name: str) -> list[dict]:
     return run_sql(folder, sql_definition(name)).to_pylist()
 
 
+def over_facts(folder: str, query: str) -> list[tuple]:
+    """Run DuckDB SQL that reads the accepted lines as `facts`."""
+    table = run_sql(folder, f"WITH facts AS ({sql_definition('facts')}) {query}")
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
     """The result has the columns, types and rows of the SQL definition, in any row order."""
     expected, actual = run_sql(folder, sql_definition(name)), result.toArrow()
