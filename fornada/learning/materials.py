@@ -54,7 +54,9 @@ def predict_materials(examples: DataFrame, products: DataFrame) -> DataFrame:
     model = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(training))
 
     scored = model.transform(vectors.transform(unknown.withColumn("clues", _clues())))
-    scored = scored.withColumn("chances", F.slice(vector_to_array("probability"), 1, len(classes)))
+    chances = F.slice(vector_to_array("probability"), 1, len(classes))
+    # Rounding removes the last bits, which depend on the order of the examples.
+    scored = scored.withColumn("chances", F.transform(chances, lambda chance: F.round(chance, 6)))
     confidence = F.array_max("chances")
     best = F.array_position("chances", confidence).cast("int")
     return scored.select(

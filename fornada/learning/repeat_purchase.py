@@ -32,7 +32,7 @@ def repeat_probabilities(facts: DataFrame, cutoff: date, horizon: int) -> DataFr
         scored = model.transform(customers)
     else:
         scored = customers.withColumn("probability", F.lit((returned + 1) / (size + 2)))
-    return scored.select("nif", "bought_again", "probability")
+    return scored.select("nif", "bought_again", F.round("probability", 6).alias("probability"))
 
 
 def _customers_at(visits: DataFrame, cutoff: date, horizon: int) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fornada import defaults, model
 from fornada.plans import addresses, dimensions, facts, lines
 from fornada.quality.integrity import require_integrity
-from fornada.session import concurrently
+from fornada.session import concurrently, once
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import scratch_scope
 from fornada.storage.warehouse import Draft, Release, Table, Warehouse
@@ -38,9 +37,7 @@ def load_mart(sources: Sources, mart_dir: str, load_time: datetime) -> Release:
     publishes nothing; calling again with the same arguments continues where it stopped.
     """
     sources.require(*MART_SOURCES)
-    build = MartBuild(sources, Warehouse(sources.spark, mart_dir), load_time)
-    with scratch_scope(sources.spark):
-        return build.publish()
+    return MartBuild(sources, Warehouse(sources.spark, mart_dir), load_time).publish()
 
 
 def write_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
@@ -51,7 +48,7 @@ def write_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
 
 
 class MartBuild:
-    """A load in progress. Each table is written once, when it or a dependant is first needed."""
+    """A load in progress. It remembers its finished tables on disk, so it outlives a crash."""
 
     def __init__(self, sources: Sources, warehouse: Warehouse, load_time: datetime):
         if load_time is None:
@@ -59,9 +56,7 @@ class MartBuild:
         self.sources = sources
         self.warehouse = warehouse
         self.load_time = load_time
-        self._draft = Draft(warehouse, {"sources": sources.fingerprint(), "load_time": load_time})
-        self._lines: DataFrame | None = None
-        self._lines_lock = Lock()
+        self.draft = Draft(warehouse, {"sources": sources.fingerprint(), "load_time": load_time})
 
     @classmethod
     def from_folder(
@@ -71,25 +66,38 @@ class MartBuild:
         warehouse = Warehouse.at_or_scratch(spark, mart_dir)
         return cls(Sources.in_folder(spark, data_dir), warehouse, defaults.LOAD_TIME)
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the mart as written, published or not."""
-        return self.warehouse.read(self._table(name))
-
     def write(self, *names: str) -> Release:
-        """Write the named tables side by side. Returns what is written so far, unpublished.
+        """Write the named tables and those they need. Returns all written so far, unpublished.
 
         A load hands out ids afresh, so no table of an earlier mart carries over.
         """
-        concurrently(self.sources.spark, *(partial(self._table, name) for name in names))
+        with scratch_scope(self.sources.spark):
+            sitting = _Sitting(self, with_facts=model.SALES in names)
+            concurrently(self.sources.spark, *(partial(sitting.table, name) for name in names))
         notes = {"load_time": str(self.load_time)}
-        return Release(self.warehouse, self._draft.base.number + 1, dict(self._draft.tables), notes)
+        return Release(self.warehouse, self.draft.base.number + 1, dict(self.draft.tables), notes)
 
     def publish(self, names: Sequence[str] = MART_TABLES) -> Release:
         """Write what is missing, check ids and foreign keys, and make it all visible at once."""
         return require_integrity(self.write(*names)).publish()
 
-    def _table(self, name: str) -> Table:
-        return self._draft.step(name, lambda: write_table(self.warehouse, name, self._plan(name)))
+
+class _Sitting:
+    """One stretch of work on a load, and the scratch tables that its steps share."""
+
+    def __init__(self, build: MartBuild, with_facts: bool):
+        self.build = build
+        self.sources = build.sources.landed()
+        self.with_facts = with_facts
+        self.lines = once(self._source_lines)
+
+    def table(self, name: str) -> Table:
+        """A table of the mart, written now unless it is finished already."""
+        warehouse = self.build.warehouse
+        return self.build.draft.step(name, lambda: write_table(warehouse, name, self._plan(name)))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.build.warehouse.read(self.table(name))
 
     def _plan(self, name: str) -> DataFrame:
         sources = self.sources
@@ -98,11 +106,11 @@ class MartBuild:
                 return dimensions.date_dimension(dimensions.sale_days(sources))
             case model.CUSTOMERS:
                 winners = dimensions.winning_customers(sources)
-                return dimensions.customer_dimension(winners, self.load_time)
+                return dimensions.customer_dimension(winners, self.build.load_time)
             case model.ADDRESSES:
-                return addresses.address_dimension(sources, self.read(model.CUSTOMERS))
+                return addresses.address_dimension(sources, self._read(model.CUSTOMERS))
             case model.OWNERLESS_ADDRESSES:
-                return addresses.ownerless_addresses(sources, self.read(model.CUSTOMERS))
+                return addresses.ownerless_addresses(sources, self._read(model.CUSTOMERS))
             case model.PRODUCTS:
                 return dimensions.product_dimension(dimensions.winning_products(sources))
             case model.STORE_LIST:
@@ -110,24 +118,22 @@ class MartBuild:
             case model.TYPE_LIST:
                 return dimensions.document_type_dimension(sources.spark)
             case model.REJECTED_LINES:
-                return lines.rejected(self._numbered_lines())
+                return lines.rejected(self.lines())
             case model.SALES:
-                return self._plan_sales()
+                return self._facts()
         raise LookupError(f"the mart has no table called {name!r}")
 
-    def _plan_sales(self) -> DataFrame:
-        def sold() -> DataFrame:
-            return lines.accepted(self._numbered_lines(), "id")
-
-        documents, *keyed = concurrently(
-            self.sources.spark,
-            lambda: facts.number_documents(facts.document_headers(self.sources, sold())),
-            *(partial(self.read, name) for name in (model.DATES, model.CUSTOMERS, model.PRODUCTS)),
+    def _facts(self) -> DataFrame:
+        keyed = (model.DATES, model.CUSTOMERS, model.PRODUCTS)
+        inputs = concurrently(
+            self.sources.spark, self._documents, *(partial(self._read, name) for name in keyed)
         )
-        return facts.fact_rows(sold(), documents, *keyed)
+        return facts.fact_rows(lines.accepted(self.lines(), "id"), *inputs)
+
+    def _documents(self) -> DataFrame:
+        headers = facts.document_headers(self.sources, lines.accepted(self.lines()))
+        return facts.number_documents(headers)
 
-    def _numbered_lines(self) -> DataFrame:
-        with self._lines_lock:
-            if self._lines is None:
-                self._lines = facts.number_lines(lines.source_lines(self.sources, with_raw=True))
-            return self._lines
+    def _source_lines(self) -> DataFrame:
+        everything = lines.source_lines(self.sources, with_raw=True)
+        return facts.number_lines(everything) if self.with_facts else everything

@@ -40,10 +40,10 @@ def load_increment(sources: Sources, warehouse: Warehouse, load_time: datetime)
     appended to; they are left to the next full load.
     """
     stored = warehouse.current()
+    if not stored.tables:
+        return MartBuild(sources, warehouse, load_time).publish(SALES_TABLES)
     with scratch_scope(sources.spark):
-        if not stored.tables:
-            return MartBuild(sources, warehouse, load_time).publish(SALES_TABLES)
-        return _Increment(sources, stored, load_time).publish()
+        return _Increment(sources.landed(), stored, load_time).publish()
 
 
 def sold_before(sources: Sources, day: date) -> Sources:

@@ -21,9 +21,8 @@ from fornada.mart.build import MartBuild, load_mart
 from fornada.mart.gate import publish_if_clean
 from fornada.model import DateRange
 from fornada.operators.frames import union_all
-from fornada.plans import lines
+from fornada.plans import facts, lines
 from fornada.plans.conform import typed_till_rows
-from fornada.plans.facts import FACT_COLUMNS
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release, Warehouse
@@ -90,7 +89,16 @@ def fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact table with the dimensions that it refers to, and quarantine bad lines."""
     release = _load_tables(spark, data_dir, out_dir, model.SALES, model.REJECTED_LINES)
-    return release.read(model.SALES).select(*FACT_COLUMNS)
+    return release.read(model.SALES).select(*facts.FACT_COLUMNS)
+
+
+def number_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every sales document with its running number, also those that have no facts."""
+    sources = Sources.in_folder(spark, data_dir)
+    headers = facts.document_headers(sources, lines.accepted(lines.till_lines(sources)))
+    return facts.number_documents(headers).select(
+        "document_num", "store_id", F.col("document_ref").alias("order_ref"), "sale_date", "nif"
+    )
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

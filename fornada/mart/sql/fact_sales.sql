@@ -1,16 +1,8 @@
--- uses: facts, dim_date, dim_customer, dim_product
-WITH headers AS (
-    SELECT *, 99999999 + row_number() OVER (ORDER BY store_id, order_ref) AS document_num
-    FROM (
-        SELECT 1 AS store_id, id AS order_ref FROM shop_orders
-        UNION SELECT 2, doc_seq FROM order_documents
-        UNION SELECT 3, order_ref FROM facts WHERE store_id = 3
-    )
-)
+-- uses: facts, number_documents, dim_date, dim_customer, dim_product
 SELECT row_number() OVER (ORDER BY store_id, if(store_id < 3, order_ref, 0), line_ref) AS id,
        document_num, d.id AS date_id, c.id AS customer_id, p.id AS product_id, facts.*
 FROM facts
-JOIN headers USING (store_id, order_ref)
+JOIN number_documents USING (store_id, order_ref, sale_date, nif)
 JOIN dim_date d USING (sale_date)
 JOIN dim_customer c USING (nif)
 JOIN dim_product p USING (sku)

@@ -19,6 +19,7 @@ STORES = (
     (DOCUMENT_STORE, "Aroma da Sé", "Lisboa"),
     (TILL_STORE, "Pastel & Tradição", "Coimbra"),
 )
+STORE_IDS = tuple(store_id for store_id, _, _ in STORES)
 
 # The kinds of sales document: id, display name, code used in order documents.
 DOCUMENT_TYPES = (
@@ -39,6 +40,7 @@ PRODUCTS = "d_products"
 STORE_LIST = "d_stores"
 TYPE_LIST = "d_document_types"
 DIMENSION_TABLES = (DATES, CUSTOMERS, ADDRESSES, PRODUCTS, STORE_LIST, TYPE_LIST)
+FIXED_TABLES = (STORE_LIST, TYPE_LIST)
 STAR_TABLES = (SALES, *DIMENSION_TABLES)
 
 REJECTED_LINES = "rejected_lines"

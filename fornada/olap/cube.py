@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fornada import model
 from fornada.functions.money import sales_cents
 from fornada.functions.periods import GRAINS, period_label, period_start
-from fornada.model import ALL_TIME, DateRange
+from fornada.model import ALL_TIME, STORE_IDS, DateRange
 from fornada.operators.frames import sums
 from fornada.operators.joins import lookup
 from fornada.plans.star import Star
@@ -63,6 +63,7 @@ class Cube:
 
     star: Star
     days: DateRange = ALL_TIME
+    stores: tuple[int, ...] = STORE_IDS
     members: tuple[tuple[str, str], ...] = ()
 
     def keep(self, level: str, member: str | int) -> Cube:
@@ -70,10 +71,13 @@ class Cube:
         require_levels(level)
         if level == "year":
             return replace(self, days=self.days & DateRange.calendar_year(int(member)))
+        if level in ("store", "location"):
+            named = {key for (key,) in self._keys_of(LEVELS[level], member).collect()}
+            return replace(self, stores=tuple(store for store in self.stores if store in named))
         return replace(self, members=(*self.members, (level, member)))
 
     def facts(self) -> DataFrame:
-        facts = self.star.sales(self.days)
+        facts = self.star.sales(self.days, self.stores)
         for level, member in self.members:
             facts = self._of_member(facts, level, member)
         return facts
@@ -95,6 +99,8 @@ class Cube:
         totals = self.facts().groupBy(*keys, *periods).agg(*_measures())
         for name, level in named.items():
             members = self._rows_of(level).select(level.fact_key, level.member.alias(name))
+            if level.table in model.FIXED_TABLES:
+                members = F.broadcast(members)
             totals = totals.join(members, level.fact_key)
         return totals.drop(*keys)
 
@@ -107,11 +113,14 @@ class Cube:
     def _rows_of(self, level: Level) -> DataFrame:
         return self.star.dimension(level.table).withColumnRenamed(level.key, level.fact_key)
 
+    def _keys_of(self, level: Level, member: str) -> DataFrame:
+        return self._rows_of(level).where(level.member == member).select(level.fact_key)
+
     def _of_member(self, facts: DataFrame, name: str, member: str) -> DataFrame:
         if name in GRAINS:
             return facts.where(period_label(F.col("sale_date"), name) == member)
         level = LEVELS[name]
-        keys = self._rows_of(level).where(level.member == member).select(level.fact_key)
+        keys = self._keys_of(level, member)
         listed = keys.take(MAX_LISTED_KEYS + 1)
         if len(listed) <= MAX_LISTED_KEYS:
             return facts.where(F.col(level.fact_key).isin([key for (key,) in listed]))

@@ -208,6 +208,11 @@ def pivot_wide_any(
     return wide
 
 
+def pivot_wide_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the matrix of years by all product names as CSV sheets, and return their lines."""
+    return pivot_wide_any(spark, data_dir, out_dir, rows="year", columns="product")
+
+
 def sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store sales and exact distinct counts by store, type and year, with every subtotal."""
     cube = summaries.subtotal_cube(_cube(spark, data_dir).facts())

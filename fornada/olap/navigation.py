@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fornada import model
 from fornada.functions.money import euros, whole_cents
 from fornada.functions.periods import GRAINS, period_label, period_start
-from fornada.model import DateRange
+from fornada.model import ALL_TIME, DateRange
 from fornada.olap.cube import LEVELS, Cube, add_up, require_levels
 from fornada.olap.reports import by_period, ranked, total_sales
 from fornada.operators.frames import stack
@@ -135,6 +135,12 @@ def date_id_ranges(star: Star, ranges: Mapping[str, DateRange]) -> DataFrame:
     return summary.select(F.inline("ranges"))
 
 
+def known_or_all_time(star: Star, days: DateRange) -> DateRange:
+    """The range if the mart knows a day in it, else all time: for pages that must not be blank."""
+    known = star.dimension(model.DATES).where(days.holds(F.col("sale_date")))
+    return ALL_TIME if known.isEmpty() else days
+
+
 def _periods(cube: Cube, grains: Sequence[str]) -> DataFrame:
     """Totals per `level_name`, period `start` and `period` label, added up from daily totals."""
     require_levels(*grains)

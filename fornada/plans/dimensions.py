@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fornada.functions.parsing import finite, iso_day
 from fornada.functions.text import full_name, tag_email
 from fornada.model import DOCUMENT_STORE, DOCUMENT_TYPES, RELATIONAL_STORE, STORES, TILL_STORE
-from fornada.operators.frames import constant_table, union_all
+from fornada.operators.frames import constant_table, select_once, union_all
 from fornada.operators.joins import without_keys
 from fornada.operators.numbering import number_rows, place_among_few
 from fornada.operators.survivors import first_per_key
@@ -40,10 +40,7 @@ def sale_days(sources: Sources) -> DataFrame:
     """Every day that a source names, whether or not a line of that day is accepted."""
     documents, till_rows = sources["order_documents"], sources["till_rows"]
     texts = documents.select("date").union(till_rows.select("sale_date"))
-    # Counting first means that each distinct text is parsed once; a plain distinct would let
-    # Spark push the parsing back down to every row.
-    seen = texts.groupBy("date").count()
-    written = seen.select(F.when(F.col("count") > 0, iso_day(F.col("date"))).alias("sale_date"))
+    written = select_once(texts.distinct(), iso_day(F.col("date")).alias("sale_date"))
     stamped = sources["shop_orders"].select(F.col("created_at").cast("date").alias("sale_date"))
     return stamped.unionByName(written).dropna().distinct()
 

@@ -21,6 +21,7 @@ from fornada.model import (
     DOCUMENT_TYPES,
     RECEIPT,
     RELATIONAL_STORE,
+    STORE_IDS,
     TILL_STORE,
 )
 from fornada.operators.frames import all_of, select_once, union_all
@@ -119,7 +120,7 @@ _LINES_BY_STORE = {
 
 
 def source_lines(
-    sources: Sources, stores: Sequence[int] = tuple(_LINES_BY_STORE), with_raw: bool = False
+    sources: Sources, stores: Sequence[int] = STORE_IDS, with_raw: bool = False
 ) -> DataFrame:
     """Every line of the given stores. Nothing is deduplicated."""
     return union_all(_LINES_BY_STORE[store](sources, with_raw) for store in stores)

@@ -1,14 +1,6 @@
 -- Addresses on dated order documents that the relational shop does not hold.
--- uses: dated_documents
-WITH used AS (
-    SELECT min(doc_seq) AS first_doc_seq, customer.nif AS nif, customer.address AS address,
-           customer.city AS city, customer.postal_code AS postal_code,
-           min(sale_date) AS first_seen, count(*) AS num_documents
-    FROM dated_documents
-    WHERE sale_date IS NOT NULL AND customer.nif IS NOT NULL
-    GROUP BY ALL
-)
-SELECT * FROM used u
+-- uses: address_first_seen
+SELECT * FROM address_first_seen u
 WHERE NOT EXISTS (
     SELECT 1 FROM shop_addresses a
     WHERE a.customer_nif = u.nif AND a.address IS NOT DISTINCT FROM u.address

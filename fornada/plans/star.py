@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fornada import model
 from fornada.functions.money import sales_cents
-from fornada.model import ALL_TIME, DateRange
+from fornada.model import ALL_TIME, STORE_IDS, DateRange
 from fornada.plans import dimensions
 from fornada.plans.addresses import address_dimension
 from fornada.plans.lines import accepted, source_lines
@@ -23,8 +23,8 @@ class Star(ABC):
     """Facts carry their day, NIF and SKU, so reports join on those and need no generated ids."""
 
     @abstractmethod
-    def sales(self, days: DateRange = ALL_TIME) -> DataFrame:
-        """The accepted lines of those days. `model.DOCUMENT_KEY` groups them into documents."""
+    def sales(self, days: DateRange = ALL_TIME, stores: Sequence[int] = STORE_IDS) -> DataFrame:
+        """The accepted lines of those days and stores. `DOCUMENT_KEY` tells documents apart."""
 
     @abstractmethod
     def dimension(self, table: str) -> DataFrame:
@@ -37,9 +37,10 @@ class PublishedStar(Star):
 
     release: Release
 
-    def sales(self, days: DateRange = ALL_TIME) -> DataFrame:
+    def sales(self, days: DateRange = ALL_TIME, stores: Sequence[int] = STORE_IDS) -> DataFrame:
         months = DateRange(days.start and days.start.replace(day=1), days.end)
         in_partition = months.holds(F.make_date("sale_year", "sale_month", F.lit(1)))
+        in_partition &= F.col("store_id").isin(list(stores))
         return self.release.read(model.SALES).where(in_partition & days.holds(F.col("sale_date")))
 
     def dimension(self, table: str) -> DataFrame:
@@ -56,8 +57,9 @@ class LiveStar(Star):
     def in_folder(cls, spark: SparkSession, folder: str) -> LiveStar:
         return cls(Sources.in_folder(spark, folder))
 
-    def sales(self, days: DateRange = ALL_TIME) -> DataFrame:
-        return self._lines.where(days.holds(F.col("sale_date")))
+    def sales(self, days: DateRange = ALL_TIME, stores: Sequence[int] = STORE_IDS) -> DataFrame:
+        lines = accepted(source_lines(self.sources, stores or STORE_IDS))
+        return lines.where(days.holds(F.col("sale_date")) & F.col("store_id").isin(list(stores)))
 
     def dimension(self, table: str) -> DataFrame:
         sources = self.sources
@@ -77,10 +79,6 @@ class LiveStar(Star):
                 return dimensions.document_type_dimension(sources.spark)
         raise LookupError(f"no dimension is called {table!r}")
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        return accepted(source_lines(self.sources))
-
 
 def document_values(facts: DataFrame, *attributes: str) -> DataFrame:
     """One row per sales document with its `cents`, its `num_lines` and the named attributes."""

@@ -33,6 +33,11 @@ def scan_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return scan.sales
 
 
+def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines of raw till exports that cannot be read, and what is wrong with each."""
+    return scan_exports(Sources.in_folder(spark, data_dir)["till_export_lines"]).malformed
+
+
 def enrich_till_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:

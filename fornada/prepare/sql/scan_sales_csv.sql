@@ -1,19 +1,4 @@
-WITH parsed AS (
-    SELECT line_no, file_name,
-           CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
-                THEN list_transform(
-                    regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),', 1),
-                    lambda f: if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f))
-           END AS fields
-    FROM till_export_lines
-    WHERE line_text <> ''
-), reversed AS (
-    SELECT line_no, file_name, list_reverse(fields) AS texts,
-           list_reverse(first_value(fields) OVER in_file) AS header
-    FROM parsed
-    WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)
-    QUALIFY row_number() OVER in_file > 1
-)
+-- uses: export_records
 SELECT line_no, file_name,
        texts[list_position(header, 'sale_id')] AS sale_id,
        texts[list_position(header, 'product_name')] AS product_name,
@@ -22,5 +7,5 @@ SELECT line_no, file_name,
        texts[list_position(header, 'sale_date')] AS sale_date,
        texts[list_position(header, 'customer_name')] AS customer_name,
        texts[list_position(header, 'customer_email')] AS customer_email
-FROM reversed
+FROM export_records
 WHERE len(texts) = len(header)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fornada import model
 from fornada.mart.build import MartBuild
 from fornada.operators.frames import stack
-from fornada.plans.dimensions import customer_records, product_records
+from fornada.plans.addresses import address_uses, combine_uses
+from fornada.plans.dimensions import customer_records, product_records, winning_customers
 from fornada.plans.star import LiveStar
 from fornada.quality import constraints, profiles, totals
+from fornada.quality.integrity import integrity_report
 from fornada.sources.catalog import Sources
 
 
@@ -27,9 +29,13 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customer, address and product values that are missing or too long for the mart."""
-    build = MartBuild.from_folder(spark, data_dir)
-    build.write(*constraints.MART_DOMAINS)
-    return constraints.domain_violations(build.read, constraints.MART_DOMAINS)
+    draft = MartBuild.from_folder(spark, data_dir).write(*constraints.MART_DOMAINS)
+    return constraints.domain_violations(draft.read, constraints.MART_DOMAINS)
+
+
+def check_mart_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a load, and count each table's rows, repeated ids and ids referred to in vain."""
+    return integrity_report(MartBuild.from_folder(spark, data_dir).write(*model.STAR_TABLES))
 
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,16 @@ def distinct_embedded_customers(spark: SparkSession, data_dir: str) -> DataFrame
     return profiles.embedded_customer_versions(documents)
 
 
+def address_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each address that a customer gave on order documents, with its first use."""
+    return combine_uses(address_uses(Sources.in_folder(spark, data_dir)["order_documents"]))
+
+
+def resolve_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose email the load rewrites because an earlier one holds it."""
+    return profiles.rewritten_emails(winning_customers(Sources.in_folder(spark, data_dir)))
+
+
 def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find shared emails that the load lets through because they differ in case."""
     customers = LiveStar.in_folder(spark, data_dir).dimension(model.CUSTOMERS)
@@ -63,3 +79,8 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "product": profiles.name_conflicts(product_records(sources), "sku"),
     }
     return stack(conflicts, "entity")
+
+
+def resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find order documents that were sent more than once, and so count again in the mart."""
+    return profiles.repeated_documents(Sources.in_folder(spark, data_dir)["order_documents"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.functions.text import fold_case
-from fornada.model import STORES
-from fornada.plans.dimensions import PRIORITY
+from fornada.model import STORE_IDS
+from fornada.plans.dimensions import PRIORITY, separate_emails
 
 
 def embedded_customer_versions(documents: DataFrame) -> DataFrame:
@@ -18,6 +18,27 @@ def embedded_customer_versions(documents: DataFrame) -> DataFrame:
     return versions.select("first_doc_seq", *fields, "num_documents")
 
 
+def repeated_documents(documents: DataFrame) -> DataFrame:
+    """Per content that several documents share: the first and last doc_seq, and the copies.
+
+    Documents are compared by a SHA-256 digest, so their items are not shuffled.
+    """
+    content = F.to_json(F.struct(*documents.drop("doc_seq").columns))
+    groups = documents.groupBy(F.unhex(F.sha2(content, 256)).alias("digest")).agg(
+        F.min("doc_seq").alias("first_doc_seq"),
+        F.max("doc_seq").alias("last_doc_seq"),
+        F.count("*").alias("copies"),
+    )
+    return groups.where(F.col("copies") > 1).drop("digest")
+
+
+def rewritten_emails(winners: DataFrame) -> DataFrame:
+    """The winning customers who lose their email to another: `source_email` and their new one."""
+    separated = separate_emails(winners.withColumn("source_email", F.col("email")))
+    rewritten = separated.where(F.col("email") != F.col("source_email"))
+    return rewritten.select("nif", "source_store", "source_email", "email")
+
+
 def emails_equal_but_for_case(customers: DataFrame) -> DataFrame:
     """Emails that several customers hold once case is ignored, and the first holder's NIF.
 
@@ -39,7 +60,7 @@ def emails_equal_but_for_case(customers: DataFrame) -> DataFrame:
 
 def name_conflicts(records: DataFrame, key: str) -> DataFrame:
     """Per key: the competing records by store, their names, and how many the winner overrules."""
-    per_store = {store: f"store_{store}_records" for store, _, _ in STORES}
+    per_store = {store: f"store_{store}_records" for store in STORE_IDS}
     names = records.groupBy(key, "name").agg(
         *(F.count_if(F.col("source_store") == s).alias(name) for s, name in per_store.items()),
         F.count("*").alias("records"),

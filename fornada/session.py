@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,3 +48,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
     return [action.result() for action in running]
+
+
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """A function that runs `action` when first called and gives every thread the same result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fornada.session import once
 from fornada.sources.files import ParquetFiles
 from fornada.sources.schemas import SCHEMAS
+from fornada.storage.scratch import stage
 
 
 class Location(Protocol):
@@ -56,6 +58,19 @@ class Sources:
 
     __getitem__ = read
 
+    def landed(self) -> Sources:
+        """The same sources, with text files and database tables copied to scratch on first use.
+
+        A load reads each source several times. This way text is parsed once, and all steps see
+        the same state of a database table.
+        """
+        copies = {
+            table: _Landed(location, once(lambda table=table: stage(self[table], table)))
+            for table, location in self.locations.items()
+            if not isinstance(location, DataFrame | ParquetFiles)
+        }
+        return self.using(**copies)
+
     def fingerprint(self) -> dict[str, Any]:
         return {
             table: location.semanticHash()
@@ -63,3 +78,15 @@ class Sources:
             else location.fingerprint(self.spark)
             for table, location in self.locations.items()
         }
+
+
+@dataclass(frozen=True)
+class _Landed:
+    origin: Location
+    copy: Callable[[], DataFrame]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.copy()
+
+    def fingerprint(self, spark: SparkSession) -> Any:
+        return self.origin.fingerprint(spark)

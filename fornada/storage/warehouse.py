@@ -152,6 +152,12 @@ class Release:
         tables = {**self.tables, **{table.name: table for table in changed}}
         return Release(self.warehouse, self.number + 1, tables, {**self.notes, **notes})
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier releases and failed jobs, for whoever expires old data."""
+        used = {f"{t.name}/{f.split('/')[0]}" for t in self.tables.values() for f in t.folders}
+        root = self.warehouse.root
+        return [f"{root}/{folder}" for folder in root.glob("*/load=*") if folder not in used]
+
     def publish(self) -> Release:
         """Make this release the current one."""
         tables = [asdict(table) for table in self.tables.values()]

@@ -81,9 +81,9 @@ def over_facts(folder: str, query: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
+def assert_matches_definition(actual: pa.Table, folder: str, name: str) -> None:
     """The result has the columns, types and rows of the SQL definition, in any row order."""
-    expected, actual = run_sql(folder, sql_definition(name)), result.toArrow()
+    expected = run_sql(folder, sql_definition(name))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

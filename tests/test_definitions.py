@@ -1,5 +1,7 @@
 """Every job that SQL can define returns what its definition does, in DuckDB, on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fornada.definitions import sql_files
@@ -8,32 +10,42 @@ from tests.support import assert_matches_definition
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if name in sql_files()]
+TABLES = ["awkward_dir", "medium_dir", pytest.param("empty_dir", marks=pytest.mark.exhaustive)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results that the selected tests need. Small jobs mostly wait, so several run at once."""
 
+    def compute(name, folder):
+        return JOBS[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, medium_dir, name):
-    assert_matches_definition(JOBS[name](spark, medium_dir), medium_dir, name)
+    selected = request.session.items
+    chosen = [test.callspec.params for test in selected if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compute, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in chosen
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.exhaustive
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_paths_for_large_tables(spark, as_if_large, medium_dir, name):
-    assert_matches_definition(JOBS[name](spark, medium_dir), medium_dir, name)
+def test_a_job_matches_its_definition(request, results, name, tables):
+    assert_matches_definition(results[name, tables].result(), request.getfixturevalue(tables), name)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(JOBS[name](spark, empty_dir), empty_dir, name)
+def test_it_also_does_on_the_paths_for_large_tables(spark, as_if_large, medium_dir, name):
+    assert_matches_definition(JOBS[name](spark, medium_dir).toArrow(), medium_dir, name)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
-def test_other_jobs_survive_empty_tables(spark, empty_dir, name):
+def test_the_other_jobs_survive_empty_tables(spark, empty_dir, name):
     expected = 84 if name == "forecast_daily_sales" else 0
     assert len(JOBS[name](spark, empty_dir).collect()) == expected

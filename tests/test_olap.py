@@ -56,6 +56,12 @@ def test_date_ranges(cube, days, expected):
     assert rows_of(series, "period", "total_sales") == expected
 
 
+def test_an_unknown_range_can_fall_back_to_all_time(cube):
+    known, unknown = DateRange.calendar_year(2023), DateRange.calendar_year(2030)
+    assert navigation.known_or_all_time(cube.star, known) == known
+    assert navigation.known_or_all_time(cube.star, unknown) == ALL_TIME
+
+
 @pytest.mark.parametrize("max_listed", [1_000, 1])
 def test_a_slice_covers_namesakes_by_filter_and_by_join(cube, monkeypatch, max_listed):
     monkeypatch.setattr(cube_module, "MAX_LISTED_KEYS", max_listed)
@@ -158,6 +164,14 @@ def test_exported_matrices_hold_exactly_the_long_pivot(spark, awkward_dir, tmp_p
     assert sorted(value for row in wide.collect() for value in row[1:]) == sorted(expected.values())
 
 
+def test_the_sheets_of_all_products(spark, tidy_dir):
+    assert rows_of(jobs.pivot_wide_sheets(spark, tidy_dir)) == [
+        ('"2023",5.50,6.00,0.00', 0),
+        ('"2024",17.00,13.00,16.00', 0),
+        ('Linha,"Bolo","Pão","Tarte"', 0),
+    ]
+
+
 def test_a_dashboard_refresh_replaces_the_last_and_stores_no_email(spark, own_mart):
     mart_dir = str(own_mart.warehouse.root)
     first = publishing.refresh_dashboard(spark, mart_dir, ALL_TIME)

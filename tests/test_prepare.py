@@ -50,7 +50,7 @@ def test_an_oversize_order_is_written_in_parts_that_lose_nothing(spark, awkward_
     written = Warehouse(spark, str(tmp_path)).replace("orders", nested, "json")
     assert max(len(row["items"]) for row in written.collect()) == 6
     flat = documents.flatten_documents(written)
-    assert_matches_definition(flat, awkward_dir, "nest_order_documents")
+    assert_matches_definition(flat.toArrow(), awkward_dir, "nest_order_documents")
 
 
 def test_each_master_file_is_one_json_array(spark, medium_dir, tmp_path):
@@ -87,7 +87,7 @@ def test_a_failed_range_raises_and_is_all_that_a_restart_reads(
 
     result = jobs.extract_relational_orders(spark, awkward_dir, str(tmp_path), num_ranges=3)
     assert len(attempts) == 4
-    assert_matches_definition(result, awkward_dir, "extract_relational_orders")
+    assert_matches_definition(result.toArrow(), awkward_dir, "extract_relational_orders")
 
 
 def test_loading_items_again_inserts_nothing(spark, awkward_dir, tmp_path):

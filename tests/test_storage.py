@@ -27,6 +27,7 @@ def test_a_reader_keeps_its_release_and_other_tables_carry_over(spark, warehouse
     warehouse.replace("a", spark.range(3))
     assert rows_of(earlier.row_counts("ab")) == [("a", 1), ("b", 0)]
     assert rows_of(warehouse.current().row_counts("ab")) == [("a", 3), ("b", 0)]
+    assert warehouse.current().unused_folders() == earlier.paths("a")
 
 
 def test_the_second_of_two_writers_is_refused(warehouse):

@@ -1,6 +1,7 @@
 """Streams under late rows, restarts and replays. Their full results are in test_definitions."""
 
 from datetime import date, datetime
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from fornada.model import REJECTED_LINES
 from fornada.sources.schemas import SCHEMAS
 from fornada.storage.warehouse import Release, Warehouse
-from fornada.streaming import customers, sales
+from fornada.streaming import customers, jobs, sales
 from fornada.streaming.runner import read_inbox
-from tests.support import frame, rows_of
+from tests.support import defined_rows, frame, rows_of
 from tests.tidy_shops import ANA, LIMA, RUI, till_row
 
 ARRIVING = ("shop_orders", "shop_order_items", "order_documents", "till_rows")
@@ -118,6 +119,17 @@ def test_a_better_record_replaces_a_customer_under_the_same_id(run):
     ]
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
+def test_streamed_customers_end_as_the_records_that_win_a_full_load(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    records = defined_rows(folder, "customer_records")
+    worst_first = sorted(records, key=itemgetter("source_store", "seq"), reverse=True)
+    winners = {row["nif"]: itemgetter("name", "email", "source_store")(row) for row in worst_first}
+    streamed = rows_of(jobs.stream_customer_upsert(spark, folder))
+    assert {row[1]: row[2:] for row in streamed} == winners
+    assert [row[0] for row in streamed] == list(range(1, len(winners) + 1))
+
+
 def test_a_late_document_moves_an_address_back_in_time(run):
     on_file = document(1, ANA, "2020-01-01", street="Rua A 1")
     run(customers.start_new_addresses, order_documents=[on_file, document(2, ANA, "2024-05-05")])
