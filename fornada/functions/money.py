@@ -3,7 +3,7 @@
 Amounts are stored as doubles in euros, and sums of doubles depend on the order of the rows. They
 are therefore added up in cents. Whole cents add exactly in a double up to 90 trillion euros, so
 totals are the same under any partitioning. Unlike a decimal cast this is plain arithmetic, keeps
-fractions of a cent, and cannot fail on an absurd price.
+fractions of a cent, and cannot fail on an absurd price; beyond 1e306 a total is infinite.
 """
 
 from pyspark.sql import Column

@@ -77,7 +77,7 @@ def _normalised(records: DataFrame) -> DataFrame:
     words = select_once(records, "*", names.alias("names"), street.alias("street"))
     given = F.get("names", 0)
     usable = (F.array_size("names") > 1) & (F.length(given) > 1)
-    email = F.regexp_replace(match_key(F.col("email")), r"\+[^@]*+@", "@")
+    email = F.regexp_replace(match_key(F.col("email")), r"\A([^+@]*+)\+[^@]*+", "$1")
     digits = F.regexp_replace(F.regexp_extract("phone", r"\d[\d .()-]*", 0), r"\D", "")
     home = F.concat_ws(" ", "street", F.regexp_replace("postal_code", r"\D", ""))
     return words.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada.operators.joins import lookup
+from fornada.session import shuffle_partitions
 from fornada.storage.scratch import stage
 
 TILE_SIZE = 64
@@ -76,7 +77,7 @@ def _large_basket_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
         "basket", "xs", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     )
     # Tiles are few bytes but much work, so their number of tasks is fixed and not left to size.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(entries.sparkSession)
     met = rows.repartition(tasks, "basket", "tile").join(columns, ["basket", "tile"])
     pairs = met.select("ys", F.explode("xs").alias("x")).select("x", F.explode("ys").alias("y"))
     return pairs.where(F.col("y.set_aside") | (F.col("x.item") < F.col("y.item")))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fornada.session import shuffle_partitions
 from fornada.storage.scratch import stage
 
 _SAMPLE_FRACTION = 0.01
@@ -76,7 +77,7 @@ def _hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_SALTED_KEYS + 1))
     total = heaviest.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     per_partition = total / partitions
     return {
         key: math.ceil(count / per_partition * _SLICES_PER_PARTITION)

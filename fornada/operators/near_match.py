@@ -3,58 +3,65 @@
 Two texts are one edit apart exactly if deleting one code point from the longer gives the shorter,
 or deleting the same position from both makes them equal. So each text gets signatures of the form
 (digest of what is left, position deleted), and only texts that share one ever meet.
+
+A digest is the XOR of a 128-bit hash per (position, code point), after Zobrist (1970). All of a
+text's deletions then follow from running XORs, in time linear in its length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fornada.operators.frames import highest
+from fornada.session import shuffle_partitions
 from fornada.storage.scratch import stage
 
-_NOTHING_DELETED = 0
+_NOTHING_DELETED = -1
 
 
 def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct `text` that has one, the `id` of the nearest candidate and its `distance`.
 
-    `texts` has a column `text`; `candidates` has `text` and `id`. The lowest id wins a tie.
+    `texts` has a column `text`; `candidates` has `text` and a unique `id`. The lowest id wins a
+    tie. Null and empty texts match nothing.
     """
-    length = F.length("text").alias("length")
-    known = candidates.dropna().groupBy("text").agg(F.min("id").alias("id")).select("*", length)
-    known = stage(known, "candidates")
-    asked = texts.select("text").dropna().distinct().select("text", length)
-    asked = stage(asked.join(known.drop("length"), "text", "left"), "texts")
+    present = F.col("text") != ""
+    known = stage(candidates.where(present).groupBy("text").agg(F.min("id").alias("id")), "known")
+    asked = texts.select("text").where(present).distinct().join(known, "text", "left")
+    asked = stage(asked.withColumn("handle", F.monotonically_increasing_id()), "asked")
     exact = asked.where(F.col("id").isNotNull()).select("text", "id", F.lit(0).alias("distance"))
-    rest = asked.where(F.col("id").isNull())
-
-    # Signatures cost the square of a text's length, so a text too long to match gets none.
-    in_reach = F.col("length") <= min(highest(rest, "length"), highest(known, "length")) + 1
-    offered = _by_position(known.where(in_reach), _NOTHING_DELETED, F.col("length")).select(
-        _signature(_shortened(), F.col("position")).alias("signature"), "id"
-    )
-    best = offered.groupBy("signature").agg(F.min("id").alias("id"))
-    edits = F.array(
-        _signature(_shortened(), F.col("position")),
-        _signature(_shortened(), F.lit(_NOTHING_DELETED)),
-        _signature(F.col("text"), F.col("position")),
-    )
-    sought = _by_position(rest.where(in_reach), 1, F.col("length") + 1).select(
-        "text", F.explode(edits).alias("signature")
-    )
-    near = sought.join(best, "signature").groupBy("text").agg(F.min("id").alias("id"))
-    return exact.unionByName(near.withColumn("distance", F.lit(1)))
+    rest = asked.where(F.col("id").isNull()).drop("id")
 
+    at, nowhere = F.col("position"), F.lit(_NOTHING_DELETED)
+    offered = _signatures(known, "id", each=[("shortened", at)], once=("whole", nowhere))
+    replaced, inserted, deleted = ("shortened", at), ("shortened", nowhere), ("whole", at + 1)
+    sought = _signatures(rest, "handle", each=[replaced, inserted, deleted], once=("whole", at))
 
-def _by_position(texts: DataFrame, first: int, last: Column) -> DataFrame:
-    return texts.withColumn("position", F.explode(F.sequence(F.lit(first), last)))
+    best = offered.groupBy("signature").agg(F.min("id").alias("id"))
+    near = sought.join(best, "signature").groupBy("handle").agg(F.min("id").alias("id"))
+    return exact.union(near.join(rest, "handle").select("text", "id", F.lit(1)))
 
 
-def _shortened() -> Column:
-    """The text without the code point at `position`; the whole text if there is none there."""
-    position = F.col("position")
-    return F.concat(F.left("text", position - 1), F.substr("text", position + 1))
+def _signatures(
+    texts: DataFrame, key: str, each: list[tuple[str, Column]], once: tuple[str, Column]
+) -> DataFrame:
+    """A row per `signature`: those in `each` for every position, and `once` for the first only."""
+    characters = texts.repartition(shuffle_partitions(texts.sparkSession), key).select(
+        key, F.posexplode(F.split("text", "")).alias("position", "character")
+    )
+    whole, shortened = zip(*(_digests(key, half) for half in ("low", "high")))
+    digests = characters.withColumns({"whole": F.struct(*whole), "shortened": F.struct(*shortened)})
+    signatures = [F.struct(f"{digest}.*", at.alias("at")) for digest, at in (*each, once)]
+    listed = F.slice(F.array(*signatures), 1, (F.col("position") == 0).cast("int") + len(each))
+    return digests.select(key, F.explode(listed).alias("signature"))
 
 
-def _signature(text: Column, position: Column) -> Column:
-    """Two independent hashes make a 96-bit digest, so a signature's size ignores the text's."""
-    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), position.alias("at"))
+def _digests(key: str, half: str) -> tuple[Column, Column]:
+    """64 bits of the digest of the whole text, and of the text without the current position."""
+    here = F.xxhash64(F.lit(half), "position", "character")
+    moved_left = F.xxhash64(F.lit(half), F.col("position") - 1, "character")
+    text = Window.partitionBy(key).orderBy("position")
+    all_of_it = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Move every code point left, put those up to here back, and take this one out.
+    put_back = F.bit_xor(here.bitwiseXOR(moved_left)).over(so_far)
+    shortened = F.bit_xor(moved_left).over(all_of_it).bitwiseXOR(put_back).bitwiseXOR(here)
+    return F.bit_xor(here).over(all_of_it).alias(half), shortened.alias(half)

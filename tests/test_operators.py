@@ -155,8 +155,8 @@ def test_near_matches_equal_brute_force(spark):
 
 
 def test_near_matches_read_long_texts_to_their_end(spark):
-    stem = "pão de ló " * 300
-    texts = frame(spark, "text string", [(stem + "a",), (stem + "xy",), ("z" * 2_000_000,)])
+    stem = "pão de ló " * 20_000
+    texts = frame(spark, "text string", [(stem + "a",), (stem + "xy",), ("",)])
     found = nearest_within_one_edit(texts, frame(spark, "id bigint, text string", [(1, stem)]))
     assert rows_of(found) == [(stem + "a", 1, 1)]
 
