@@ -39,12 +39,16 @@ _REPORTS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and print or save its rows. A refused strict load gives the status 1."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "jobs":
         for name, job in all_jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    result = args.run(SparkSession.getActiveSession() or start_session(), args)
+    try:
+        result = args.run(SparkSession.getActiveSession() or start_session(), args)
+    except (ValueError, LookupError) as refusal:
+        parser.error(str(refusal))
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -27,7 +27,7 @@ MART_SOURCES = (
 )
 MART_TABLES = (*model.STAR_TABLES, model.REJECTED_LINES, model.OWNERLESS_ADDRESSES)
 # With what they depend on, these are the mart without its address history.
-SALES_TABLES = (model.SALES, model.REJECTED_LINES, model.STORE_LIST, model.TYPE_LIST)
+SALES_TABLES = (model.SALES, model.REJECTED_LINES)
 
 
 def load_mart(sources: Sources, mart_dir: str, load_time: datetime) -> Release:
@@ -124,15 +124,19 @@ class _Sitting:
         raise LookupError(f"the mart has no table called {name!r}")
 
     def _facts(self) -> DataFrame:
-        keyed = (model.DATES, model.CUSTOMERS, model.PRODUCTS)
-        inputs = concurrently(
-            self.sources.spark, self._documents, *(partial(self._read, name) for name in keyed)
+        """The facts, once every dimension that they refer to is written."""
+        parents = (model.DATES, model.CUSTOMERS, model.PRODUCTS, *model.FIXED_TABLES)
+        numbered, documents, dates, customers, products, *_ = concurrently(
+            self.sources.spark,
+            self.lines,
+            self._documents,
+            *(partial(self._read, name) for name in parents),
         )
-        return facts.fact_rows(lines.accepted(self.lines(), "id"), *inputs)
+        sold = lines.accepted(numbered, "id")
+        return facts.fact_rows(sold, documents, dates, customers, products)
 
     def _documents(self) -> DataFrame:
-        headers = facts.document_headers(self.sources, lines.accepted(self.lines()))
-        return facts.number_documents(headers)
+        return facts.number_documents(facts.document_headers(self.sources))
 
     def _source_lines(self) -> DataFrame:
         everything = lines.source_lines(self.sources, with_raw=True)

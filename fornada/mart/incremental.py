@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fornada import model
 from fornada.functions.parsing import iso_day
 from fornada.mart.build import SALES_TABLES, MartBuild, write_table
-from fornada.operators.frames import any_of, highest, stack
+from fornada.operators.frames import any_of, extent, highest, stack
 from fornada.operators.joins import without_keys
-from fornada.plans import dimensions, facts, lines
+from fornada.plans import addresses, dimensions, facts, lines
 from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
@@ -36,8 +36,9 @@ def load_increment(sources: Sources, warehouse: Warehouse, load_time: datetime)
     Stored rows keep their values and ids; new ids and document numbers continue above them. A
     delivery may overlap earlier ones, so loading it twice adds nothing. Of the stored facts, only
     those that the delivery could overlap are read. New rows become additional files, and all
-    tables are published together. Address histories are numbered by time and cannot simply be
-    appended to; they are left to the next full load.
+    tables are published together. A mart with address histories has them extended too.
+
+    A delivery brings the orders, customers and products that its order items refer to.
     """
     stored = warehouse.current()
     if not stored.tables:
@@ -85,16 +86,18 @@ class _Increment:
             spark, self._arrivals, self._dates, self._customers, self._products
         )
         sold = lines.accepted(arrived, "id")
-        rows = facts.fact_rows(sold, documents, *map(self.warehouse.read, keyed))
-        added, quarantine = concurrently(
+        dates, customers, products = map(self.warehouse.read, keyed)
+        rows = facts.fact_rows(sold, documents, dates, customers, products)
+        added, quarantine, histories = concurrently(
             spark,
             partial(write_table, self.warehouse, model.SALES, rows),
             partial(self._quarantine, arrived),
+            partial(self._addresses, customers),
         )
         # Stored facts were checked when they were published, and dimensions have only grown.
-        require_integrity(self.stored.followed_by([*keyed, added]))
+        require_integrity(self.stored.followed_by([*keyed, *histories, added]))
         return self.stored.followed_by(
-            [*keyed, self.stored.extended(added), quarantine],
+            [*keyed, *histories, self.stored.extended(added), quarantine],
             load_time=str(self.load_time),
             last_numbers=_last_numbers(self.warehouse.read(added), self.last_numbers),
         ).publish()
@@ -115,6 +118,20 @@ class _Increment:
         new = dimensions.winning_products(self.sources).join(known, "sku", "left_anti")
         return self._append(model.PRODUCTS, dimensions.product_dimension(new, _next_id(known)))
 
+    def _addresses(self, customers: DataFrame) -> list[Table]:
+        """Addresses that had no customer so far get another chance."""
+        if model.ADDRESSES not in self.stored.tables:
+            return []
+        delivered = self.sources["shop_addresses"]
+        waiting = self.stored.read(model.OWNERLESS_ADDRESSES).join(delivered, "id", "left_anti")
+        sources = self.sources.using(shop_addresses=delivered.unionByName(waiting))
+        known = self.stored.read(model.ADDRESSES)
+        tables = {
+            model.ADDRESSES: addresses.extended_addresses(known, sources, customers),
+            model.OWNERLESS_ADDRESSES: addresses.ownerless_addresses(sources, customers),
+        }
+        return [self.warehouse.write(name, rows) for name, rows in tables.items()]
+
     def _arrivals(self) -> tuple[DataFrame, DataFrame]:
         """The numbered source lines that are not facts yet, and the documents of the good ones."""
         last_id, last_document = self.last_numbers
@@ -128,7 +145,7 @@ class _Increment:
         """A filter on facts by the range of keys that each store delivered; it reaches the scan."""
 
         def within(store: int, table: str, key: str, on_facts: str) -> Column:
-            low, high = self.sources[table].agg(F.min(key), F.max(key)).first()
+            low, high = extent(self.sources[table], key)
             return (F.col("store_id") == store) & F.col(on_facts).between(low, high)
 
         return any_of(within(store, *origin) for store, origin in _LINE_ORIGINS.items())

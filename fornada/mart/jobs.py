@@ -17,7 +17,7 @@ from fornada.defaults import LOAD_TIME
 from fornada.functions.money import euros, sales_cents
 from fornada.functions.periods import period_start
 from fornada.mart import incremental, maintenance
-from fornada.mart.build import MartBuild, load_mart
+from fornada.mart.build import SALES_TABLES, MartBuild, load_mart
 from fornada.mart.gate import publish_if_clean
 from fornada.model import DateRange
 from fornada.operators.frames import union_all
@@ -88,14 +88,13 @@ def fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact table with the dimensions that it refers to, and quarantine bad lines."""
-    release = _load_tables(spark, data_dir, out_dir, model.SALES, model.REJECTED_LINES)
+    release = _load_tables(spark, data_dir, out_dir, *SALES_TABLES)
     return release.read(model.SALES).select(*facts.FACT_COLUMNS)
 
 
 def number_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every sales document with its running number, also those that have no facts."""
-    sources = Sources.in_folder(spark, data_dir)
-    headers = facts.document_headers(sources, lines.accepted(lines.till_lines(sources)))
+    headers = facts.document_headers(Sources.in_folder(spark, data_dir))
     return facts.number_documents(headers).select(
         "document_num", "store_id", F.col("document_ref").alias("order_ref"), "sale_date", "nif"
     )
@@ -162,7 +161,7 @@ def reload_store_period(
     days: DateRange = DateRange(date(2024, 1, 1), date(2025, 5, 31)),
 ) -> DataFrame:
     """Load the facts, reload the till's for some days without resends, and compare by month."""
-    before = _load_tables(spark, data_dir, out_dir, model.SALES)
+    before = _load_tables(spark, data_dir, out_dir, *SALES_TABLES)
     till_rows = Sources.in_folder(spark, data_dir)["till_rows"]
     after = maintenance.remove_till_resends(before, till_rows, days)
 

@@ -1,5 +1,5 @@
 -- uses: customer_records
-WITH RECURSIVE uses AS (
+WITH RECURSIVE uses AS MATERIALIZED (
     SELECT * FROM (
         SELECT DISTINCT nif, lower(trim(email, ' ')) AS email
         FROM customer_records

@@ -50,6 +50,11 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
+def extent(rows: DataFrame, column: str) -> tuple[Any, Any]:
+    """The lowest and highest value of a column; None twice for an empty table."""
+    return tuple(rows.agg(F.min(column), F.max(column)).first())
+
+
 def highest(rows: DataFrame, column: str, default: int = 0) -> int:
     """The largest value of an integer column, or `default` for an empty table."""
     return rows.agg(F.coalesce(F.max(column), F.lit(default))).first()[0]

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fornada.functions.parsing import iso_day
 from fornada.model import DOCUMENT_STORE, RELATIONAL_STORE
+from fornada.operators.frames import highest
 from fornada.operators.joins import lookup, without_keys
-from fornada.operators.numbering import number_overall_and_within
+from fornada.operators.numbering import number_overall_and_within, number_rows, number_within
 from fornada.sources.catalog import Sources
 from fornada.sources.schemas import ADDRESS_FIELDS
+from fornada.storage.scratch import stage
 
 ADDRESS_KEY = ("nif", *ADDRESS_FIELDS)
+_BY_TIME = ("created_at", "source_store", "source_seq")
 
 
 def address_uses(documents: DataFrame) -> DataFrame:
@@ -67,24 +70,24 @@ def address_dimension(sources: Sources, customers: DataFrame) -> DataFrame:
     `history_no` comes from a sort of the whole table and not from a window per customer, because
     a walk-in customer gathers addresses without limit.
     """
-    owned = lookup(
-        address_records(sources),
-        customers.select("nif", F.col("id").alias("customer_id")),
-        ["nif"],
-        spread_by=["source_seq"],
-        how="inner",
-        sample_from=_addressees(sources),
-    )
-    by_time = ["created_at", "source_store", "source_seq"]
-    return number_overall_and_within(owned, ["customer_id"], by_time, "id", "history_no").select(
-        "id",
-        "customer_id",
-        "nif",
-        F.col("history_no").cast("int"),
-        *ADDRESS_FIELDS,
-        "created_at",
-        "source_store",
-    )
+    owned = _owned_records(sources, customers)
+    return _as_rows(number_overall_and_within(owned, ["customer_id"], _BY_TIME, "id", "history_no"))
+
+
+def extended_addresses(stored: DataFrame, sources: Sources, customers: DataFrame) -> DataFrame:
+    """The `stored` dimension plus the addresses in `sources` that it lacks, under higher ids.
+
+    Stored ids stay. A late address takes its place in time, which moves up later `history_no`s.
+    """
+    records = stage(_owned_records(sources, customers), "addresses")
+    on_file = F.col("source_store") == RELATIONAL_STORE
+    filed = without_keys(records.where(on_file), stored, [*ADDRESS_KEY, "created_at"])
+    discovered = without_keys(records.where(~on_file), stored, ADDRESS_KEY)
+    first_id = highest(stored, "id") + 1
+    new = number_rows(filed.union(discovered), ["customer_id", *_BY_TIME], start=first_id)
+    everything = new.drop("source_seq").unionByName(stored.drop("history_no"))
+    by_time = ["created_at", "source_store", "id"]
+    return _as_rows(number_within(everything, ["customer_id"], by_time, "history_no"))
 
 
 def ownerless_addresses(sources: Sources, customers: DataFrame) -> DataFrame:
@@ -110,6 +113,20 @@ def validity_periods(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _addressees(sources: Sources) -> DataFrame:
+def _owned_records(sources: Sources, customers: DataFrame) -> DataFrame:
     on_file = sources["shop_addresses"].select(F.col("customer_nif").alias("nif"))
-    return on_file.union(sources["order_documents"].select("customer.nif"))
+    return lookup(
+        address_records(sources),
+        customers.select("nif", F.col("id").alias("customer_id")),
+        ["nif"],
+        spread_by=["source_seq"],
+        how="inner",
+        sample_from=on_file.union(sources["order_documents"].select("customer.nif")),
+    )
+
+
+def _as_rows(numbered: DataFrame) -> DataFrame:
+    history_no = F.col("history_no").cast("int")
+    return numbered.select(
+        "id", "customer_id", "nif", history_no, *ADDRESS_FIELDS, "created_at", "source_store"
+    )

@@ -15,7 +15,14 @@ from fornada.model import (
 )
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
-from fornada.plans.lines import LINE_COLUMNS, NO_ORDER, headers_of_lines, rejection_reason
+from fornada.plans.lines import (
+    LINE_COLUMNS,
+    NO_ORDER,
+    accepted,
+    headers_of_lines,
+    rejection_reason,
+    till_lines,
+)
 from fornada.sources.catalog import Sources
 
 FACT_COLUMNS = (
@@ -40,8 +47,8 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     return number_rows(lines, order, start=first_id)
 
 
-def document_headers(sources: Sources, lines: DataFrame) -> DataFrame:
-    """Every sales document, in the shape of `headers_of_lines`, given the accepted `lines`.
+def document_headers(sources: Sources) -> DataFrame:
+    """Every sales document, in the shape of `headers_of_lines`.
 
     Orders and order documents count even without an accepted line, so they use up a number.
     """
@@ -58,7 +65,7 @@ def document_headers(sources: Sources, lines: DataFrame) -> DataFrame:
         "customer.nif",
     )
     recorded = orders.unionByName(documents).withColumn("document_ref", F.col("order_ref"))
-    return recorded.unionByName(headers_of_lines(lines.where(F.col("store_id") == TILL_STORE)))
+    return recorded.unionByName(headers_of_lines(accepted(till_lines(sources))))
 
 
 def headers_of_facts(facts: DataFrame) -> DataFrame:

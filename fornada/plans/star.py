@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +42,16 @@ class PublishedStar(Star):
         months = DateRange(days.start and days.start.replace(day=1), days.end)
         in_partition = months.holds(F.make_date("sale_year", "sale_month", F.lit(1)))
         in_partition &= F.col("store_id").isin(list(stores))
-        return self.release.read(model.SALES).where(in_partition & days.holds(F.col("sale_date")))
+        return self._facts.where(in_partition & days.holds(F.col("sale_date")))
 
     def dimension(self, table: str) -> DataFrame:
         return self.release.read(table)
 
+    @cached_property
+    def _facts(self) -> DataFrame:
+        """Opened once, so that the files are listed once for all reports."""
+        return self.release.read(model.SALES)
+
 
 @dataclass(frozen=True)
 class LiveStar(Star):

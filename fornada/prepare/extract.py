@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fornada.functions.money import cents, euros
 from fornada.functions.parsing import finite
-from fornada.operators.frames import union_all
+from fornada.operators.frames import extent, union_all
 from fornada.operators.joins import lookup, without_keys
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
@@ -34,7 +34,7 @@ def extract_orders(sources: Sources, warehouse: Warehouse, num_ranges: int) -> R
             lambda: warehouse.write(ORDER_EXTRACT, orders_with_items(sources, first, last)),
         )
 
-    low, high = sources["shop_orders"].agg(F.min("id"), F.max("id")).first()
+    low, high = extent(sources["shop_orders"], "id")
     ranges = id_ranges(low or 0, high or 0, num_ranges)
     parts = concurrently(sources.spark, *(partial(extract, *bounds) for bounds in ranges))
     whole = replace(parts[0], folders=[folder for part in parts for folder in part.folders])

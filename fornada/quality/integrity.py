@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fornada.model import STAR_TABLES
 from fornada.operators.frames import union_all
-from fornada.quality.constraints import MART_FOREIGN_KEYS, ForeignKey
+from fornada.quality.constraints import MART_FOREIGN_KEYS
 from fornada.storage.warehouse import Release
 
 _IDS_PER_WORD = 64
@@ -27,20 +27,19 @@ def integrity_report(release: Release) -> DataFrame:
     table once, and moves a small part of what joining or grouping by id would.
     """
     tables = [name for name in STAR_TABLES if name in release.tables]
-    keys = [key for key in MART_FOREIGN_KEYS if key.parent in tables]
     mentions = union_all(
-        release.read(table).select(F.inline(_mentions(table, keys))) for table in tables
+        release.read(table).select(F.inline(_mentions(table, tables))) for table in tables
     )
-    position = F.pmod("id", F.lit(_IDS_PER_WORD))
+    position = F.col("id").bitwiseAND(_IDS_PER_WORD - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
     own = F.col("is_own")
-    words = mentions.groupBy("table_name", F.col("id") - position).agg(
+    words = mentions.groupBy("table_no", F.col("id") - position).agg(
         F.count_if(own).alias("rows"),
         F.bit_or(F.when(own, F.coalesce(bit, F.lit(0))).otherwise(0)).alias("held"),
         # A null gets a bit that no row holds, so it counts as missing.
         F.bit_or(F.when(~own, F.coalesce(bit, F.lit(1))).otherwise(0)).alias("wanted"),
     )
-    return words.groupBy("table_name").agg(
+    return words.groupBy(F.lit(tables)[F.col("table_no")].alias("table_name")).agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.col("rows") - F.bit_count("held")).alias("repeated_ids"),
         F.sum(F.bit_count(F.col("wanted").bitwiseAND(F.bitwise_not("held")))).alias("missing_ids"),
@@ -55,16 +54,16 @@ def require_integrity(release: Release) -> Release:
     return release
 
 
-def _mentions(table: str, keys: Sequence[ForeignKey]) -> Column:
-    """A row's own id and the ids that it refers to."""
-    columns = [(table, "id"), *((key.parent, key.column) for key in keys if key.table == table)]
+def _mentions(table: str, tables: Sequence[str]) -> Column:
+    """A row's own id and the ids that it refers to, each with its table's place in `tables`."""
+    foreign = [(key.parent, key.column) for key in MART_FOREIGN_KEYS if key.table == table]
     return F.array(
         *(
             F.struct(
-                F.lit(target).alias("table_name"),
+                F.lit(tables.index(target)).alias("table_no"),
                 F.col(column).cast("bigint").alias("id"),
                 F.lit(column == "id").alias("is_own"),
             )
-            for target, column in columns
+            for target, column in [(table, "id"), *foreign]
         )
     )

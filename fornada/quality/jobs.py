@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fornada import model
-from fornada.mart.build import MartBuild
+from fornada.mart.build import SALES_TABLES, MartBuild
 from fornada.operators.frames import stack
 from fornada.plans.addresses import address_uses, combine_uses
 from fornada.plans.dimensions import customer_records, product_records, winning_customers
@@ -46,7 +46,7 @@ def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the facts, then show by store and month that each line was loaded or quarantined."""
     build = MartBuild.from_folder(spark, data_dir)
-    return totals.reconcile(build.sources, build.write(model.SALES, model.REJECTED_LINES))
+    return totals.reconcile(build.sources, build.write(*SALES_TABLES))
 
 
 def distinct_embedded_customers(spark: SparkSession, data_dir: str) -> DataFrame:

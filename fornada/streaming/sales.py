@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fornada.functions.money import cents, euros
 from fornada.model import DOCUMENT_STORE, REJECTED_LINES, TILL_STORE
-from fornada.operators.frames import sums
+from fornada.operators.frames import extent, sums
 from fornada.plans import lines
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
@@ -72,7 +72,9 @@ def start_order_lines(
     def apply(batch: DataFrame, release: Release) -> list[Table]:
         arrived = unbundle(batch)
         open_items = release.read(WAITING_ITEMS).unionByName(arrived["items"])
-        known = release.read(SEEN_ORDERS).unionByName(arrived["orders"])
+        # Waiting items have met the earlier orders already; only new items need those.
+        earlier = _orders_near(release.read(SEEN_ORDERS), arrived["items"])
+        known = earlier.unionByName(arrived["orders"])
         so_far = sources.using(shop_orders=known, shop_order_items=open_items)
         judged = lines.relational_lines(so_far, with_raw=True)
         matched = stage(judged.where(F.col("sale_date").isNotNull()), "matched")
@@ -149,7 +151,9 @@ def start_daily_sales(
 
     def apply(batch: DataFrame, release: Release) -> list[Table]:
         arrived = unbundle(batch)
-        priced = pieces(lines.relational_lines(sources.using(shop_order_items=arrived["items"])))
+        orders = _orders_near(sources["shop_orders"], arrived["items"])
+        delivery = sources.using(shop_orders=orders, shop_order_items=arrived["items"])
+        priced = pieces(lines.relational_lines(delivery))
         rows = release.read(DAILY_SALES).unionByName(arrived["lines"]).unionByName(priced)
         daily = rows.groupBy("store_id", "sale_date").agg(*sums("cents", "num_transactions"))
         return [warehouse.write(DAILY_SALES, daily)]
@@ -171,3 +175,8 @@ def read_daily_sales(release: Release) -> DataFrame:
         "num_transactions",
         (euros("cents") / F.col("num_transactions")).alias("avg_transaction_value"),
     )
+
+
+def _orders_near(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The orders in the id range that the items span, so that a batch skips older files."""
+    return orders.where(F.col("id").between(*extent(items, "order_id")))

@@ -173,6 +173,20 @@ def test_an_increment_adds_late_and_new_lines_and_keeps_the_rest(tidy, own_mart)
     assert content(last, GROWING_TABLES[:3]) == content(later, GROWING_TABLES[:3])
 
 
+def test_an_increment_fits_late_addresses_into_the_history(tidy, own_mart):
+    late = ("Rua Velha 5", "Viseu", "3500-000", datetime(2020, 1, 1))
+    delivery = with_rows(tidy, shop_addresses=[(3, *late, ANA), (4, *late, 5)])
+    later = load_increment(delivery, own_mart.warehouse, LOAD_TIME)
+    history = [(1, ANA, 2), (2, RUI, 1), (3, COSTA, 1), (4, ANA, 1)]
+    assert rows_of(later.read(model.ADDRESSES), "id", "nif", "history_no") == history
+    assert rows_of(later.read(model.OWNERLESS_ADDRESSES), "id") == [(4,)]
+
+    its_owner = with_rows(tidy, till_rows=[till_row(9, 5, "AAA111")])
+    last = load_increment(its_owner, own_mart.warehouse, LOAD_TIME)
+    assert rows_of(last.read(model.ADDRESSES), "id", "nif", "history_no") == [*history, (5, 5, 1)]
+    assert last.read(model.OWNERLESS_ADDRESSES).isEmpty()
+
+
 def test_replacing_a_period_rewrites_only_its_months(own_mart):
     sales = own_mart.read(model.SALES)
     days = DateRange(date(2024, 2, 1), date(2024, 4, 30))
