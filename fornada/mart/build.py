@@ -79,7 +79,11 @@ class MartBuild:
 
     def publish(self, names: Sequence[str] = MART_TABLES) -> Release:
         """Write what is missing, check ids and foreign keys, and make it all visible at once."""
-        return require_integrity(self.write(*names)).publish()
+        release = self.write(*names)
+        earlier = set(self.draft.base.tables) & set(MART_TABLES)
+        if lost := sorted(earlier - set(release.tables)):
+            raise ValueError(f"this load would leave {self.warehouse.root} without {lost}")
+        return require_integrity(release).publish()
 
 
 class _Sitting:

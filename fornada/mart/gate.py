@@ -17,7 +17,8 @@ def publish_if_clean(build: MartBuild) -> DataFrame:
 
     All checks run over the whole input, so one attempt shows everything there is to fix. The
     offending rows are published beside the mart, in `FINDINGS_FOLDER`, one table per check. The
-    fact table is not built unless it will be published.
+    fact table is not built unless it will be published. A refused build is not resumed, since
+    its sources are about to be corrected.
     """
     spark = build.sources.spark
     draft = build.write(model.REJECTED_LINES, model.OWNERLESS_ADDRESSES, *MART_DOMAINS)
@@ -33,5 +34,7 @@ def publish_if_clean(build: MartBuild) -> DataFrame:
     clean = not any(violations for _, violations in counts)
     if clean:
         build.publish()
+    else:
+        build.draft.abandon("refused by the gate")
     report = constant_table(spark, "check_name string, violations bigint", counts)
     return report.withColumn("published", F.lit(clean))

@@ -1,7 +1,7 @@
 """Ready-made load jobs over a folder of source tables.
 
-A job that writes takes an `out_dir`, where its tables replace any earlier mart. Without one it is
-a trial run into the scratch folder.
+A job that writes takes an `out_dir`, where its tables replace those of an earlier run. Without one
+it is a trial run into the scratch folder.
 """
 
 from __future__ import annotations

@@ -196,21 +196,24 @@ def pivot_wide_any(
 ) -> DataFrame:
     """Export and return the sales matrix of any two levels, with a column per member found.
 
-    Product or customer names can be too many for one table. As columns, they are exported in
-    sheets, and the lines of those sheets are returned.
+    If the columns do not fit in one table, the matrix is exported in sheets, and the lines of
+    those sheets are returned.
     """
     cells = stage(pivot.cells(_cube(spark, data_dir, days), (rows, columns)), "cells")
     warehouse, name = Warehouse.at_or_scratch(spark, out_dir), f"pivot_{rows}_{columns}"
-    if columns in pivot.FREE_TEXT_LEVELS:
+    members = pivot.column_names(cells)
+    if members is None:
         return pivot.export_sheets(cells, warehouse, name).read(name)
-    wide = pivot.matrix(cells)
+    wide = pivot.matrix(cells, members)
     pivot.export_matrix(wide, warehouse, name)
     return wide
 
 
 def pivot_wide_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the matrix of years by all product names as CSV sheets, and return their lines."""
-    return pivot_wide_any(spark, data_dir, out_dir, rows="year", columns="product")
+    cells = stage(pivot.cells(_cube(spark, data_dir), ("year", "product")), "cells")
+    warehouse, name = Warehouse.at_or_scratch(spark, out_dir), "pivot_year_product"
+    return pivot.export_sheets(cells, warehouse, name).read(name)
 
 
 def sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,15 @@ from fornada.functions.money import two_decimals
 from fornada.functions.periods import GRAINS, period_label
 from fornada.olap.cube import Cube, require_levels
 from fornada.olap.reports import total_sales
+from fornada.operators.frames import union_all
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
 from fornada.storage.warehouse import Release, Warehouse
 
 PIVOT_LEVELS = ("store", "product", "document_type", "month", "year")
-FREE_TEXT_LEVELS = ("product", "customer", "material")
 ROW_HEADER = "Linha"
 MAX_COLUMNS = 1_000
+SHEET_ROWS = 20_000
 
 
 def cells(cube: Cube, *pairs: tuple[str, str]) -> DataFrame:
@@ -49,22 +51,26 @@ def cells(cube: Cube, *pairs: tuple[str, str]) -> DataFrame:
     return summed.select(F.inline(F.array(*placements)), total_sales()).dropna(subset="row_level")
 
 
-def matrix(pair_cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The cells of one pair as `row_dim` and a column per member, with 0 where nothing sold.
+def column_names(pair_cells: DataFrame) -> list[str] | None:
+    """The `col_dim` members in text order, or None if they cannot be the columns of one table.
 
-    Without `columns`, the members found are used, in text order. A matrix of more than
-    `MAX_COLUMNS` columns is refused; `export_sheets` writes those.
+    That is so beyond `MAX_COLUMNS`, and for names that Spark cannot tell apart.
     """
-    if columns is None:
-        found = pair_cells.select("col_dim").distinct().take(MAX_COLUMNS + 1)
-        columns = sorted(member for (member,) in found)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} columns; swap the levels or export sheets")
-    # Members may hold dots or differ only in case, so the columns go by position until the end.
-    position = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("col_dim"))
-    placed = pair_cells.withColumn("position", position).groupBy("row_dim")
+    found = pair_cells.select("col_dim").distinct().take(MAX_COLUMNS + 1)
+    members = sorted(member for (member,) in found)
+    names = [name.lower() for name in ("", "row_dim", ROW_HEADER, *members)]
+    return members if len(members) <= MAX_COLUMNS and len(set(names)) == len(names) else None
+
+
+def matrix(pair_cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The cells of one pair as `row_dim` and a column per member, with 0 where nothing sold."""
+    if columns is None and (columns := column_names(pair_cells)) is None:
+        raise ValueError("these members do not fit in one table; swap the levels or export sheets")
     if not columns:
-        return placed.count().drop("count")
+        return pair_cells.select("row_dim").distinct()
+    # Members may hold dots or backticks, so the columns go by position until the end.
+    position = F.array_position(F.lit(list(columns)), F.col("col_dim"))
+    placed = pair_cells.withColumn("position", position).groupBy("row_dim")
     spread = placed.pivot("position", list(range(1, len(columns) + 1))).max("total_sales")
     return spread.fillna(0.0).toDF("row_dim", *columns)
 
@@ -75,39 +81,51 @@ def export_matrix(wide: DataFrame, warehouse: Warehouse, name: str) -> None:
 
 
 def export_sheets(
-    pair_cells: DataFrame, warehouse: Warehouse, name: str, width: int = MAX_COLUMNS
+    pair_cells: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    width: int = MAX_COLUMNS,
+    height: int = SHEET_ROWS,
 ) -> Release:
-    """Publish a matrix of any width as CSV sheets of `width` columns, in folders `sheet=<n>`.
+    """Publish a matrix of any size as CSV sheets of `width` columns and about `height` rows.
 
-    Every sheet has a header and all rows. A sheet is one file, so this is for the case that
-    `export_matrix` cannot serve: few rows, such as months, by many columns, such as products.
+    Each sheet is one file with a header, in a folder `across=<n>/down=<n>`. `pair_cells` is read
+    several times, so it should be stored.
     """
-    members = number_rows(pair_cells.select("col_dim").distinct(), ["col_dim"], "position", 0)
-    total = members.count()
-    members = members.withColumn("sheet", F.floor(F.col("position") / width))
+    columns = number_rows(pair_cells.select("col_dim").distinct(), ["col_dim"], "position", 0)
+    columns = columns.withColumn("across", F.floor(F.col("position") / width))
+    rows = pair_cells.select("row_dim").distinct()
+    num_columns, sheets_down = columns.count(), math.ceil(rows.count() / height)
+
     names = F.sort_array(F.collect_list(F.struct("position", _quoted("col_dim").alias("text"))))
-    headers = members.groupBy("sheet").agg(
-        F.lit(None).cast("string").alias("row_dim"),
-        F.concat_ws(",", F.lit(ROW_HEADER), names["text"]).alias("line"),
-    )
+    header = F.concat_ws(",", F.lit(ROW_HEADER), names["text"]).alias("line")
+    headers = columns.groupBy("across").agg(header).withColumn("down", _each_below(sheets_down))
 
-    placed = lookup(pair_cells, members, ["col_dim"], spread_by=["row_dim"], how="inner")
+    placed = lookup(pair_cells, columns, ["col_dim"], spread_by=["row_dim"], how="inner")
     amounts = F.collect_list(F.struct("position", two_decimals(F.col("total_sales"))))
-    filled = placed.groupBy("sheet", "row_dim").agg(F.map_from_entries(amounts).alias("amounts"))
-    sheets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(total - 1, 0) // width)))
-    rows = pair_cells.select("row_dim").distinct().withColumn("sheet", sheets)
-    first = F.col("sheet") * width
-    positions = F.sequence(first, F.least(first + width, F.lit(total)) - 1)
+    sold = placed.groupBy("across", "row_dim").agg(F.map_from_entries(amounts).alias("amounts"))
+    first = F.col("across") * width
+    positions = F.sequence(first, F.least(first + width, F.lit(num_columns)) - 1)
     values = F.transform(positions, lambda at: F.coalesce(F.col("amounts")[at], F.lit("0.00")))
-    body = rows.join(filled, ["sheet", "row_dim"], "left").select(
-        "sheet", "row_dim", F.concat_ws(",", _quoted("row_dim"), values).alias("line")
+    strips = rows.withColumn("across", _each_below(math.ceil(num_columns / width)))
+    body = strips.join(sold, ["across", "row_dim"], "left").select(
+        "across",
+        F.pmod(F.xxhash64("row_dim"), F.lit(sheets_down)).alias("down"),
+        "row_dim",
+        F.concat_ws(",", _quoted("row_dim"), values).alias("line"),
     )
 
-    text = headers.unionByName(body).repartition("sheet").sortWithinPartitions("sheet", "row_dim")
-    table = warehouse.write(name, text.select("line", "sheet"), ["sheet"], "text")
+    sheet = ["across", "down"]
+    # A header has no row_dim, so it sorts first.
+    text = union_all([headers, body]).repartition(*sheet).sortWithinPartitions(*sheet, "row_dim")
+    table = warehouse.write(name, text.select(*sheet, "line"), sheet, "text")
     return warehouse.current().followed_by([table]).publish()
 
 
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0)).cast("bigint")))
+
+
 def _label(level: str) -> Column:
     return period_label(F.col(level), level) if level in GRAINS else F.col(level)
 

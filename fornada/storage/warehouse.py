@@ -32,6 +32,8 @@ from fornada.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from fornada.storage.files import SharedPath
 from fornada.storage.scratch import scratch_folder
 
+_ABANDONED = "_abandoned.json"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -181,7 +183,8 @@ class Draft:
         self.base = warehouse.current()
         self.tables: dict[str, Table] = {}
         digest = hashlib.sha256(json.dumps(settings, sort_keys=True, default=str).encode())
-        self._records = warehouse.root / f"_drafts/{self.base.number:08d}-{digest.hexdigest()}"
+        folder = warehouse.root / f"_drafts/{self.base.number:08d}-{digest.hexdigest()}"
+        self._records = folder / str(len(folder.glob(f"*/{_ABANDONED}")))
         self._locks: dict[str, Lock] = {}
 
     def step(self, label: str, write: Callable[[], Table]) -> Table:
@@ -194,6 +197,10 @@ class Draft:
                 self.tables[label] = Table(**record.read_json())
             return self.tables[label]
 
+    def abandon(self, reason: str) -> None:
+        """Make the next job with these settings start afresh."""
+        (self._records / _ABANDONED).create_json({"reason": reason})
+
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[tuple[int, ...]]:
     """The partitions that `rows` fall in. There are no more of them than folders."""

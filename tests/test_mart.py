@@ -89,6 +89,12 @@ def test_missing_settings_are_refused(spark, tidy, tmp_path):
             load_mart(*arguments)
 
 
+def test_a_partial_load_cannot_replace_a_whole_mart(tidy, own_mart):
+    with pytest.raises(ValueError, match="sales"):
+        MartBuild(tidy, own_mart.warehouse, LOAD_TIME).publish([model.DATES])
+    assert own_mart.warehouse.current() == own_mart
+
+
 def test_a_failed_load_shows_nothing_and_resumes(spark, tidy, tidy_mart, tmp_path, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(Exception, match="disk full"):
         failing = F.raise_error("disk full").cast("bigint")

@@ -129,15 +129,24 @@ def test_a_matrix_too_wide_for_a_table_is_exported_in_sheets(spark, tmp_path):
     with pytest.raises(ValueError, match="sheets"):
         pivot.matrix(table)
 
-    release = pivot.export_sheets(table, Warehouse(spark, str(tmp_path)), "wide", width=400)
-    sheets = sorted(Path(release.paths("wide")[0]).glob("sheet=*"))
-    assert len(sheets) == 3
+    release = pivot.export_sheets(table, Warehouse(spark, str(tmp_path)), "wide", 400, height=1)
+    sheets = sorted(Path(release.paths("wide")[0]).glob("across=*/down=*"))
+    assert len(sheets) == 6
     assert read_cells(row for sheet in sheets for row in csv_rows(sheet)) == {
         **{("", name): 0.0 for name in names},
         **{(row, column): total for row, column, total in cells},
     }
 
 
+def test_awkward_names_survive_as_columns(spark, tmp_path):
+    cells = [("x", name, 1.5) for name in (" ", "a.b`c", 'b "c", d')]
+    table = frame(spark, "row_dim string, col_dim string, total_sales double", cells)
+    warehouse = Warehouse(spark, str(tmp_path))
+    pivot.export_matrix(pivot.matrix(table), warehouse, "wide")
+    exported = read_cells(csv_rows(*warehouse.current().paths("wide")))
+    assert exported == {(row, column): total for row, column, total in cells}
+
+
 def read_cells(records):
     return {
         (record[pivot.ROW_HEADER], column): float(value)
@@ -166,9 +175,9 @@ def test_exported_matrices_hold_exactly_the_long_pivot(spark, awkward_dir, tmp_p
 
 def test_the_sheets_of_all_products(spark, tidy_dir):
     assert rows_of(jobs.pivot_wide_sheets(spark, tidy_dir)) == [
-        ('"2023",5.50,6.00,0.00', 0),
-        ('"2024",17.00,13.00,16.00', 0),
-        ('Linha,"Bolo","Pão","Tarte"', 0),
+        (0, 0, '"2023",5.50,6.00,0.00'),
+        (0, 0, '"2024",17.00,13.00,16.00'),
+        (0, 0, 'Linha,"Bolo","Pão","Tarte"'),
     ]
 
 

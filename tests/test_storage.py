@@ -55,8 +55,11 @@ def test_a_draft_resumes_only_under_the_same_settings_and_release(spark, warehou
 
     first = step(size=1)
     assert step(size=1) == first != step(size=2)
-    warehouse.current().followed_by([first]).publish()
-    assert step(size=1) != first
+    Draft(warehouse, {"size": 1}).abandon("bad input")
+    second = step(size=1)
+    assert first != second == step(size=1)
+    warehouse.current().followed_by([second]).publish()
+    assert step(size=1) != second
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
