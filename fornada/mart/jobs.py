@@ -22,7 +22,7 @@ from fornada.mart.gate import publish_if_clean
 from fornada.model import DateRange
 from fornada.operators.frames import union_all
 from fornada.plans import facts, lines
-from fornada.plans.conform import typed_till_rows
+from fornada.plans.conform import sold_within, typed_till_rows
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release, Warehouse
@@ -141,7 +141,7 @@ def incremental_mart_load(
     warehouse = Warehouse.at_or_scratch(spark, out_dir)
     first, second, third = (
         incremental.load_increment(delivery, warehouse, LOAD_TIME)
-        for delivery in (incremental.sold_before(sources, backfill_until), sources, sources)
+        for delivery in (sold_within(sources, DateRange.before(backfill_until)), sources, sources)
     )
     counts = _row_counts(incremental.GROWING_TABLES, first=first, second=second, third=third)
     audit = union_all([counts, incremental.changed_rows(first, third)])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada import model
-from fornada.functions.parsing import finite, iso_day
+from fornada.functions.parsing import finite
 from fornada.functions.text import or_empty
 from fornada.mart.build import write_table
 from fornada.model import DateRange
@@ -50,7 +50,7 @@ def remove_till_resends(release: Release, till_rows: DataFrame, days: DateRange)
 
     Rows that are equal in every field are resends, and the first of them stays.
     """
-    sent = till_rows.where(days.holds(iso_day(F.col("sale_date"))))
+    sent = till_rows.where(days.holds_text(F.col("sale_date")))
     content = [or_empty(F.col(name)) for name in TILL_FIELDS]
     originals = sent.groupBy(*content).agg(F.min("line_no").alias("line_ref"))
     stored = PublishedStar(release).sales(days).where(F.col("store_id") == model.TILL_STORE)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from fornada.functions.parsing import iso_day
 
 # A store is a source system. Its id is also its priority when sources disagree: lowest wins.
 RELATIONAL_STORE = 1
@@ -80,11 +81,23 @@ class DateRange:
 
     def holds(self, day: Column) -> Column:
         """Whether `day` lies in the range."""
-        condition = day.isNotNull()
-        if self.start is not None:
-            condition &= day >= F.lit(self.start)
-        if self.end is not None:
-            condition &= day <= F.lit(self.end)
+        return self._between(day, self.start, self.end)
+
+    def holds_text(self, text: Column) -> Column:
+        """Whether the text is a yyyy-MM-dd day in the range.
+
+        Such text sorts as its days do, so the bounds apply to the text itself and reach the scan.
+        """
+        bounds = (bound and bound.isoformat() for bound in (self.start, self.end))
+        return self._between(text, *bounds) & iso_day(text).isNotNull()
+
+    @staticmethod
+    def _between(value: Column, low: object, high: object) -> Column:
+        condition = value.isNotNull()
+        if low is not None:
+            condition &= value >= low
+        if high is not None:
+            condition &= value <= high
         return condition
 
 

@@ -55,7 +55,8 @@ def lookup(
     by_hash = F.create_map(*(F.lit(value).cast("bigint") for pair in hot.items() for value in pair))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     slices = F.coalesce(by_hash[key_hash], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
+    # A salt that cannot be null spares a filter that would compute it a second time.
+    salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(*spread_by), slices)))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

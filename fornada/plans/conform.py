@@ -1,14 +1,26 @@
-"""Typed, flat views of the two sources that enforce no schema."""
+"""Typed, flat and dated views of the sources."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.functions.parsing import iso_day, leading_decimal, leading_integer
 from fornada.functions.text import non_empty, or_empty
+from fornada.model import DateRange
+from fornada.sources.catalog import Sources
 
 ITEM_FIELDS = ("sku", "name", "price", "material", "qty")
 
 
+def sold_within(sources: Sources, days: DateRange) -> Sources:
+    """The sources with only the orders, documents and till rows of readable days in the range."""
+    conditions = {
+        "shop_orders": days.holds(F.col("created_at").cast("date")),
+        "order_documents": days.holds_text(F.col("date")),
+        "till_rows": days.holds_text(F.col("sale_date")),
+    }
+    return sources.using(**{name: sources[name].where(kept) for name, kept in conditions.items()})
+
+
 def typed_till_rows(till_rows: DataFrame, *keep: str) -> DataFrame:
     """The till's all-text rows with typed values, plus the columns named in `keep`.
 

@@ -96,6 +96,7 @@ def separate_emails(customers: DataFrame, stored: DataFrame | None = None) -> Da
 
     Emails compare exactly; null and empty ones are left alone. `stored` customers come before
     all of `customers`. The join is on email and NIF, so a placeholder email is no hot key.
+    `customers` is read twice, so it should be stored.
     """
     holders = customers.where(F.col("email") != "").select("email", "nif", *PRIORITY)
     keepers = first_per_key(holders, ["email"], PRIORITY)

@@ -15,8 +15,10 @@ from fornada.functions.money import sales_cents
 from fornada.model import ALL_TIME, STORE_IDS, DateRange
 from fornada.plans import dimensions
 from fornada.plans.addresses import address_dimension
+from fornada.plans.conform import sold_within
 from fornada.plans.lines import accepted, source_lines
 from fornada.sources.catalog import Sources
+from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release
 
 
@@ -64,8 +66,9 @@ class LiveStar(Star):
         return cls(Sources.in_folder(spark, folder))
 
     def sales(self, days: DateRange = ALL_TIME, stores: Sequence[int] = STORE_IDS) -> DataFrame:
-        lines = accepted(source_lines(self.sources, stores or STORE_IDS))
-        return lines.where(days.holds(F.col("sale_date")) & F.col("store_id").isin(list(stores)))
+        sources = self.sources if days == ALL_TIME else sold_within(self.sources, days)
+        lines = accepted(source_lines(sources, stores or STORE_IDS))
+        return lines if stores else lines.limit(0)
 
     def dimension(self, table: str) -> DataFrame:
         sources = self.sources
@@ -73,7 +76,7 @@ class LiveStar(Star):
             case model.DATES:
                 return dimensions.date_dimension(dimensions.sale_days(sources))
             case model.CUSTOMERS:
-                return dimensions.separate_emails(dimensions.winning_customers(sources))
+                return dimensions.separate_emails(stage(dimensions.winning_customers(sources)))
             case model.ADDRESSES:
                 owners = dimensions.winning_customers(sources).withColumn("id", F.col("nif"))
                 return address_dimension(sources, owners).drop("id", "customer_id")

@@ -13,6 +13,7 @@ from fornada.plans.star import LiveStar
 from fornada.quality import constraints, profiles, totals
 from fornada.quality.integrity import integrity_report
 from fornada.sources.catalog import Sources
+from fornada.storage.scratch import stage
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def address_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers whose email the load rewrites because an earlier one holds it."""
-    return profiles.rewritten_emails(winning_customers(Sources.in_folder(spark, data_dir)))
+    return profiles.rewritten_emails(stage(winning_customers(Sources.in_folder(spark, data_dir))))
 
 
 def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

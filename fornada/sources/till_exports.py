@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fornada.operators.frames import select_once
 from fornada.operators.joins import lookup
 from fornada.sources.schemas import EXPORT_FIELDS
 from fornada.storage.scratch import stage
@@ -37,15 +38,14 @@ def scan_exports(lines: DataFrame) -> ExportScan:
     """
     lines = lines.where(F.col("line_text") != "")
     bound = lookup(lines, _headers(lines), ["file_name"], spread_by=["line_no"], how="inner")
-    data = bound.where(F.col("line_no") > F.col("header_line_no")).select(
-        "*", F.explode(F.array(_split_fields(F.col("line_text")))).alias("fields")
-    )
+    below_header = bound.where(F.col("line_no") > F.col("header_line_no"))
+    data = select_once(below_header, "*", _split_fields(F.col("line_text")).alias("fields"))
     problem = (
         F.when(F.col("width").isNull(), "header")
         .when(F.col("fields").isNull(), "quote")
         .when(F.array_size("fields") != F.col("width"), "field_count")
     )
-    values = [F.get("fields", F.col(f"{name}_at")).alias(name) for name in EXPORT_FIELDS]
+    values = [_unquote(F.get("fields", F.col(f"{name}_at"))).alias(name) for name in EXPORT_FIELDS]
     return ExportScan(
         sales=data.where(problem.isNull()).select("line_no", "file_name", *values),
         malformed=data.where(problem.isNotNull()).select(
@@ -59,7 +59,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    named = first.withColumn("names", _split_fields(F.col("header")))
+    named = first.withColumn("names", F.transform(_split_fields(F.col("header")), _unquote))
     width = F.array_size("names")
     # Searching from the end lets the last of a repeated name win, and puts an absent one's
     # index past the last field.
@@ -72,11 +72,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """The line's fields without their quoting; null if the quoting is broken."""
+    """The line's fields, still quoted; null if the quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted, _unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
 
 
 def _unquote(field: Column) -> Column:

@@ -83,7 +83,10 @@ class Warehouse:
         """Write rows to a new folder. Readers see them once a release lists the result."""
         table = Table(name, rows.schema.json(), [f"load={uuid4()}"], partition_by, file_format)
         writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format])
-        writer.partitionBy(*partition_by).save(self.paths(table)[0])
+        (folder,) = self.paths(table)
+        writer.partitionBy(*partition_by).save(folder)
+        if partition_by and not SharedPath(self.spark, folder).glob("*=*"):
+            return Table.empty(name, rows.schema, partition_by)
         return table
 
     def read(self, table: Table) -> DataFrame:

@@ -28,15 +28,17 @@ def test_a_report_on_the_mart_opens_only_its_months_and_columns(tidy_mart):
     assert columns == "struct<sale_date:date,sku:string,total_amount:double>"
 
 
-def test_a_report_on_the_sources_reads_no_names_and_filters_orders_in_the_scan(spark, tidy_dir):
+def test_a_report_on_the_sources_reads_no_names_and_filters_days_in_the_scans(spark, tidy_dir):
     report = olap.sales_by_store(spark, tidy_dir)
     assert not re.search("name|email|material|description", str(details(report, "ReadSchema")))
-    assert "GreaterThanOrEqual(created_at" in str(details(report, "PushedFilters"))
+    bounded = re.findall(r"GreaterThanOrEqual\((\w+),2024", str(details(report, "PushedFilters")))
+    assert sorted(bounded) == ["created_at", "date", "sale_date"]
 
 
 def test_a_slice_by_store_reads_that_store_alone(spark, tidy_dir):
     (location,) = details(olap.slice_store(spark, tidy_dir), "Location")
     assert "till_rows" in location
+    assert not details(olap.slice_store(spark, tidy_dir, "No Such Store"), "Location")
 
 
 def test_large_tables_are_not_broadcast(spark, as_if_large, tidy_dir):
