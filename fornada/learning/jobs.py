@@ -1,6 +1,6 @@
 """Ready-made learning jobs over a folder of source tables.
 
-Those with a cutoff learn from the days before it only, so the later days can judge them.
+Those with a cutoff learn from the days before it only, so the later days can test them.
 """
 
 from __future__ import annotations

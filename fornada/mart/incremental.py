@@ -152,7 +152,7 @@ class _Increment:
         return facts.number_documents(new, next_number).unionByName(continued)
 
     def _quarantine(self, arrived: DataFrame) -> Table:
-        """A quarantined line that is delivered again is judged again."""
+        """A quarantined line that is delivered again is checked again."""
         earlier, again = self.stored.read(model.REJECTED_LINES), lines.with_source_key(arrived)
         untouched = earlier.join(again, list(lines.SOURCE_KEY), "left_anti")
         rows = untouched.unionByName(lines.rejected(arrived))

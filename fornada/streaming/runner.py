@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ Trigger = Mapping[str, Any]
 
 # Process what has arrived, then stop. Use {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+FOLDERS_PER_MERGE = 32
 
 
 def read_inbox(
@@ -56,6 +58,22 @@ def start_publishing(
     return writer.start(checkpointLocation=f"{warehouse.root}/_checkpoint")
 
 
+def append(release: Release, name: str, rows: DataFrame) -> Table:
+    """Add a batch's rows to a table that every batch appends to.
+
+    Every `FOLDERS_PER_MERGE` folders are merged into one, and so are the merged ones in turn, like
+    carries in counting. A stream of any age thus has few folders, and rewrites a row few times.
+    """
+    warehouse = release.warehouse
+    table, batches = release.extended(warehouse.write(name, rows)), release.number
+    while batches and batches % FOLDERS_PER_MERGE == 0:
+        older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
+        merged = warehouse.write(name, warehouse.read(replace(table, folders=newest)))
+        table = replace(table, folders=[*older, *merged.folders])
+        batches //= FOLDERS_PER_MERGE
+    return table
+
+
 def upsert(
     release: Release, name: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> Table:

@@ -19,6 +19,7 @@ from fornada.storage.warehouse import Release, Table, Warehouse
 from fornada.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
+    append,
     bundle,
     start_publishing,
     unbundle,
@@ -76,17 +77,16 @@ def start_order_lines(
         earlier = _orders_near(release.read(SEEN_ORDERS), arrived["items"])
         known = earlier.unionByName(arrived["orders"])
         so_far = sources.using(shop_orders=known, shop_order_items=open_items)
-        judged = lines.relational_lines(so_far, with_raw=True)
-        matched = stage(judged.where(F.col("sale_date").isNotNull()), "matched")
+        tried = lines.relational_lines(so_far, with_raw=True)
+        matched = stage(tried.where(F.col("sale_date").isNotNull()), "matched")
         waiting = open_items.join(matched, F.col("id") == F.col("line_ref"), "left_anti")
-        still_waiting, *additions = concurrently(
+        return concurrently(
             warehouse.spark,
             partial(warehouse.write, WAITING_ITEMS, waiting),
-            partial(warehouse.write, SEEN_ORDERS, arrived["orders"]),
-            partial(warehouse.write, SALE_LINES, lines.accepted(matched)),
-            partial(warehouse.write, REJECTED_LINES, lines.rejected(matched)),
+            partial(append, release, SEEN_ORDERS, arrived["orders"]),
+            partial(append, release, SALE_LINES, lines.accepted(matched)),
+            partial(append, release, REJECTED_LINES, lines.rejected(matched)),
         )
-        return [still_waiting, *map(release.extended, additions)]
 
     return start_publishing(bundle(orders=orders, items=items), warehouse, initial, apply, trigger)
 

@@ -1,6 +1,5 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
 
 from fornada import model
 from fornada.analytics import baskets, customers, jobs, products
@@ -37,9 +36,7 @@ def test_bundles_at_the_threshold_with_repeats_and_a_giant_order(spark):
     table = frame(spark, "order_id bigint, product_id bigint", items)
     found = rows_of(baskets.recurring_bundles(table, 2, Fraction(4, 5)))
     assert found == bundles_by_brute_force(items, 4)
-    assert Counter(size for _, size, _, _ in found) == {
-        size: len(list(combinations(range(3), size))) for size in (1, 2, 3)
-    }
+    assert Counter(size for _, size, _, _ in found) == {1: 3, 2: 3, 3: 1}
 
 
 def test_a_product_right_at_a_class_limit_falls_in_the_next_class(spark):

@@ -1,4 +1,4 @@
-"""The models are judged on data that they have not seen, against simple baselines."""
+"""The models are scored on data that they have not seen, against simple baselines."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -25,8 +25,8 @@ def test_predicted_materials_agree_with_the_master_list(spark, request, tables,
     truth = dict(rows_of(Sources.in_folder(spark, folder)["master_products"], "id", "material"))
     predicted = jobs.predict_material(spark, folder).collect()
     assert all(0 <= row["confidence"] <= 1 for row in predicted)
-    judged = [row for row in predicted if truth.get(row["id"])]
-    assert np.mean([row["predicted_material"] == truth[row["id"]] for row in judged]) >= accuracy
+    labelled = [row for row in predicted if truth.get(row["id"])]
+    assert np.mean([row["predicted_material"] == truth[row["id"]] for row in labelled]) >= accuracy
 
 
 def test_materials_from_odd_few_or_no_examples(spark):

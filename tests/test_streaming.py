@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from fornada.model import REJECTED_LINES
 from fornada.sources.schemas import SCHEMAS
 from fornada.storage.warehouse import Release, Warehouse
-from fornada.streaming import customers, jobs, sales
+from fornada.streaming import customers, jobs, runner, sales
 from fornada.streaming.runner import read_inbox
 from tests.support import defined_rows, frame, rows_of
 from tests.tidy_shops import ANA, LIMA, RUI, till_row
@@ -70,6 +70,27 @@ def test_an_item_waits_for_its_order_and_an_order_for_its_items(run):
     assert rows_of(last.read(REJECTED_LINES), "source_id", "reason") == [(4, "product")]
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
+    release, folders = Warehouse(spark, str(tmp_path)).current().followed_by([]), []
+    for batch in range(5):
+        release = release.followed_by([runner.append(release, "t", spark.range(batch, batch + 1))])
+        folders.append(len(release.paths("t")))
+    assert folders == [1, 1, 2, 1, 2]
+    assert rows_of(release.read("t")) == rows_of(spark.range(5))
+
+
+def test_one_run_takes_a_backlog_in_several_batches(spark, tidy, deliver, tmp_path):
+    for line_no in (3, 1, 2):
+        deliver(till_rows=[till_row(line_no, LIMA, "A")])
+    inbox = read_inbox(spark, str(tmp_path / "till_rows"), "till_rows", max_files_per_batch=1)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    sales.start_till_documents(tidy.using(till_rows=inbox), warehouse).awaitTermination()
+    release = warehouse.current()
+    assert release.notes["batch"] == 2
+    assert rows_of(sales.read_till_documents(release), "order_ref", "num_lines") == [(1, 3)]
+
+
 def test_a_late_till_line_revises_its_document_and_no_other_month(run):
     first = run(
         sales.start_till_documents,
