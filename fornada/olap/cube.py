@@ -6,6 +6,7 @@ one row per key instead of one per line, and takes the heat out of a best-sellin
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -69,12 +70,12 @@ class Cube:
     def keep(self, level: str, member: str | int) -> Cube:
         """Narrow to one member, by its exact name or period label. Namesakes count together."""
         require_levels(level)
-        if level == "year":
+        if level == "year" and re.fullmatch("[1-9][0-9]{0,3}", str(member)):
             return replace(self, days=self.days & DateRange.calendar_year(int(member)))
         if level in ("store", "location"):
             named = {key for (key,) in self._keys_of(LEVELS[level], member).collect()}
             return replace(self, stores=tuple(store for store in self.stores if store in named))
-        return replace(self, members=(*self.members, (level, member)))
+        return replace(self, members=(*self.members, (level, str(member))))
 
     def facts(self) -> DataFrame:
         facts = self.star.sales(self.days, self.stores)

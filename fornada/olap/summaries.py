@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fornada.functions.money import euros
+from fornada.functions.money import euros, sales_cents
 from fornada.functions.periods import period_label, period_start
-from fornada.operators.frames import sums, union_all
+from fornada.operators.frames import sums
 from fornada.plans.star import document_values
 
 CUBE_AXES = ("store_id", "document_type_id", "sale_year")
@@ -25,22 +25,32 @@ _MERGE_GROUPS = 256
 def subtotal_cube(facts: DataFrame) -> DataFrame:
     """Sales and exact distinct counts for every combination of `CUBE_AXES`; 0 means all.
 
-    The facts are reduced to distinct (cell, key) rows before the eightfold expansion. A document
-    lies in a single cell, so documents add up like lines do.
+    One pass reduces the facts to a row per cell and customer and a row per cell and product, and
+    only those are expanded eightfold. The sums travel on the customer rows: a document has one
+    customer and lies in one cell, so documents add up like lines do.
     """
+    document, product = [*CUBE_AXES, "nif", "sale_date", "order_ref"], [*CUBE_AXES, "sku"]
     dated = facts.withColumn("sale_year", F.year("sale_date"))
+    reduced = dated.groupingSets([document, product], *document, "sku").agg(
+        sales_cents(), F.count("*").alias("num_lines"), F.lit(1).alias("num_documents")
+    )
     additive = sums("cents", "num_lines", "num_documents")
-    documents = document_values(dated, "document_type_id", "sale_year")
-    documents = documents.withColumn("num_documents", F.lit(1))
-    buyers = documents.groupBy(*CUBE_AXES, "nif").agg(*additive)
-    goods = dated.select(*CUBE_AXES, "sku").distinct()
-    halves = [
-        buyers.cube(*CUBE_AXES).agg(*additive, F.count_distinct("nif").alias("num_customers")),
-        goods.cube(*CUBE_AXES).agg(F.count_distinct("sku").alias("num_products")),
-    ]
-    counts = ("num_lines", "num_documents", "num_customers", "num_products")
-    return union_all(halves).fillna(ALL_MEMBERS, CUBE_AXES).groupBy(*CUBE_AXES).agg(
-        euros(F.sum("cents")).alias("total_sales"), *sums(*counts)
+    members = reduced.groupBy(*CUBE_AXES, "nif", "sku").agg(*additive)
+    # With all of a customer's or product's cells in one task, the expansion needs no shuffle.
+    expanded = members.repartition("nif", "sku")
+    for axis in CUBE_AXES:
+        expanded = expanded.withColumn(axis, F.explode(F.array(axis, F.lit(ALL_MEMBERS))))
+    distinct = expanded.groupBy(*CUBE_AXES, "nif", "sku").agg(*additive)
+
+    def of_customers(column: str) -> Column:
+        return F.sum(F.when(F.col("nif").isNotNull(), F.col(column))).alias(column)
+
+    return distinct.groupBy(*CUBE_AXES).agg(
+        euros(of_customers("cents")).alias("total_sales"),
+        of_customers("num_lines"),
+        of_customers("num_documents"),
+        F.count("nif").alias("num_customers"),
+        F.count("sku").alias("num_products"),
     )
 
 

@@ -76,7 +76,8 @@ def test_dices(cube):
     members = [("customer", "Rui D'Eça"), ("quarter", "2024-Q1")]
     for ordered in (members, members[::-1]):
         assert navigation.monthly_sales_of(cube, *ordered).collect() == [(1, "01/2024", 11.0)]
-    assert navigation.monthly_sales_of(cube, ("store", "doce norte")).collect() == []
+    for unknown in (("store", "doce norte"), ("year", 0), ("product", "")):
+        assert navigation.monthly_sales_of(cube, unknown).collect() == []
 
 
 def test_bad_choices_are_refused(cube):
