@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada.operators.joins import lookup
-from fornada.storage.scratch import stage
+from fornada.storage.scratch import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its lowest node.
     """
-    edges = stage(_downward(links), "edges")
+    steps = Relay()
+    edges = steps.stage(_downward(links))
     while not _is_star_forest(edges):
-        edges = stage(_small_star(stage(_large_star(edges), "edges")), "edges")
+        edges = steps.stage(_small_star(steps.stage(_large_star(edges))))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     leaves = lookup(edges, sizes, ["low"], spread_by=["high"], how="inner")

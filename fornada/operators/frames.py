@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -50,6 +50,11 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once even where `use` reads it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def extent(rows: DataFrame, column: str) -> tuple[Any, Any]:
     """The lowest and highest value of a column; None twice for an empty table."""
     return tuple(rows.agg(F.min(column), F.max(column)).first())

@@ -6,7 +6,7 @@ They cut lineage, survive the loss of executors, and are removed when the applic
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -21,18 +21,39 @@ _application_folders: dict[str, str] = {}
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str = "rows") -> DataFrame:
+def stage(rows: DataFrame, label: str = "rows", compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a reader on it.
 
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells the
     optimizer its true size.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, label), compression)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that `compute` returns, and remove the scratch tables it made on the way."""
+    folder = scratch_folder(spark, "outcome")
+    with scratch_scope(spark):
+        return _store(compute(), folder)
+
+
+class Relay:
+    """The scratch tables of a loop, of which each replaces the one before."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage `rows`, then remove the previous table. Nothing may read that one afterwards."""
+        spark = rows.sparkSession
+        previous, self._latest = self._latest, OwnFolder(spark, _current_folder(spark), "relay")
+        stored = _store(rows, f"{self._latest}/rows")
+        if previous:
+            previous.remove()
+        return stored
 
 
 @contextmanager
@@ -58,6 +79,15 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:

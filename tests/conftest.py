@@ -6,11 +6,11 @@ import pytest
 
 from fornada.defaults import LOAD_TIME
 from fornada.mart.build import load_mart
-from fornada.session import start_session
+from fornada.session import settings, start_session
 from fornada.sources.catalog import Sources
 from fornada.storage.warehouse import Warehouse
 from tests.awkward_shops import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 from tests.tidy_shops import TIDY_TABLES
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fornada.functions import codes, money, parsing, periods, text
 from fornada.model import DateRange
-from tests.support import frame, settings
+from fornada.session import settings
+from tests.support import frame
 
 
 @pytest.fixture

@@ -3,12 +3,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from fornada.session import settings
 from fornada.sources.catalog import Sources
 from fornada.sources.database import DatabaseTable
 from fornada.sources.files import HeaderCsv, JsonArrays, JsonLines, read_text_lines
 from fornada.sources.schemas import SCHEMAS, TILL_FIELDS
 from fornada.sources.till_exports import scan_exports
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 
 def test_missing_and_unknown_sources_are_refused(spark):
