@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its lowest node.
     """
-    steps = Relay()
+    steps = Relay(links.sparkSession)
     edges = steps.stage(_downward(links))
     while not _is_star_forest(edges):
         edges = steps.stage(_small_star(steps.stage(_large_star(edges))))

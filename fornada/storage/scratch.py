@@ -6,7 +6,7 @@ They cut lineage, survive the loss of executors, and are removed when the applic
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -33,23 +33,19 @@ def stage(rows: DataFrame, label: str = "rows", compression: str | None = None)
     return _store(rows, scratch_folder(rows.sparkSession, label), compression)
 
 
-def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stage the rows that `compute` returns, and remove the scratch tables it made on the way."""
-    folder = scratch_folder(spark, "outcome")
-    with scratch_scope(spark):
-        return _store(compute(), folder)
-
-
 class Relay:
-    """The scratch tables of a loop, of which each replaces the one before."""
+    """Scratch tables of which each replaces the one before.
+
+    They belong to the scope in which the relay was made, and so outlive scopes opened later.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, _current_folder(spark)
         self._latest: OwnFolder | None = None
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Stage `rows`, then remove the previous table. Nothing may read that one afterwards."""
-        spark = rows.sparkSession
-        previous, self._latest = self._latest, OwnFolder(spark, _current_folder(spark), "relay")
+        previous, self._latest = self._latest, OwnFolder(self._spark, self._parent, "relay")
         stored = _store(rows, f"{self._latest}/rows")
         if previous:
             previous.remove()
