@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fornada.session import settings
-from fornada.storage.scratch import stage_outcome
+from fornada.storage.scratch import Relay, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,10 +67,18 @@ def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(doc.alias("doc")).select("doc.*")
 
 
+@contextmanager
+def staged_work(spark: SparkSession) -> Iterator[None]:
+    """A block of steps that stage their results. It leaves no scratch table or shuffle file."""
+    with settings(spark, _STAGED_WORK), scratch_scope(spark):
+        yield
+
+
 def work_out(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Run steps that stage their results, and keep nothing on disk but the rows they return."""
-    with settings(spark, _STAGED_WORK):
-        return stage_outcome(spark, steps)
+    """Run `steps` as staged work, and keep only the rows that they return."""
+    outcome = Relay(spark)
+    with staged_work(spark):
+        return outcome.stage(steps())
 
 
 def slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple]:

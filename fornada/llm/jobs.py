@@ -9,9 +9,14 @@ from fornada.llm import bpe
 from fornada.llm.corpus import read_table
 from fornada.llm.credentials import STRONG_KINDS, find_secrets
 from fornada.llm.jaccard_join import similarity_components
-from fornada.llm.line_dedup import drop_repeated_lines
+from fornada.llm.language import fit_languages, identify_languages
+from fornada.llm.line_dedup import cut_repeated_lines
 from fornada.llm.mixing import plan_mix
+from fornada.llm.quality import fit_line_labeller, judge_quality
+from fornada.llm.shards import write_shards
 from fornada.llm.substring_dedup import remove_repeats
+from fornada.llm.top_k import quantise, top_k
+from fornada.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -33,6 +38,15 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked `held_out`."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    marked = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
+    return identify_languages(marked, model).drop("text")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of the strong kinds."""
 
@@ -53,7 +67,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that an earlier one nearly repeats."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +78,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def training_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rank_file: str | None = None
+) -> DataFrame:
+    """Write all texts as shards of shuffled 2,048-token sequences, and list the sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    folder = out_dir or scratch_folder(spark, "shards")
+    return write_shards(docs, bpe.Tokenizer(spark, rank_file), folder)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, its boilerplate lines and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labeller = fit_line_labeller(docs, read_table(spark, data_dir, "labels"))
+    return judge_quality(docs, labeller).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all the others."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of the sources takes from each document."""
     docs = read_table(spark, data_dir, "documents")

@@ -18,16 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fornada.llm.corpus import beside, per_text, row_name, text_bytes, unpack, work_out
+from fornada.llm.corpus import WORD, beside, per_text, row_name, text_bytes, unpack, work_out
 from fornada.llm.marks import Marks, repeated_marks
 from fornada.llm.minhash import LineSimilarity
 from fornada.llm.union_find import find_roots, with_root
-from fornada.operators.frames import let
+from fornada.operators.frames import let, select_once
 from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
 
-def drop_repeated_lines(
+def cut_repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), *, tile_lines: int = 256
 ) -> DataFrame:
     """All rows of `docs` with repeated lines cut from `text`, and `n_lines` and `removed_lines`.
@@ -41,20 +41,31 @@ def drop_repeated_lines(
     columns named like the new ones are replaced.
     """
     repeats = work_out(docs.sparkSession, lambda: _repeats(docs, similarity, tile_lines))
-    removed = F.coalesce("removed", F.array())
-    text = F.col("doc.text")
+    return unpack(
+        beside(docs, repeats),
+        text=_cut_text(),
+        n_lines=F.zeroifnull(F.array_size(F.split("doc.text", "\n"))).cast("bigint"),
+        removed_lines=F.coalesce("removed", F.array()),
+    )
+
+
+def without_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), *, tile_lines: int = 256
+) -> DataFrame:
+    """Like `cut_repeated_lines`, but adds no column and drops rows that lose all their words."""
+    repeats = work_out(docs.sparkSession, lambda: _repeats(docs, similarity, tile_lines))
+    rows = select_once(beside(docs, repeats), "doc", "removed", _cut_text().alias("text"))
+    left = rows.where(F.col("removed").isNull() | F.col("text").rlike(WORD))
+    return unpack(left, text=F.col("text"))
+
 
+def _cut_text() -> Column:
     def without_removed(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    lines = F.split(text, "\n")
-    return unpack(
-        beside(docs, repeats),
-        text=F.when(F.size(removed) > 0, let(lines, without_removed)).otherwise(text),
-        n_lines=F.zeroifnull(F.array_size(lines)).cast("bigint"),
-        removed_lines=removed,
-    )
+    cut = let(F.split("doc.text", "\n"), without_removed)
+    return F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(cut)
 
 
 def _repeats(docs: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Distributed union-find: each task unites a bounded block of links, then the forests are merged."""
+"""Distributed union-find: each task unites a bounded block of links, and the forests are merged."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ class Words:
     def fingerprints(self) -> np.ndarray:
         """One for each word."""
         loads = (self.ends - self.starts + 7) >> 3
-        skipped = 8 * places(loads)
+        skipped = 8 * ranges(0, loads)
         at = np.repeat(self.starts, loads) + skipped
         used = np.minimum(np.repeat(self.ends, loads) - at, 8).astype(np.uint64)
         every_load = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
@@ -87,11 +87,6 @@ def owners(counts: Sequence[int]) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
-def places(counts: Sequence[int]) -> np.ndarray:
-    """For runs of these lengths, each item's place in its run."""
-    return ranges(0, counts)
-
-
 def ranges(starts: np.ndarray | int, counts: Sequence[int]) -> np.ndarray:
     """The numbers of all ranges with these starts and lengths, end to end."""
     edges = bounds(counts)
