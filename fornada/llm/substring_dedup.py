@@ -81,8 +81,8 @@ def _repeats(docs: DataFrame, width: int, capacity: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "bits")))
     windows = blocks.groupBy("text_no").agg(in_order.alias("windows"))
     found = stage(windows.join(texts.select("text_no", "digest"), "text_no"), "windows")
-    rows = lookup(rows.select("row", "digest"), found, ["digest"], spread_by=["row"], how="inner")
-    return rows.select("row", "windows")
+    names = rows.select("row", "digest").distinct()
+    return lookup(names, found, ["digest"], spread_by=["row"], how="inner").select("row", "windows")
 
 
 def _candidate_passages(docs: DataFrame, width: int) -> DataFrame:

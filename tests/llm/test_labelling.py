@@ -27,7 +27,7 @@ from tests.support import frame, rows_of
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "na"], "bb": ["sch", "öz", "ber", "ung", "ßt"]}
 PARAGRAPHS = [
     "The ovens are lit before dawn, and the first loaves come out while the street is still dark.",
-    "By seven there is a queue at the door. Most people know what they want long before their turn.",
+    "By seven there is a queue at the door. Most people know what they want before their turn.",
 ]
 
 

@@ -45,7 +45,8 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, tokenizer, plai
 
 def test_cutting_at_every_safe_boundary_changes_no_id(spark, plain):
     eager, draw = bpe.Tokenizer(spark, piece_chars=1), random.Random(0)
-    bits = [*"aZ09'.,;，。中é \n\t\u00a0\x1c\x85\u2028😀", "'ll", "'s", "  ", " " * 1030, "\n" * 1024]
+    bits = [*"aZ09'.,;，。中é \n\t\u00a0\x1c\x85\u2028😀", "'ll", "'s"]
+    bits += ["  ", " " * 1030, "\n" * 1024]
     for _ in range(1500):
         text = "".join(draw.choices(bits, k=draw.randrange(14)))
         assert eager.encode(text.encode()).tolist() == plain(text), repr(text)
