@@ -11,7 +11,7 @@ from fornada.model import DateRange
 from fornada.olap import reports
 from fornada.olap.cube import LEVELS, Cube
 from fornada.operators.frames import stack
-from fornada.operators.joins import lookup
+from fornada.operators.joins import KeySample, lookup
 from fornada.plans.star import PublishedStar
 from fornada.storage.warehouse import Release, Warehouse
 
@@ -69,10 +69,11 @@ def flat_facts(mart: Release) -> DataFrame:
         ("store_id", model.STORE_LIST): [F.col("name").alias("store_name"), "location"],
         ("document_type_id", model.TYPE_LIST): [F.col("name").alias("document_type")],
     }
-    facts = wide = mart.read(model.SALES)
+    wide = mart.read(model.SALES)
+    sample = KeySample(wide, *([key] for key, _ in attributes))
     for (key, table), columns in attributes.items():
         dimension = mart.read(table).select(F.col("id").alias(key), *columns)
-        wide = lookup(wide, dimension, [key], spread_by=["id"], sample_from=facts)
+        wide = lookup(wide, dimension, [key], spread_by=["id"], sample_from=sample)
     return wide.select(
         "id",
         "document_num",

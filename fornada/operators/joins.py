@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fornada.session import shuffle_partitions
@@ -14,12 +15,39 @@ from fornada.storage.scratch import stage
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_MAX_SALTED_KEYS = 100
 # A key is hot from this share of an even partition. Fine slices even out hash collisions.
 _HOT_SHARE = 0.25
 _SLICES_PER_PARTITION = 64
 
 
+class KeySample:
+    """The hot values of one or more keys of a table, from one sample taken when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys = rows, [list(key) for key in keys]
+
+    def slices(self, key: Sequence[str]) -> dict[int, int]:
+        """The number of slices to cut each hot value of the key into, by the value's hash."""
+        number = self._keys.index(list(key))
+        counts = {value: count for key_no, value, count in self._heaviest if key_no == number}
+        per_partition = counts.pop(None, 0) / shuffle_partitions(self._rows.sparkSession)
+        return {
+            value: math.ceil(count / per_partition * _SLICES_PER_PARTITION)
+            for value, count in counts.items()
+            if count >= max(_MIN_SAMPLED_ROWS, _HOT_SHARE * per_partition)
+        }
+
+    @cached_property
+    def _heaviest(self) -> list[Row]:
+        """Each key's total, under the value null, and as many values as can possibly be hot."""
+        columns = dict.fromkeys(column for key in self._keys for column in key)
+        sample = self._rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys)))
+        counts = sample.select(hashes).groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+        per_key = math.ceil(shuffle_partitions(self._rows.sparkSession) / _HOT_SHARE) + 1
+        return counts.orderBy(F.desc("count"), "col").take(per_key * len(self._keys))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -27,7 +55,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
     costly: bool = False,
 ) -> DataFrame:
     """Join many `rows` to a `table` that has one row, or few, per key.
@@ -41,26 +69,36 @@ def lookup(
     sends each row to the same place. `how` is inner, left, left_semi or left_anti.
 
     Sampling evaluates `rows` a second time. To avoid that, name a cheaper table with the same keys
-    in `sample_from`, or set `costly` to have the rows stored first.
+    in `sample_from`, or set `costly` to have the rows stored first. Several lookups from one table
+    can share a `KeySample`.
     """
     keys = list(on)
     if _input_bytes(table) <= _broadcast_threshold(table.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
     if costly:
         rows = stage(rows)
-    hot = _hot_key_slices(rows if sample_from is None else sample_from, keys)
+    sample = rows if sample_from is None else sample_from
+    hot = (sample if isinstance(sample, KeySample) else KeySample(sample, keys)).slices(keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    by_hash = F.create_map(*(F.lit(value).cast("bigint") for pair in hot.items() for value in pair))
+    by_hash = F.expr(f"map({', '.join(f'{value}L, {count}L' for value, count in hot.items())})")
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    slices = F.coalesce(by_hash[key_hash], F.lit(1))
+    # A map is searched from its start, so only the rows that will be found in it look there.
+    slices = F.when(key_hash.isin(list(hot)), by_hash[key_hash]).otherwise(1)
     # A salt that cannot be null spares a filter that would compute it a second time.
     salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(*spread_by), slices)))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose key is in the one column of `wanted`. For few keys, none is shuffled."""
+    keys = stage(wanted.toDF(key).distinct(), "keys")
+    found = lookup(rows, keys, [key], spread_by=rows.columns, how="left_semi")
+    return found.select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not in `known`, where null equals null.
 
@@ -72,21 +110,6 @@ def without_keys(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFr
     return rows.join(known, same_key, "left_anti")
 
 
-def _hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of slices to cut each hot key into, by the key's hash."""
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_SALTED_KEYS + 1))
-    total = heaviest.pop(None, 0)
-    partitions = shuffle_partitions(rows.sparkSession)
-    per_partition = total / partitions
-    return {
-        key: math.ceil(count / per_partition * _SLICES_PER_PARTITION)
-        for key, count in heaviest.items()
-        if count >= max(_MIN_SAMPLED_ROWS, _HOT_SHARE * per_partition)
-    }
-
-
 def _input_bytes(table: DataFrame) -> int:
     """The size of everything that `table` is computed from; huge if a source cannot tell its own.
 

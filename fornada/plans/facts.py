@@ -13,7 +13,7 @@ from fornada.model import (
     RELATIONAL_STORE,
     TILL_STORE,
 )
-from fornada.operators.joins import lookup
+from fornada.operators.joins import KeySample, lookup
 from fornada.operators.numbering import number_rows
 from fornada.plans.lines import (
     LINE_COLUMNS,
@@ -96,11 +96,12 @@ def fact_rows(
     customer_ids = customers.select("nif", F.col("id").alias("customer_id"))
     product_ids = products.select("sku", F.col("id").alias("product_id"))
 
-    number = ["document_num"]
-    keyed = lookup(documents, customer_ids, ["nif"], spread_by=number)
-    keyed = lookup(keyed, date_ids, ["sale_date"], spread_by=number, sample_from=documents)
-    facts = lookup(lines, product_ids, ["sku"], spread_by=["id"])
-    facts = lookup(facts, keyed, DOCUMENT_KEY, spread_by=["id"], sample_from=lines)
+    number, sample = ["document_num"], KeySample(documents, ["nif"], ["sale_date"])
+    keyed = lookup(documents, customer_ids, ["nif"], spread_by=number, sample_from=sample)
+    keyed = lookup(keyed, date_ids, ["sale_date"], spread_by=number, sample_from=sample)
+    sample = KeySample(lines, ["sku"], DOCUMENT_KEY)
+    facts = lookup(lines, product_ids, ["sku"], spread_by=["id"], sample_from=sample)
+    facts = lookup(facts, keyed, DOCUMENT_KEY, spread_by=["id"], sample_from=sample)
 
     found = {name: _or_fail(name) for name in ("date_id", "customer_id", "product_id")}
     return facts.withColumns({"order_ref": F.col("document_ref"), **found}).select(*FACT_COLUMNS)

@@ -25,7 +25,7 @@ from fornada.model import (
     TILL_STORE,
 )
 from fornada.operators.frames import all_of, select_once, union_all
-from fornada.operators.joins import lookup
+from fornada.operators.joins import KeySample, lookup
 from fornada.plans.conform import ITEM_FIELDS, explode_items, typed_till_rows
 from fornada.sources.catalog import Sources
 
@@ -55,8 +55,9 @@ def relational_lines(sources: Sources, with_raw: bool = False) -> DataFrame:
     orders = lookup(orders, customers, ["customer_nif"], spread_by=["order_id"])
     products = sources["shop_products"].select(F.col("id").alias("product_id"), "sku", "price")
     items = sources["shop_order_items"]
-    lines = lookup(items, orders, ["order_id"], spread_by=["id"])
-    lines = lookup(lines, products, ["product_id"], spread_by=["id"], sample_from=items)
+    sample = KeySample(items, ["order_id"], ["product_id"])
+    lines = lookup(items, orders, ["order_id"], spread_by=["id"], sample_from=sample)
+    lines = lookup(lines, products, ["product_id"], spread_by=["id"], sample_from=sample)
     raw = F.struct(*items.columns, "created_at", "customer_nif", "document_type_id", "sku", "price")
     return lines.select(
         F.lit(RELATIONAL_STORE).alias("store_id"),
