@@ -7,22 +7,29 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fornada.analytics.trend import COMPARABLE_DAYS, daily_cents, fill_calendar
+from fornada.analytics.trend import COMPARABLE_DAYS, daily_cents
 from fornada.functions.money import euros
 from fornada.functions.parsing import finite
 from fornada.storage.scratch import stage
 
-_SEASON_REACH_DAYS = 7
-_OUTLIER_QUANTILE = 0.99
 
-
-def forecast_sales(facts: DataFrame, stores: DataFrame, start: date, horizon: int) -> DataFrame:
+def forecast_sales(
+    facts: DataFrame,
+    stores: DataFrame,
+    start: date,
+    horizon: int,
+    *,
+    season_reach: int = 7,
+    outlier_quantile: float = 0.99,
+) -> DataFrame:
     """Forecast `horizon` days from `start` for every store, beside what it really sold then.
 
     Only days before `start` are learned from. A store without history is forecast to sell nothing.
+    A day's season lies within `season_reach` days of it in any year. Days above the
+    `outlier_quantile` of a store's selling days count as if they were on it.
     """
     daily = stage(daily_cents(facts), "daily")
-    predicted = _extrapolate(daily.where(F.col("sale_date") < start), start, horizon)
+    predicted = _extrapolate(_history(daily, start, outlier_quantile), horizon, season_reach)
     grid = stores.select(F.col("id").alias("store_id"), _days_ahead(horizon).alias("ahead"))
     grid = grid.join(predicted, ["store_id", "ahead"], "left")
     grid = grid.withColumn("sale_date", F.date_add(F.lit(start), "ahead"))
@@ -34,46 +41,64 @@ def forecast_sales(facts: DataFrame, stores: DataFrame, start: date, horizon: in
     )
 
 
-def _extrapolate(daily: DataFrame, start: date, horizon: int) -> DataFrame:
+def _extrapolate(history: DataFrame, horizon: int, season_reach: int) -> DataFrame:
     """The `expected` cents per store and number of days `ahead`.
 
-    The level is the mean of the last 52 weeks. Each day is measured against the mean of its own
-    52 weeks, so that growth does not pass for a pattern. The weekday factor is the mean of those
+    The level is the mean of the last 52 weeks. Each day is measured against the level of its own
+    52 weeks, so that growth does not pass for a pattern. The weekday factor comes from those
     ratios, and the seasonal one is what the weekdays leave unexplained at that time of year.
     """
-    store = Window.partitionBy("store_id")
-    ago = F.datediff(F.lit(start), "sale_date")
-    # The history is a whole number of weeks, so that every weekday weighs the same in a level.
-    first_week = F.date_sub("sale_date", F.pmod(-ago, F.lit(7)))
-    history = fill_calendar(daily, first_week, F.lit(start - timedelta(days=1)))
-    ceiling = F.percentile("cents", _OUTLIER_QUANTILE).over(store)
-    history = history.withColumns(
-        {
-            "cents": F.greatest(F.least("cents", ceiling), F.lit(0.0)),
-            "years_ago": F.floor((ago - 1) / COMPARABLE_DAYS),
-        }
+    sold, level = F.col("weight") * F.col("cents"), F.col("weight") * F.col("level")
+    weekday = Window.partitionBy("store_id", F.col("ago") % 7)
+    weekday_factor = F.try_divide(F.sum(sold).over(weekday), F.sum(level).over(weekday))
+    history = history.withColumn("usual", weekday_factor)
+
+    apart = F.col("ago") + F.col("ahead")
+    in_season = (apart + season_reach) % COMPARABLE_DAYS <= 2 * season_reach
+    seasonal_factor = F.try_divide(
+        F.sum(F.when(in_season, sold)), F.sum(F.when(in_season, level * F.col("usual")))
     )
-    level = F.avg("cents").over(Window.partitionBy("store_id", "years_ago"))
-    history = history.withColumn("ratio", F.try_divide("cents", level))
-    weekday = Window.partitionBy("store_id", F.weekday("sale_date"))
-    history = history.withColumn("usual", F.avg("ratio").over(weekday))
-
-    apart = ago + F.col("ahead")
-    in_season = (apart + _SEASON_REACH_DAYS) % COMPARABLE_DAYS <= 2 * _SEASON_REACH_DAYS
-    weekday_factor = _mean_where(apart % 7 == 0, "ratio")
-    seasonal_factor = F.try_divide(_mean_where(in_season, "ratio"), _mean_where(in_season, "usual"))
     expected = (
-        _mean_where(F.col("years_ago") == 0, "cents")
-        * F.coalesce(weekday_factor, F.lit(1.0))
+        F.max(F.when(F.col("years_ago") == 0, F.col("level")))
+        * F.max(F.when(apart % 7 == 0, F.col("usual")))
         * F.coalesce(seasonal_factor, F.lit(1.0))
     )
     targets = history.withColumn("ahead", _days_ahead(horizon))
     return targets.groupBy("store_id", "ahead").agg(expected.alias("expected"))
 
 
-def _days_ahead(horizon: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))
+def _history(daily: DataFrame, start: date, outlier_quantile: float) -> DataFrame:
+    """Every day, by how long `ago`, of each 52 weeks in which a store sold anything.
+
+    Such a year has a `level`, and as its `weight` its number of selling days. A stray sale with a
+    mistyped year therefore adds at most 52 weeks, and they count for next to nothing.
+    """
+    ago, years_ago = F.col("ago"), F.col("years_ago")
+    store = Window.partitionBy("store_id")
+    ceiling = F.percentile("cents", outlier_quantile).over(store)
+    selling = daily.where(F.col("sale_date") < start).select(
+        "store_id",
+        F.datediff(F.lit(start), "sale_date").alias("ago"),
+        F.greatest(F.least("cents", ceiling), F.lit(0.0)).alias("cents"),
+    )
+    years = selling.groupBy("store_id", F.floor((ago - 1) / COMPARABLE_DAYS).alias("years_ago"))
+    years = years.agg(
+        F.count("*").alias("weight"), F.sum("cents").alias("total"), F.max(ago).alias("oldest")
+    )
+    # A year that follows none begins with its first week of sales.
+    follows_one = F.lead(years_ago).over(store.orderBy(years_ago)) == years_ago + 1
+    latest = years_ago * COMPARABLE_DAYS + 1
+    earliest = F.when(follows_one, latest + COMPARABLE_DAYS - 1)
+    span = F.sequence(latest, earliest.otherwise(F.ceil(F.col("oldest") / 7) * 7))
+    days = years.withColumn("span", span).select(
+        "store_id",
+        years_ago,
+        "weight",
+        (F.col("total") / F.size("span")).alias("level"),
+        F.explode("span").alias("ago"),
+    )
+    return days.join(selling, ["store_id", "ago"], "left").fillna({"cents": 0.0})
 
 
-def _mean_where(condition: Column, column: str) -> Column:
-    return F.avg(F.when(condition, F.col(column)))
+def _days_ahead(horizon: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))

@@ -53,7 +53,12 @@ def predict_repeat_purchase(
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1), count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 1, 1),
+    count: int = 10,
+    seed: int = SEED,
 ) -> DataFrame:
     """Recommend to each customer ten products that they have not bought."""
-    return recommend(LiveStar.in_folder(spark, data_dir).sales(DateRange.before(cutoff)), count)
+    earlier = LiveStar.in_folder(spark, data_dir).sales(DateRange.before(cutoff))
+    return recommend(earlier, count, seed)

@@ -1,23 +1,21 @@
-"""Predicting the material of catalogue products, which only order documents record."""
+"""Predicting the material of catalogue products, which only order documents record.
+
+The model is naive Bayes, kept as a table of counts per word and material. Products are scored by
+joining their words to it, so any number of materials and words fits.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada.functions.parsing import finite
 from fornada.functions.text import fold_case, plain_words
+from fornada.operators.joins import lookup
 from fornada.operators.survivors import first_per_key
 from fornada.plans.dimensions import PRIORITY, embedded_products
 from fornada.storage.scratch import stage
 
-# The model has a weight per material and word, so these bound its size. Rarer materials are
-# learned as one class that is never predicted.
-_MAX_MATERIALS = 200
-_MAX_WORDS = 20_000
 _SMOOTHING = 0.5
 
 
@@ -30,58 +28,79 @@ def labelled_products(documents: DataFrame) -> DataFrame:
 def predict_materials(examples: DataFrame, products: DataFrame) -> DataFrame:
     """Add `predicted_material` and `confidence` to the products whose SKU has no example.
 
-    A naive Bayes model reads the words of the name and the price band. It is fitted by counting,
-    so it takes one pass and needs no seed. Materials that differ only in case are one class,
-    which is reported in its commonest spelling.
+    The clues are the words of the name and the price band. The model is fitted by counting, so it
+    needs no seed. Materials that differ only in case are one class, which is reported in its
+    commonest spelling. Without any example both columns are null.
     """
     examples = examples.select(
         "sku", "material", fold_case(F.col("material")).alias("class"), _clues().alias("clues")
     )
     examples = stage(examples, "examples")
-    unknown = products.join(examples, "sku", "left_anti")
-    classes, spellings = _commonest_materials(examples)
-    if not classes:
-        nothing = F.lit(None)
-        return unknown.withColumns(
-            {"predicted_material": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-
-    vectors = CountVectorizerModel.from_vocabulary(
-        _commonest_clues(examples), "clues", "features", binary=True
-    )
-    place = F.array_position(F.lit(classes), F.col("class"))
-    training = examples.withColumn("label", F.when(place > 0, place - 1).otherwise(len(classes)))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(training))
-
-    scored = model.transform(vectors.transform(unknown.withColumn("clues", _clues())))
-    chances = F.slice(vector_to_array("probability"), 1, len(classes))
-    # Rounding removes the last bits, which depend on the order of the examples.
-    scored = scored.withColumn("chances", F.transform(chances, lambda chance: F.round(chance, 6)))
-    confidence = F.array_max("chances")
-    best = F.array_position("chances", confidence).cast("int")
-    return scored.select(
-        *products.columns,
-        F.element_at(F.lit(spellings), best).alias("predicted_material"),
-        confidence.alias("confidence"),
-    )
+    counts = examples.select("class", F.explode("clues").alias("clue")).groupBy("clue", "class")
+    counts = stage(counts.count(), "counts")
+    unknown = stage(products.join(examples, "sku", "left_anti").withColumn("clues", _clues()))
+
+    verdicts = _classified(unknown.select("clues").distinct(), counts, _classes(examples, counts))
+    return lookup(unknown, verdicts, ["clues"], spread_by=["sku"]).drop("clues")
 
 
 def _clues() -> Column:
     """The name's words and a token for the price, in bands that widen by a factor of 1.4."""
-    band = F.floor(F.log2(finite(F.col("price"))) * 2)
-    return F.array_append(plain_words(F.col("name")), F.concat_ws(" ", F.lit("price band"), band))
+    band = F.concat_ws(" ", F.lit("price band"), F.floor(F.log2(finite(F.col("price"))) * 2))
+    return F.sort_array(F.array_distinct(F.array_append(plain_words(F.col("name")), band)))
 
 
-def _commonest_materials(examples: DataFrame) -> tuple[list[str], list[str]]:
-    spellings = examples.groupBy("class", "material").count()
+def _classes(examples: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per class: its spelling, its log `prior`, and its log chance for an `unseen` clue."""
+    spellings = examples.groupBy("class", "material").agg(
+        F.count("*").alias("examples"), F.sum(F.size("clues")).alias("clues")
+    )
+    vocabulary = counts.select("clue").distinct().count()
     classes = spellings.groupBy("class").agg(
-        F.min_by("material", F.struct(-F.col("count"), "material")).alias("spelling"),
-        F.sum("count").alias("examples"),
+        F.min_by("material", F.struct(-F.col("examples"), "material")).alias("material"),
+        F.log(F.sum("examples")).alias("prior"),
+        F.log(_SMOOTHING / (F.sum("clues") + _SMOOTHING * vocabulary)).alias("unseen"),
+    )
+    return stage(classes, "classes")
+
+
+def _classified(cases: DataFrame, counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The best material for each distinct set of `clues`, and its share of all classes' chances.
+
+    A class that has seen none of a case's clues has a `base` score that depends only on how many
+    of them are known at all. So only classes that share a clue are ever joined to a case.
+    """
+    clues = cases.select("clues", F.explode("clues").alias("clue"))
+    hits = lookup(clues, counts, ["clue"], spread_by=["clues"], costly=True)
+    known = F.size(F.collect_set("seen").over(Window.partitionBy("clues"))).alias("known")
+    hits = hits.withColumn("seen", F.when(F.col("count") > 0, F.col("clue"))).select("*", known)
+    gain = F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("gain")
+    gains = stage(hits.groupBy("clues", "known", "class").agg(gain), "gains")
+
+    base = F.col("prior") + F.col("known") * F.col("unseen")
+    scored = lookup(gains, classes, ["class"], spread_by=["clues"])
+    scored = lookup(scored, _baselines(gains, classes, base), ["known"], spread_by=["clues"])
+    # Rounding removes the last bits, which depend on the order in which gains were added.
+    own = F.struct(F.round(base + F.col("gain"), 9).alias("score"), "material")
+    best = F.max(F.greatest(own, "fallback")).over(Window.partitionBy("clues"))
+
+    def chance(score: Column) -> Column:
+        return F.exp(score - F.col("best.score"))
+
+    beyond_base = F.zeroifnull(F.sum(chance(own["score"]) - chance(base)))
+    confidence = F.round(1 / (F.max(chance(F.col("all_bases"))) + beyond_base), 6)
+    verdicts = scored.withColumn("best", best).groupBy("clues")
+    return verdicts.agg(
+        F.max("best.material").alias("predicted_material"), confidence.alias("confidence")
     )
-    top = classes.orderBy(F.desc("examples"), "class").take(_MAX_MATERIALS)
-    return [row["class"] for row in top], [row["spelling"] for row in top]
 
 
-def _commonest_clues(examples: DataFrame) -> list[str]:
-    counts = examples.select(F.explode("clues").alias("clue")).groupBy("clue").count()
-    return [row["clue"] for row in counts.orderBy(F.desc("count"), "clue").take(_MAX_WORDS)]
+def _baselines(gains: DataFrame, classes: DataFrame, base: Column) -> DataFrame:
+    """Per number of `known` clues: the class with the best base, and the log sum of all bases."""
+    numbers = gains.agg(F.collect_set("known")).scalar()
+    bases = classes.withColumn("numbers", numbers).withColumn("known", F.explode("numbers"))
+    best = F.max(F.struct(F.round(base, 9).alias("score"), "material")).alias("fallback")
+    tops = stage(bases.groupBy("known").agg(best), "tops")
+    top = F.col("fallback.score")
+    by_number = lookup(bases, tops, ["known"], spread_by=["class"]).groupBy("known", "fallback")
+    return stage(by_number.agg((top + F.log(F.sum(F.exp(base - top)))).alias("all_bases")))

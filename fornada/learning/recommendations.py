@@ -1,98 +1,109 @@
 """Recommending products that a customer has not bought yet.
 
-Each customer is described by a few favourites: the products that they buy most beyond what their
-volume explains. The customers who share a favourite form an audience. A product's score is its
-overall share of buyers, plus how much more the customer's audiences buy it. Every step is linear
-in the purchases: customers are never compared with each other or with the whole catalogue.
+Implicit alternating least squares learns each customer's taste from all purchases, and k-means
+groups like tastes into audiences. A product's score is the share of the customer's audience that
+bought it. Each audience ranks the catalogue once, and a customer reads that ranking only as far as
+needed, so no step compares every customer with every product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada.operators.frames import union_all
 from fornada.operators.joins import lookup
-from fornada.operators.numbering import number_rows
+from fornada.operators.numbering import number_rows, number_within
+from fornada.session import shuffle_partitions
 from fornada.storage.scratch import stage
 
-_FAVOURITES = 3
-_MIN_BUYERS_OF_FAVOURITE = 20
-_BOOSTED_PER_AUDIENCE = 40
-# Each audience is padded with this many average customers, to tame the smallest ones.
-_PRIOR_CUSTOMERS = 2
 _PAGE_SIZE = 16
-
-
-def recommend(facts: DataFrame, count: int) -> DataFrame:
-    """The `count` best-scoring new products per customer, or all new ones if there are fewer."""
+_PURCHASES_PER_BLOCK = 100_000
+
+
+def recommend(
+    facts: DataFrame,
+    count: int,
+    seed: int,
+    *,
+    factors: int = 16,
+    audiences: int = 64,
+    prior_customers: float = 20,
+) -> DataFrame:
+    """The `count` best-scoring new products per customer, or all new ones if there are fewer.
+
+    Each audience is padded with `prior_customers` average customers. That tames small audiences,
+    and gives a score to the products that none of its members bought.
+    """
     bought = stage(facts.groupBy("nif", "sku").agg(F.count("*").alias("lines")), "bought")
-    customers, products = _margins(bought)
+    customers = number_rows(bought.groupBy("nif").agg(F.count("*").alias("owned")), ["nif"], "user")
+    reach = (F.count("*") / customers.count()).alias("reach")
+    products = number_rows(bought.groupBy("sku").agg(reach), [F.desc("reach"), "sku"], "rank")
     purchases = lookup(bought, products, ["sku"], spread_by=["nif"])
 
     def purchases_with(table: DataFrame) -> DataFrame:
-        return lookup(purchases, table, ["nif"], spread_by=["sku"], how="inner", sample_from=bought)
-
-    memberships = _memberships(purchases_with(customers))
-    tastes = _tastes(purchases_with(memberships), memberships)
-    boosted = lookup(memberships, tastes, ["audience"], spread_by=["nif"], how="inner")
-    boosted = boosted.select("nif", "weight", F.inline("offers"))
-
-    offers = union_all([boosted, _popular(customers, products, count), bought])
-    boost = F.coalesce(F.sum(F.col("boost") * F.col("weight")), F.lit(0.0))
-    # Rounding removes the last bits, which depend on the order in which boosts were added.
-    score = F.rint((F.max("reach") + boost) * 1e12) / 1e12
-    scored = offers.groupBy("nif", "sku").agg(score.alias("score"), F.sum("lines").alias("lines"))
-    new = scored.where(F.col("lines").isNull())
-    return _best_per("nif", new, F.col("score"), count).select("nif", "sort_no", "sku", "score")
-
-
-def _margins(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """How much each customer buys, and how widely each product sells, by `rank` from 0."""
-    count, lines = F.count("*"), F.sum("lines")
-    customers = stage(bought.groupBy("nif").agg(count.alias("owned"), lines.alias("volume")))
-    population, all_lines = customers.agg(count, F.sum("volume")).first()
-    products = bought.groupBy("sku").agg(
-        count.alias("buyers"),
-        (count / population).alias("reach"),
-        (lines / F.lit(all_lines)).alias("line_share"),
+        return lookup(purchases, table, ["nif"], spread_by=["sku"], sample_from=bought)
+
+    members = _with_audience(customers, stage(purchases_with(customers)), factors, audiences, seed)
+    by_prior = prior_customers * F.col("reach")
+    liked = purchases_with(members).groupBy("audience", "sku", "reach")
+    liked = liked.agg((F.count("*") + by_prior).alias("buyers"))
+    liked = number_within(liked, ["audience"], [F.desc("buyers"), "sku"], "rank")
+    offers = [
+        _first_pages(members, liked, ["audience"], count),
+        _first_pages(members, products.withColumn("buyers", by_prior), [], count),
+    ]
+
+    score = F.max(F.col("buyers") / (F.col("members") + prior_customers)).alias("score")
+    is_new = F.max("lines").isNull().alias("is_new")
+    scored = union_all([*offers, bought]).groupBy("nif", "sku").agg(score, is_new)
+    # Spark trims each task's rows to the top before this shuffle.
+    place = F.row_number().over(Window.partitionBy("nif").orderBy(F.desc("score"), "sku"))
+    new = scored.where("is_new").withColumn("sort_no", place)
+    return new.where(F.col("sort_no") <= count).select("nif", "sort_no", "sku", "score")
+
+
+def _with_audience(
+    customers: DataFrame, purchases: DataFrame, factors: int, audiences: int, seed: int
+) -> DataFrame:
+    """Add each customer's `audience`, and its number of `members`."""
+    if not (size := purchases.count()):
+        return customers.withColumns({"audience": F.lit(0), "members": F.lit(0)})
+    blocks = min(size // _PURCHASES_PER_BLOCK + 1, shuffle_partitions(purchases.sparkSession))
+    als = ALS(rank=factors, maxIter=5, implicitPrefs=True, itemCol="rank", seed=seed)
+    ratings = purchases.select("user", "rank", F.log1p("lines").alias("rating"))
+    learned = stage(als.setNumBlocks(blocks).fit(ratings).userFactors, "tastes")
+    tastes = learned.select(F.col("id").alias("user"), array_to_vector("features").alias("taste"))
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
+
+    placed = stage(_clustered(directions, audiences, seed).select("user", "audience"), "audiences")
+    sizes = placed.groupBy("audience").agg(F.count("*").alias("members"))
+    return stage(customers.join(placed, "user").join(F.broadcast(sizes), "audience"), "members")
+
+
+def _clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add an `audience`. Spark's k-means fails if it has fewer distinct points than clusters."""
+    distinct = stage(points.select("features").distinct(), "points")
+    if (clusters := min(clusters, distinct.count())) < 2:
+        return points.withColumn("audience", F.lit(0))
+    means = KMeans(k=clusters, initMode="random", maxIter=10, predictionCol="audience", seed=seed)
+    return means.fit(distinct).transform(points)
+
+
+def _first_pages(
+    members: DataFrame, ranking: DataFrame, key: Sequence[str], count: int
+) -> DataFrame:
+    """Enough of the top of each customer's ranking that `count` products must be new to them."""
+    pages = ranking.groupBy(*key, F.ceil(F.col("rank") / _PAGE_SIZE).alias("page")).agg(
+        F.collect_list(F.struct("sku", "buyers")).alias("offers")
     )
-    return customers, number_rows(products, [F.desc("buyers"), "sku"], "rank", start=0)
-
-
-def _memberships(purchases: DataFrame) -> DataFrame:
-    """The audiences of each customer, whose weights add up to 1."""
-    surprise = F.col("lines") * F.log(F.col("lines") / (F.col("volume") * F.col("line_share")))
-    common = purchases.where(F.col("buyers") >= _MIN_BUYERS_OF_FAVOURITE)
-    weight = 1 / F.count("*").over(Window.partitionBy("nif"))
-    favourites = _best_per("nif", common, surprise, _FAVOURITES)
-    return stage(favourites.select("nif", F.col("sku").alias("audience"), weight.alias("weight")))
-
-
-def _tastes(audience_purchases: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Per audience, as `offers`, the products that it buys most beyond everyone else."""
-    sizes = memberships.groupBy("audience").agg(F.count("*").alias("members"))
-    counts = audience_purchases.groupBy("audience", "sku", "reach").count()
-    counts = lookup(counts, sizes, ["audience"], spread_by=["sku"], costly=True)
-    excess = F.col("count") - F.col("members") * F.col("reach")
-    boosts = counts.withColumn("boost", excess / (F.col("members") + _PRIOR_CUSTOMERS))
-    boosts = boosts.where((F.col("boost") > 0) & (F.col("sku") != F.col("audience")))
-    strongest = _best_per("audience", boosts, F.col("boost"), _BOOSTED_PER_AUDIENCE)
-    offers = F.collect_list(F.struct("sku", "reach", "boost"))
-    return stage(strongest.groupBy("audience").agg(offers.alias("offers")), "tastes")
-
-
-def _popular(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Enough of the best-known products per customer that `count` of them must be new to them."""
-    pages = products.groupBy(F.floor(F.col("rank") / _PAGE_SIZE).alias("page")).agg(
-        F.collect_list(F.struct("sku", "reach")).alias("offers")
-    )
-    last_page = F.floor((F.col("owned") + count - 1) / _PAGE_SIZE)
-    wanted = customers.select("nif", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
-    return lookup(wanted, pages, ["page"], spread_by=["nif"]).select("nif", F.inline("offers"))
-
-
-def _best_per(key: str, rows: DataFrame, merit: Column, count: int) -> DataFrame:
-    """The top rows per key. Spark trims each task's rows before the shuffle, so no key is hot."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(merit.desc(), "sku"))
-    return rows.withColumn("sort_no", place).where(F.col("sort_no") <= count)
+    last_page = F.ceil((F.col("owned") + count) / _PAGE_SIZE)
+    wanted = members.withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
+    found = lookup(wanted, pages, [*key, "page"], spread_by=["nif"], how="inner")
+    return found.select("nif", "members", F.inline("offers"))

@@ -16,6 +16,7 @@ from fornada.learning.segments import segment_customers
 from fornada.plans.dimensions import store_dimension
 from fornada.plans.star import LiveStar
 from fornada.sources.catalog import Sources
+from fornada.storage.scratch import stage
 from tests.support import defined_rows, frame, over_facts, rows_of
 
 
@@ -51,6 +52,35 @@ def test_materials_from_odd_few_or_no_examples(spark):
     assert predictions(examples.limit(0)) == [("", None), ("a", None), ("x", None)]
 
 
+def test_every_material_and_every_word_counts(spark):
+    names = [" ".join(f"m{material}w{word}" for word in range(100)) for material in range(250)]
+    rows = [(f"{n}/{copy}", name, 1.0, str(n)) for n, name in enumerate(names) for copy in (0, 1)]
+    rows.append(("once", "rarest", 1.0, "249"))
+    examples = frame(spark, "sku string, name string, price double, material string", rows)
+    listed = [(str(n), f"m{n}w{n % 100}", 1.0) for n in range(249)] + [("249", "rarest", None)]
+    products = frame(spark, "sku string, name string, price double", listed)
+    predicted = predict_materials(examples, products).collect()
+    assert len(predicted) == 250
+    assert all(row["predicted_material"] == row["sku"] for row in predicted)
+
+    # Of 25,002 distinct clues, material 249 has seen 204 and each of the others 202.
+    own, other = 3 * 1.5 / (204 + 12_501), 2 * 0.5 / (202 + 12_501)
+    confidence = {row["sku"]: row["confidence"] for row in predicted}["249"]
+    assert confidence == pytest.approx(own / (own + 249 * other), abs=1e-6)
+
+
+def test_a_sale_with_a_mistyped_year_does_not_move_the_forecast(spark, medium_dir):
+    sold = LiveStar.in_folder(spark, medium_dir).sales(stores=[3])
+    facts = stage(sold.select("store_id", "sale_date", "total_amount"))
+
+    def forecast(*strays):
+        rows = facts.union(frame(spark, facts.schema, [(3, day, 50.0) for day in strays]))
+        expected = forecast_sales(rows, store_dimension(spark), date(2025, 5, 4), 28)
+        return [row[3] for row in rows_of(expected)]
+
+    assert forecast(date(1900, 1, 1), date(1024, 5, 3)) == pytest.approx(forecast(), rel=0.01)
+
+
 def test_the_forecast_beats_last_years_mean(spark, large_dir):
     daily = over_facts(
         large_dir, "SELECT store_id, sale_date, round(sum(total_amount), 2) FROM facts GROUP BY ALL"
