@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from fornada.functions.money import euros
 from fornada.functions.periods import period_start
 from fornada.operators.co_occurrence import frequent_pairs
 from fornada.operators.frames import sums
+from fornada.operators.itemsets import frequent_sets
 from fornada.operators.joins import lookup
 from fornada.operators.order_statistics import value_at, value_ranks
 from fornada.plans.star import document_values
@@ -72,14 +72,10 @@ def recurring_bundles(
     needed = max(min_baskets, math.ceil(orders * min_share))
     frequent = members.groupBy("product_id").count().where(F.col("count") >= needed)
     kept = lookup(members, stage(frequent), ["product_id"], spread_by=["order_id"], how="left_semi")
-    baskets = stage(kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")))
-
-    # The miner takes a share of its own input and rounds the count up.
-    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    bundles = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
-    return bundles.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+    baskets = kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+    return frequent_sets(baskets, needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("num_baskets"),
-        (F.col("freq") / orders).alias("support"),
+        F.col("baskets").alias("num_baskets"),
+        (F.col("baskets") / orders).alias("support"),
     )
