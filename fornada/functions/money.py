@@ -6,12 +6,15 @@ totals are the same under any partitioning. Unlike a decimal cast this is plain
 fractions of a cent, and cannot fail on an absurd price; beyond 1e306 a total is infinite.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Differences below this many cents come from binary fractions and not from the data.
 _NOISE = 1e-6
 _WORD = 2**62
+_POWERS = ",".join(str(2 ** (32 * exponent)) for exponent in range(31))
 
 
 def cents(euros: Column) -> Column:
@@ -40,14 +43,34 @@ def two_decimals(number: Column) -> Column:
     """Print a double with two decimals by rounding its exact binary value, halves away from zero.
 
     So 1.025, which is stored slightly low, prints as 1.02, and 0.125 as 0.13. Spark's formatter
-    stops at 17 digits, so it only gets the fraction, or numbers too large for a decimal (1e35).
+    stops at 17 digits, so it only gets the fraction.
     """
     size = F.abs(number)
     fraction = size % 1
     # The formatter sends exact halves to the even side; they only occur at odd eighths.
     settled = F.when(fraction * 8 % 2 == 1, F.round(fraction, 2)).otherwise(fraction)
+    exact = _whole_part(size) + F.format_number(settled, 2).cast("decimal(3,2)")
+    huge = F.concat(_digits_of_huge(size), F.lit(".00"))
+    digits = F.when(size < 1e35, exact.cast("string")).when(size < math.inf, huge)
+    return F.concat(F.when(number < 0, "-").otherwise(""), digits.otherwise(size.cast("string")))
+
+
+def _whole_part(size: Column) -> Column:
+    """The exact whole part of a double from 0 to 1e35. A plain cast keeps only 17 digits."""
     high, low = (size / _WORD).cast("bigint"), (size % _WORD).cast("bigint")
-    whole = (high.cast("decimal(17,0)") * _WORD + low).cast("decimal(35,0)")
-    exact = (whole + F.format_number(settled, 2).cast("decimal(3,2)")).cast("string")
-    digits = F.when(size < 1e35, exact).otherwise(F.replace(F.format_number(size, 2), F.lit(",")))
-    return F.concat(F.when(number < 0, "-").otherwise(""), digits)
+    return (high.cast("decimal(17,0)") * _WORD + low).cast("decimal(35,0)")
+
+
+def _digits_of_huge(size: Column) -> Column:
+    """The digits of a double too large for a decimal, by long multiplication in groups of nine."""
+    exponent = F.floor((F.log2(size) - 54) / 32).cast("int")
+    factor = _whole_part(size / F.pow(F.lit(2.0**32), exponent)).cast("decimal(27,0)")
+    power = F.split(F.lit(_POWERS), ",")[exponent]
+
+    def multiply(so_far: Column, group: Column) -> Column:
+        carried = F.substring(so_far, 1, 28).cast("decimal(28,0)")
+        total = (factor * group.cast("decimal(9,0)") + carried).cast("string")
+        return F.concat(F.lpad(total, 37, "0"), F.substr(so_far, F.lit(29)))
+
+    groups = F.reverse(F.split(power, r"(?<=.)(?=(.{9})+$)"))
+    return F.regexp_replace(F.aggregate(groups, F.lit("0"), multiply), "^0+", "")

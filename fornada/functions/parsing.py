@@ -1,6 +1,7 @@
 """Reading days and numbers from dirty text. Unreadable text gives null, never an error."""
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,12 +10,43 @@ _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _LEADING_INTEGER = r"\A[ \t]*+[+-]?[0-9]++"
 _LEADING_DECIMAL = r"\A[ \t]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# What each part of a date format matches.
+_FORMAT_PARTS = {
+    "yyyy": "(?<year>[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "dd": "(?<day>[0-9]{2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "[": "(?:",
+    "]": ")?",
+}
+
 
 def iso_day(text: Column) -> Column:
     """The day, if the text is exactly a real yyyy-MM-dd date."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def formatted_day(text: Column, date_format: str) -> Column:
+    """The day, if the whole text has the format and names a real day. A time is dropped.
+
+    A format has yyyy, MM and dd, and may have HH, mm, ss, 'quoted text' and [optional parts].
+    """
+
+    def translate(part: str) -> str:
+        if part.isalpha() and part not in _FORMAT_PARTS:
+            raise ValueError(f"unknown part {part!r} in the date format {date_format!r}")
+        return _FORMAT_PARTS.get(part) or re.escape(part.strip("'"))
+
+    parts = [match[0] for match in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", date_format)]
+    if any(parts.count(needed) != 1 for needed in ("yyyy", "MM", "dd")):
+        raise ValueError(f"the date format {date_format!r} needs yyyy, MM and dd, once each")
+    pattern = rf"\A{''.join(map(translate, parts))}\z"
+    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), iso_day(reordered))
+
+
 def leading_integer(text: Column) -> Column:
     """The 64-bit integer that the text starts with: '3.7' is 3 and '2 un' is 2."""
     return F.regexp_substr(text, F.lit(_LEADING_INTEGER)).try_cast("bigint")

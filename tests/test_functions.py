@@ -78,11 +78,25 @@ def test_two_decimals_rounds_the_exact_binary_value(apply):
     values = [hundredths / 100 / 10 for hundredths in range(-2_000, 20_000)]
     values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-5, 35) for _ in range(5_000)]
     values += [2.0**power + 0.125 for power in range(50)]
-    exact = Context(prec=60, rounding=ROUND_HALF_UP)
+    values += [chance.uniform(-1, 1) * 10.0**power for power in range(34, 309)]
+    values += [math.nextafter(2.0**power, to) for power in range(115, 1024) for to in (0, 1e308)]
+    values += [1e35, 1.7976931348623157e308]
+    exact = Context(prec=320, rounding=ROUND_HALF_UP)
     expected = {value: str(exact.quantize(Decimal(value), Decimal("0.01"))) for value in values}
     assert apply(money.two_decimals, values, "double") == expected
 
 
+def test_a_date_format_must_match_the_whole_text(apply):
+    good = ["29/02/2024", "29/02/2024T23:59", "29/02/2024T00:00:59"]
+    bad = ["29/02/2023", "29/02/2024T24:00", "29/02/2024\n", " 29/02/2024", "9/02/2024", "", None]
+    expected = {**dict.fromkeys(good, date(2024, 2, 29)), **dict.fromkeys(bad)}
+    date_format = "dd/MM/yyyy['T'HH:mm[:ss]]"
+    assert apply(lambda text: parsing.formatted_day(text, date_format), expected) == expected
+    for unusable in ("MM/yyyy", "dd MMM yyyy-MM"):
+        with pytest.raises(ValueError, match="date format"):
+            apply(lambda text: parsing.formatted_day(text, unusable), good)
+
+
 def test_sums_of_money_are_exact_in_any_order(spark):
     amounts = [(1e12,)] + [(0.07,)] * 5_000 + [(-1e12,)]
     rows = frame(spark, "total_amount double", amounts)
