@@ -8,26 +8,22 @@ from pyspark.sql import functions as F
 from fornada.functions.codes import document_type_code
 from fornada.functions.money import cents, euros
 from fornada.functions.text import full_name
-from fornada.operators.frames import union_all
 from fornada.operators.joins import lookup
-from fornada.operators.numbering import number_within
 from fornada.operators.survivors import first_per_key
 from fornada.plans.conform import ITEM_FIELDS, explode_items
 from fornada.sources.catalog import Sources
 from fornada.sources.schemas import ADDRESS_FIELDS
-from fornada.storage.scratch import stage
 
-# About what fits in the 16 MB that document databases allow for one document.
-MAX_ITEMS = 100_000
+# A document is one row and one line of JSON. With this many items it takes some 100 MB.
+MAX_ITEMS = 1_000_000
 
 
 def nest_orders(sources: Sources, max_items: int = MAX_ITEMS) -> DataFrame:
     """Relational orders of known customers in the shape of `order_documents`.
 
     A document embeds the customer with their earliest address, and the items whose product is in
-    the catalogue, with materials from the master list. An order with more than `max_items` items
-    cannot be one row. It becomes several documents with the same header, each with a field `part`
-    that gives its `first_item_no` and the whole order's `num_items`.
+    the catalogue, with materials from the master list. Every order is one document. One that would
+    have more than `max_items` items raises ValueError before anything is written.
     """
     orders = sources["shop_orders"].withColumnRenamed("id", "order_id")
     customers = _embedded_customers(sources)
@@ -36,31 +32,16 @@ def nest_orders(sources: Sources, max_items: int = MAX_ITEMS) -> DataFrame:
     stored, products = sources["shop_order_items"], _embedded_products(sources)
     items = lookup(stored, products, ["product_id"], spread_by=["id"], how="inner")
     items = items.withColumn("cents", cents(F.col("product.price") * F.col("quantity")))
-    sizes = stored.groupBy("order_id").count()
-    oversize = stage(sizes.where(F.col("count") > max_items).select("order_id"), "oversize")
-    if oversize.isEmpty():
-        return _whole_documents(headers, items)
-
-    def headers_and_items(how: str) -> tuple[DataFrame, DataFrame]:
-        return (
-            headers.join(oversize, "order_id", how),
-            lookup(items, oversize, ["order_id"], spread_by=["id"], how=how, sample_from=stored),
-        )
-
-    whole = _whole_documents(*headers_and_items("left_anti"))
-    return union_all([whole, _documents_in_parts(*headers_and_items("left_semi"), max_items)])
+    _refuse_oversize(stored, items, headers, max_items)
+    return _as_documents(headers.join(_item_lists(items), "order_id", "left"))
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """One row per item with all of its document's fields; `item_no` -1 stands for no items."""
-    first_item_no, num_items = F.lit(0), F.array_size("items")
-    if "part" in documents.columns:
-        first_item_no = F.coalesce("part.first_item_no", first_item_no)
-        num_items = F.coalesce("part.num_items", num_items)
-    counted = documents.withColumn("num_items", num_items.cast("int"))
+    counted = documents.withColumn("num_items", F.array_size("items"))
     return explode_items(counted, *ITEM_FIELDS, keep_empty=True).select(
         "doc_seq",
-        F.coalesce(first_item_no + F.col("item_no"), F.lit(-1)).cast("int").alias("item_no"),
+        F.coalesce("item_no", F.lit(-1)).alias("item_no"),
         "num_items",
         F.col("date").alias("order_date"),
         "document_type",
@@ -94,35 +75,27 @@ def _embedded_products(sources: Sources) -> DataFrame:
     )
 
 
-def _whole_documents(headers: DataFrame, items: DataFrame) -> DataFrame:
-    return _as_documents(headers.join(_item_lists(items, "order_id"), "order_id", "left"))
+def _refuse_oversize(stored: DataFrame, items: DataFrame, headers: DataFrame, limit: int) -> None:
+    """Stored items are cheap to count. Only if they are too many are the embedded ones counted."""
 
+    def oversize(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").count().where(F.col("count") > limit)
 
-def _documents_in_parts(headers: DataFrame, items: DataFrame, max_items: int) -> DataFrame:
-    numbered = number_within(items, ["order_id"], ["id"], "place")
-    item_no = F.col("place") - 1
-    placed = numbered.withColumn("first_item_no", item_no - item_no % max_items)
-    lists = _item_lists(placed, "order_id", "first_item_no").drop("cents")
-    totals = numbered.groupBy("order_id").agg(
-        F.count("*").alias("num_items"), F.sum("cents").alias("cents")
-    )
-    headers = stage(headers.join(totals, "order_id", "left"), "headers")
-    parts = lookup(
-        lists, headers, ["order_id"], spread_by=["first_item_no"], how="inner", costly=True
-    )
-    parts = parts.withColumn("part", F.struct("first_item_no", "num_items"))
-    return _as_documents(union_all([parts, headers.where(F.col("num_items").isNull())]), "part")
+    if oversize(stored).isEmpty():
+        return
+    if order := oversize(items).join(headers, "order_id", "left_semi").first():
+        raise ValueError(f"order {order[0]} has {order[1]} items; a document holds at most {limit}")
 
 
-def _item_lists(items: DataFrame, *key: str) -> DataFrame:
+def _item_lists(items: DataFrame) -> DataFrame:
     by_id = F.sort_array(F.collect_list(F.struct("id", "product", F.col("quantity").alias("qty"))))
-    return items.groupBy(*key).agg(
+    return items.groupBy("order_id").agg(
         F.transform(by_id, lambda item: item.dropFields("id")).alias("items"),
         F.sum("cents").alias("cents"),
     )
 
 
-def _as_documents(orders: DataFrame, *extra: str) -> DataFrame:
+def _as_documents(orders: DataFrame) -> DataFrame:
     return orders.select(
         F.col("order_id").alias("doc_seq"),
         "customer",
@@ -130,5 +103,4 @@ def _as_documents(orders: DataFrame, *extra: str) -> DataFrame:
         euros(F.coalesce("cents", F.lit(0.0))).alias("total"),
         F.col("created_at").cast("date").cast("string").alias("date"),
         document_type_code(F.col("document_type_id")).alias("document_type"),
-        *extra,
     )

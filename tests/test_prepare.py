@@ -5,9 +5,11 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from fornada.defaults import LOAD_TIME
+from fornada.mart.build import load_mart
 from fornada.prepare import documents, extract, jobs, masters
 from fornada.sources.catalog import Sources
-from fornada.sources.files import JsonArrays
+from fornada.sources.files import JsonArrays, JsonLines
 from fornada.sources.schemas import SCHEMAS, TILL_FIELDS
 from fornada.storage.warehouse import Warehouse
 from tests.support import assert_matches_definition, csv_rows, defined_rows, rows_of
@@ -45,12 +47,18 @@ def test_nested_orders_have_the_shape_of_order_documents(tidy):
     assert shape == SCHEMAS["order_documents"].simpleString()
 
 
-def test_an_oversize_order_is_written_in_parts_that_lose_nothing(spark, awkward_dir, tmp_path):
-    nested = documents.nest_orders(Sources.in_folder(spark, awkward_dir), max_items=6)
-    written = Warehouse(spark, str(tmp_path)).replace("orders", nested, "json")
-    assert max(len(row["items"]) for row in written.collect()) == 6
-    flat = documents.flatten_documents(written)
-    assert_matches_definition(flat.toArrow(), awkward_dir, "nest_order_documents")
+def test_an_oversize_order_is_refused(tidy):
+    with pytest.raises(ValueError, match="order 1 has 2 items"):
+        documents.nest_orders(tidy, max_items=1)
+
+
+def test_a_giant_order_is_one_document_that_the_mart_can_load(spark, tidy, tmp_path):
+    items = spark.range(100_001).selectExpr("id", "1 quantity", "1L product_id", "3L order_id")
+    documents.nest_orders(tidy.using(shop_order_items=items)).write.json(f"{tmp_path}/orders")
+    sources = tidy.using(order_documents=JsonLines(f"{tmp_path}/orders"))
+    assert rows_of(sources["order_documents"], "doc_seq") == [(1,), (2,), (3,)]
+    sales = load_mart(sources, f"{tmp_path}/mart", LOAD_TIME).read("sales")
+    assert sales.where("store_id = 2").count() == 100_001
 
 
 def test_each_master_file_is_one_json_array(spark, medium_dir, tmp_path):
