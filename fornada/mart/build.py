@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fornada import defaults, model
+from fornada.mart import deliveries
+from fornada.operators.frames import union_all
 from fornada.plans import addresses, dimensions, facts, lines
 from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently, once
@@ -25,19 +28,33 @@ MART_SOURCES = (
     "order_documents",
     "till_rows",
 )
-MART_TABLES = (*model.STAR_TABLES, model.REJECTED_LINES, model.OWNERLESS_ADDRESSES)
+MART_TABLES = (
+    *model.STAR_TABLES,
+    model.REJECTED_LINES,
+    model.OWNERLESS_ADDRESSES,
+    model.DELIVERED_FILES,
+)
 # With what they depend on, these are the mart without its address history.
-SALES_TABLES = (model.SALES, model.REJECTED_LINES)
+SALES_TABLES = (model.SALES, model.REJECTED_LINES, model.DELIVERED_FILES)
+
+# The tables that each table refers to, and that are therefore written with it.
+_PARENTS = {
+    model.SALES: (model.DATES, model.CUSTOMERS, model.PRODUCTS, *model.FIXED_TABLES),
+    model.ADDRESSES: (model.CUSTOMERS,),
+    model.OWNERLESS_ADDRESSES: (model.CUSTOMERS,),
+}
 
 
 def load_mart(sources: Sources, mart_dir: str, load_time: datetime) -> Release:
     """Build, check and publish the whole mart, replacing any earlier one in `mart_dir`.
 
     Bad lines and ownerless addresses go to quarantine tables. Any other failure raises and
-    publishes nothing; calling again with the same arguments continues where it stopped.
+    publishes nothing; calling again with the same arguments continues where it stopped. A load from
+    a database or a DataFrame starts afresh instead, as those may have changed unnoticed.
     """
     sources.require(*MART_SOURCES)
-    return MartBuild(sources, Warehouse(sources.spark, mart_dir), load_time).publish()
+    with scratch_scope(sources.spark):
+        return MartBuild(sources, Warehouse(sources.spark, mart_dir), load_time).publish()
 
 
 def write_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
@@ -53,10 +70,11 @@ class MartBuild:
     def __init__(self, sources: Sources, warehouse: Warehouse, load_time: datetime):
         if load_time is None:
             raise ValueError("a load needs a load time")
-        self.sources = sources
+        self.sources = sources.landed()
         self.warehouse = warehouse
         self.load_time = load_time
-        self.draft = Draft(warehouse, {"sources": sources.fingerprint(), "load_time": load_time})
+        state = sources.fingerprint() if sources.show_changes() else uuid4()
+        self.draft = Draft(warehouse, {"sources": state, "load_time": load_time})
 
     @classmethod
     def from_folder(
@@ -79,11 +97,10 @@ class MartBuild:
 
     def publish(self, names: Sequence[str] = MART_TABLES) -> Release:
         """Write what is missing, check ids and foreign keys, and make it all visible at once."""
-        release = self.write(*names)
-        earlier = set(self.draft.base.tables) & set(MART_TABLES)
-        if lost := sorted(earlier - set(release.tables)):
+        planned = set(names).union(self.draft.tables, *(_PARENTS.get(name, ()) for name in names))
+        if lost := sorted(set(self.draft.base.tables) & set(MART_TABLES) - planned):
             raise ValueError(f"this load would leave {self.warehouse.root} without {lost}")
-        return require_integrity(release).publish()
+        return require_integrity(self.write(*names)).publish()
 
 
 class _Sitting:
@@ -91,14 +108,22 @@ class _Sitting:
 
     def __init__(self, build: MartBuild, with_facts: bool):
         self.build = build
-        self.sources = build.sources.landed()
+        self.sources = build.sources
         self.with_facts = with_facts
         self.lines = once(self._source_lines)
 
     def table(self, name: str) -> Table:
         """A table of the mart, written now unless it is finished already."""
-        warehouse = self.build.warehouse
-        return self.build.draft.step(name, lambda: write_table(warehouse, name, self._plan(name)))
+        return self.build.draft.step(name, partial(self._write, name))
+
+    def _write(self, name: str) -> Table:
+        if name != model.DELIVERED_FILES:
+            return write_table(self.build.warehouse, name, self._plan(name))
+        unnumbered = deliveries.unnumbered_tables(self.sources)
+        if not unnumbered:
+            return deliveries.empty_ledger()
+        entries = (deliveries.ledger_entries(*table) for table in unnumbered.items())
+        return self.build.warehouse.write(name, union_all(entries))
 
     def _read(self, name: str) -> DataFrame:
         return self.build.warehouse.read(self.table(name))
@@ -129,12 +154,11 @@ class _Sitting:
 
     def _facts(self) -> DataFrame:
         """The facts, once every dimension that they refer to is written."""
-        parents = (model.DATES, model.CUSTOMERS, model.PRODUCTS, *model.FIXED_TABLES)
         numbered, documents, dates, customers, products, *_ = concurrently(
             self.sources.spark,
             self.lines,
             self._documents,
-            *(partial(self._read, name) for name in parents),
+            *(partial(self._read, name) for name in _PARENTS[model.SALES]),
         )
         sold = lines.accepted(numbered, "id")
         return facts.fact_rows(sold, documents, dates, customers, products)

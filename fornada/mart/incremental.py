@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fornada import model
+from fornada.mart import deliveries
 from fornada.mart.build import SALES_TABLES, MartBuild, write_table
 from fornada.operators.frames import any_of, extent, highest, stack
 from fornada.operators.joins import without_keys
@@ -21,11 +22,11 @@ from fornada.storage.warehouse import Release, Table, Warehouse, in_partitions,
 
 GROWING_TABLES = (model.DATES, model.CUSTOMERS, model.PRODUCTS, model.SALES)
 
-# Per store: the table that delivers its lines, that table's key, and the key's name on facts.
+# Per table that delivers lines: its store, and the name of its key on facts.
 _LINE_ORIGINS = {
-    model.RELATIONAL_STORE: ("shop_order_items", "id", "line_ref"),
-    model.DOCUMENT_STORE: ("order_documents", "doc_seq", "order_ref"),
-    model.TILL_STORE: ("till_rows", "line_no", "line_ref"),
+    "shop_order_items": (model.RELATIONAL_STORE, "line_ref"),
+    "order_documents": (model.DOCUMENT_STORE, "order_ref"),
+    "till_rows": (model.TILL_STORE, "line_ref"),
 }
 
 
@@ -33,17 +34,39 @@ def load_increment(sources: Sources, warehouse: Warehouse, load_time: datetime)
     """Insert the days, customers, products and lines of `sources` that the mart lacks.
 
     Stored rows keep their values and ids; new ids and document numbers continue above them. A
-    delivery may overlap earlier ones, so loading it twice adds nothing. Of the stored facts, only
-    those that the delivery could overlap are read. New rows become additional files, and all
-    tables are published together. A mart with address histories has them extended too.
+    delivery may overlap earlier ones, so loading it twice adds nothing. Rows of files without
+    numbers are known by file and position. A known line or file that returns with other content
+    raises ValueError. A mart with address histories has them extended too.
 
     A delivery brings the orders, customers and products that its order items refer to.
     """
     stored = warehouse.current()
-    if not stored.tables:
-        return MartBuild(sources, warehouse, load_time).publish(SALES_TABLES)
     with scratch_scope(sources.spark):
-        return _Increment(sources.landed(), stored, load_time).publish()
+        if not stored.tables:
+            return MartBuild(sources, warehouse, load_time).publish(SALES_TABLES)
+        increment, sources = Increment(stored), sources.landed()
+        for table, rows in deliveries.unnumbered_tables(sources).items():
+            sources = sources.using(**{table: increment.register(table, rows).rows})
+        new_lines, _ = concurrently(
+            sources.spark,
+            partial(_lines_not_stored, sources, increment.sales),
+            partial(increment.add_members, sources, load_time),
+        )
+        concurrently(
+            sources.spark,
+            partial(increment.add_lines, new_lines),
+            partial(increment.add_addresses, sources),
+        )
+        return increment.publish(load_time=str(load_time))
+
+
+def load_addresses(sources: Sources, warehouse: Warehouse, load_time: datetime) -> Release:
+    """Like `load_increment`, but only for customers and their address histories."""
+    with scratch_scope(sources.spark):
+        increment, sources = Increment(warehouse.current()), sources.landed()
+        increment.add_customers(dimensions.winning_customers(sources), load_time)
+        increment.add_addresses(sources)
+        return increment.publish(load_time=str(load_time))
 
 
 def changed_rows(earlier: Release, later: Release) -> DataFrame:
@@ -59,85 +82,105 @@ def changed_rows(earlier: Release, later: Release) -> DataFrame:
     return stack({table: changed(table) for table in GROWING_TABLES}, "table_name")
 
 
-class _Increment:
-    def __init__(self, sources: Sources, stored: Release, load_time: datetime):
-        self.sources = sources
-        self.stored = stored
-        self.load_time = load_time
-        self.warehouse = stored.warehouse
-        self.sales = stored.read(model.SALES)
-        unused = (0, model.FIRST_DOCUMENT_NUMBER - 1)
-        self.last_numbers = stored.notes.get("last_numbers") or _last_numbers(self.sales, unused)
+class Increment:
+    """Additions to a stored mart. New rows become further files, and are published together.
 
-    def publish(self) -> Release:
-        spark = self.sources.spark
-        (arrived, documents), *keyed = concurrently(
-            spark, self._arrivals, self._dates, self._customers, self._products
+    Add days, customers and products before the lines and addresses that refer to them.
+    """
+
+    def __init__(self, stored: Release):
+        self._stored = stored
+        self._warehouse = stored.warehouse
+        self._changed: dict[str, Table] = {}
+        self._new_facts: list[Table] = []
+        self._notes: dict[str, object] = {}
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The facts from before this increment."""
+        return self._stored.read(model.SALES)
+
+    def register(self, table: str, rows: DataFrame) -> deliveries.Delivery:
+        """Number the rows of files that have no numbers, and enter the new files in the ledger."""
+        store, key = _LINE_ORIGINS[table]
+        of_store = F.col("store_id") == store
+        rejected = self._stored.read(model.REJECTED_LINES).where(of_store).select("source_id")
+        last_used = highest(self.sales.where(of_store).select(key).union(rejected), key)
+        delivery = deliveries.register(self._stored, table, rows, last_used)
+        self._append(model.DELIVERED_FILES, delivery.new_files)
+        return delivery
+
+    def add_members(self, sources: Sources, load_time: datetime) -> None:
+        """Add the days, customers and products that the sources name."""
+        concurrently(
+            sources.spark,
+            partial(self.add_days, dimensions.sale_days(sources)),
+            partial(self.add_customers, dimensions.winning_customers(sources), load_time),
+            partial(self.add_products, dimensions.winning_products(sources)),
         )
-        sold = lines.accepted(arrived, "id")
-        dates, customers, products = map(self.warehouse.read, keyed)
-        rows = facts.fact_rows(sold, documents, dates, customers, products)
-        added, quarantine, histories = concurrently(
-            spark,
-            partial(write_table, self.warehouse, model.SALES, rows),
-            partial(self._quarantine, arrived),
-            partial(self._addresses, customers),
+
+    def add_days(self, days: DataFrame) -> None:
+        known = self._stored.read(model.DATES)
+        new = without_keys(days, known, ["sale_date"])
+        self._append(model.DATES, dimensions.date_dimension(new, _next_id(known)))
+
+    def add_customers(self, winners: DataFrame, load_time: datetime) -> None:
+        known = self._stored.read(model.CUSTOMERS)
+        new = winners.join(known, "nif", "left_anti")
+        rows = dimensions.customer_dimension(new, load_time, _next_id(known), stored=known)
+        self._append(model.CUSTOMERS, rows)
+
+    def add_products(self, winners: DataFrame) -> None:
+        known = self._stored.read(model.PRODUCTS)
+        new = winners.join(known, "sku", "left_anti")
+        self._append(model.PRODUCTS, dimensions.product_dimension(new, _next_id(known)))
+
+    def add_addresses(self, sources: Sources) -> None:
+        """Extend the histories, if the mart has any. Ownerless addresses get another chance."""
+        if model.ADDRESSES not in self._stored.tables:
+            return
+        delivered, customers = sources["shop_addresses"], self._so_far().read(model.CUSTOMERS)
+        waiting = self._stored.read(model.OWNERLESS_ADDRESSES).join(delivered, "id", "left_anti")
+        sources = sources.using(shop_addresses=delivered.unionByName(waiting))
+        known = self._stored.read(model.ADDRESSES)
+        self._replace(model.ADDRESSES, addresses.extended_addresses(known, sources, customers))
+        self._replace(model.OWNERLESS_ADDRESSES, addresses.ownerless_addresses(sources, customers))
+
+    def add_lines(self, new_lines: DataFrame) -> None:
+        """Store source lines, read `with_raw`, that are not facts yet: as facts or in quarantine.
+
+        A line that was in quarantine before is judged anew. Call it once.
+        """
+        unused = (0, model.FIRST_DOCUMENT_NUMBER - 1)
+        last_numbers = self._stored.notes.get("last_numbers") or _last_numbers(self.sales, unused)
+        arrived = facts.number_lines(new_lines, last_numbers[0] + 1)
+        documents = self._documents(lines.accepted(arrived), last_numbers[1] + 1)
+        keyed = map(self._so_far().read, (model.DATES, model.CUSTOMERS, model.PRODUCTS))
+        rows = facts.fact_rows(lines.accepted(arrived, "id"), documents, *keyed)
+
+        earlier, again = self._stored.read(model.REJECTED_LINES), lines.with_source_key(arrived)
+        untouched = earlier.join(again, list(lines.SOURCE_KEY), "left_anti")
+        quarantine = untouched.unionByName(lines.rejected(arrived))
+        added, _ = concurrently(
+            self._warehouse.spark,
+            partial(write_table, self._warehouse, model.SALES, rows),
+            partial(self._replace, model.REJECTED_LINES, quarantine),
         )
+        self._new_facts = [added]
+        self._notes["last_numbers"] = _last_numbers(self._warehouse.read(added), last_numbers)
+
+    def add_rejected(self, rows: DataFrame) -> None:
+        """Quarantine rows that could not even be read as lines. Call it after `add_lines`."""
+        self._append(model.REJECTED_LINES, rows)
+
+    def publish(self, **notes: object) -> Release:
         # Stored facts were checked when they were published, and dimensions have only grown.
-        require_integrity(self.stored.followed_by([*keyed, *histories, added]))
-        return self.stored.followed_by(
-            [*keyed, *histories, self.stored.extended(added), quarantine],
-            load_time=str(self.load_time),
-            last_numbers=_last_numbers(self.warehouse.read(added), self.last_numbers),
-        ).publish()
-
-    def _dates(self) -> Table:
-        known = self.stored.read(model.DATES)
-        days = without_keys(dimensions.sale_days(self.sources), known, ["sale_date"])
-        return self._append(model.DATES, dimensions.date_dimension(days, _next_id(known)))
-
-    def _customers(self) -> Table:
-        known = self.stored.read(model.CUSTOMERS)
-        new = dimensions.winning_customers(self.sources).join(known, "nif", "left_anti")
-        rows = dimensions.customer_dimension(new, self.load_time, _next_id(known), stored=known)
-        return self._append(model.CUSTOMERS, rows)
-
-    def _products(self) -> Table:
-        known = self.stored.read(model.PRODUCTS)
-        new = dimensions.winning_products(self.sources).join(known, "sku", "left_anti")
-        return self._append(model.PRODUCTS, dimensions.product_dimension(new, _next_id(known)))
-
-    def _addresses(self, customers: DataFrame) -> list[Table]:
-        """Addresses that had no customer so far get another chance."""
-        if model.ADDRESSES not in self.stored.tables:
-            return []
-        delivered = self.sources["shop_addresses"]
-        waiting = self.stored.read(model.OWNERLESS_ADDRESSES).join(delivered, "id", "left_anti")
-        sources = self.sources.using(shop_addresses=delivered.unionByName(waiting))
-        known = self.stored.read(model.ADDRESSES)
-        tables = {
-            model.ADDRESSES: addresses.extended_addresses(known, sources, customers),
-            model.OWNERLESS_ADDRESSES: addresses.ownerless_addresses(sources, customers),
-        }
-        return [self.warehouse.write(name, rows) for name, rows in tables.items()]
-
-    def _arrivals(self) -> tuple[DataFrame, DataFrame]:
-        """The numbered source lines that are not facts yet, and the documents of the good ones."""
-        last_id, last_document = self.last_numbers
-        delivered = lines.source_lines(self.sources, with_raw=True)
-        known = lines.with_source_key(self.sales.where(self._within_delivered_keys()))
-        new = lines.with_source_key(delivered).join(known, list(lines.SOURCE_KEY), "left_anti")
-        arrived = facts.number_lines(new.select(*delivered.columns), last_id + 1)
-        return arrived, self._documents(lines.accepted(arrived), last_document + 1)
-
-    def _within_delivered_keys(self) -> Column:
-        """A filter on facts by the range of keys that each store delivered; it reaches the scan."""
-
-        def within(store: int, table: str, key: str, on_facts: str) -> Column:
-            low, high = extent(self.sources[table], key)
-            return (F.col("store_id") == store) & F.col(on_facts).between(low, high)
-
-        return any_of(within(store, *origin) for store, origin in _LINE_ORIGINS.items())
+        require_integrity(self._so_far().without(model.SALES).followed_by(self._new_facts))
+        tables = [*self._changed.values(), *map(self._stored.extended, self._new_facts)]
+        return self._stored.followed_by(tables, **self._notes, **notes).publish()
+
+    def _so_far(self) -> Release:
+        return self._stored.followed_by(list(self._changed.values()))
 
     def _documents(self, sold: DataFrame, next_number: int) -> DataFrame:
         """A late line joins its stored document; any other document gets a new number."""
@@ -151,15 +194,34 @@ class _Increment:
         continued = matched.where(~is_new).drop("new_ref")
         return facts.number_documents(new, next_number).unionByName(continued)
 
-    def _quarantine(self, arrived: DataFrame) -> Table:
-        """A quarantined line that is delivered again is checked again."""
-        earlier, again = self.stored.read(model.REJECTED_LINES), lines.with_source_key(arrived)
-        untouched = earlier.join(again, list(lines.SOURCE_KEY), "left_anti")
-        rows = untouched.unionByName(lines.rejected(arrived))
-        return self.warehouse.write(model.REJECTED_LINES, rows)
+    def _append(self, name: str, rows: DataFrame) -> None:
+        self._changed[name] = self._so_far().extended(self._warehouse.write(name, rows))
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        self._changed[name] = self._warehouse.write(name, rows)
+
+
+def _lines_not_stored(sources: Sources, sales: DataFrame) -> DataFrame:
+    """The delivered lines that are not facts. Only facts within the delivered keys are read."""
+
+    def within(table: str, store: int, key: str) -> Column:
+        low, high = extent(sources[table], sources[table].columns[0])
+        return (F.col("store_id") == store) & F.col(key).between(low, high)
+
+    nearby = sales.where(any_of(within(table, *origin) for table, origin in _LINE_ORIGINS.items()))
+    values = ("sale_date", "nif", "sku", "quantity", "unit_price")
+    known = lines.with_source_key(nearby).select(*lines.SOURCE_KEY, F.struct(*values).alias("fact"))
+    delivered = lines.source_lines(sources, with_raw=True)
+    compared = lines.with_source_key(delivered).join(known, list(lines.SOURCE_KEY), "left")
 
-    def _append(self, name: str, rows: DataFrame) -> Table:
-        return self.stored.extended(self.warehouse.write(name, rows))
+    # An order item takes all but its quantity from other tables, which may have changed since.
+    differs = F.when(
+        F.col("store_id") == model.RELATIONAL_STORE, F.col("quantity") != F.col("fact.quantity")
+    ).otherwise(any_of(F.col(name) != F.col(f"fact.{name}") for name in values))
+    unsettled = stage(compared.where(F.col("fact").isNull() | differs), "delivered")
+    if line := unsettled.where(F.col("fact").isNotNull()).select(*lines.SOURCE_KEY).first():
+        raise ValueError(f"the line {line.asDict()} was loaded before with other content")
+    return unsettled.select(*delivered.columns)
 
 
 def _next_id(table: DataFrame) -> int:

@@ -16,17 +16,28 @@ from fornada import model
 from fornada.defaults import LOAD_TIME
 from fornada.functions.money import euros, sales_cents
 from fornada.functions.periods import period_start
-from fornada.mart import incremental, maintenance
+from fornada.mart import exports, incremental, maintenance, replay
 from fornada.mart.build import SALES_TABLES, MartBuild, load_mart
 from fornada.mart.gate import publish_if_clean
 from fornada.model import DateRange
-from fornada.operators.frames import union_all
+from fornada.operators.frames import highest, union_all
+from fornada.operators.joins import lookup
+from fornada.operators.numbering import number_rows
 from fornada.plans import facts, lines
 from fornada.plans.conform import sold_within, typed_till_rows
 from fornada.sources.catalog import Sources
+from fornada.sources.schemas import ADDRESS_FIELDS
 from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release, Warehouse
 
+# Days as they are written in ISO and in Portugal, with or without a time.
+LENIENT_DATE_FORMATS = (
+    "yyyy-MM-dd[ HH:mm[:ss]]",
+    "yyyy-MM-dd'T'HH:mm[:ss]",
+    "dd/MM/yyyy[ HH:mm[:ss]]",
+    "dd/MM/yyyy'T'HH:mm[:ss]",
+)
+
 
 def build_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = LOAD_TIME
@@ -57,7 +68,7 @@ def dim_customer_address(
 ) -> DataFrame:
     """Write each customer's address history, and quarantine addresses without a customer."""
     release = _load_tables(spark, data_dir, out_dir, model.ADDRESSES, model.OWNERLESS_ADDRESSES)
-    return release.read(model.ADDRESSES)
+    return release.read(model.ADDRESSES).drop("source_seq")
 
 
 def dim_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,6 +165,70 @@ def incremental_mart_load(
     )
 
 
+def incremental_address_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    backfill_until: date = date(2025, 1, 1),
+    late_documents: DateRange = DateRange.calendar_year(2023),
+) -> DataFrame:
+    """Backfill the address histories, add the newer and the late rows, and show what moved."""
+    sources, newer = Sources.in_folder(spark, data_dir), DateRange(backfill_until)
+    day = F.col("date")
+    held_back = {
+        "shop_addresses": newer.holds(F.col("created_at").cast("date")),
+        "order_documents": newer.holds_text(day) | late_documents.holds_text(day),
+    }
+    backfill = {name: sources[name].where(~held) for name, held in held_back.items()}
+    rest = {name: sources[name].where(held) for name, held in held_back.items()}
+
+    warehouse = Warehouse.at_or_scratch(spark, out_dir)
+    build = MartBuild(sources.using(**backfill), warehouse, LOAD_TIME)
+    first = build.publish([model.ADDRESSES, model.OWNERLESS_ADDRESSES])
+    second = incremental.load_addresses(Sources.empty(spark).using(**rest), warehouse, LOAD_TIME)
+
+    previous = first.read(model.ADDRESSES).select("id", "history_no")
+    previous = previous.toDF("previous_id", "previous_history_no")
+    history = second.read(model.ADDRESSES).select(
+        "id", "nif", "history_no", *ADDRESS_FIELDS, "created_at", "source_store"
+    )
+    return history.join(previous, F.col("id") == F.col("previous_id"), "left")
+
+
+def load_till_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Load the mart, add the raw till exports in deliveries and all again, and list their facts."""
+    sources = Sources.in_folder(spark, data_dir)
+    mart_dir = str(MartBuild.from_folder(spark, data_dir, out_dir).publish().warehouse.root)
+    exported = sources["till_export_lines"]
+    files = number_rows(exported.select("file_name").distinct(), ["file_name"])
+    for number in range(deliveries):
+        some = files.where(F.col("id") % deliveries == number)
+        delivery = lookup(exported, some, ["file_name"], spread_by=["line_no"], how="left_semi")
+        exports.load_exports(sources.using(till_export_lines=delivery), mart_dir, LOAD_TIME)
+    mart = exports.load_exports(sources, mart_dir, LOAD_TIME)
+    values = ("sale_date", "nif", "sku", "quantity", "unit_price", "total_amount")
+    added = exports.exported_facts(mart)
+    return added.select("file_name", "line_position", "id", "document_num", *values)
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    date_formats: Sequence[str] = LENIENT_DATE_FORMATS,
+) -> DataFrame:
+    """Load the mart, retry its quarantine under more date formats, and tell each line's fate."""
+    before = MartBuild.from_folder(spark, data_dir, out_dir).publish()
+    last_id = highest(before.read(model.SALES), "id")
+    after = replay.replay_quarantine(spark, str(before.warehouse.root), date_formats)
+    left = after.read(model.REJECTED_LINES).select(*lines.SOURCE_KEY, "reason")
+    added = lines.with_source_key(after.read(model.SALES).where(F.col("id") > last_id))
+    values = ("id", "sale_date", "nif", "sku", "quantity", "total_amount")
+    return union_all([left, added.select(*lines.SOURCE_KEY, *values)])
+
+
 def reload_store_period(
     spark: SparkSession,
     data_dir: str,

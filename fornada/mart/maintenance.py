@@ -17,6 +17,7 @@ from fornada.operators.frames import any_of, highest
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
 from fornada.operators.survivors import first_per_key
+from fornada.plans.conform import typed_till_rows
 from fornada.plans.dimensions import PRODUCT_COLUMNS
 from fornada.plans.facts import FACT_COLUMNS, FACT_PARTITIONS
 from fornada.plans.star import PublishedStar
@@ -32,29 +33,41 @@ _PRODUCT_VALUES = ("name", "description", "price", "material")
 
 
 def replace_period(release: Release, store_id: int, days: DateRange, facts: DataFrame) -> Release:
-    """Replace one store's facts of some days with the given `facts` of that store and those days.
+    """Replace one store's facts of some days with the given `facts`.
 
-    Only the months that the range touches are rewritten; every other file stays as it is.
+    Only the months that the range touches are rewritten and checked. The other files stay as they
+    are, and are read only if `facts` brings new ids. Facts of other stores or days are refused.
     """
     chosen = (F.col("store_id") == store_id) & days.holds(F.col("sale_date"))
     outdated = PublishedStar(release).sales(days).where(chosen)
     months = partitions_of(outdated, FACT_PARTITIONS)
     neighbours = release.read(model.SALES).where(in_partitions(FACT_PARTITIONS, months) & ~chosen)
-    rows = neighbours.select(*FACT_COLUMNS).unionByName(facts.where(chosen).select(*FACT_COLUMNS))
-    sales = release.patched(write_table(release.warehouse, model.SALES, rows), months)
-    return require_integrity(release.followed_by([sales])).publish()
+    with scratch_scope(release.warehouse.spark):
+        facts = stage(facts.select(*FACT_COLUMNS), "replacement")
+        if stray := facts.where(~chosen.eqNullSafe(True)).first():
+            raise ValueError(f"fact {stray['id']} is not of store {store_id} within {days}")
+        keeps_ids = facts.join(outdated, "id", "left_anti").isEmpty()
+        rows = neighbours.select(*FACT_COLUMNS).union(facts)
+        patch = write_table(release.warehouse, model.SALES, rows)
+    replaced = release.followed_by([release.patched(patch, months)])
+    require_integrity(release.followed_by([patch]) if keeps_ids else replaced)
+    return replaced.publish()
 
 
 def remove_till_resends(release: Release, till_rows: DataFrame, days: DateRange) -> Release:
     """Reload the till's facts of some days without the rows that it sent more than once.
 
-    Rows that are equal in every field are resends, and the first of them stays.
+    Rows that are equal in every field are resends, and the first of them stays. A fact goes only
+    if it has a resend's number and values, so `till_rows` may be any part of what was loaded.
     """
     sent = till_rows.where(days.holds_text(F.col("sale_date")))
     content = [or_empty(F.col(name)) for name in TILL_FIELDS]
-    originals = sent.groupBy(*content).agg(F.min("line_no").alias("line_ref"))
+    originals = sent.groupBy(*content).agg(F.min("line_no").alias("line_no"))
+    resends = typed_till_rows(sent.join(originals, "line_no", "left_anti"))
+    resends = resends.withColumnRenamed("line_no", "line_ref")
     stored = PublishedStar(release).sales(days).where(F.col("store_id") == model.TILL_STORE)
-    corrected = stored.join(originals, "line_ref", "left_semi")
+    same_line = ["line_ref", "sale_date", "nif", "sku", "quantity", "unit_price"]
+    corrected = stored.join(resends, same_line, "left_anti")
     return replace_period(release, model.TILL_STORE, days, corrected)
 
 

@@ -46,6 +46,7 @@ STAR_TABLES = (SALES, *DIMENSION_TABLES)
 
 REJECTED_LINES = "rejected_lines"
 OWNERLESS_ADDRESSES = "ownerless_addresses"
+DELIVERED_FILES = "delivered_files"
 
 # The lines of one sales document agree on these columns. Day and customer are part of the key
 # because they are all that ties till lines together.

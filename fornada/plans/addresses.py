@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fornada.functions.parsing import iso_day
 from fornada.model import DOCUMENT_STORE, RELATIONAL_STORE
-from fornada.operators.frames import highest
+from fornada.operators.frames import highest, union_all
 from fornada.operators.joins import lookup, without_keys
 from fornada.operators.numbering import number_overall_and_within, number_rows, number_within
 from fornada.sources.catalog import Sources
@@ -75,19 +75,25 @@ def address_dimension(sources: Sources, customers: DataFrame) -> DataFrame:
 
 
 def extended_addresses(stored: DataFrame, sources: Sources, customers: DataFrame) -> DataFrame:
-    """The `stored` dimension plus the addresses in `sources` that it lacks, under higher ids.
+    """The `stored` dimension after a delivery: what a full load would give, but for the ids.
 
-    Stored ids stay. A late address takes its place in time, which moves up later `history_no`s.
+    Stored rows keep their ids and new ones get higher ids. A late address takes its place in time,
+    which moves up later `history_no`s. A late document can move its address back in time, and an
+    address known from documents goes once the relational shop has it on file.
     """
-    records = stage(_owned_records(sources, customers), "addresses")
+    records = union_all([stored.drop("history_no"), _owned_records(sources, customers)])
     on_file = F.col("source_store") == RELATIONAL_STORE
-    filed = without_keys(records.where(on_file), stored, [*ADDRESS_KEY, "created_at"])
-    discovered = without_keys(records.where(~on_file), stored, ADDRESS_KEY)
-    first_id = highest(stored, "id") + 1
-    new = number_rows(filed.union(discovered), ["customer_id", *_BY_TIME], start=first_id)
-    everything = new.drop("source_seq").unionByName(stored.drop("history_no"))
-    by_time = ["created_at", "source_store", "id"]
-    return _as_rows(number_within(everything, ["customer_id"], by_time, "history_no"))
+    same_row = records.groupBy(*ADDRESS_KEY, "source_store", F.when(on_file, F.col("source_seq")))
+    lowest = ("id", "customer_id", "created_at", "source_seq")
+    merged = same_row.agg(*(F.min(name).alias(name) for name in lowest))
+    merged = stage(merged.select(*records.columns), "addresses")
+    filed = merged.where(on_file)
+    current = filed.union(without_keys(merged.where(~on_file), filed, ADDRESS_KEY))
+
+    is_new, first_id = F.col("id").isNull(), highest(stored, "id") + 1
+    new = number_rows(current.where(is_new).drop("id"), ["customer_id", *_BY_TIME], start=first_id)
+    everything = current.where(~is_new).unionByName(new)
+    return _as_rows(number_within(everything, ["customer_id"], _BY_TIME, "history_no"))
 
 
 def ownerless_addresses(sources: Sources, customers: DataFrame) -> DataFrame:
@@ -127,6 +133,4 @@ def _owned_records(sources: Sources, customers: DataFrame) -> DataFrame:
 
 def _as_rows(numbered: DataFrame) -> DataFrame:
     history_no = F.col("history_no").cast("int")
-    return numbered.select(
-        "id", "customer_id", "nif", history_no, *ADDRESS_FIELDS, "created_at", "source_store"
-    )
+    return numbered.select("id", "customer_id", "nif", history_no, *ADDRESS_FIELDS, *_BY_TIME)

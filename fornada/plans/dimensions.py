@@ -87,6 +87,13 @@ def buyer_records(sources: Sources) -> DataFrame:
     return embedded.unionByName(at_till).where(F.col("nif").isNotNull())
 
 
+def listed_customers(master: DataFrame) -> DataFrame:
+    """Rows of the master list as records of the till, which knows its customers only from there."""
+    name = F.concat_ws(" ", "first_name", "last_name").alias("name")
+    registered_at = F.lit(None).cast("timestamp_ntz").alias("registered_at")
+    return master.select("nif", name, "email", "phone", registered_at, *_origin(TILL_STORE, "nif"))
+
+
 def winning_customers(sources: Sources) -> DataFrame:
     return first_per_key(customer_records(sources), ["nif"], PRIORITY)
 
@@ -143,6 +150,12 @@ def embedded_products(documents: DataFrame) -> DataFrame:
     return records.where(F.col("sku") != "")
 
 
+def listed_products(master: DataFrame) -> DataFrame:
+    """The first row of the master list for each SKU, as a record of the till."""
+    records = master.select("*", *_origin(TILL_STORE, "id")).drop("id")
+    return first_per_key(records.withColumn("price", finite(F.col("price"))), ["sku"], PRIORITY)
+
+
 def winning_products(sources: Sources) -> DataFrame:
     return first_per_key(product_records(sources), ["sku"], PRIORITY)
 

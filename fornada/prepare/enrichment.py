@@ -25,14 +25,19 @@ def known_nifs(sources: Sources) -> DataFrame:
     return _known(sources["shop_customers"].select("nif"), embedded).dropna()
 
 
+def correct_prices(sales: DataFrame) -> DataFrame:
+    """Exported sales with their true price, as text with two decimals; null if it is unreadable."""
+    price = leading_decimal(F.col("product_unit_price")) / PRICE_FACTOR
+    parsed = select_once(sales, "*", price.alias("price"))
+    return parsed.withColumn("product_unit_price", two_decimals(F.col("price"))).drop("price")
+
+
 def enrich(sales: DataFrame, sources: Sources, seed: int) -> DataFrame:
     """Correct the prices of exported sales, and draw a known SKU and NIF for each.
 
     Every key is equally likely, however often the sources mention it.
     """
-    price = leading_decimal(F.col("product_unit_price")) / PRICE_FACTOR
-    parsed = select_once(sales, "*", price.alias("price"))
-    rescaled = parsed.withColumn("product_unit_price", two_decimals(F.col("price"))).drop("price")
+    rescaled = correct_prices(sales)
     skus = known_skus(sources).select(F.col("key").alias("product_sku"))
     nifs = known_nifs(sources).select(F.col("key").cast("string").alias("customer_nif"))
     return draw_from(draw_from(rescaled, "line_no", skus, seed), "line_no", nifs, seed)

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fornada.functions.parsing import formatted_day, iso_day
 from fornada.session import once
 from fornada.sources.files import ParquetFiles
 from fornada.sources.schemas import SCHEMAS
-from fornada.storage.scratch import stage
+from fornada.storage.scratch import Relay
+
+# The tables that give their days as text, and in which column.
+_TEXT_DAYS = {"order_documents": "date", "till_rows": "sale_date"}
 
 
 class Location(Protocol):
     """Somewhere a table can be read from: see `sources.files` and `sources.database`."""
 
+    # Whether `fingerprint` changes whenever the rows do.
+    shows_changes: bool
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows, under the declared schema of `table`."""
 
@@ -33,6 +42,12 @@ class Sources:
 
     spark: SparkSession
     locations: Mapping[str, Location | DataFrame]
+    date_formats: tuple[str, ...] = ()
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Sources:
+        """Every table without rows: the start of a delivery that brings only a few."""
+        return cls(spark, {name: spark.read.schema(s).parquet() for name, s in SCHEMAS.items()})
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -45,32 +60,57 @@ class Sources:
         """The same sources with some tables taken from elsewhere."""
         if unknown := sorted(set(locations) - set(SCHEMAS)):
             raise ValueError(f"unknown source tables: {unknown}")
-        return Sources(self.spark, {**self.locations, **locations})
+        return replace(self, locations={**self.locations, **locations})
+
+    def reading_dates(self, formats: Sequence[str]) -> Sources:
+        """The same sources, with days in these formats, besides yyyy-MM-dd, made readable.
+
+        `functions.parsing.formatted_day` describes the formats.
+        """
+        return replace(self, date_formats=tuple(formats))
 
     def require(self, *tables: str) -> None:
         if missing := [table for table in tables if self.locations.get(table) is None]:
             raise ValueError(f"no location is set for {', '.join(missing)}")
 
     def read(self, table: str) -> DataFrame:
+        rows = self.as_delivered(table)
+        if not self.date_formats or table not in _TEXT_DAYS:
+            return rows
+        text = F.col(_TEXT_DAYS[table])
+        day = F.coalesce(iso_day(text), *(formatted_day(text, f) for f in self.date_formats))
+        return rows.withColumn(_TEXT_DAYS[table], F.coalesce(day.cast("string"), text))
+
+    __getitem__ = read
+
+    def as_delivered(self, table: str) -> DataFrame:
+        """A table with its days as they were written."""
         self.require(table)
         location = self.locations[table]
         return location if isinstance(location, DataFrame) else location.read(self.spark, table)
 
-    __getitem__ = read
-
     def landed(self) -> Sources:
         """The same sources, with text files and database tables copied to scratch on first use.
 
         A load reads each source several times. This way text is parsed once, and all steps see
         the same state of a database table.
         """
+
+        def copy(table: str, place: Relay) -> DataFrame:
+            return place.stage(self.as_delivered(table))
+
         copies = {
-            table: _Landed(location, once(lambda table=table: stage(self[table], table)))
+            table: _Landed(location, once(partial(copy, table, Relay(self.spark))))
             for table, location in self.locations.items()
-            if not isinstance(location, DataFrame | ParquetFiles)
+            if not isinstance(location, DataFrame | ParquetFiles | _Landed)
         }
         return self.using(**copies)
 
+    def show_changes(self) -> bool:
+        """Whether an equal `fingerprint` means equal rows. Not so for a database or a DataFrame."""
+        places = self.locations.values()
+        return all(not isinstance(place, DataFrame) and place.shows_changes for place in places)
+
     def fingerprint(self) -> dict[str, Any]:
         return {
             table: location.semanticHash()
@@ -85,6 +125,10 @@ class _Landed:
     origin: Location
     copy: Callable[[], DataFrame]
 
+    @property
+    def shows_changes(self) -> bool:
+        return self.origin.shows_changes
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self.copy()
 

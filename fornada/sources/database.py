@@ -28,6 +28,8 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     spelling: Mapping[str, str] = field(default_factory=dict)
 
+    shows_changes = False
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         schema = SCHEMAS[table]
         stored = [self.spelling.get(name, name) for name in schema.names]
@@ -55,5 +57,5 @@ class DatabaseTable:
         rows.write.jdbc(self.url, self.name, "append", properties | dict(self.properties))
 
     def fingerprint(self, spark: SparkSession) -> list:
-        """The table's address only: a restart assumes that the database was not written to."""
+        """The table's address only."""
         return [self.url, self.name]

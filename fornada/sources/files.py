@@ -22,6 +22,8 @@ JSON_SPELLING = {"first_name": "firstName", "last_name": "lastName", "postal_cod
 class _Files:
     path: str
 
+    shows_changes = True
+
     def fingerprint(self, spark: SparkSession) -> list:
         files = SharedPath(spark, self.path)
         return [repr(self), *([files.size(), files.modified_at()] if files.exists() else [])]
@@ -39,7 +41,8 @@ class ParquetFiles(_Files):
 class JsonLines(_Files):
     """One JSON object per line, as document databases export them. A corrupt line raises.
 
-    An `unnumbered` export lacks the table's first column; its rows are numbered in file order.
+    An `unnumbered` export lacks the table's first column; its rows are numbered in file order
+    and get a column `file_name`.
     """
 
     unnumbered: bool = False
@@ -75,8 +78,9 @@ class JsonArrays(_Files):
 class HeaderCsv(_Files):
     """CSV files that share one header. Columns bind by name, and a malformed record raises.
 
-    If the files lack the table's first column, rows are numbered in file order. `multi_line`
-    allows line breaks inside quotes, but then a file cannot be split between tasks.
+    If the files lack the table's first column, rows are numbered in file order and get a column
+    `file_name`. `multi_line` allows line breaks inside quotes, but then a file cannot be split
+    between tasks.
     """
 
     multi_line: bool = False
@@ -88,17 +92,19 @@ class HeaderCsv(_Files):
         text = reader.csv(self.path, multiLine=self.multi_line, enforceSchema=False)
         if missing := [name for name in fields if name not in text.columns]:
             raise ValueError(f"{self.path} lacks the columns {missing}")
-        if key not in text.columns:
-            text = _numbered_in_file_order(text, key)
-        return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        typed = [F.col(field.name).cast(field.dataType) for field in schema]
+        if key in text.columns:
+            return text.select(*typed)
+        return _numbered_in_file_order(text, key).select(*typed, "file_name")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class TextLines(_Files):
     """Text files as (line_no, file_name, line_text) rows, the shape of `till_export_lines`."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
-    )
-    return _numbered_in_file_order(lines, "line_no")
+
+    def read(self, spark: SparkSession, table: str = "till_export_lines") -> DataFrame:
+        lines = _numbered_in_file_order(spark.read.text(self.path), "line_no")
+        return lines.withColumnRenamed("value", "line_text").select(*SCHEMAS[table].names)
 
 
 def _numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
@@ -108,4 +114,5 @@ def _numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return number_rows(scan.withColumn("_origin", place), ["_origin"], name).drop("_origin")
+    numbered = number_rows(scan.withColumn("_origin", place), ["_origin"], name)
+    return numbered.withColumn("file_name", F.col("_origin.file_path")).drop("_origin")

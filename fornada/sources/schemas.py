@@ -70,4 +70,7 @@ SCHEMAS = {
     "master_products": _record(
         id=_LONG, name=_TEXT, sku=_TEXT, price=_DOUBLE, description=_TEXT, material=_TEXT
     ),
+    "loyalty_cards": _record(
+        card_id=_LONG, nif=_LONG, name=_TEXT, email=_TEXT, phone=_TEXT, **_ADDRESS, signed_at=_TIME
+    ),
 }

@@ -157,6 +157,10 @@ class Release:
         tables = {**self.tables, **{table.name: table for table in changed}}
         return Release(self.warehouse, self.number + 1, tables, {**self.notes, **notes})
 
+    def without(self, name: str) -> Release:
+        """A view of this release that lacks one table."""
+        return replace(self, tables={key: t for key, t in self.tables.items() if key != name})
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and failed jobs, for whoever expires old data."""
         used = {f"{t.name}/{f.split('/')[0]}" for t in self.tables.values() for f in t.folders}

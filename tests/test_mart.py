@@ -12,9 +12,12 @@ from fornada.mart.build import MART_TABLES, MartBuild, load_mart, write_table
 from fornada.mart.gate import FINDINGS_FOLDER, publish_if_clean
 from fornada.mart.incremental import GROWING_TABLES, changed_rows, load_increment
 from fornada.model import DateRange
+from fornada.olap.navigation import date_id_ranges
 from fornada.plans import dimensions, facts
+from fornada.plans.star import PublishedStar
 from fornada.quality.integrity import IntegrityError, integrity_report
 from fornada.sources.catalog import Sources
+from fornada.sources.database import DatabaseTable
 from fornada.sources.files import HeaderCsv, JsonLines
 from fornada.sources.formats import WRITE_OPTIONS
 from fornada.sources.schemas import SCHEMAS
@@ -76,7 +79,9 @@ def test_a_rerun_from_json_and_csv_replaces_the_mart_with_the_same(tidy, own_mar
     files = tidy.using(order_documents=JsonLines(documents), till_rows=HeaderCsv(till))
     again = load_mart(files, str(own_mart.warehouse.root), LOAD_TIME)
     assert again.number == own_mart.number + 1
-    assert content(again) == content(own_mart)
+    loaded = [name for name in MART_TABLES if name != model.DELIVERED_FILES]
+    assert content(again, loaded) == content(own_mart, loaded)
+    assert rows_of(again.read(model.DELIVERED_FILES), "first_no", "num_rows") == [(1, 3)]
 
 
 def test_missing_settings_are_refused(spark, tidy, tmp_path):
@@ -93,6 +98,20 @@ def test_a_partial_load_cannot_replace_a_whole_mart(tidy, own_mart):
     with pytest.raises(ValueError, match="sales"):
         MartBuild(tidy, own_mart.warehouse, LOAD_TIME).publish([model.DATES])
     assert own_mart.warehouse.current() == own_mart
+    assert not own_mart.unused_folders()
+
+
+def test_a_load_from_a_database_does_not_resume_with_stale_dimensions(spark, tidy, tmp_path):
+    rows = [till_row(1, LIMA, "AAA111")]
+
+    class StandIn(DatabaseTable):
+        def read(self, spark, table):
+            return frame(spark, SCHEMAS[table], rows)
+
+    sources = tidy.using(till_rows=StandIn("jdbc:none", "till"))
+    MartBuild(sources, Warehouse(spark, str(tmp_path)), LOAD_TIME).write(model.CUSTOMERS)
+    rows.append(till_row(2, 5, "AAA111"))
+    assert (5,) in rows_of(load_mart(sources, str(tmp_path), LOAD_TIME).read(model.SALES), "nif")
 
 
 def test_a_failed_load_shows_nothing_and_resumes(spark, tidy, tidy_mart, tmp_path, monkeypatch):
@@ -170,6 +189,8 @@ def test_an_increment_adds_late_and_new_lines_and_keeps_the_rest(tidy, own_mart)
     assert rows_of(later.read(model.REJECTED_LINES), "source_id", "reason") == [(5, "date")]
     assert rows_of(changed_rows(own_mart, later), "changed_rows") == [(0,)] * 4
     assert dict(changed_rows(later, own_mart).collect())[model.SALES] == 3
+    with pytest.raises(ValueError, match="out of order at 2020-01-01"):
+        date_id_ranges(PublishedStar(later), {"all": model.ALL_TIME})
 
     completed = with_rows(delivery, shop_orders=[(99, datetime(2024, 1, 10), ANA, 1)])
     last = load_increment(completed, own_mart.warehouse, LOAD_TIME)
@@ -193,21 +214,37 @@ def test_an_increment_fits_late_addresses_into_the_history(tidy, own_mart):
     assert last.read(model.OWNERLESS_ADDRESSES).isEmpty()
 
 
-def test_replacing_a_period_rewrites_only_its_months(own_mart):
+def test_replacing_a_period_rewrites_and_checks_only_its_months(own_mart, monkeypatch):
     sales = own_mart.read(model.SALES)
     days = DateRange(date(2024, 2, 1), date(2024, 4, 30))
-    after = maintenance.replace_period(own_mart, 2, days, sales.where("id IN (1, 5)"))
+    with pytest.raises(ValueError, match="fact 1 is not of store 2"):
+        maintenance.replace_period(own_mart, 2, days, sales.where("id IN (1, 5)"))
+    checked = []
+    with monkeypatch.context() as watched:
+        watched.setattr(maintenance, "require_integrity", checked.append)
+        after = maintenance.replace_period(own_mart, 2, days, sales.where("id = 5"))
+    assert [rows_of(release.read(model.SALES), "id") for release in checked] == [[(5,)]]
     assert rows_of(after.read(model.SALES)) == rows_of(sales.where("id NOT IN (6, 7)"))
     new_files = set(after.read(model.SALES).inputFiles()) - set(sales.inputFiles())
     assert all("store_id=2/sale_year=2024/sale_month=4" in name for name in new_files)
 
     twice = maintenance.replace_period(after, 2, days, sales.where("id = 5"))
     assert content(twice, [model.SALES]) == content(after, [model.SALES])
+    taken_id = sales.where("id = 5").withColumn("id", F.lit(1).cast("bigint"))
     with pytest.raises(IntegrityError):
-        maintenance.replace_period(twice, 2, days, sales.withColumn("id", F.lit(1).cast("bigint")))
+        maintenance.replace_period(twice, 2, days, taken_id)
     assert own_mart.warehouse.current().number == twice.number
 
 
+def test_a_partial_till_file_removes_only_its_resends(spark, own_mart):
+    original = till_row(1, LIMA, "DDD444", "4", "1.25")
+    partial = with_rows(Sources.empty(spark), till_rows=[original, (4, *original[1:])])
+    resent = load_increment(partial, own_mart.warehouse, LOAD_TIME)
+    cleaned = maintenance.remove_till_resends(resent, partial["till_rows"], model.ALL_TIME)
+    assert resent.read(model.SALES).count() == 11
+    assert content(cleaned, [model.SALES]) == content(own_mart, [model.SALES])
+
+
 def test_deletes_cascade_and_repeat_harmlessly(spark, own_mart):
     doomed = {model.CUSTOMERS: spark.range(1, 2), model.PRODUCTS: spark.range(2, 3)}
     after = maintenance.delete_cascading(own_mart, doomed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from fornada.session import settings
 from fornada.sources.catalog import Sources
 from fornada.sources.database import DatabaseTable
-from fornada.sources.files import HeaderCsv, JsonArrays, JsonLines, read_text_lines
+from fornada.sources.files import HeaderCsv, JsonArrays, JsonLines, TextLines
 from fornada.sources.schemas import SCHEMAS, TILL_FIELDS
 from fornada.sources.till_exports import scan_exports
 from tests.support import frame, rows_of
@@ -26,7 +26,8 @@ def test_csv_binds_by_name_and_numbers_rows_across_splits_and_files(spark, tmp_p
         (tmp_path / name).write_text(f"{header}\n\n{''.join(lines)}")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         rows = HeaderCsv(str(tmp_path)).read(spark, "till_rows")
-    assert rows.dtypes == [(f.name, f.dataType.simpleString()) for f in SCHEMAS["till_rows"]]
+    declared = [(f.name, f.dataType.simpleString()) for f in SCHEMAS["till_rows"]]
+    assert rows.dtypes == [*declared, ("file_name", "string")]
     assert rows_of(rows, "line_no", "sale_id", "product_name") == [
         (number + 1, str(number), 'Bolo "Rei", 1 kg') for number in range(2_010)
     ]
@@ -72,7 +73,7 @@ def test_exports_have_their_own_headers_and_malformed_lines_are_kept(spark, tmp_
     (tmp_path / "a.csv").write_text('sale_id,product_qty\n1,\n\n2\n3,"x\n')
     (tmp_path / "b.csv").write_text('\r\nproduct_qty,sale_id\r\n" ""7"",",4\r\n')
     (tmp_path / "c.csv").write_text('sale"id\n5\n')
-    scan = scan_exports(read_text_lines(spark, str(tmp_path)))
+    scan = scan_exports(TextLines(str(tmp_path)).read(spark))
     assert rows_of(scan.sales, "sale_id", "product_qty", "sale_date") == [
         ("1", "", None),
         ("4", ' "7",', None),

@@ -4,7 +4,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from fornada.storage.scratch import scratch_scope, shared_folder, stage
+from fornada.storage.files import SharedPath
+from fornada.storage.scratch import Relay, scratch_scope, shared_folder, stage
 from fornada.storage.warehouse import Draft, Warehouse
 from tests.support import frame, rows_of
 
@@ -79,3 +80,12 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = Relay(spark)
+    first = relay.stage(spark.range(3))
+    files = [SharedPath(spark, path) for path in first.inputFiles()]
+    with scratch_scope(spark):
+        second = relay.stage(first.where("id > 0"))
+    assert second.count() == 2 and not any(path.exists() for path in files)
