@@ -1,20 +1,18 @@
 """Learning which tax numbers are one person, without labelled pairs.
 
-Two NIFs with a shared email, phone or address and a like-sounding surname are a household: one
-person twice, or relatives. The given name tells these apart, in the manner of Fellegi and Sunter,
-"A Theory for Record Linkage" (1969). Three things are learned from the records themselves:
-
-- how often two records of one person agree on the given name, from records under the same NIF;
-- how often two people agree on it by chance, from how common each name is;
-- the share of household pairs that are one person, from how far agreement exceeds chance. This is
-  learned per kind of contact and per size of its crowd, so a placeholder email counts for nothing.
-
-All three are sums over groups, so no pair of records is ever formed.
+NIFs that share an email, phone or address are compared by their whole names, word against word, so
+that typos, initials and swapped or missing words still match. Pairs that share the same contacts
+and agree alike in their surnames form a stratum, which holds duplicates, relatives and strangers.
+
+The given name tells these apart. Pairs whose given names differ are different people, and random
+pairs show how often such people's given names match by chance. That gives the number of chance
+matches to expect in each stratum, and the matches beyond it are duplicates. So a shared placeholder
+email counts for nothing, and a typo among three shared contacts for much, without any set weight.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada.functions.text import full_name, match_key, plain_words
@@ -27,10 +25,11 @@ from fornada.storage.scratch import stage
 
 MIN_PROBABILITY = 0.9
 
+# How well two words match, from worst to best.
+_DIFFERENT, _INITIAL, _TYPO, _EQUAL = range(4)
 _CONTACT_KINDS = ["email", "phone", "address"]
-_STRATUM = ["kind", "crowd"]
-_HOUSEHOLD = [*_STRATUM, "contact", "surname"]
-_PERSON = [*_HOUSEHOLD, "given"]
+_CONTACT = ["kind", "contact"]
+_STRATUM = ["matched_on", "crowd", "surnames"]
 
 
 def contact_records(sources: Sources) -> DataFrame:
@@ -47,95 +46,136 @@ def contact_records(sources: Sources) -> DataFrame:
         sources["order_documents"].select("customer.*").drop("city"),
         at_till.toDF("nif", "name", "email"),
         sources["master_customers"].select("nif", name, "email", "phone", *place),
+        sources["loyalty_cards"].select("nif", "name", "email", "phone", *place),
     ]
     return union_all(records).where(F.col("nif").isNotNull())
 
 
-def link_people(records: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def link_people(
+    records: DataFrame, min_probability: float = MIN_PROBABILITY, block_size: int = 40
+) -> DataFrame:
     """Per NIF: the person's lowest NIF, their number of NIFs, and this NIF's best match.
 
-    `probability` and `matched_on` describe that match even if it was too weak to link, so that
-    someone can look into it. Both are null if no other NIF comes into question.
+    `probability` and `matched_on`, the contacts shared, describe that match even if it was too weak
+    to link, so that someone can look into it. Both are null if no other NIF comes into question.
+
+    A contact that more than `block_size` NIFs give is split by each of their surnames. If that
+    many still share the contact and a surname, they must share another of either to be compared:
+    among so many, namesakes are far likelier than duplicates.
     """
-    profiles = stage(_normalised(records.distinct()), "profiles")
-    members = stage(_with_shared_contact(profiles), "members")
-    namesakes = stage(_scored_namesakes(members, profiles), "namesakes")
-
-    certain = namesakes.where(F.col("probability") >= min_probability)
-    people = cluster_nifs(profiles, members, certain, _PERSON).toDF("nif", "person_nif", "num_nifs")
-    matches = lookup(members, namesakes, _PERSON, spread_by=["nif"], how="inner")
-    best = matches.groupBy("nif").agg(
-        F.max("probability").alias("probability"),
-        F.max_by("kind", F.struct("probability", "kind")).alias("matched_on"),
-    )
-    return people.join(best, "nif", "left")
+    profiles = stage(_normalised(records.groupBy(*records.columns).count()), "profiles")
+    holders = stage(_holders(profiles), "holders")
+    pairs = stage(_compared(holders, block_size), "pairs")
+    # Seven sets of contacts, a logarithm and two grades: a few thousand rows at most.
+    scored = pairs.join(F.broadcast(_probabilities(pairs, holders)), [*_STRATUM, "given"])
+    scored = stage(scored, "scored")
+
+    links = scored.where(F.col("probability") >= min_probability).select("nif", "other_nif")
+    people = cluster_nifs(profiles, links).toDF("nif", "person_nif", "num_nifs")
+    ends = scored.withColumn("nif", F.explode(F.array("nif", "other_nif")))
+    best = ends.groupBy("nif").agg(F.max(F.struct("probability", "matched_on")).alias("best"))
+    return people.join(best.select("nif", "best.*"), "nif", "left")
 
 
 def _normalised(records: DataFrame) -> DataFrame:
-    """Forms that ignore case, accents, spacing, email tags, country codes and slips in surnames."""
+    """Forms that ignore case, accents, spacing, email tags, country codes and kinds of street."""
     names, street = plain_words(F.col("name")), plain_words(F.col("address"))
     words = select_once(records, "*", names.alias("names"), street.alias("street"))
-    given = F.get("names", 0)
-    usable = (F.array_size("names") > 1) & (F.length(given) > 1)
     email = F.regexp_replace(match_key(F.col("email")), r"\A([^+@]*+)\+[^@]*+", "$1")
     digits = F.regexp_replace(F.regexp_extract("phone", r"\d[\d .()-]*", 0), r"\D", "")
-    home = F.concat_ws(" ", "street", F.regexp_replace("postal_code", r"\D", ""))
+    district = F.regexp_extract("postal_code", r"\d{4}", 0)
+    home = F.concat_ws(" ", F.slice("street", 2, F.array_size("street")), district)
     return words.select(
         "nif",
-        F.when(usable, given).alias("given"),
-        F.soundex(F.try_element_at("names", F.lit(-1))).alias("surname"),
+        "names",
+        "count",
         F.when(F.col("email").contains("@"), email).alias("email"),
         F.when(F.length(digits) >= 9, F.right(digits, F.lit(9))).alias("phone"),
         F.when(F.array_size("street") > 1, home).alias("address"),
     )
 
 
-def _with_shared_contact(profiles: DataFrame) -> DataFrame:
-    """A row per NIF, name and contact that another NIF has too; `crowd` grades how many do."""
-    named = profiles.where(F.col("given").isNotNull())
-    contact = ["kind", "contact"]
-    uses = named.unpivot(["nif", "given", "surname"], _CONTACT_KINDS, *contact).dropna()
-    holders = uses.groupBy(*contact).agg(F.count_distinct("nif").alias("nifs"))
-    crowd = F.floor(F.log(5.0, "nifs")).alias("crowd")
-    shared = holders.where(F.col("nifs") > 1).select(*contact, crowd)
-    return lookup(uses, shared, contact, spread_by=["nif", "given"], how="inner").distinct()
-
-
-def _scored_namesakes(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Groups of NIFs in one household with one given name, and how likely they are one person."""
-    names = profiles.dropna(subset=["given"]).groupBy("nif", "given").count()
-    bearers = stage(names.groupBy("given").agg(F.count("*").alias("bearers")), "names")
-    population, by_chance = bearers.agg(F.sum("bearers"), _agreement("bearers")).first()
-    own_records = names.groupBy("nif").agg(_agreement("count").alias("agreement"))
-    (if_same,) = own_records.agg(F.avg("agreement")).first()
-    by_chance, if_same = by_chance or 0.0, if_same or 1.0
-
-    groups = members.groupBy(*_PERSON).agg(
-        F.min("nif").alias("first_nif"), F.count("*").alias("nifs")
-    )
-    households = groups.groupBy(*_HOUSEHOLD).agg(
-        F.sum(_pairs(F.col("nifs"))).alias("agreeing"), _pairs(F.sum("nifs")).alias("pairs")
+def _holders(profiles: DataFrame) -> DataFrame:
+    """Each NIF of each contact, under the name that it gives most often with that contact."""
+    named = profiles.where(F.array_size("names") > 0)
+    uses = named.unpivot(["nif", "names", "count"], _CONTACT_KINDS, *_CONTACT).dropna()
+    spellings = uses.groupBy(*_CONTACT, "nif", "names").agg(F.sum("count").alias("count"))
+    usual = F.max(F.struct("count", "names"))["names"]
+    return spellings.groupBy(*_CONTACT, "nif").agg(usual.alias("names"))
+
+
+def _compared(holders: DataFrame, block_size: int) -> DataFrame:
+    """Each pair of NIFs in one block, with its stratum and how its `given` names match."""
+
+    def sized(rows: DataFrame, key: list[str], size: str) -> DataFrame:
+        sizes = rows.groupBy(*key).agg(F.count("*").alias(size)).where(F.col(size) > 1)
+        return lookup(rows, sizes, key, spread_by=["nif"], how="inner")
+
+    # Splitting by given names too would make their matches look more frequent than they are.
+    surnames = F.array_distinct(F.slice("names", 2, F.array_size("names")))
+    splitting = F.when(F.col("nifs") > block_size, surnames).otherwise(F.lit([""]))
+    members = stage(sized(holders, _CONTACT, "nifs").withColumn("word", F.explode(splitting)))
+    members = sized(members, [*_CONTACT, "word"], "size").where(F.col("size") <= block_size)
+    blocks = members.groupBy(*_CONTACT, "word", "nifs").agg(
+        F.sort_array(F.collect_list(F.struct("nif", "names"))).alias("block")
     )
-    observed = (F.sum("agreeing") + 1) / (F.sum("pairs") + 2)
-    excess = F.try_divide(observed - by_chance, F.lit(if_same - by_chance))
-    priors = households.groupBy(*_STRATUM).agg(
-        F.least(F.greatest(excess, F.lit(0.0)), F.lit(0.99)).alias("prior")
+    later = blocks.select("*", F.posexplode("block").alias("before", "b"))
+    met = later.select("kind", "nifs", "b", F.explode(F.slice("block", 1, "before")).alias("a"))
+
+    names = F.struct(*_name_grades(F.col("a.names"), F.col("b.names")))
+    pairs = met.groupBy(F.col("a.nif").alias("nif"), F.col("b.nif").alias("other_nif")).agg(
+        F.array_join(F.sort_array(F.collect_set("kind")), "+").alias("matched_on"),
+        F.floor(F.log(5.0, F.min("nifs"))).alias("crowd"),
+        F.max(names).alias("names"),
     )
+    return pairs.select("nif", "other_nif", "matched_on", "crowd", "names.*")
+
+
+def _name_grades(ours: Column, theirs: Column) -> tuple[Column, Column]:
+    """How well each name's first word is found in the other, and the rest of the shorter name."""
 
-    namesakes = groups.where(F.col("nifs") > 1)
-    namesakes = lookup(namesakes, bearers, ["given"], spread_by=["first_nif"], costly=True)
-    same = F.col("prior") * if_same
-    different = (1 - F.col("prior")) * F.col("bearers") / F.lit(population)
-    probability = F.round(same / (same + different), 6)
-    # Three kinds of contact and a logarithm: the priors are under a hundred rows.
-    scored = namesakes.join(F.broadcast(priors), _STRATUM)
-    return scored.select(*_PERSON, "first_nif", probability.alias("probability"))
+    def found(word: Column, names: Column) -> Column:
+        return F.array_max(F.transform(names, lambda other: _word_grade(word, other)))
 
+    def rest_found(names: Column, others: Column) -> Column:
+        rest = F.slice(names, 2, F.array_size(names))
+        return F.zeroifnull(F.array_min(F.transform(rest, lambda word: found(word, others))))
 
-def _pairs(count: Column) -> Column:
-    return count / 2 * (count - 1)
+    given = F.least(found(ours[0], theirs), found(theirs[0], ours))
+    surnames = F.greatest(rest_found(ours, theirs), rest_found(theirs, ours))
+    return given.alias("given"), (surnames > _DIFFERENT).alias("surnames")
+
+
+def _word_grade(word: Column, other: Column) -> Column:
+    shorter = F.least(F.length(word), F.length(other))
+    return (
+        F.when(word == other, F.when(shorter > 1, _EQUAL).otherwise(_INITIAL))
+        .when((shorter > 1) & (F.levenshtein(word, other, 1) == 1), _TYPO)
+        .when((shorter == 1) & (word.substr(1, 1) == other.substr(1, 1)), _INITIAL)
+        .otherwise(_DIFFERENT)
+    )
 
 
-def _agreement(count: str) -> Column:
-    """An aggregate over the counts of distinct values: the share of pairs that are equal."""
-    return F.try_divide(F.sum(_pairs(F.col(count))), _pairs(F.sum(count)))
+def _probabilities(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per stratum and grade of the given names: the share of such pairs that is not chance."""
+    by_chance, given = F.lit(_chance_grades(holders)), F.col("given")
+    differing = F.sum(F.when(given == _DIFFERENT, F.col("count")).otherwise(0))
+    different_people = (differing.over(Window.partitionBy(*_STRATUM)) + 1) / by_chance[_DIFFERENT]
+    # A margin of one standard deviation keeps a handful of lucky matches from looking certain.
+    expected = different_people * by_chance[given]
+    excess = 1 - (expected + F.sqrt(expected)) / F.col("count")
+    counts = pairs.groupBy(*_STRATUM, "given").count()
+    shares = counts.withColumn("probability", F.round(F.greatest(excess, F.lit(0.0)), 6))
+    return shares.where(given != _DIFFERENT).drop("count")
+
+
+def _chance_grades(holders: DataFrame) -> list[float]:
+    """For each grade, the share of random pairs of NIFs whose given names match that well."""
+    draw, urns = F.xxhash64("nif"), max(holders.count() // 8, 1)
+    person = F.struct(draw, F.xxhash64(*_CONTACT), "nif", "names")
+    drawn = holders.groupBy(F.pmod(draw, F.lit(urns)))
+    pairs = drawn.agg(F.min(person).alias("a"), F.max(person).alias("b")).where("a.nif != b.nif")
+    given, _ = _name_grades(F.col("a.names"), F.col("b.names"))
+    found = dict(pairs.groupBy(given).count().collect())
+    counts = [found.get(grade, 0) + 0.5 for grade in range(_EQUAL + 1)]
+    return [count / sum(counts) for count in counts]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +21,14 @@ def email_clusters(records: DataFrame, max_nifs: int = MAX_NIFS_PER_EMAIL) -> Da
     shared = uses.dropna().groupBy("email").agg(
         F.min("nif").alias("first_nif"), F.count("*").alias("nifs")
     )
-    return cluster_nifs(uses, uses, shared.where(F.col("nifs").between(2, max_nifs)), ["email"])
-
+    # Linking each NIF to an email's first one connects them as well as all pairs would.
+    personal = shared.where(F.col("nifs").between(2, max_nifs))
+    links = lookup(uses, personal, ["email"], spread_by=["nif"], how="inner")
+    return cluster_nifs(uses, links.select("nif", "first_nif"))
 
-def cluster_nifs(
-    everyone: DataFrame, members: DataFrame, groups: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Each NIF of `everyone` with its `cluster_nif`, the lowest, and its `cluster_size`.
 
-    The `members` of one of the `groups` belong together. Each is linked to the group's
-    `first_nif` only, which connects them as well as all pairs would.
-    """
-    links = lookup(members, groups, key, spread_by=["nif"], how="inner").select("nif", "first_nif")
+def cluster_nifs(everyone: DataFrame, links: DataFrame) -> DataFrame:
+    """Each NIF of `everyone` with the lowest that `links` reach from it, and their number."""
     components = connected_components(links).withColumnRenamed("node", "nif")
     return everyone.select("nif").distinct().join(components, "nif", "left").select(
         "nif",

@@ -53,6 +53,36 @@ def test_planted_duplicates_are_found_among_relatives_and_placeholders(spark):
     assert found >= 0.98 * len(linked) and found >= 0.95 * len(twins)
 
 
+def test_similar_names_link_and_relatives_and_placeholders_do_not(spark, as_if_large):
+    chance = random.Random(4)
+
+    def made_up(count):
+        return ["".join(chance.choices("abcdefghijlmnoprstuv", k=6)) for _ in range(count)]
+
+    givens, surnames = made_up(200), made_up(60)
+    slips = [
+        lambda given, middle, last: f"{given[1:]} {middle} {last}",
+        lambda given, middle, last: f"{given[:3]}x{given[4:]} {last}",
+        lambda given, middle, last: f"{given[0]}. {middle} {last}",
+        lambda given, middle, last: f"{given} {last} {middle}",
+        lambda given, middle, last: f"{last} {given}",
+    ]
+    records, twins = [], {}
+    for nif in range(3_000):
+        given, *family = chance.choice(givens), *chance.sample(surnames, 2)
+        email = "none@counter.example" if nif % 3 == 0 else f"p{nif}@x.example"
+        contacts = (email, f"9{nif:08d}", f"Rua Nova {nif}", "1000-001")
+        records.append((nif, " ".join([given, *family]), *contacts))
+        if nif % 7 == 1:
+            twins[nif + 10_000] = nif
+            records.append((nif + 10_000, slips[nif % 5](given, *family), *contacts))
+        if nif % 28 == 2:
+            records.append((nif + 20_000, " ".join([*made_up(1), *family]), *contacts))
+
+    people = rows_of(link_people(frame(spark, RECORD, records)), "nif", "person_nif")
+    assert {nif: person for nif, person in people if nif != person} == twins
+
+
 def test_every_known_nif_belongs_to_one_person(spark, awkward_dir):
     people = rows_of(jobs.link_duplicate_customers(spark, awkward_dir))
     known = "SELECT nif FROM shop_customers UNION SELECT nif FROM master_customers ORDER BY nif"
