@@ -1,7 +1,8 @@
 """Keeping tables current from arriving files with Structured Streaming.
 
 Sales are recorded up to months late and none may be dropped, so no watermark could ever clear
-Spark's state store. These streams therefore keep no state of their own: each batch is reduced and
-merged into the published table, which is the state. Within a batch the same skew-safe plans run
+Spark's state store. These streams therefore keep no state of their own: each batch is reduced to
+partial results and appended to the published table, and readers combine them. A batch rewrites no
+stored row, and shuffles only those that have its keys. Within a batch the same skew-safe plans run
 as in the full load.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fornada.operators.frames import highest
-from fornada.operators.joins import without_keys
+from fornada.operators.joins import with_keys, without_keys
 from fornada.operators.numbering import number_rows
 from fornada.operators.survivors import first_per_key
 from fornada.plans.addresses import ADDRESS_KEY, address_uses, combine_uses
@@ -15,51 +15,44 @@ from fornada.plans.dimensions import PRIORITY, buyer_records, registered_records
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release, Table, Warehouse
-from fornada.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_publishing, upsert
+from fornada.streaming.runner import UNTIL_CAUGHT_UP, Trigger, append, start_publishing
 
 CURRENT_CUSTOMERS = "customers"
 NEW_ADDRESSES = "new_addresses"
 
-_IDS_PER_BLOCK = 10_000_000
-_ADDRESS_BUCKETS = 16
-
 
 def start_customers(
     sources: Sources, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `CURRENT_CUSTOMERS` at each NIF's best record as documents and till rows arrive.
 
-    The table starts from the registered customers. A better record replaces the stored one but
-    inherits its id. The table is split into blocks of ids, and a record that loses changes
-    nothing, so a batch mostly rewrites the newest block only.
+    The table starts from the registered customers. A better record is appended under the id of
+    the stored one, and `read_customers` shows only the best.
     """
     stream = buyer_records(sources)
 
-    def blocked(customers: DataFrame) -> DataFrame:
-        block = F.floor(F.col("id") / _IDS_PER_BLOCK)
-        return customers.select("id", *stream.columns, block.alias("id_block"))
-
-    def best(records: DataFrame) -> DataFrame:
-        return first_per_key(records, ["nif"], PRIORITY)
-
     def initial() -> list[Table]:
         registered = number_rows(registered_records(sources), PRIORITY)
-        return [warehouse.write(CURRENT_CUSTOMERS, blocked(registered), ["id_block"])]
+        return [warehouse.write(CURRENT_CUSTOMERS, registered.select("id", *stream.columns))]
 
-    def apply(batch: DataFrame, release: Release) -> list[Table]:
-        stored = release.read(CURRENT_CUSTOMERS)
-        held = stored.select("nif", "id", F.struct(*PRIORITY).alias("held"))
-        compared = stage(held.join(best(batch), "nif", "right"), "compared")
+    def apply(batch: DataFrame, release: Release) -> Release:
+        stored, arrived = release.read(CURRENT_CUSTOMERS), stage(_best(batch), "arrived")
+        held = _best(with_keys(stored, arrived.select("nif"), "nif"))
+        held = held.select("nif", "id", F.struct(*PRIORITY).alias("held"))
+        compared = stage(arrived.join(held, "nif", "left"), "compared")
         better = compared.where(F.struct(*PRIORITY) < F.col("held"))
-        unknown = compared.where(F.col("id").isNull()).drop("id")
-        new = number_rows(unknown, PRIORITY, start=highest(stored, "id") + 1)
-        return [upsert(release, CURRENT_CUSTOMERS, blocked(better.unionByName(new)), best)]
+        next_id = release.notes.get("next_id") or highest(stored, "id") + 1
+        new = number_rows(compared.where(F.col("id").isNull()).drop("id"), PRIORITY, start=next_id)
+        changes = better.unionByName(new).select(*stored.columns)
+        table = append(release, CURRENT_CUSTOMERS, changes, _best)
+        return release.followed_by([table], next_id=next_id + new.count())
 
     return start_publishing(stream, warehouse, initial, apply, trigger)
 
 
 def read_customers(release: Release) -> DataFrame:
-    return release.read(CURRENT_CUSTOMERS).select("id", "nif", "name", "email", "source_store")
+    customers = _best(release.read(CURRENT_CUSTOMERS))
+    return customers.select("id", "nif", "name", "email", "source_store")
 
 
 def start_new_addresses(
@@ -69,22 +62,18 @@ def start_new_addresses(
     uses = address_uses(sources["order_documents"])
     on_file = sources["shop_addresses"].withColumnRenamed("customer_nif", "nif")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*ADDRESS_KEY), F.lit(_ADDRESS_BUCKETS))
-        return combine_uses(rows).withColumn("bucket", bucket)
+    def apply(batch: DataFrame, release: Release) -> Release:
+        arrived = stage(combine_uses(batch), "arrived")
+        new = without_keys(arrived, with_keys(on_file, arrived.select("nif"), "nif"), ADDRESS_KEY)
+        return release.followed_by([append(release, NEW_ADDRESSES, new, combine_uses)])
 
-    def apply(batch: DataFrame, release: Release) -> list[Table]:
-        changes = without_keys(combine(batch), on_file, ADDRESS_KEY)
-        return [upsert(release, NEW_ADDRESSES, changes, combine)]
-
-    return start_publishing(
-        uses,
-        warehouse,
-        lambda: [Table.empty(NEW_ADDRESSES, combine(uses).schema, ["bucket"])],
-        apply,
-        trigger,
-    )
+    initial = [Table.empty(NEW_ADDRESSES, combine_uses(uses).schema)]
+    return start_publishing(uses, warehouse, lambda: initial, apply, trigger)
 
 
 def read_new_addresses(release: Release) -> DataFrame:
-    return release.read(NEW_ADDRESSES).drop("bucket")
+    return combine_uses(release.read(NEW_ADDRESSES))
+
+
+def _best(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["nif"], PRIORITY)

@@ -1,4 +1,8 @@
-"""Ready-made trial runs of the streams: each backfills scratch output from a folder of tables."""
+"""Ready-made backfills: each feeds a folder of source tables through a stream.
+
+A job's `out_dir` must be new, or its rows would count twice. Without one it is a trial run into the
+scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fornada.plans.lines import accepted_schema
 from fornada.sources.catalog import Sources
+from fornada.storage.files import SharedPath
 from fornada.storage.scratch import scratch_folder
 from fornada.storage.warehouse import Release, Warehouse
 from fornada.streaming import customers, sales
 from fornada.streaming.backfill import backfill
 
 
-def stream_document_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stream order documents into a table of sale lines, each exactly once."""
-    folder = scratch_folder(spark, "output")
+    folder = _new_folder(spark, out_dir)
     backfill(
         Sources.in_folder(spark, data_dir),
         ["order_documents"],
@@ -26,44 +33,62 @@ def stream_document_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(accepted_schema()).parquet(f"{folder}/{sales.SALE_LINES}")
 
 
-def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match a stream of orders and a stream of their items into sale lines."""
     tables = ("shop_orders", "shop_order_items")
-    return _backfilled(spark, data_dir, sales.start_order_lines, *tables).read(sales.SALE_LINES)
+    release = _backfilled(spark, data_dir, out_dir, sales.start_order_lines, *tables)
+    return release.read(sales.SALE_LINES)
 
 
-def stream_till_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_till_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Assemble streamed till lines into documents, revising them when late lines come."""
-    release = _backfilled(spark, data_dir, sales.start_till_documents, "till_rows")
+    release = _backfilled(spark, data_dir, out_dir, sales.start_till_documents, "till_rows")
     return sales.read_till_documents(release)
 
 
-def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_store_sales(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep daily sales per store up to date from all three shops' streams."""
     tables = ("shop_order_items", "order_documents", "till_rows")
-    return sales.read_daily_sales(_backfilled(spark, data_dir, sales.start_daily_sales, *tables))
+    release = _backfilled(spark, data_dir, out_dir, sales.start_daily_sales, *tables)
+    return sales.read_daily_sales(release)
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each customer's best record current from two streams, under a stable id."""
     tables = ("order_documents", "till_rows")
-    release = _backfilled(spark, data_dir, customers.start_customers, *tables)
+    release = _backfilled(spark, data_dir, out_dir, customers.start_customers, *tables)
     return customers.read_customers(release)
 
 
-def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Record addresses that are not on file as they appear on streamed order documents."""
-    release = _backfilled(spark, data_dir, customers.start_new_addresses, "order_documents")
+    start = customers.start_new_addresses
+    release = _backfilled(spark, data_dir, out_dir, start, "order_documents")
     return customers.read_new_addresses(release)
 
 
 def _backfilled(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None,
     start: Callable[[Sources, Warehouse], StreamingQuery],
     *tables: str,
 ) -> Release:
-    warehouse = Warehouse(spark, scratch_folder(spark, "output"))
+    warehouse = Warehouse(spark, _new_folder(spark, out_dir))
     sources = Sources.in_folder(spark, data_dir)
     backfill(sources, tables, lambda arriving: [start(arriving, warehouse)])
     return warehouse.current()
+
+
+def _new_folder(spark: SparkSession, out_dir: str | None) -> str:
+    if out_dir and SharedPath(spark, out_dir).glob("*"):
+        raise ValueError(f"{out_dir} is not empty")
+    return out_dir or scratch_folder(spark, "output")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fornada.operators.frames import union_all
 from fornada.sources.schemas import SCHEMAS
 from fornada.storage.scratch import scratch_scope, stage
-from fornada.storage.warehouse import Release, Table, Warehouse, in_partitions, partitions_of
+from fornada.storage.warehouse import Release, Table, Warehouse
 
 Trigger = Mapping[str, Any]
 
@@ -36,10 +36,10 @@ def start_publishing(
     stream: DataFrame,
     warehouse: Warehouse,
     initial: Callable[[], Iterable[Table]],
-    apply: Callable[[DataFrame, Release], Iterable[Table]],
+    apply: Callable[[DataFrame, Release], Release],
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Publish the `initial` tables once, then one release per batch with what `apply` changed.
+    """Publish the `initial` tables once, then for each batch the release that `apply` prepares.
 
     A release records its batch number. If Spark replays a batch that was published just before a
     crash, it is skipped. The checkpoint lies in the warehouse, which this stream alone writes.
@@ -52,43 +52,35 @@ def start_publishing(
         nonlocal release
         if number > release.notes["batch"]:
             with scratch_scope(warehouse.spark):
-                release = release.followed_by(apply(batch, release), batch=number).publish()
+                following = apply(batch, release)
+                release = replace(following, notes={**following.notes, "batch": number}).publish()
 
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.root}/_checkpoint")
 
 
-def append(release: Release, name: str, rows: DataFrame) -> Table:
+def append(
+    release: Release,
+    name: str,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Table:
     """Add a batch's rows to a table that every batch appends to.
 
     Every `FOLDERS_PER_MERGE` folders are merged into one, and so are the merged ones in turn, like
     carries in counting. A stream of any age thus has few folders, and rewrites a row few times.
+    If the rows are partial results, `combine` reduces them while they are merged.
     """
     warehouse = release.warehouse
     table, batches = release.extended(warehouse.write(name, rows)), release.number
     while batches and batches % FOLDERS_PER_MERGE == 0:
         older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
-        merged = warehouse.write(name, warehouse.read(replace(table, folders=newest)))
+        merged = warehouse.write(name, combine(warehouse.read(replace(table, folders=newest))))
         table = replace(table, folders=[*older, *merged.folders])
         batches //= FOLDERS_PER_MERGE
     return table
 
 
-def upsert(
-    release: Release, name: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> Table:
-    """Merge `changes` into a partitioned table, reading and rewriting only their partitions.
-
-    `merge` gets the stored rows and the changes together, and returns one row per key.
-    """
-    columns = release.tables[name].partition_by
-    changes = stage(changes, "changes")
-    touched = partitions_of(changes, columns)
-    stored = release.read(name).where(in_partitions(columns, touched))
-    merged = merge(stored.unionByName(changes)).hint("rebalance", *columns)
-    return release.patched(release.warehouse.write(name, merged, columns), touched)
-
-
 def bundle(**streams: DataFrame) -> DataFrame:
     """Carry differently shaped streams in one, so that they share batches and a checkpoint."""
     return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fornada.functions.money import cents, euros
 from fornada.model import DOCUMENT_STORE, REJECTED_LINES, TILL_STORE
-from fornada.operators.frames import extent, sums
+from fornada.operators.frames import sums
+from fornada.operators.joins import lookup, with_keys
 from fornada.plans import lines
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
@@ -23,12 +24,11 @@ from fornada.streaming.runner import (
     bundle,
     start_publishing,
     unbundle,
-    upsert,
 )
 
 SALE_LINES = "sale_lines"
 SEEN_ORDERS = "seen_orders"
-WAITING_ITEMS = "waiting_items"
+EARLY_ITEMS = "early_items"
 TILL_DOCUMENTS = "till_documents"
 DAILY_SALES = "daily_sales"
 
@@ -58,7 +58,7 @@ def start_order_lines(
 ) -> StreamingQuery:
     """Match arriving `shop_orders` and `shop_order_items` into `SALE_LINES`, in any order.
 
-    An item whose order has not come stays in `WAITING_ITEMS`, and leaves once it is matched. A
+    An item whose order has not come is kept in `EARLY_ITEMS` until that order looks for it. A
     stream-to-stream join would have to keep every item for good, and could not split a hot order.
     """
     orders, items = sources["shop_orders"], sources["shop_order_items"]
@@ -66,69 +66,62 @@ def start_order_lines(
     def initial() -> list[Table]:
         return [
             Table.empty(SEEN_ORDERS, orders.schema),
-            Table.empty(WAITING_ITEMS, items.schema),
+            Table.empty(EARLY_ITEMS, items.schema),
             Table.empty(SALE_LINES, lines.accepted_schema()),
         ]
 
-    def apply(batch: DataFrame, release: Release) -> list[Table]:
-        arrived = unbundle(batch)
-        open_items = release.read(WAITING_ITEMS).unionByName(arrived["items"])
-        # Waiting items have met the earlier orders already; only new items need those.
-        earlier = _orders_near(release.read(SEEN_ORDERS), arrived["items"])
-        known = earlier.unionByName(arrived["orders"])
-        so_far = sources.using(shop_orders=known, shop_order_items=open_items)
-        tried = lines.relational_lines(so_far, with_raw=True)
+    def apply(batch: DataFrame, release: Release) -> Release:
+        new_orders, new_items = unbundle(batch).values()
+        awaited = with_keys(release.read(EARLY_ITEMS), new_orders.select("id"), "order_id")
+        known = sources.using(shop_orders=release.read(SEEN_ORDERS).unionByName(new_orders))
+        delivery = _delivery_of(stage(awaited.unionByName(new_items), "items"), known)
+        tried = lines.relational_lines(delivery, with_raw=True)
         matched = stage(tried.where(F.col("sale_date").isNotNull()), "matched")
-        waiting = open_items.join(matched, F.col("id") == F.col("line_ref"), "left_anti")
-        return concurrently(
-            warehouse.spark,
-            partial(warehouse.write, WAITING_ITEMS, waiting),
-            partial(append, release, SEEN_ORDERS, arrived["orders"]),
-            partial(append, release, SALE_LINES, lines.accepted(matched)),
-            partial(append, release, REJECTED_LINES, lines.rejected(matched)),
-        )
+        early = new_items.join(matched, F.col("id") == F.col("line_ref"), "left_anti")
+        additions = {
+            EARLY_ITEMS: early,
+            SEEN_ORDERS: new_orders,
+            SALE_LINES: lines.accepted(matched),
+            REJECTED_LINES: lines.rejected(matched),
+        }
+        appends = (partial(append, release, *addition) for addition in additions.items())
+        return release.followed_by(concurrently(warehouse.spark, *appends))
 
     return start_publishing(bundle(orders=orders, items=items), warehouse, initial, apply, trigger)
 
 
+def read_waiting_items(release: Release) -> DataFrame:
+    """The items whose order has still not come."""
+    seen = release.read(SEEN_ORDERS).select(F.col("id").alias("order_id"))
+    return lookup(release.read(EARLY_ITEMS), seen, ["order_id"], spread_by=["id"], how="left_anti")
+
+
 def start_till_documents(
     sources: Sources, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `TILL_DOCUMENTS`, one per customer and day, current from arriving `till_rows`.
 
-    A late line revises its document. The table is split by month, and only the months that a
-    batch touches are rewritten.
+    A late line revises its document by adding a piece, which `read_till_documents` combines.
     """
-    months = ("sale_year", "sale_month")
     pieces = lines.accepted(lines.till_lines(sources)).select(
         "sale_date",
         "nif",
-        F.year("sale_date").alias("sale_year"),
-        F.month("sale_date").alias("sale_month"),
         F.col("line_ref").alias("order_ref"),
         F.lit(1).alias("num_lines"),
         F.col("quantity").alias("total_quantity"),
         cents(F.col("total_amount")).alias("cents"),
     )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sale_date", "nif", *months).agg(
-            F.min("order_ref").alias("order_ref"), *sums("num_lines", "total_quantity", "cents")
-        )
+    def apply(batch: DataFrame, release: Release) -> Release:
+        return release.followed_by([append(release, TILL_DOCUMENTS, _combined(batch), _combined)])
 
-    return start_publishing(
-        pieces,
-        warehouse,
-        lambda: [Table.empty(TILL_DOCUMENTS, combine(pieces).schema, months)],
-        lambda batch, release: [upsert(release, TILL_DOCUMENTS, combine(batch), combine)],
-        trigger,
-    )
+    initial = [Table.empty(TILL_DOCUMENTS, _combined(pieces).schema)]
+    return start_publishing(pieces, warehouse, lambda: initial, apply, trigger)
 
 
 def read_till_documents(release: Release) -> DataFrame:
-    counts = ("order_ref", "num_lines", "total_quantity")
-    documents = release.read(TILL_DOCUMENTS)
-    return documents.select("sale_date", "nif", *counts, euros("cents").alias("total_sales"))
+    documents = _combined(release.read(TILL_DOCUMENTS))
+    return documents.withColumn("total_sales", euros("cents")).drop("cents")
 
 
 def start_daily_sales(
@@ -149,14 +142,12 @@ def start_daily_sales(
 
     self_contained = pieces(lines.source_lines(sources, (DOCUMENT_STORE, TILL_STORE)))
 
-    def apply(batch: DataFrame, release: Release) -> list[Table]:
+    def apply(batch: DataFrame, release: Release) -> Release:
         arrived = unbundle(batch)
-        orders = _orders_near(sources["shop_orders"], arrived["items"])
-        delivery = sources.using(shop_orders=orders, shop_order_items=arrived["items"])
-        priced = pieces(lines.relational_lines(delivery))
+        priced = pieces(lines.relational_lines(_delivery_of(arrived["items"], sources)))
         rows = release.read(DAILY_SALES).unionByName(arrived["lines"]).unionByName(priced)
         daily = rows.groupBy("store_id", "sale_date").agg(*sums("cents", "num_transactions"))
-        return [warehouse.write(DAILY_SALES, daily)]
+        return release.followed_by([warehouse.write(DAILY_SALES, daily)])
 
     return start_publishing(
         bundle(items=sources["shop_order_items"], lines=self_contained),
@@ -177,6 +168,25 @@ def read_daily_sales(release: Release) -> DataFrame:
     )
 
 
-def _orders_near(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The orders in the id range that the items span, so that a batch skips older files."""
-    return orders.where(F.col("id").between(*extent(items, "order_id")))
+def _combined(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("sale_date", "nif").agg(
+        F.min("order_ref").alias("order_ref"), *sums("num_lines", "total_quantity", "cents")
+    )
+
+
+def _delivery_of(items: DataFrame, sources: Sources) -> Sources:
+    """The items with only the orders, customers and products that they refer to."""
+
+    def referred(table: str, referrers: DataFrame, column: str) -> DataFrame:
+        rows = sources[table]
+        return stage(with_keys(rows, referrers.select(column), rows.columns[0]), table)
+
+    orders, products = concurrently(
+        sources.spark,
+        partial(referred, "shop_orders", items, "order_id"),
+        partial(referred, "shop_products", items, "product_id"),
+    )
+    customers = referred("shop_customers", orders, "customer_nif")
+    return sources.using(
+        shop_order_items=items, shop_orders=orders, shop_products=products, shop_customers=customers
+    )

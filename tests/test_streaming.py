@@ -44,6 +44,10 @@ def run(spark, deliver, tmp_path):
     return catch_up
 
 
+def files_of(release):
+    return {path for name in release.tables for path in release.read(name).inputFiles()}
+
+
 def document(doc_seq, nif, day, name="Doc", street="Rua Nova 9", items=()):
     return (doc_seq, (nif, name, None, street, "Viseu", "3500-000"), items, 0.0, day, "recibo")
 
@@ -66,8 +70,9 @@ def test_an_item_waits_for_its_order_and_an_order_for_its_items(run):
     run(sales.start_order_lines, shop_orders=[(7, datetime(2020, 1, 1), ANA, 1)])
     last = run(sales.start_order_lines, shop_order_items=[(3, 1, 2, 7), (4, 1, 99, 7)])
     assert rows_of(last.read(sales.SALE_LINES), "line_ref", "total_amount") == [(1, 4.0), (3, 5.5)]
-    assert rows_of(last.read(sales.WAITING_ITEMS), "id") == [(2,)]
+    assert rows_of(sales.read_waiting_items(last), "id") == [(2,)]
     assert rows_of(last.read(REJECTED_LINES), "source_id", "reason") == [(4, "product")]
+    assert files_of(early) < files_of(last)
 
 
 def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
@@ -91,7 +96,7 @@ def test_one_run_takes_a_backlog_in_several_batches(spark, tidy, deliver, tmp_pa
     assert rows_of(sales.read_till_documents(release), "order_ref", "num_lines") == [(1, 3)]
 
 
-def test_a_late_till_line_revises_its_document_and_no_other_month(run):
+def test_a_late_till_line_revises_its_document_and_rewrites_nothing(run):
     first = run(
         sales.start_till_documents,
         till_rows=[till_row(5, LIMA, "A", day="2020-01-01"), till_row(6, LIMA, "A")],
@@ -102,8 +107,7 @@ def test_a_late_till_line_revises_its_document_and_no_other_month(run):
         (date(2020, 1, 1), LIMA, 2, 2, 4, 4.0),
         (date(2024, 4, 2), LIMA, 6, 1, 1, 1.0),
     ]
-    before, after = (set(r.read(sales.TILL_DOCUMENTS).inputFiles()) for r in (first, late))
-    assert ["sale_year=2024" in name for name in before & after] == [True]
+    assert files_of(first) < files_of(late)
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
@@ -126,7 +130,8 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles(
 
 
 def test_a_better_record_replaces_a_customer_under_the_same_id(run):
-    run(customers.start_customers, till_rows=[till_row(1, LIMA, "A"), till_row(2, ANA, "A")])
+    at_till = [till_row(1, LIMA, "A"), till_row(2, ANA, "A")]
+    first = run(customers.start_customers, till_rows=at_till)
     run(customers.start_customers, order_documents=[document(9, LIMA, None), document(8, 5, "")])
     last = run(
         customers.start_customers,
@@ -138,6 +143,7 @@ def test_a_better_record_replaces_a_customer_under_the_same_id(run):
         (3, LIMA, None, 2),
         (4, 5, "Doc", 2),
     ]
+    assert files_of(first) < files_of(last)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
@@ -153,9 +159,18 @@ def test_streamed_customers_end_as_the_records_that_win_a_full_load(spark, reque
 
 def test_a_late_document_moves_an_address_back_in_time(run):
     on_file = document(1, ANA, "2020-01-01", street="Rua A 1")
-    run(customers.start_new_addresses, order_documents=[on_file, document(2, ANA, "2024-05-05")])
+    early = [on_file, document(2, ANA, "2024-05-05")]
+    first = run(customers.start_new_addresses, order_documents=early)
     late = [document(3, ANA, "2021-01-01"), document(4, ANA, "2019-02-30")]
     release = run(customers.start_new_addresses, order_documents=late)
     assert rows_of(customers.read_new_addresses(release)) == [
         (2, ANA, "Rua Nova 9", "Viseu", "3500-000", date(2021, 1, 1), 2)
     ]
+    assert files_of(first) < files_of(release)
+
+
+def test_a_backfill_publishes_in_a_new_folder_only(spark, tidy_dir, tmp_path):
+    jobs.stream_till_documents(spark, tidy_dir, str(tmp_path))
+    assert sales.read_till_documents(Warehouse(spark, str(tmp_path)).current()).count() == 2
+    with pytest.raises(ValueError, match="not empty"):
+        jobs.stream_till_documents(spark, tidy_dir, str(tmp_path))
