@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fornada.functions.periods import GRAINS
 from fornada.mart.build import MART_TABLES, MartBuild, load_mart
+from fornada.mart.exports import load_exports
 from fornada.mart.gate import publish_if_clean
 from fornada.mart.incremental import GROWING_TABLES, load_increment
-from fornada.model import DateRange
+from fornada.mart.replay import replay_quarantine
+from fornada.model import REJECTED_LINES, DateRange
 from fornada.olap import navigation, pivot, reports
 from fornada.olap.cube import LEVEL_NAMES, Cube, require_levels
 from fornada.olap.publishing import dashboard_overview, refresh_dashboard
@@ -21,7 +23,8 @@ from fornada.plans.star import PublishedStar
 from fornada.registry import all_jobs
 from fornada.session import start_session
 from fornada.sources.catalog import Sources
-from fornada.sources.files import HeaderCsv, JsonLines
+from fornada.sources.files import HeaderCsv, JsonLines, TextLines
+from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Warehouse
 
 _REPORTS = {
@@ -33,7 +36,9 @@ _REPORTS = {
     "headlines": lambda cube, args: navigation.headline_figures(cube),
     "materials": lambda cube, args: navigation.roll_up_to_material(cube).orderBy("sort_no"),
     "locations": lambda cube, args: navigation.roll_up_to_location(cube),
-    "pivot": lambda cube, args: pivot.matrix(pivot.cells(cube, tuple(args.axes))).sort("row_dim"),
+    "rollup": lambda cube, args: navigation.roll_up_time(cube, [args.grain]).orderBy("sort_no"),
+    "members": lambda cube, args: _members(cube, args.levels),
+    "pivot": lambda cube, args: _pivot(cube, *args.axes),
 }
 
 
@@ -57,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    sources = Sources.in_folder(spark, args.data)
+    sources = Sources.in_folder(spark, args.data).reading_dates(args.date_format)
     if args.documents_json:
         sources = sources.using(order_documents=JsonLines(args.documents_json, args.unnumbered))
     if args.till_csv:
@@ -70,6 +75,28 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_mart(sources, args.mart, args.load_time).row_counts(MART_TABLES)
 
 
+def _load_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    sources = Sources.in_folder(spark, args.data).reading_dates(args.date_format)
+    if args.csv:
+        sources = sources.using(till_export_lines=TextLines(args.csv))
+    mart = load_exports(sources, args.mart, args.load_time)
+    return mart.row_counts([*GROWING_TABLES, REJECTED_LINES])
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    mart = replay_quarantine(spark, args.mart, args.date_format)
+    return mart.row_counts([*GROWING_TABLES, REJECTED_LINES])
+
+
+def _members(cube: Cube, levels: Sequence[str]) -> DataFrame:
+    return navigation.list_members(cube.star, levels).orderBy("level_name", "sort_no")
+
+
+def _pivot(cube: Cube, rows: str, columns: str) -> DataFrame:
+    lines = pivot.sheet_lines(pivot.strips(stage(pivot.cells(cube, (rows, columns)))))
+    return lines.orderBy("across", "down", "line_no")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     require_levels(*(level for level, _ in args.only))
     star = PublishedStar(Warehouse(spark, args.mart).current())
@@ -99,6 +126,14 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--save", help="new folder for all rows as Parquet, instead of printing")
     data = argparse.ArgumentParser(add_help=False, parents=[output])
     data.add_argument("--data", required=True, help="folder of <table>.parquet")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--mart", required=True, help="folder to publish in")
+    target.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        help="a format to accept besides yyyy-MM-dd, like 'dd/MM/yyyy[ HH:mm]'; may be repeated",
+    )
     view = argparse.ArgumentParser(add_help=False, parents=[output])
     view.add_argument("--mart", required=True, help="folder of a loaded mart")
     view.add_argument("--start", type=date.fromisoformat, help="first day")
@@ -108,8 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fornada", description="Sales data mart and OLAP.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    load = commands.add_parser("load", parents=[data], help="load the mart")
-    load.add_argument("--mart", required=True, help="folder to publish in")
+    load = commands.add_parser("load", parents=[data, target], help="load the mart")
     load.add_argument("--load-time", required=True, type=datetime.fromisoformat)
     load.add_argument("--documents-json", help="read order documents from JSON Lines")
     load.add_argument("--unnumbered", action="store_true", help="the JSON has no doc_seq")
@@ -120,10 +154,19 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--incremental", action="store_true", help="only add what is new")
     load.set_defaults(run=_load)
 
+    exports = commands.add_parser("load-exports", parents=[data, target], help="add till exports")
+    exports.add_argument("--load-time", required=True, type=datetime.fromisoformat)
+    exports.add_argument("--csv", help="read the exports from CSV files, each with its header")
+    exports.set_defaults(run=_load_exports)
+
+    replay = commands.add_parser("replay", parents=[output, target], help="retry the quarantine")
+    replay.set_defaults(run=_replay)
+
     report = commands.add_parser("report", parents=[view], help="query a loaded mart")
     report.add_argument("kind", choices=_REPORTS)
     report.add_argument("--grain", choices=GRAINS, default="month")
     report.add_argument("--axes", nargs=2, choices=LEVEL_NAMES, default=["store", "year"])
+    report.add_argument("--levels", nargs="+", choices=LEVEL_NAMES, default=navigation.SLICE_LEVELS)
     report.add_argument("--only", nargs=2, action="append", default=[], metavar=("LEVEL", "MEMBER"))
     report.set_defaults(run=_report)
 

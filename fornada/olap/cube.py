@@ -7,7 +7,10 @@ one row per key instead of one per line, and takes the heat out of a best-sellin
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from fornada import model
 from fornada.functions.money import sales_cents
 from fornada.functions.periods import GRAINS, period_label, period_start
 from fornada.model import ALL_TIME, STORE_IDS, DateRange
-from fornada.operators.frames import sums
+from fornada.operators.frames import all_of, any_of, sums
 from fornada.operators.joins import lookup
 from fornada.plans.star import Star
 
@@ -73,14 +76,15 @@ class Cube:
         if level == "year" and re.fullmatch("[1-9][0-9]{0,3}", str(member)):
             return replace(self, days=self.days & DateRange.calendar_year(int(member)))
         if level in ("store", "location"):
-            named = {key for (key,) in self._keys_of(LEVELS[level], member).collect()}
+            named = {key for key, _ in self._keys_of(level, [str(member)]).collect()}
             return replace(self, stores=tuple(store for store in self.stores if store in named))
         return replace(self, members=(*self.members, (level, str(member))))
 
     def facts(self) -> DataFrame:
         facts = self.star.sales(self.days, self.stores)
         for level, member in self.members:
-            facts = self._of_member(facts, level, member)
+            facts, tests = self._with_tests(facts, level, [member])
+            facts = facts.where(tests[member]).drop(level)
         return facts
 
     def totals(self, *levels: str) -> DataFrame:
@@ -105,28 +109,57 @@ class Cube:
             totals = totals.join(members, level.fact_key)
         return totals.drop(*keys)
 
-    def per_row(self, level: str, *more: Column) -> DataFrame:
-        """The rows of a level's dimension that have facts, with `cents`, `num_lines` and `more`."""
+    def per_row(self, level: str) -> DataFrame:
+        """The rows of a level's dimension that have facts, with `cents` and `num_lines`."""
         key = LEVELS[level].fact_key
-        totals = self.facts().groupBy(key).agg(*_measures(), *more)
+        totals = self.facts().groupBy(key).agg(*_measures())
         return totals.join(self._rows_of(LEVELS[level]), key)
 
     def _rows_of(self, level: Level) -> DataFrame:
         return self.star.dimension(level.table).withColumnRenamed(level.key, level.fact_key)
 
-    def _keys_of(self, level: Level, member: str) -> DataFrame:
-        return self._rows_of(level).where(level.member == member).select(level.fact_key)
+    def _keys_of(self, name: str, members: Sequence[str]) -> DataFrame:
+        level = LEVELS[name]
+        rows = self._rows_of(level).where(level.member.isin(list(members)))
+        return rows.select(level.fact_key, level.member.alias(name))
 
-    def _of_member(self, facts: DataFrame, name: str, member: str) -> DataFrame:
+    def _with_tests(
+        self, facts: DataFrame, name: str, members: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """The facts, and for each of one level's members the condition that a fact is of it."""
         if name in GRAINS:
-            return facts.where(period_label(F.col("sale_date"), name) == member)
-        level = LEVELS[name]
-        keys = self._keys_of(level, member)
+            return facts, {m: period_label(F.col("sale_date"), name) == m for m in members}
+        key, keys = LEVELS[name].fact_key, self._keys_of(name, members)
         listed = keys.take(MAX_LISTED_KEYS + 1)
         if len(listed) <= MAX_LISTED_KEYS:
-            return facts.where(F.col(level.fact_key).isin([key for (key,) in listed]))
-        line = ["order_ref", "line_ref"]
-        return lookup(facts, keys, [level.fact_key], spread_by=line, how="left_semi")
+            return facts, {m: F.col(key).isin([k for k, of in listed if of == m]) for m in members}
+        named = lookup(facts.drop(name), keys, [key], spread_by=["order_ref", "line_ref"])
+        return named, {member: F.col(name) == member for member in members}
+
+
+def facts_by_cube(cubes: Mapping[str, Cube], label: str) -> DataFrame:
+    """The facts of several cubes over one star, each with its cube's name as `label`.
+
+    The facts are read once, and so is each dimension that the cubes are narrowed by.
+    """
+    starts, ends = zip(*((cube.days.start, cube.days.end) for cube in cubes.values()))
+    days = DateRange(min(starts) if all(starts) else None, max(ends) if all(ends) else None)
+    stores = tuple(store for store in STORE_IDS if any(store in c.stores for c in cubes.values()))
+    widest = Cube(next(iter(cubes.values())).star, days, stores)
+
+    facts, tests = widest.facts(), {}
+    chosen = sorted({member for cube in cubes.values() for member in cube.members})
+    for level, members in groupby(chosen, itemgetter(0)):
+        facts, tests[level] = widest._with_tests(facts, level, [name for _, name in members])
+
+    def holds(cube: Cube) -> Column:
+        in_stores = F.col("store_id").isin(list(cube.stores))
+        of_members = (tests[level][member] for level, member in cube.members)
+        return all_of([in_stores, cube.days.holds(F.col("sale_date")), *of_members])
+
+    labels = F.array(*(F.when(holds(cube), name) for name, cube in cubes.items()))
+    wanted = facts.where(any_of(map(holds, cubes.values())))
+    return wanted.withColumn(label, F.explode(labels)).dropna(subset=label)
 
 
 def add_up(totals: DataFrame, *groups: Column | str) -> DataFrame:

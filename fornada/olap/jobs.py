@@ -20,16 +20,15 @@ from fornada.model import ALL_TIME, DateRange
 from fornada.olap import navigation, pivot, publishing, reports, summaries
 from fornada.olap.cube import Cube
 from fornada.olap.reports import DEFAULT_TOP_N
-from fornada.operators.frames import stack
 from fornada.plans.star import LiveStar
 from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release, Warehouse
 
-STANDARD_DICES = (
-    (("store", "Aroma da Sé"), ("product", "Pastel de Nata")),
-    (("store", "Doce Norte"), ("document_type", "Fatura Simplificada")),
-    (("product", "Pão d'Água"), ("document_type", "Recibo")),
-)
+STANDARD_DICES = {
+    "store_product": (("store", "Aroma da Sé"), ("product", "Pastel de Nata")),
+    "store_document_type": (("store", "Doce Norte"), ("document_type", "Fatura Simplificada")),
+    "product_document_type": (("product", "Pão d'Água"), ("document_type", "Recibo")),
+}
 STANDARD_RANGES = {
     "trailing_year": REPORT_RANGE,
     "open_start": DateRange(end=date(2021, 12, 31)),
@@ -91,9 +90,12 @@ def dashboard_refresh(
     days: DateRange = REPORT_RANGE,
     n: int = DEFAULT_TOP_N,
 ) -> DataFrame:
-    """Load the mart, store the five standard reports from it, and list their rows."""
+    """Store and list the five standard reports of the mart, loading it first if there is none."""
     reports.require_top_n(n)
-    mart_dir = str(_loaded_mart(spark, data_dir, out_dir).warehouse.root)
+    warehouse = Warehouse.at_or_scratch(spark, out_dir)
+    mart_dir = str(warehouse.root)
+    if model.SALES not in warehouse.current().tables:
+        _loaded_mart(spark, data_dir, mart_dir)
     return publishing.dashboard_overview(publishing.refresh_dashboard(spark, mart_dir, days, n))
 
 
@@ -134,14 +136,9 @@ def slice_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFram
     return navigation.monthly_sales_of(_cube(spark, data_dir), ("year", year))
 
 
-def dice(spark: SparkSession, data_dir: str, dices: tuple = STANDARD_DICES) -> DataFrame:
+def dice(spark: SparkSession, data_dir: str, dices: Mapping = STANDARD_DICES) -> DataFrame:
     """Show monthly sales for pairs of members, each pair on two different dimensions."""
-    cube = _cube(spark, data_dir)
-    series = {
-        "_".join(level for level, _ in members): navigation.monthly_sales_of(cube, *members)
-        for members in dices
-    }
-    return stack(series, "dice_name")
+    return navigation.monthly_sales_of_each(_cube(spark, data_dir), dices)
 
 
 def drill_down_time(spark: SparkSession, data_dir: str, days: DateRange = ALL_TIME) -> DataFrame:
@@ -194,26 +191,24 @@ def pivot_wide_any(
     columns: str = "month",
     days: DateRange = ALL_TIME,
 ) -> DataFrame:
-    """Export and return the sales matrix of any two levels, with a column per member found.
-
-    If the columns do not fit in one table, the matrix is exported in sheets, and the lines of
-    those sheets are returned.
-    """
+    """Export the zero-filled matrix of any two levels as CSV sheets, and return its strips."""
     cells = stage(pivot.cells(_cube(spark, data_dir, days), (rows, columns)), "cells")
-    warehouse, name = Warehouse.at_or_scratch(spark, out_dir), f"pivot_{rows}_{columns}"
-    members = pivot.column_names(cells)
-    if members is None:
-        return pivot.export_sheets(cells, warehouse, name).read(name)
-    wide = pivot.matrix(cells, members)
-    pivot.export_matrix(wide, warehouse, name)
-    return wide
+    strips = stage(pivot.strips(cells), "strips")
+    warehouse = Warehouse.at_or_scratch(spark, out_dir)
+    pivot.export_sheets(pivot.sheet_lines(strips), warehouse, f"pivot_{rows}_{columns}")
+    return strips
 
 
-def pivot_wide_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the matrix of years by all product names as CSV sheets, and return their lines."""
-    cells = stage(pivot.cells(_cube(spark, data_dir), ("year", "product")), "cells")
-    warehouse, name = Warehouse.at_or_scratch(spark, out_dir), "pivot_year_product"
-    return pivot.export_sheets(cells, warehouse, name).read(name)
+def pivot_wide_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows: str = "year",
+    columns: str = "product",
+    days: DateRange = ALL_TIME,
+) -> DataFrame:
+    """Export a matrix as CSV sheets, by default years by products, and return their lines."""
+    return pivot.sheet_lines(pivot_wide_any(spark, data_dir, out_dir, rows, columns, days))
 
 
 def sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

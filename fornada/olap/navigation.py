@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada import model
-from fornada.functions.money import euros, whole_cents
+from fornada.functions.money import euros, sales_cents, whole_cents
 from fornada.functions.periods import GRAINS, period_label, period_start
 from fornada.model import ALL_TIME, DateRange
-from fornada.olap.cube import LEVELS, Cube, add_up, require_levels
+from fornada.olap.cube import LEVELS, Cube, add_up, facts_by_cube, require_levels
 from fornada.olap.reports import by_period, ranked, total_sales
 from fornada.operators.frames import stack
 from fornada.operators.numbering import number_rows, number_within, place_among_few
 from fornada.plans.star import Star
+from fornada.storage.scratch import stage
+
+Member = tuple[str, str | int]
 
 SLICE_LEVELS = ("store", "product", "customer", "document_type", "year")
 ROLL_UP_GRAINS = ("day", "month", "year")
@@ -40,12 +43,22 @@ def list_members(star: Star, levels: Sequence[str] = SLICE_LEVELS) -> DataFrame:
     return number_within(distinct, ["level_name"], ["start", "member"], "sort_no").drop("start")
 
 
-def monthly_sales_of(cube: Cube, *members: tuple[str, str | int]) -> DataFrame:
+def monthly_sales_of(cube: Cube, *members: Member) -> DataFrame:
     """Monthly sales of one (level, member), a slice, or of several on different levels, a dice."""
-    require_levels(*(level for level, _ in members))
-    for level, member in members:
-        cube = cube.keep(level, member)
-    return by_period(cube, "month").select("sort_no", "period", "total_sales")
+    return by_period(_narrowed(cube, members), "month").select("sort_no", "period", "total_sales")
+
+
+def monthly_sales_of_each(cube: Cube, dices: Mapping[str, Sequence[Member]]) -> DataFrame:
+    """`monthly_sales_of` several named dices, from one pass over the facts."""
+    cubes = {name: _narrowed(cube, members) for name, members in dices.items()}
+    month = period_start(F.col("sale_date"), "month").alias("month")
+    totals = facts_by_cube(cubes, "dice_name").groupBy("dice_name", month).agg(sales_cents())
+    return totals.select(
+        "dice_name",
+        place_among_few("month", within=["dice_name"]).alias("sort_no"),
+        period_label(F.col("month"), "month").alias("period"),
+        total_sales(),
+    )
 
 
 def drill_down(cube: Cube, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -115,24 +128,27 @@ def roll_up_to_location(cube: Cube) -> DataFrame:
 
 
 def date_id_ranges(star: Star, ranges: Mapping[str, DateRange]) -> DataFrame:
-    """For each named range, its lowest and highest date id, or nulls, and its number of facts.
+    """For each named range, its lowest and highest date id, or nulls, and the facts between them.
 
-    A full load numbers days in calendar order, so tools may filter facts between these two ids.
+    A full load numbers days in calendar order, so tools may filter facts between these two ids. An
+    increment that brings a late day breaks that order, and such a mart raises ValueError.
     """
     lines = star.sales().groupBy("sale_date").count()
-    days = star.dimension(model.DATES).join(lines, "sale_date", "left")
-
-    def figures(name: str, chosen: DateRange) -> Column:
-        inside = chosen.holds(F.col("sale_date"))
-        return F.struct(
-            F.lit(name).alias("range_name"),
-            F.min(F.when(inside, F.col("id"))).alias("min_date_id"),
-            F.max(F.when(inside, F.col("id"))).alias("max_date_id"),
-            F.coalesce(F.sum(F.when(inside, F.col("count"))), F.lit(0)).alias("num_lines"),
-        )
+    days = stage(star.dimension(model.DATES).join(lines, "sale_date", "left"), "days")
+    falls = F.col("id") > F.lead("id").over(Window.orderBy("sale_date"))
+    if late := days.withColumn("falls", falls).where("falls").first():
+        raise ValueError(f"date ids are out of order at {late['sale_date']}; filter by sale_date")
 
-    summary = days.agg(F.array(*(figures(*named) for named in ranges.items())).alias("ranges"))
-    return summary.select(F.inline("ranges"))
+    def inside(name: str, chosen: DateRange) -> Column:
+        own_id = F.when(chosen.holds(F.col("sale_date")), F.col("id"))
+        return F.struct(F.lit(name).alias("range_name"), own_id.alias("inside"))
+
+    each = Window.partitionBy("range_name")
+    bounds = {"min_date_id": F.min("inside").over(each), "max_date_id": F.max("inside").over(each)}
+    tried = days.select("id", "count", F.inline(F.array(*(inside(*r) for r in ranges.items()))))
+    selected = F.when(F.col("id").between(*map(F.col, bounds)), F.col("count"))
+    by_range = tried.withColumns(bounds).groupBy("range_name", *bounds)
+    return by_range.agg(F.zeroifnull(F.sum(selected)).alias("num_lines"))
 
 
 def known_or_all_time(star: Star, days: DateRange) -> DateRange:
@@ -141,6 +157,13 @@ def known_or_all_time(star: Star, days: DateRange) -> DateRange:
     return ALL_TIME if known.isEmpty() else days
 
 
+def _narrowed(cube: Cube, members: Sequence[Member]) -> Cube:
+    require_levels(*(level for level, _ in members))
+    for level, member in members:
+        cube = cube.keep(level, member)
+    return cube
+
+
 def _periods(cube: Cube, grains: Sequence[str]) -> DataFrame:
     """Totals per `level_name`, period `start` and `period` label, added up from daily totals."""
     require_levels(*grains)

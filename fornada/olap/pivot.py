@@ -1,8 +1,7 @@
-"""Cross-tabulating sales by two levels: as cells, as a matrix, and as CSV."""
+"""Cross-tabulating sales by two levels: as cells, as a matrix, and as CSV sheets."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +11,14 @@ from fornada.functions.money import two_decimals
 from fornada.functions.periods import GRAINS, period_label
 from fornada.olap.cube import Cube, require_levels
 from fornada.olap.reports import total_sales
-from fornada.operators.frames import union_all
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
+from fornada.storage.scratch import stage
 from fornada.storage.warehouse import Release, Warehouse
 
 PIVOT_LEVELS = ("store", "product", "document_type", "month", "year")
 ROW_HEADER = "Linha"
-MAX_COLUMNS = 1_000
+SHEET_COLUMNS = 1_000
 SHEET_ROWS = 20_000
 
 
@@ -51,23 +50,11 @@ def cells(cube: Cube, *pairs: tuple[str, str]) -> DataFrame:
     return summed.select(F.inline(F.array(*placements)), total_sales()).dropna(subset="row_level")
 
 
-def column_names(pair_cells: DataFrame) -> list[str] | None:
-    """The `col_dim` members in text order, or None if they cannot be the columns of one table.
+def matrix(pair_cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The cells of one pair as `row_dim` and a column per given member, with 0 where nothing sold.
 
-    That is so beyond `MAX_COLUMNS`, and for names that Spark cannot tell apart.
+    This is for a known list of members, such as the stores. For those in the data, see `strips`.
     """
-    found = pair_cells.select("col_dim").distinct().take(MAX_COLUMNS + 1)
-    members = sorted(member for (member,) in found)
-    names = [name.lower() for name in ("", "row_dim", ROW_HEADER, *members)]
-    return members if len(members) <= MAX_COLUMNS and len(set(names)) == len(names) else None
-
-
-def matrix(pair_cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The cells of one pair as `row_dim` and a column per member, with 0 where nothing sold."""
-    if columns is None and (columns := column_names(pair_cells)) is None:
-        raise ValueError("these members do not fit in one table; swap the levels or export sheets")
-    if not columns:
-        return pair_cells.select("row_dim").distinct()
     # Members may hold dots or backticks, so the columns go by position until the end.
     position = F.array_position(F.lit(list(columns)), F.col("col_dim"))
     placed = pair_cells.withColumn("position", position).groupBy("row_dim")
@@ -76,59 +63,84 @@ def matrix(pair_cells: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def export_matrix(wide: DataFrame, warehouse: Warehouse, name: str) -> None:
-    """Publish a matrix as CSV files, each with a header and the row label first."""
-    warehouse.replace(name, wide.toDF(ROW_HEADER, *wide.columns[1:]), "csv")
+    """Publish a `matrix` as CSV files in row order, each with a header and the row label first."""
+    members = wide.columns[1:]
+    positions = [f"_{position}" for position in range(len(members))]
+    in_order = wide.toDF(ROW_HEADER, *positions).orderBy(ROW_HEADER)
+    printed = in_order.select(ROW_HEADER, *(two_decimals(F.col(name)) for name in positions))
+    warehouse.replace(name, printed.toDF(ROW_HEADER, *members), "csv")
 
 
-def export_sheets(
-    pair_cells: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    width: int = MAX_COLUMNS,
-    height: int = SHEET_ROWS,
-) -> Release:
-    """Publish a matrix of any size as CSV sheets of `width` columns and about `height` rows.
+def strips(pair_cells: DataFrame, width: int = SHEET_COLUMNS) -> DataFrame:
+    """The zero-filled matrix of one pair, with any number of rows and columns and any names.
 
-    Each sheet is one file with a header, in a folder `across=<n>/down=<n>`. `pair_cells` is read
-    several times, so it should be stored.
+    Rows and columns are in text order. Each row, `row_no` from 1 and `row_dim`, is cut into strips
+    of `width` columns, numbered `across` from 0. A strip lists its `col_dims` and, in the same
+    order, their `total_sales`. `pair_cells` is read several times, so it should be stored.
     """
     columns = number_rows(pair_cells.select("col_dim").distinct(), ["col_dim"], "position", 0)
-    columns = columns.withColumn("across", F.floor(F.col("position") / width))
-    rows = pair_cells.select("row_dim").distinct()
-    num_columns, sheets_down = columns.count(), math.ceil(rows.count() / height)
-
-    names = F.sort_array(F.collect_list(F.struct("position", _quoted("col_dim").alias("text"))))
-    header = F.concat_ws(",", F.lit(ROW_HEADER), names["text"]).alias("line")
-    headers = columns.groupBy("across").agg(header).withColumn("down", _each_below(sheets_down))
+    columns = columns.withColumns(
+        {
+            "across": F.floor(F.col("position") / width),
+            "position": (F.col("position") % width).cast("int"),
+        }
+    )
+    names = F.sort_array(F.collect_list(F.struct("position", "col_dim")))["col_dim"]
+    headers = stage(columns.groupBy("across").agg(names.alias("col_dims")), "headers")
 
     placed = lookup(pair_cells, columns, ["col_dim"], spread_by=["row_dim"], how="inner")
-    amounts = F.collect_list(F.struct("position", two_decimals(F.col("total_sales"))))
-    sold = placed.groupBy("across", "row_dim").agg(F.map_from_entries(amounts).alias("amounts"))
-    first = F.col("across") * width
-    positions = F.sequence(first, F.least(first + width, F.lit(num_columns)) - 1)
-    values = F.transform(positions, lambda at: F.coalesce(F.col("amounts")[at], F.lit("0.00")))
-    strips = rows.withColumn("across", _each_below(math.ceil(num_columns / width)))
-    body = strips.join(sold, ["across", "row_dim"], "left").select(
-        "across",
-        F.pmod(F.xxhash64("row_dim"), F.lit(sheets_down)).alias("down"),
-        "row_dim",
-        F.concat_ws(",", _quoted("row_dim"), values).alias("line"),
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "total_sales")))
+    sold = placed.groupBy("across", "row_dim").agg(in_order.alias("sold"))
+    rows = number_rows(pair_cells.select("row_dim").distinct(), ["row_dim"], "row_no")
+    last = F.lit(max(headers.count() - 1, 0)).cast("bigint")
+    grid = rows.withColumn("across", F.explode(F.sequence(F.lit(0), last)))
+    filled = grid.join(sold, ["across", "row_dim"], "left")
+    named = lookup(filled, headers, ["across"], spread_by=["row_no"], sample_from=grid)
+    amounts = _with_zeros(F.coalesce("sold", F.array()), F.size("col_dims"))
+    return named.select("row_no", "row_dim", "across", "col_dims", amounts.alias("total_sales"))
+
+
+def sheet_lines(matrix_strips: DataFrame, height: int = SHEET_ROWS) -> DataFrame:
+    """`strips` as CSV lines of sheets (`across`, `down`) of `height` rows under a header."""
+    skipped = F.col("row_no") - 1
+    line_no = skipped % height + 1
+
+    def line(number: Column, label: Column, fields: Column) -> Column:
+        return F.struct(number.alias("line_no"), F.concat_ws(",", label, fields).alias("line"))
 
+    def printed(amount: Column) -> Column:
+        return F.when(amount == 0, "0.00").otherwise(two_decimals(amount))
+
+    body = line(line_no, _quoted(F.col("row_dim")), F.transform("total_sales", printed))
+    header = line(line_no - 1, F.lit(ROW_HEADER), F.transform("col_dims", _quoted))
+    lines = F.when(line_no == 1, F.array(header, body)).otherwise(F.array(body))
+    return matrix_strips.select("across", F.floor(skipped / height).alias("down"), F.inline(lines))
+
+
+def export_sheets(lines: DataFrame, warehouse: Warehouse, name: str) -> Release:
+    """Publish `sheet_lines` with each sheet as one file, in a folder `across=<n>/down=<n>`."""
     sheet = ["across", "down"]
-    # A header has no row_dim, so it sorts first.
-    text = union_all([headers, body]).repartition(*sheet).sortWithinPartitions(*sheet, "row_dim")
+    text = lines.repartition(*sheet).sortWithinPartitions(*sheet, "line_no")
     table = warehouse.write(name, text.select(*sheet, "line"), sheet, "text")
     return warehouse.current().followed_by([table]).publish()
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0)).cast("bigint")))
+def _with_zeros(sold: Column, width: Column) -> Column:
+    """Walk the sorted (position, total_sales) once, putting a zero in each gap."""
+
+    def zeros_before(position: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get(sold, index - 1)["position"], F.lit(-1))
+        return F.array_repeat(F.lit(0.0), position - previous - 1)
+
+    def run(cell: Column, index: Column) -> Column:
+        return F.array_append(zeros_before(cell["position"], index), cell["total_sales"])
+
+    return F.concat(F.flatten(F.transform(sold, run)), zeros_before(width, F.size(sold)))
 
 
 def _label(level: str) -> Column:
     return period_label(F.col(level), level) if level in GRAINS else F.col(level)
 
 
-def _quoted(column: str) -> Column:
-    return F.concat(F.lit('"'), F.replace(column, F.lit('"'), F.lit('""')), F.lit('"'))
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

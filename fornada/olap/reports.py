@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fornada.functions.money import euros, whole_cents
+from fornada.functions.money import euros, sales_cents, whole_cents
 from fornada.functions.periods import period_label
 from fornada.functions.text import mask_email
+from fornada.model import PRODUCTS
 from fornada.olap.cube import Cube, add_up
 from fornada.operators.numbering import place_among_few
 
@@ -49,12 +50,17 @@ def by_document_type(cube: Cube) -> DataFrame:
 def best_products(cube: Cube, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The `n` best-selling SKUs. `avg_price` is the mean over lines, whatever their quantities."""
     require_top_n(n)
-    products = cube.per_row(
-        "product", F.sum("quantity").alias("total_quantity"), F.avg("unit_price").alias("avg_price")
+    totals = cube.facts().groupBy("sku").agg(
+        sales_cents(),
+        F.sum("quantity").alias("total_quantity"),
+        F.avg("unit_price").alias("avg_price"),
     )
     order = [total_sales().desc(), "sku"]
+    # The winners are found first, so that only their product records need to be read.
+    best = totals.orderBy(*order).limit(n).toArrow()
+    products = cube.star.dimension(PRODUCTS).where(F.col("sku").isin(best["sku"].to_pylist()))
     return ranked(
-        products.orderBy(*order).limit(n),
+        products.join(F.broadcast(totals.sparkSession.createDataFrame(best)), "sku"),
         order,
         "name",
         "sku",

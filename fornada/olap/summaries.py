@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ ALL_MEMBERS = 0
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# A count is off by at most about 2 in 10,000 of the store's lines.
-_TRACKED_PRODUCTS = 10_000
+# Counters for each product that could qualify. A count is then off by at most 5% of the threshold.
+_COUNTERS_PER_PRODUCT = 45
+_MOST_COUNTERS = 1_000_000
 _MERGE_GROUPS = 256
 
 
@@ -93,12 +96,15 @@ def frequent_products(facts: DataFrame, min_share: float = 0.0045) -> DataFrame:
     Each task shuffles one frequent-items sketch per store instead of a row per SKU. Sketches are
     merged in two steps, so that no task receives one from every other.
     """
+    counters = math.ceil(_COUNTERS_PER_PRODUCT / min_share)
+    if counters > _MOST_COUNTERS:
+        raise ValueError(f"Spark's sketches cannot resolve a share of {min_share}; count exactly")
     partial = facts.groupBy("store_id", F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(sku, {_TRACKED_PRODUCTS})").alias("sketch"),
+        F.expr(f"approx_top_k_accumulate(sku, {counters})").alias("sketch"),
         F.count("*").alias("lines"),
     )
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})"
-    most = min(int(2 / min_share), _TRACKED_PRODUCTS)
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    most = math.ceil(2 / min_share)
     stores = partial.groupBy("store_id").agg(
         F.expr(f"approx_top_k_estimate({merged}, {most})").alias("top"),
         F.sum("lines").alias("store_lines"),

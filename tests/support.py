@@ -47,9 +47,9 @@ def plan_of(result: DataFrame, mode: str = "extended") -> str:
 
 
 def csv_rows(folder: str | Path) -> list[dict[str, str]]:
-    """The records of all CSV files in a folder, read by the standard library."""
+    """The records of all CSV files below a folder, read by the standard library."""
     records = []
-    for path in sorted(Path(folder).glob("part-*")):
+    for path in sorted(Path(folder).rglob("part-*")):
         with path.open(newline="", encoding="utf-8") as file:
             records += csv.DictReader(file, strict=True)
     return records

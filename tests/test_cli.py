@@ -19,6 +19,19 @@ def test_a_diced_report_from_a_loaded_mart(tidy_mart, capsys):
     assert "04/2024|8.0" in printed and "2023" not in printed
 
 
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (["members", "--levels", "product"], "|product|Tarte|3|"),
+        (["rollup", "--grain", "year"], "|year|2|2024|46.0|57.5|"),
+        (["pivot", "--axes", "year", "product"], '"2024",17.00,13.00,16.00'),
+    ],
+)
+def test_members_totals_and_pivots_of_a_loaded_mart(tidy_mart, capsys, report, expected):
+    assert main(["report", *report, "--mart", str(tidy_mart.warehouse.root)]) == 0
+    assert expected in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_refused_strict_load_fails_the_command(spark, awkward_dir, tmp_path):
     places = ["--data", awkward_dir, "--mart", str(tmp_path)]
     assert main(["load", *places, "--load-time", "2025-06-01", "--strict"]) == 1

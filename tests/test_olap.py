@@ -114,7 +114,7 @@ def test_all_twenty_pivots_add_up_and_mirror_each_other(cube):
 
 
 def test_a_matrix_fills_empty_cells(cube):
-    wide = pivot.matrix(pivot.cells(cube, ("store", "year")))
+    wide = pivot.matrix(pivot.cells(cube, ("store", "year")), ["2023", "2024"])
     assert wide.columns == ["row_dim", "2023", "2024"]
     assert rows_of(wide) == [
         ("Aroma da Sé", 0.0, 21.0),
@@ -123,29 +123,38 @@ def test_a_matrix_fills_empty_cells(cube):
     ]
 
 
-def test_a_matrix_too_wide_for_a_table_is_exported_in_sheets(spark, tmp_path):
-    names = ['a "b", c', "A.b", "a.b", " ", "two\nlines", *map(str, range(1_000))]
-    cells = [("x", name, 1.5) for name in names] + [("", "7", -2.0)]
+def test_a_matrix_of_any_width_and_names_is_exported_in_sheets(spark, as_if_large, tmp_path):
+    names = ['a "b", c', "A.b", "a.b", "", " ", "two\nlines", *map(str, range(1_000))]
+    cells = [("x", name, 1.5) for name in names] + [("", "7", -2.0), ("", "9", 3.0)]
     table = frame(spark, "row_dim string, col_dim string, total_sales double", cells)
-    with pytest.raises(ValueError, match="sheets"):
-        pivot.matrix(table)
+    expected = {("", name): 0.0 for name in names} | {cell[:2]: cell[2] for cell in cells}
+    strips = pivot.strips(table, width=400)
+    assert cells_of_strips(strips) == expected
 
-    release = pivot.export_sheets(table, Warehouse(spark, str(tmp_path)), "wide", 400, height=1)
+    lines = pivot.sheet_lines(strips, height=1)
+    release = pivot.export_sheets(lines, Warehouse(spark, str(tmp_path)), "wide")
     sheets = sorted(Path(release.paths("wide")[0]).glob("across=*/down=*"))
     assert len(sheets) == 6
-    assert read_cells(row for sheet in sheets for row in csv_rows(sheet)) == {
-        **{("", name): 0.0 for name in names},
-        **{(row, column): total for row, column, total in cells},
-    }
+    assert read_cells(row for sheet in sheets for row in csv_rows(sheet)) == expected
 
 
-def test_awkward_names_survive_as_columns(spark, tmp_path):
-    cells = [("x", name, 1.5) for name in (" ", "a.b`c", 'b "c", d')]
+def test_a_matrix_is_exported_in_row_order_with_two_decimals(spark, as_if_large, tmp_path):
+    names = (" ", "a.b`c", 'b "c", d')
+    cells = [(row, name, 12_345_678.9) for row in "zebra" for name in names]
     table = frame(spark, "row_dim string, col_dim string, total_sales double", cells)
     warehouse = Warehouse(spark, str(tmp_path))
-    pivot.export_matrix(pivot.matrix(table), warehouse, "wide")
-    exported = read_cells(csv_rows(*warehouse.current().paths("wide")))
-    assert exported == {(row, column): total for row, column, total in cells}
+    pivot.export_matrix(pivot.matrix(table, names), warehouse, "wide")
+    assert csv_rows(*warehouse.current().paths("wide")) == [
+        {pivot.ROW_HEADER: row, **dict.fromkeys(names, "12345678.90")} for row in sorted("zebra")
+    ]
+
+
+def cells_of_strips(strips):
+    return {
+        (strip["row_dim"], column): total
+        for strip in strips.collect()
+        for column, total in zip(strip["col_dims"], strip["total_sales"], strict=True)
+    }
 
 
 def read_cells(records):
@@ -171,14 +180,17 @@ def test_exported_matrices_hold_exactly_the_long_pivot(spark, awkward_dir, tmp_p
     }
     expected = {(row, column): 0.0 for row, _ in sold for _, column in sold} | sold
     assert read_cells(csv_rows(folder)) == expected
-    assert sorted(value for row in wide.collect() for value in row[1:]) == sorted(expected.values())
+    if job is jobs.pivot_wide_any:
+        assert cells_of_strips(wide) == expected
+    else:
+        assert sorted(v for row in wide.collect() for v in row[1:]) == sorted(expected.values())
 
 
 def test_the_sheets_of_all_products(spark, tidy_dir):
     assert rows_of(jobs.pivot_wide_sheets(spark, tidy_dir)) == [
-        (0, 0, '"2023",5.50,6.00,0.00'),
-        (0, 0, '"2024",17.00,13.00,16.00'),
-        (0, 0, 'Linha,"Bolo","Pão","Tarte"'),
+        (0, 0, 0, 'Linha,"Bolo","Pão","Tarte"'),
+        (0, 0, 1, '"2023",5.50,6.00,0.00'),
+        (0, 0, 2, '"2024",17.00,13.00,16.00'),
     ]
 
 
@@ -189,3 +201,26 @@ def test_a_dashboard_refresh_replaces_the_last_and_stores_no_email(spark, own_ma
     assert "full_email" not in first.read("top_customers").columns
     publishing.refresh_dashboard(spark, mart_dir, DateRange.calendar_year(2030))
     assert publishing.dashboard_overview(first.warehouse.current()).isEmpty()
+
+
+def test_the_dashboard_job_reads_a_mart_that_is_already_loaded(spark, own_mart):
+    mart_dir = str(own_mart.warehouse.root)
+    assert not jobs.dashboard_refresh(spark, "/no/sources", mart_dir, ALL_TIME).isEmpty()
+    assert own_mart.warehouse.current() == own_mart
+
+
+@pytest.mark.parametrize("listed_keys", [0, 1_000])
+def test_several_dices_at_once(cube, monkeypatch, listed_keys):
+    monkeypatch.setattr(cube_module, "MAX_LISTED_KEYS", listed_keys)
+    dices = {
+        "bread": [("product", "Pão"), ("year", 2024)],
+        "cake": [("product", "Bolo"), ("store", "Doce Norte")],
+        "april": [("month", "04/2024"), ("document_type", "Recibo")],
+    }
+    assert rows_of(navigation.monthly_sales_of_each(cube, dices)) == [
+        ("april", 1, "04/2024", 14.0),
+        ("bread", 1, "01/2024", 5.0),
+        ("bread", 2, "04/2024", 8.0),
+        ("cake", 1, "12/2023", 5.5),
+        ("cake", 2, "01/2024", 11.0),
+    ]

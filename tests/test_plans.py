@@ -9,6 +9,7 @@ from fornada.model import DateRange
 from fornada.olap import jobs as olap
 from fornada.olap import reports
 from fornada.olap.cube import Cube
+from fornada.operators.joins import with_keys
 from fornada.plans.dimensions import sale_days
 from fornada.plans.star import PublishedStar
 from tests.support import plan_of
@@ -49,7 +50,22 @@ def test_date_texts_are_parsed_after_they_are_made_distinct(tidy):
     assert "RLIKE" not in str(re.findall("DataFilters: .*", plan_of(sale_days(tidy), "simple")))
 
 
+def test_all_dices_come_from_one_pass_over_the_facts(spark, as_if_large, tidy_dir):
+    scanned = details(olap.dice(spark, tidy_dir), "Location")
+    assert len(scanned) == len(set(scanned)) and "shop_order_items" in str(scanned)
+
+
+def test_only_the_records_of_the_best_products_are_read(spark, as_if_large, tidy_dir):
+    report = olap.top_products(spark, tidy_dir, DateRange())
+    assert "In(sku, [AAA111," in str(details(report, "PushedFilters"))
+
+
+def test_a_stored_table_is_not_shuffled_to_find_the_keys_of_a_small_batch(spark, tidy):
+    found = with_keys(tidy["shop_orders"], spark.range(2), "id")
+    assert "hashpartitioning" not in plan_of(found, "simple") and found.count() == 1
+
+
 def test_top_lists_are_trimmed_inside_each_task(spark, tidy_dir):
-    assert "TakeOrderedAndProject" in plan_of(olap.top_products(spark, tidy_dir), "simple")
+    assert "TakeOrderedAndProject" in plan_of(olap.top_customers(spark, tidy_dir), "simple")
     plan = plan_of(learning.recommend_products(spark, tidy_dir), "simple")
     assert re.search("WindowGroupLimit .* Partial", plan)
