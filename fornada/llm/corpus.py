@@ -106,8 +106,3 @@ def per_text(compute: Callable[..., Sequence], schema: str) -> Callable[..., Col
         return pa.concat_arrays([on_slice(*piece) for piece in slices(*columns)])
 
     return F.arrow_udf(on_batch, struct)
-
-
-def unpacked_values(parcels: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
-    """The numbers in a binary column, end to end."""
-    return np.frombuffer(b"".join(parcels.to_pylist()), dtype)

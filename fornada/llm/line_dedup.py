@@ -192,7 +192,8 @@ def _band_marks(similarity: LineSimilarity, texts: list[bytes]) -> Marks:
                 numbers.append(number)
                 lines.append(line)
     keys = similarity.band_keys(_decoded(lines)).ravel()
-    return np.repeat(owner, similarity.bands), keys, np.repeat(numbers, similarity.bands)
+    owner, numbers = np.repeat(np.array([owner, numbers], np.int64), similarity.bands, axis=1)
+    return owner, keys, numbers
 
 
 def _decoded(lines: list[bytes]) -> list[str]:

@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fornada.llm.corpus import row_key, slices, text_bytes, unpacked_values
+from fornada.llm.corpus import row_key, slices, text_bytes
+from fornada.llm.parcels import Records, exchange
 from fornada.llm.words import has_twin
 
 # For each mark: the index of its text, its uint64 fingerprint, and an int to hand back.
@@ -24,7 +24,7 @@ Marks = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A bucket is what one task holds in memory. Within it, 32 bits tell fingerprints apart.
 _MARKS_PER_BUCKET = 1 << 21
 _LEAST_BUCKETS = 128
-_PARCELS = "bucket bigint, settled boolean, tags binary, keys binary, notes binary"
+_LAYOUT = {"tag": "uint32", "row_key": "int64", "note": "int32", "settled": "bool"}
 
 
 def repeated_marks(
@@ -39,54 +39,31 @@ def repeated_marks(
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(_LEAST_BUCKETS, math.ceil(corpus_bytes / bytes_per_mark / _MARKS_PER_BUCKET))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
         for batch in batches:
             for some, keys in slices(*batch.columns):
                 owner, fingerprints, notes = marks_of(some)
-                if len(owner):
-                    yield _parcels(fingerprints, keys.to_numpy()[owner], notes, buckets)
-
-    parcels = texts.mapInArrow(deal, _PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(_repeated, "row_key bigint, note int")
-
-
-def _parcels(
-    fingerprints: np.ndarray, keys: np.ndarray, notes: np.ndarray, buckets: int
-) -> pa.RecordBatch:
-    """Pack marks by bucket.
-
-    Two marks are enough to show their bucket that a fingerprint repeats. Further ones are settled
-    here and pass through an arbitrary bucket, so a hot fingerprint does not swell its own.
-    """
-    addresses = ((fingerprints >> 32) * np.uint64(buckets) >> 32 << 32) | fingerprints & 0xFFFFFFFF
-    order = np.argsort(addresses)
-    ordered = addresses[order]
-    parcel = (addresses >> 32).astype(np.min_scalar_type(buckets))
-    parcel[order[2:][ordered[2:] == ordered[:-2]]] = buckets
-
-    # A stable order keeps each text's marks together, and runs of equal keys compress well.
-    order = np.argsort(parcel, kind="stable")
-    tags, notes = fingerprints.astype(np.uint32), notes.astype(np.int32)
-    rows = []
-    for chosen in np.split(order, np.flatnonzero(np.diff(parcel[order])) + 1):
-        bucket = int(parcel[chosen[0]])
-        settled = bucket == buckets
-        rows.append(
-            {
-                "bucket": int(keys[0]) % buckets if settled else bucket,
-                "settled": settled,
-                "tags": b"" if settled else tags[chosen].tobytes(),
-                "keys": keys[chosen].tobytes(),
-                "notes": notes[chosen].tobytes(),
-            }
-        )
-    return pa.RecordBatch.from_pylist(rows)
-
-
-def _repeated(parcels: pa.Table) -> pa.Table:
-    keys = unpacked_values(parcels["keys"], np.int64)
-    notes = unpacked_values(parcels["notes"], np.int32)
-    sizes = pc.binary_length(parcels["keys"]).to_numpy() // keys.itemsize
-    repeated = np.repeat(parcels["settled"].to_numpy(), sizes)
-    repeated[~repeated] = has_twin(unpacked_values(parcels["tags"], np.uint32))
-    return pa.table({"row_key": keys[repeated], "note": notes[repeated]})
+                bucket = (fingerprints >> 32) * np.uint64(buckets) >> 32
+                # Two marks show their bucket that a fingerprint repeats. Further ones are settled
+                # here and pass through any bucket, so a hot fingerprint does not swell its own.
+                settled = _beyond_second(fingerprints)
+                bucket[settled] = keys[0].as_py() % buckets
+                columns = (fingerprints, keys.to_numpy()[owner], notes, settled)
+                yield bucket, dict(zip(_LAYOUT, columns))
+
+    return exchange(texts, deal, _LAYOUT, buckets, _repeated, "row_key bigint, note int")
+
+
+def _beyond_second(values: np.ndarray) -> np.ndarray:
+    """True for all but two of the occurrences of each value."""
+    order = np.argsort(values)
+    ordered = values[order]
+    further = np.zeros(len(values), bool)
+    further[order[2:]] = ordered[2:] == ordered[:-2]
+    return further
+
+
+def _repeated(marks: Records) -> Records:
+    repeated = marks["settled"].copy()
+    repeated[~repeated] = has_twin(marks["tag"][~repeated])
+    return {name: marks[name][repeated] for name in ("row_key", "note")}

@@ -24,24 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fornada.llm.corpus import (
-    beside,
-    per_text,
-    row_name,
-    slices,
-    text_bytes,
-    unpack,
-    unpacked_values,
-    work_out,
-)
+from fornada.llm.corpus import beside, per_text, row_name, slices, text_bytes, unpack, work_out
 from fornada.llm.marks import Marks, repeated_marks
+from fornada.llm.parcels import Records, exchange
 from fornada.llm.words import Words, bounds, chain, merge_windows, over_windows, owners, ranges
 from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
 _LEAST_GROUPS = 128
 _PASSAGES = "digest binary, starts array<int>, counts array<int>, words binary"
-_PARCELS = "group bigint, paths binary, texts binary, positions binary, repeated binary"
+_LEAF = {"text_no": "int64", "position": "int32", "repeated": "bool"}
 _CUT = "text binary, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>"
 
 
@@ -102,12 +94,11 @@ def _deep_leaves(texts: DataFrame, width: int, capacity: int) -> DataFrame:
     groups = max(_LEAST_GROUPS, math.ceil(2 * suffixes / capacity))
     crowded = _crowded_prefixes(texts, width, max(capacity // 8, 1))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _Suffixes.of(batches, width):
-            yield some.parcels(crowded, groups)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
+        return (some.in_groups(crowded, groups) for some in _Suffixes.of(batches, width))
 
-    parcels = texts.mapInArrow(deal, _PARCELS).groupBy("group")
-    return parcels.applyInArrow(_search_subtrees, "text_no bigint, position int")
+    layout = {"path": f"({len(_edges(width))},)uint64", **_LEAF}
+    return exchange(texts, deal, layout, groups, _search_subtrees, "text_no bigint, position int")
 
 
 def _crowded_prefixes(texts: DataFrame, width: int, limit: int) -> list[np.ndarray]:
@@ -162,7 +153,7 @@ class _Suffixes:
                 prefixes[passing] = chain(prefixes[passing], self.paths[passing, edge])
         return prefixes, passing
 
-    def parcels(self, crowded: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    def in_groups(self, crowded: list[np.ndarray], groups: int) -> tuple[np.ndarray, Records]:
         prefixes, passing = self.prefixes(crowded)
         repeated = self.copied.copy()
         if len(crowded) == self.paths.shape[1]:
@@ -170,35 +161,20 @@ class _Suffixes:
             repeated[passing] = True
             leaf = chain(self.texts.view(np.uint64), self.positions.astype(np.uint64))
             prefixes[passing] = leaf[passing]
-        group = (prefixes % np.uint64(groups)).astype(np.min_scalar_type(groups))
-        order = np.argsort(group, kind="stable")
-        return pa.RecordBatch.from_pylist(
-            [
-                {
-                    "group": int(group[chosen[0]]),
-                    "paths": self.paths[chosen].tobytes(),
-                    "texts": self.texts[chosen].tobytes(),
-                    "positions": self.positions[chosen].tobytes(),
-                    "repeated": repeated[chosen].tobytes(),
-                }
-                for chosen in np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
-            ]
-        )
-
-
-def _search_subtrees(parcels: pa.Table) -> pa.Table:
+        leaves = {"text_no": self.texts, "position": self.positions, "repeated": repeated}
+        return prefixes % np.uint64(groups), {"path": self.paths, **leaves}
+
+
+def _search_subtrees(suffixes: Records) -> Records:
     """Build one group's subtrees, and return the leaves below their deepest internal nodes."""
-    texts = unpacked_values(parcels["texts"], np.int64)
-    paths = unpacked_values(parcels["paths"], np.uint64).reshape(len(texts), -1)
-    leaves = np.lexsort(paths.T[::-1])
-    paths = paths[leaves]
+    leaves = np.lexsort(suffixes["path"].T[::-1])
+    paths = suffixes["path"][leaves]
     branch_depths = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
     deep = np.flatnonzero(branch_depths == paths.shape[1])
     # A leaf that stands for several copies is a deep node by itself.
-    repeated = unpacked_values(parcels["repeated"], bool).copy()
+    repeated = suffixes["repeated"].copy()
     repeated[leaves[deep]] = repeated[leaves[deep + 1]] = True
-    positions = unpacked_values(parcels["positions"], np.int32)
-    return pa.table({"text_no": texts[repeated], "position": positions[repeated]})
+    return {name: suffixes[name][repeated] for name in ("text_no", "position")}
 
 
 def _edges(width: int) -> list[tuple[int, int]]:

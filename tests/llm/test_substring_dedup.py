@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from fornada.llm import parcels
 from fornada.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -26,8 +27,13 @@ def with_repeats():
     return [*rows, rows[-1], (None, "\n\t".join(prose(1000, 35))), (0, rows[-2][1].upper())]
 
 
-@pytest.mark.parametrize("min_words, suffixes_per_task", [(35, 1 << 19), (35, 160), (3, 4000)])
-def test_exactly_the_words_in_repeated_windows_go(spark, min_words, suffixes_per_task):
+@pytest.mark.parametrize(
+    "min_words, suffixes_per_task, fan_out", [(35, 1 << 19, 4096), (35, 160, 11), (3, 4000, 4096)]
+)
+def test_exactly_the_words_in_repeated_windows_go(
+    spark, monkeypatch, min_words, suffixes_per_task, fan_out
+):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     rows = with_repeats()
     words = [words_of(text) for _, text in rows]
     expected = Counter(
