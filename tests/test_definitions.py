@@ -10,6 +10,7 @@ from tests.support import assert_matches_definition
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if name in sql_files()]
+JOIN_HEAVY = ("fact_sales", "star_export", "cascade_delete", "product_pairs")
 TABLES = ["awkward_dir", "medium_dir", pytest.param("empty_dir", marks=pytest.mark.exhaustive)]
 
 
@@ -38,8 +39,10 @@ def test_a_job_matches_its_definition(request, results, name, tables):
     assert_matches_definition(results[name, tables].result(), request.getfixturevalue(tables), name)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(
+    "name",
+    [n if n in JOIN_HEAVY else pytest.param(n, marks=pytest.mark.exhaustive) for n in DEFINED],
+)
 def test_it_also_does_on_the_paths_for_large_tables(spark, as_if_large, medium_dir, name):
     assert_matches_definition(JOBS[name](spark, medium_dir).toArrow(), medium_dir, name)
 
