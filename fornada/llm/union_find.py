@@ -20,10 +20,16 @@ def find_roots(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
 
     The blocks' forests are flat, so the star contraction that merges them has little left to do.
     """
+
+    def forests_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, links_per_task):
+            nodes, roots = unite(block["a"].to_numpy(), block["b"].to_numpy())
+            yield pa.record_batch({"node": nodes, "root": roots})
+
     links = stage(links.select("a", "b"), "links")
-    blocks = max(1, math.ceil(links.count() / links_per_task))
-    forests = links.repartition(blocks, "a", "b").mapInArrow(_forest, "node bigint, root bigint")
-    if blocks > 1:
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    forests = links.coalesce(tasks).mapInArrow(forests_of, "node bigint, root bigint")
+    if tasks > 1:
         merged = connected_components(forests).where(F.col("node") != F.col("component"))
         forests = merged.select("node", F.col("component").alias("root"))
     return stage(forests, "roots")
@@ -59,8 +65,12 @@ def unite(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[parent[moved]]
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if block := list(batches):
-        links = pa.Table.from_batches(block)
-        nodes, roots = unite(links["a"].to_numpy(), links["b"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
