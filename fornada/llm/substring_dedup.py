@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,6 +33,7 @@ from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
 _LEAST_GROUPS = 128
+_SUFFIXES_AT_ONCE = 1 << 18
 _PASSAGES = "digest binary, starts array<int>, counts array<int>, words binary"
 _LEAF = {"text_no": "int64", "position": "int32", "repeated": "bool"}
 _CUT = "text binary, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>"
@@ -123,25 +125,30 @@ def _crowded_prefixes(texts: DataFrame, width: int, limit: int) -> list[np.ndarr
     return crowded
 
 
+@dataclass(frozen=True)
 class _Suffixes:
-    """The suffixes of some passages. Each has a row in `paths`: its edges down from the root."""
-
-    def __init__(self, width: int, words, starts, counts, copied, text_no):
-        per_passage = counts.flatten().to_numpy()
-        text = np.repeat(owners(counts.value_lengths().to_numpy()), per_passage)
-        at = ranges(bounds(per_passage + width - 1)[:-1], per_passage)
-        words = np.frombuffer(b"".join(words), np.uint64)
-        edges = [over_windows(words, size)[at + depth] for depth, size in _edges(width)]
-        self.paths = np.stack(edges, axis=1)
-        self.texts = text_no.to_numpy()[text]
-        self.positions = ranges(starts.flatten().to_numpy(), per_passage).astype(np.int32)
-        self.copied = copied.to_numpy(zero_copy_only=False)[text]
+    """A bounded number of suffixes. Each has a row in `paths`: its edges down from the root."""
+
+    paths: np.ndarray
+    texts: np.ndarray
+    positions: np.ndarray
+    copied: np.ndarray
 
     @classmethod
     def of(cls, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_Suffixes]:
-        for batch in batches:
-            columns = batch.select(["words", "starts", "counts", "copied", "text_no"]).columns
-            yield from (cls(width, *piece) for piece in slices(*columns) if any(piece[0]))
+        names = ["words", "starts", "counts", "text_no", "copied"]
+        pieces = (piece for batch in batches for piece in slices(*batch.select(names).columns))
+        for packed, starts, counts, *per_row in pieces:
+            words = np.frombuffer(b"".join(packed), np.uint64)
+            per_passage = counts.flatten().to_numpy()
+            row = np.repeat(owners(counts.value_lengths().to_numpy()), per_passage)
+            texts, copied = (np.array(column)[row] for column in per_row)
+            positions = ranges(starts.flatten().to_numpy(), per_passage)
+            first_words = ranges(bounds(per_passage + width - 1)[:-1], per_passage)
+            for first in range(0, len(row), _SUFFIXES_AT_ONCE):
+                some = slice(first, first + _SUFFIXES_AT_ONCE)
+                paths = _paths(words, first_words[some], width)
+                yield cls(paths, texts[some], positions[some], copied[some])
 
     def prefixes(self, crowded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each suffix's shortest prefix not known as crowded, and those that passed every list."""
@@ -177,6 +184,13 @@ def _search_subtrees(suffixes: Records) -> Records:
     return {name: suffixes[name][repeated] for name in ("text_no", "position")}
 
 
+def _paths(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The edges of the suffixes with these ascending starts."""
+    words, starts = words[starts[0] : starts[-1] + width], starts - starts[0]
+    edges = [over_windows(words, size)[starts + depth] for depth, size in _edges(width)]
+    return np.stack(edges, axis=1)
+
+
 def _edges(width: int) -> list[tuple[int, int]]:
     """The depth at which each edge of a path begins, and its length in words."""
     depths = [0, *(1 << power for power in range((width - 1).bit_length())), width]
