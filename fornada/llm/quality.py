@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fornada.llm.chain_crf import ChainCrf, Sequences, sequence_starts
-from fornada.llm.corpus import per_text, text_bytes
+from fornada.llm.corpus import per_text, row_key, text_bytes
 from fornada.llm.words import Words, chain, has_twin, over_windows, owners, sums_between
 
 CONTENT, BOILERPLATE = 0, 1
@@ -47,6 +47,7 @@ _STEPS = {
     "unfinished": (0,),
     **dict.fromkeys(_CLASSES, _SHARES),
 }
+_FEATURES = sum(map(len, _STEPS.values()))
 _RUN_LINES = 4
 _RUNS_PER_SEQUENCE = 6
 _VERDICT = (
@@ -68,16 +69,15 @@ def fit_line_labeller(
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     sample = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample.limit(max_labels)), "doc_id")
-    run = rf"[^\n]++(?:\n++[^\n]++){{0,{_RUN_LINES - 1}}}"
-    runs = labelled.select("quality", F.explode(F.regexp_extract_all("text", F.lit(run), 0)))
-    runs = runs.select("quality", text_bytes("col").alias("text")).distinct()
-    chosen = runs.orderBy(F.xxhash64("text"), "quality").take(max_runs)
+    described = per_text(_described_runs, "runs array<binary>")(text_bytes())["runs"]
+    runs = labelled.select("quality", row_key(), F.posexplode(described).alias("number", "run"))
+    chosen = runs.orderBy(F.xxhash64("row_key", "number"), "quality").take(max_runs)
 
-    lines = _Lines([bytes(run["text"]) for run in chosen])
-    of_run = np.array([CONTENT if run["quality"] else BOILERPLATE for run in chosen], np.int64)
-    spliced = np.bincount(np.arange(len(chosen)) // _RUNS_PER_SEQUENCE, lines.counts)
-    shape = (2, sum(map(len, _STEPS.values())))
-    return ChainCrf.fit(lines.sequences(spliced), np.repeat(of_run, lines.counts), shape)
+    features = np.frombuffer(b"".join(row["run"] for row in chosen), bool).reshape(-1, _FEATURES)
+    sizes = np.array([len(row["run"]) // _FEATURES for row in chosen], np.int64)
+    of_run = np.array([CONTENT if row["quality"] else BOILERPLATE for row in chosen], np.int64)
+    spliced = np.bincount(np.arange(len(chosen)) // _RUNS_PER_SEQUENCE, sizes)
+    return ChainCrf.fit(_sequences(features, spliced), np.repeat(of_run, sizes), (2, _FEATURES))
 
 
 def judge_quality(docs: DataFrame, labeller: ChainCrf, *, least_content: float = 0.5) -> DataFrame:
@@ -110,7 +110,7 @@ def _verdict(labeller: ChainCrf, least_content: float) -> Column:
         failed = (words.counts < LEAST_WORDS) | (
             100 * n_repeated > MOST_REPEATED_PERCENT * words.counts
         )
-        content = labeller.best_labels(lines.sequences(lines.counts)) == CONTENT
+        content = labeller.best_labels(_sequences(lines.features(), lines.counts)) == CONTENT
         share = sums_between(lines.sizes * content, lines.first) / np.maximum(words.counts, 1)
         n_boilerplate = sums_between(~content, lines.first)
         word_bytes = sums_between(words.ends - words.starts, words.first)
@@ -129,6 +129,20 @@ def _verdict(labeller: ChainCrf, least_content: float) -> Column:
     return per_text(judge, _VERDICT)(text_bytes())
 
 
+def _described_runs(texts: list[bytes]) -> Sequence:
+    """For each text, the features of each of its runs of lines."""
+    lines = _Lines(texts)
+    runs = [
+        [own[start : start + _RUN_LINES].tobytes() for start in range(0, len(own), _RUN_LINES)]
+        for own in np.split(lines.features(), lines.first[1:-1])
+    ]
+    return (runs,)
+
+
+def _sequences(features: np.ndarray, lengths: np.ndarray) -> Sequences:
+    return Sequences(sequence_starts(lengths), np.arange(len(features)), *features.nonzero())
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
@@ -162,11 +176,10 @@ class _Lines:
         found = np.flatnonzero(np.frombuffer(self.words.data.tobytes().translate(table), bool))
         return np.diff(np.searchsorted(found, edges))
 
-    def sequences(self, lengths: np.ndarray) -> Sequences:
-        """The lines with their features, cut into sequences of these lengths."""
+    def features(self) -> np.ndarray:
+        """Whether each line has each feature."""
         measures = self._measures()
-        exceeded = np.hstack([measures[name][:, None] > steps for name, steps in _STEPS.items()])
-        return Sequences(sequence_starts(lengths), np.arange(len(self.sizes)), *exceeded.nonzero())
+        return np.hstack([measures[name][:, None] > steps for name, steps in _STEPS.items()])
 
     def _measures(self) -> dict[str, np.ndarray]:
         words, edges = self.words, self._word_edges
