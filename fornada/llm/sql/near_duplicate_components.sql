@@ -1,9 +1,13 @@
 -- uses: document_words
-WITH RECURSIVE shingles AS (
-  SELECT DISTINCT doc_id, translate(array_to_string(words[i:i + 4], ' '),
-    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
-  FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS i FROM document_words)
-  WHERE len(words) > 0
+WITH RECURSIVE shingles AS MATERIALIZED (
+  SELECT DISTINCT doc_id,
+    translate(shingle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+  FROM (
+    SELECT *, string_agg(word, ' ')
+      OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM document_words
+  )
+  WHERE i = 1 OR i + 4 <= n_words
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), common AS (

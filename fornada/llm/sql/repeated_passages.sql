@@ -1,8 +1,8 @@
 -- uses: document_words
 WITH windows AS (
-  SELECT doc_id, i, words[i] AS word,
-    CASE WHEN i + 34 <= len(words) THEN array_to_string(words[i:i + 34], ' ') END AS passage
-  FROM (SELECT *, unnest(generate_series(1, len(words))) AS i FROM document_words)
+  SELECT doc_id, i, word, CASE WHEN i + 34 <= n_words THEN string_agg(word, ' ')
+    OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) END AS passage
+  FROM document_words
 ), counted AS (
   SELECT doc_id, i, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows
 ), judged AS (
