@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fornada.llm.corpus import beside, per_text, row_name, text_bytes, unpack, work_out
 from fornada.llm.marks import Marks, repeated_marks
 from fornada.llm.union_find import find_roots, with_root
-from fornada.llm.words import Words, over_windows, owners
+from fornada.llm.words import Words, owners, shingle_sets
 from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
@@ -186,7 +186,7 @@ def _shingled_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = stage(marks.groupBy("row_key").agg(F.count("*").alias("n_shared")), "shared")
 
     def describe(some: list[bytes], n_shared) -> Sequence:
-        sets = _shingle_sets(some, words)
+        sets = _word_shingles(some, words)
         linkable = [
             shingles if 0 < len(shingles) * percent <= count * 100 else None
             for shingles, count in zip(sets, n_shared.to_pylist())
@@ -240,21 +240,11 @@ def _postings(groups: DataFrame) -> DataFrame:
 
 
 def _shingle_marks(width: int, texts: list[bytes]) -> Marks:
-    sets = _shingle_sets(texts, width)
+    sets = _word_shingles(texts, width)
     owner = owners([len(shingles) for shingles in sets])
     return owner, np.concatenate(sets).view(np.uint64), np.zeros_like(owner)
 
 
-def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """The sorted distinct fingerprints of each text."""
+def _word_shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
     words = Words([text.lower() for text in texts])
-    # Blanks after each text make a short text's one shingle as wide as the others.
-    padded = np.insert(words.fingerprints(), np.repeat(words.first[1:], width - 1), 0)
-    shingles = over_windows(padded, width).view(np.int64)
-    starts = words.first[:-1] + np.arange(len(texts)) * (width - 1)
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    sets = []
-    for start, count in zip(starts.tolist(), counts.tolist()):
-        own = np.sort(shingles[start : start + count])
-        sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-    return sets
+    return shingle_sets(words.fingerprints(), words.counts, width)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,24 @@ from fornada.operators.frames import let, select_once
 from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
+# What a line weighs in a tile besides its bytes.
+_LINE_COST = 128
+
 
 def cut_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), *, tile_lines: int = 256
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), *, tile_bytes: int = 1 << 19
 ) -> DataFrame:
     """All rows of `docs` with repeated lines cut from `text`, and `n_lines` and `removed_lines`.
 
     Lines end at \\n and are numbered from 0. They are compared as they are, but for surrounding
     white space. The line that stays has the lowest id, null last, and then the lowest number.
-    `tile_lines` bounds the lines that a task compares at once and does not affect the result.
+    `tile_bytes` bounds the text that a task compares at once and does not affect the result.
 
     Blank lines always stay. A null text stays null and has no lines; a text that loses all its
     lines is empty. Rows with the same id and text are one document and are cut alike. Input
     columns named like the new ones are replaced.
     """
-    repeats = work_out(docs.sparkSession, lambda: _repeats(docs, similarity, tile_lines))
+    repeats = work_out(docs.sparkSession, lambda: _repeats(docs, similarity, tile_bytes))
     return unpack(
         beside(docs, repeats),
         text=_cut_text(),
@@ -50,10 +54,10 @@ def cut_repeated_lines(
 
 
 def without_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), *, tile_lines: int = 256
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), *, tile_bytes: int = 1 << 19
 ) -> DataFrame:
     """Like `cut_repeated_lines`, but adds no column and drops rows that lose all their words."""
-    repeats = work_out(docs.sparkSession, lambda: _repeats(docs, similarity, tile_lines))
+    repeats = work_out(docs.sparkSession, lambda: _repeats(docs, similarity, tile_bytes))
     rows = select_once(beside(docs, repeats), "doc", "removed", _cut_text().alias("text"))
     left = rows.where(F.col("removed").isNull() | F.col("text").rlike(WORD))
     return unpack(left, text=F.col("text"))
@@ -68,14 +72,14 @@ def _cut_text() -> Column:
     return F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(cut)
 
 
-def _repeats(docs: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
+def _repeats(docs: DataFrame, similarity: LineSimilarity, tile_bytes: int) -> DataFrame:
     """Each `row` that loses lines, with their numbers in `removed`."""
     suspects = stage(_suspect_lines(docs, similarity), "suspects")
     nodes = stage(_distinct_lines(suspects, similarity), "lines")
     followers = stage(_followers(nodes), "followers")
     pairs = stage(followers.select("node", "leader").distinct(), "pairs")
     roots = find_roots(_verified(pairs, nodes, similarity))
-    tiles = _tiles(followers, roots, tile_lines)
+    tiles = _tiles(followers, roots, tile_bytes)
     roots = find_roots(_links_in_tiles(tiles, nodes, similarity).union(roots))
 
     components = with_root(nodes.select("node", "first"), roots).groupBy("root")
@@ -109,14 +113,15 @@ def _distinct_lines(suspects: DataFrame, similarity: LineSimilarity) -> DataFram
         F.min(F.struct("row", "line_no")).alias("first"), F.count("*").alias("copies")
     )
     bands = per_text(bands_of, "bands array<bigint>")("line")["bands"]
-    return lines.withColumn("bands", bands).withColumn("node", F.monotonically_increasing_id())
+    lines = lines.withColumns({"size": F.length("line"), "bands": bands})
+    return lines.withColumn("node", F.monotonically_increasing_id())
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
     """Each `node` in each `band` that another leads. The `leader` is the most copied line."""
     # The fraction breaks ties, and in the same way in every band.
     standing = (F.col("copies") + F.xxhash64("node") / 2.0**64).alias("standing")
-    postings = nodes.select("node", standing, F.explode("bands").alias("band"))
+    postings = nodes.select("node", "size", standing, F.explode("bands").alias("band"))
     bands = postings.groupBy("band").agg(
         F.max_by("node", "standing").alias("leader"), F.count("*").alias("members")
     )
@@ -127,7 +132,8 @@ def _followers(nodes: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def compare(lines: list[bytes], others: pa.Array) -> Sequence:
-        return (list(map(similarity.holds, _decoded(lines), _decoded(others.to_pylist()))),)
+        sets = (similarity.shingles(_decoded(side)) for side in (lines, others.to_pylist()))
+        return (list(map(similarity.holds, *sets)),)
 
     lines = nodes.select("node", "line")
     leaders = lines.toDF("leader", "other")
@@ -137,25 +143,27 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: LineSimilarity) ->
     return rows.where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
 
-def _tiles(followers: DataFrame, roots: DataFrame, tile_lines: int) -> DataFrame:
+def _tiles(followers: DataFrame, roots: DataFrame, tile_bytes: int) -> DataFrame:
     """Deal the followers of each unsettled band to tiles (`band`, `low`, `high`) of two blocks.
 
-    Outsiders have the first blocks. Two blocks of insiders make no tile: they are connected.
+    Outsiders have the first blocks. Two blocks of insiders make no tile: they are connected. The
+    pairs within a block are compared in any of its tiles.
     """
     rows = with_root(followers.where(F.col("members") > 2), roots, "leader", "centre", "node")
     rows = with_root(rows, roots).withColumn("outside", F.col("root") != F.col("centre"))
-    rows = stage(rows.select("band", "node", "root", "outside"), "sides")
-    outside = F.col("outside")
+    rows = stage(rows.select("band", "node", "size", "root", "outside"), "sides")
+    outside, load = F.col("outside"), F.least((F.col("size") + _LINE_COST) / tile_bytes, F.lit(1))
     bands = rows.groupBy("band").agg(
-        F.ceil(F.count_if(outside) / tile_lines).alias("outer"),
-        F.ceil(F.count_if(~outside) / tile_lines).alias("inner"),
+        F.ceil(F.sum(F.when(outside, load).otherwise(0))).alias("outer"),
+        (F.floor(F.sum(F.when(~outside, load).otherwise(0))) + 1).alias("inner"),
         (F.min("root") != F.max("root")).alias("unsettled"),
     )
     rows = lookup(rows, bands.where("unsettled"), ["band"], spread_by=["node"], how="inner")
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    rows = rows.withColumn("block", block).withColumn("to", F.explode(partners))
+    rows = rows.withColumn("block", block)
+    rows = rows.withColumn("to", F.explode(F.array_remove(partners, F.col("block"))))
     return rows.withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
 
 
@@ -168,15 +176,17 @@ def _links_in_tiles(tiles: DataFrame, nodes: DataFrame, similarity: LineSimilari
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     by_tile = tiles.join(nodes.select("node", "line"), "node").groupBy("band", "low", "high")
-    members = F.sort_array(F.collect_list(F.struct("block", "root", "line"))).alias("members")
+    members = F.collect_list(F.struct("root", "line")).alias("members")
     return by_tile.agg(members).select("members").mapInArrow(link, "a bigint, b bigint")
 
 
 def _tile_links(members: pa.StructArray, similarity: LineSimilarity) -> Iterator[tuple[int, int]]:
-    blocks, roots, lines = (column.to_pylist() for column in members.flatten())
+    roots, lines = (column.to_pylist() for column in members.flatten())
     roots = np.array(roots)
-    matches = similarity.later_matches(_decoded(lines), blocks.count(blocks[0]))
-    for index, similar in enumerate(matches):
+    # A pair with two roots has a line outside the tile's largest component.
+    asked = np.flatnonzero(roots != mode(roots.tolist()))
+    matches = similarity.matches(similarity.shingles(_decoded(lines)), asked)
+    for index, similar in zip(asked, matches):
         own = roots[index]
         for other in set(roots[similar].tolist()) - {own}:
             roots[roots == other] = own

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fornada.llm.words import bounds, chain, code_points, ranges, scramble
+from fornada.llm.words import bounds, chain, code_points, owners, ranges, scramble, shingle_sets
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 # The multipliers of the MurmurHash3 finaliser, and 2**32 over the golden ratio.
@@ -35,30 +35,33 @@ class LineSimilarity:
     bands: int = 16
     rows: int = 5
 
-    def shingles(self, line: str) -> set[str]:
-        starts = range(max(len(line) - self.chars + 1, 1))
-        return {line[start : start + self.chars] for start in starts}
-
-    def holds(self, line: str, other: str) -> bool:
-        ours, theirs = self.shingles(line), self.shingles(other)
-        return self._enough(len(ours & theirs), len(ours) + len(theirs))
-
-    def later_matches(self, lines: Sequence[str], count: int) -> Iterator[np.ndarray]:
-        """For each of the first `count` lines, the indexes of the similar lines after it."""
-        numbers: dict[str, int] = {}
-        sets = [
-            [numbers.setdefault(shingle, len(numbers)) for shingle in self.shingles(line)]
-            for line in lines
-        ]
+    def shingles(self, lines: Sequence[str]) -> list[np.ndarray]:
+        """Each line's whole set, as 64-bit fingerprints."""
+        points = scramble(code_points("".join(lines)) + np.uint64(1))
+        return shingle_sets(points, np.array([len(line) for line in lines]), self.chars)
+
+    def holds(self, ours: np.ndarray, theirs: np.ndarray) -> bool:
+        """Whether two sets of `shingles` are similar."""
+        common = np.count_nonzero(theirs[theirs[:-1].searchsorted(ours)] == ours)
+        return self._enough(common, len(ours) + len(theirs))
+
+    def matches(self, sets: Sequence[np.ndarray], asked: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each asked index, the indexes of all sets that are similar to that one.
+
+        Sets of one band are much alike, so each is reduced to where it differs from the majority.
+        Two sets differ from each other exactly where those few differences do.
+        """
         sizes = np.array([len(own) for own in sets])
-        edges, flat = bounds(sizes), np.concatenate(sets)
-        for index in range(min(count, len(lines) - 1)):
-            present = np.zeros(len(numbers), np.int32)
-            present[sets[index]] = 1
-            later = edges[index + 1 : -1]
-            common = np.add.reduceat(present[flat[later[0] :]], later - later[0])
-            similar = self._enough(common, sizes[index] + sizes[index + 1 :])
-            yield index + 1 + np.flatnonzero(similar)
+        holder, shingle = _differences_from_majority(np.concatenate(sets), sizes)
+        differences, holders = np.bincount(holder, minlength=len(sets)), np.bincount(shingle)
+        by_holder, first_of = shingle[np.argsort(holder, kind="stable")], bounds(differences)
+        by_shingle, first_with = holder[np.argsort(shingle)], bounds(holders)
+        for index in asked:
+            own = by_holder[first_of[index] : first_of[index + 1]]
+            sharing = by_shingle[ranges(first_with[own], holders[own])]
+            apart = len(own) + differences - 2 * np.bincount(sharing, minlength=len(sets))
+            both = sizes[index] + sizes
+            yield np.flatnonzero(self._enough((both - apart) // 2, both))
 
     def band_keys(self, lines: Sequence[str]) -> np.ndarray:
         """A row of uint64 for each line. Keys of different bands differ."""
@@ -86,6 +89,17 @@ class LineSimilarity:
         return _fill_empty_bins(least, bins).reshape(-1, bins)
 
 
+def _differences_from_majority(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(set, shingle number) where a set has what most others lack, or lacks what most have."""
+    _, shingle, holders = np.unique(flat, return_inverse=True, return_counts=True)
+    holder, usual = owners(sizes), np.flatnonzero(2 * holders > len(sizes))
+    is_usual = 2 * holders[shingle] > len(sizes)
+    lacking = np.ones((len(sizes), len(usual)), bool)
+    lacking[holder[is_usual], usual.searchsorted(shingle[is_usual])] = False
+    lacker, lacked = lacking.nonzero()
+    return np.append(holder[~is_usual], lacker), np.append(shingle[~is_usual], usual[lacked])
+
+
 def _shingle_hashes(text: str, width: int) -> np.ndarray:
     points = _stir(code_points(text) + np.uint32(1))
     count = len(points) - width + 1

@@ -73,6 +73,21 @@ def over_windows(items: np.ndarray, width: int, combine=chain) -> np.ndarray:
     return items
 
 
+def shingle_sets(items: np.ndarray, counts: np.ndarray, width: int) -> list[np.ndarray]:
+    """For runs of these lengths, the sorted distinct int64 fingerprints of each one's windows.
+
+    A run shorter than a window is one shingle, and an empty run has none.
+    """
+    edges = bounds(counts)
+    # Blanks after each run make a short run's one shingle as wide as the others.
+    padded = np.insert(items, np.repeat(edges[1:], width - 1), 0)
+    shingles = over_windows(padded, width).view(np.int64)
+    starts = edges[:-1] + np.arange(len(counts)) * (width - 1)
+    stops = starts + np.maximum(counts - width + 1, np.minimum(counts, 1))
+    runs = (np.sort(shingles[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist()))
+    return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in runs]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

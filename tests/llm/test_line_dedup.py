@@ -52,7 +52,7 @@ def test_the_first_line_of_each_component_stays(spark, as_if_large):
     removed = removed_by_brute_force(rows)
 
     docs = with_clashing(corpus(spark, [*rows, rows[2]]), "removed", "n_lines")
-    found = cut_repeated_lines(docs, LineSimilarity(bands=40), tile_lines=4).collect()
+    found = cut_repeated_lines(docs, LineSimilarity(bands=40), tile_bytes=1000).collect()
     assert {(row["doc_id"], n) for row in found for n in row["removed_lines"]} == removed
     assert len(found) == len(rows) + 1 and keeps_clashing(found)
     for row in found:
