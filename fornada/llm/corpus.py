@@ -21,12 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Bytes of text that batch code sees at once. Its arrays are a few dozen times as large.
 _SLICE_BYTES = 1 << 20
 
-_STAGED_WORK = {
-    # Every step ends in a scratch table, so its shuffle files are of no use afterwards.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Packed rows depend on the order of a task's input. Notice it if a retry sees another order.
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Every step of staged work ends in a scratch table, so its shuffle files are of no use afterwards.
+_STAGED_WORK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

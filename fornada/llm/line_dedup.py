@@ -29,6 +29,8 @@ from fornada.storage.scratch import stage
 
 # What a line weighs in a tile besides its bytes.
 _LINE_COST = 128
+# A low guess of the bytes per line, from which the number of bands in a corpus is estimated.
+_SHORT_LINE = 40
 
 
 def cut_repeated_lines(
@@ -91,7 +93,7 @@ def _repeats(docs: DataFrame, similarity: LineSimilarity, tile_bytes: int) -> Da
 def _suspect_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `row`, `line_no` and `line` of every line that shares a band with another."""
     texts = docs.select("doc_id", "text", row_name())
-    marks = repeated_marks(texts, partial(_band_marks, similarity), 80 / similarity.bands)
+    marks = repeated_marks(texts, partial(_band_marks, similarity), _SHORT_LINE / similarity.bands)
     numbers = marks.distinct().groupBy("row_key").agg(F.collect_list("note").alias("line_no"))
 
     def pick(some: list[bytes], wanted: pa.Array) -> Sequence:

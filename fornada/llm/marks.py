@@ -51,7 +51,9 @@ def repeated_marks(
                 columns = (fingerprints, keys.to_numpy()[owner], notes, settled)
                 yield bucket, dict(zip(_LAYOUT, columns))
 
-    return exchange(texts, deal, _LAYOUT, buckets, _repeated, "row_key bigint, note int")
+    # Which marks are settled depends on the slices, so a retried task must cut the same ones.
+    in_order = texts.sortWithinPartitions("row_key")
+    return exchange(in_order, deal, _LAYOUT, buckets, _repeated, "row_key bigint, note int")
 
 
 def _beyond_second(values: np.ndarray) -> np.ndarray:

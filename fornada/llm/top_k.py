@@ -62,8 +62,8 @@ def top_k(
 
     Both tables have a `vec_id` and an integer `vector`. A query meets every row that has another
     id, and ties go to the lower id. A task holds about `group_queries` queries and `block_rows`
-    rows, however many share a cell. The driver holds at most nine vectors per pivot. None of these
-    sizes affects the result.
+    rows, however many share a cell. The summaries hold at most nine vectors per pivot. None of
+    these sizes affects the result.
 
     Rows take no part if the id or vector is null, a component is null, or the vector's length
     reaches 2**31. A shorter vector is filled up with zeros. Repeated rows are each a candidate, and

@@ -8,7 +8,6 @@ import pytest
 import corpus_pipeline
 from fornada.definitions import sql_definition
 from fornada.llm import jobs
-from fornada.llm.corpus import read_table
 from fornada.storage.scratch import stage
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, keeps_clashing, with_clashing, write_corpus
 from tests.support import frame, rows_of
