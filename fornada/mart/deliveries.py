@@ -82,7 +82,8 @@ def register(stored: Release, table: str, rows: DataFrame, last_used: int) -> De
         number = F.col("first_no") + F.col("skipped")
         return placed.withColumn(rows.columns[0], number).select(*rows.columns)
 
-    return Delivery(numbered(stage(files.where(~unknown).unionByName(new))), numbered(new), new)
+    again = files.where(~unknown).dropDuplicates(["first_no"])
+    return Delivery(numbered(stage(again.unionByName(new))), numbered(new), new)
 
 
 def with_origin(rows: DataFrame, number: str, stored: Release, table: str) -> DataFrame:
