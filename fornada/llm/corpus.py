@@ -34,6 +34,11 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def rough_words() -> Column:
+    """About how many words the text has, without splitting it."""
+    return F.octet_length("text") / 6
+
+
 def row_key() -> Column:
     """A hash of id and text. Unlike either alone, it spreads null ids and copies of a text."""
     return F.xxhash64("doc_id", "text").alias("row_key")

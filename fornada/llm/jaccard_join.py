@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fornada.llm.corpus import beside, per_text, row_name, text_bytes, unpack, work_out
+from fornada.llm.corpus import beside, per_text, rough_words, row_name, text_bytes, unpack, work_out
 from fornada.llm.marks import Marks, repeated_marks
 from fornada.llm.union_find import find_roots, with_root
 from fornada.llm.words import Words, owners, shingle_sets
@@ -182,7 +182,7 @@ class _PrefixJoin:
 def _shingled_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each `row` with its `n_shingles`, and its set unless its whole prefix occurs nowhere else."""
     texts = docs.select("doc_id", "text", row_name())
-    marks = repeated_marks(texts, partial(_shingle_marks, words), bytes_per_mark=6)
+    marks = repeated_marks(texts, partial(_shingle_marks, words), rough_words())
     shared = stage(marks.groupBy("row_key").agg(F.count("*").alias("n_shared")), "shared")
 
     def describe(some: list[bytes], n_shared) -> Sequence:

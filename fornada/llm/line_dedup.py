@@ -29,8 +29,6 @@ from fornada.storage.scratch import stage
 
 # What a line weighs in a tile besides its bytes.
 _LINE_COST = 128
-# A low guess of the bytes per line, from which the number of bands in a corpus is estimated.
-_SHORT_LINE = 40
 
 
 def cut_repeated_lines(
@@ -50,7 +48,7 @@ def cut_repeated_lines(
     return unpack(
         beside(docs, repeats),
         text=_cut_text(),
-        n_lines=F.zeroifnull(F.array_size(F.split("doc.text", "\n"))).cast("bigint"),
+        n_lines=_count_lines("doc.text"),
         removed_lines=F.coalesce("removed", F.array()),
     )
 
@@ -65,6 +63,11 @@ def without_repeated_lines(
     return unpack(left, text=F.col("text"))
 
 
+def _count_lines(text: str) -> Column:
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return F.zeroifnull(breaks + 1).cast("bigint")
+
+
 def _cut_text() -> Column:
     def without_removed(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -93,7 +96,8 @@ def _repeats(docs: DataFrame, similarity: LineSimilarity, tile_bytes: int) -> Da
 def _suspect_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `row`, `line_no` and `line` of every line that shares a band with another."""
     texts = docs.select("doc_id", "text", row_name())
-    marks = repeated_marks(texts, partial(_band_marks, similarity), _SHORT_LINE / similarity.bands)
+    expected = _count_lines("text") * similarity.bands
+    marks = repeated_marks(texts, partial(_band_marks, similarity), expected)
     numbers = marks.distinct().groupBy("row_key").agg(F.collect_list("note").alias("line_no"))
 
     def pick(some: list[bytes], wanted: pa.Array) -> Sequence:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fornada.llm.corpus import row_key, slices, text_bytes
@@ -28,16 +28,16 @@ _LAYOUT = {"tag": "uint32", "row_key": "int64", "note": "int32", "settled": "boo
 
 
 def repeated_marks(
-    docs: DataFrame, marks_of: Callable[[list[bytes]], Marks], bytes_per_mark: float
+    docs: DataFrame, marks_of: Callable[[list[bytes]], Marks], expected: Column
 ) -> DataFrame:
     """The `row_key` and `note` of every mark whose fingerprint occurs again, in any text.
 
     No such mark is missed. Fewer than one in a thousand of the others is returned as well.
-    `bytes_per_mark` is an estimate that only sizes the buckets.
+    `expected` estimates a row's number of marks, and only sizes the buckets.
     """
     texts = docs.select(text_bytes().alias("text"), row_key())
-    corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(_LEAST_BUCKETS, math.ceil(corpus_bytes / bytes_per_mark / _MARKS_PER_BUCKET))
+    all_marks = docs.agg(F.sum(expected)).first()[0] or 0
+    buckets = max(_LEAST_BUCKETS, math.ceil(all_marks / _MARKS_PER_BUCKET))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
         for batch in batches:

@@ -25,7 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fornada.llm.corpus import beside, per_text, row_name, slices, text_bytes, unpack, work_out
+from fornada.llm.corpus import (
+    beside,
+    per_text,
+    rough_words,
+    row_name,
+    slices,
+    text_bytes,
+    unpack,
+    work_out,
+)
 from fornada.llm.marks import Marks, repeated_marks
 from fornada.llm.parcels import Records, exchange
 from fornada.llm.words import Words, bounds, chain, merge_windows, over_windows, owners, ranges
@@ -82,7 +91,7 @@ def _repeats(docs: DataFrame, width: int, capacity: int) -> DataFrame:
 def _candidate_passages(docs: DataFrame, width: int) -> DataFrame:
     """For each `row`, the runs of windows whose anchor repeats, and their words' fingerprints."""
     texts = docs.select("doc_id", "text", row_name())
-    marks = repeated_marks(texts, partial(_anchor_marks, width), bytes_per_mark=6 + width)
+    marks = repeated_marks(texts, partial(_anchor_marks, width), rough_words() / (1 + width / 5))
     anchors = marks.groupBy("row_key").agg(F.collect_set("note").alias("anchors"))
     rows = beside(texts, stage(anchors, "anchors"), "inner")
     found = per_text(partial(_passages, width), _PASSAGES)(text_bytes("doc.text"), "anchors")
