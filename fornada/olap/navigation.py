@@ -139,16 +139,19 @@ def date_id_ranges(star: Star, ranges: Mapping[str, DateRange]) -> DataFrame:
     if late := days.withColumn("falls", falls).where("falls").first():
         raise ValueError(f"date ids are out of order at {late['sale_date']}; filter by sale_date")
 
-    def inside(name: str, chosen: DateRange) -> Column:
-        own_id = F.when(chosen.holds(F.col("sale_date")), F.col("id"))
-        return F.struct(F.lit(name).alias("range_name"), own_id.alias("inside"))
-
-    each = Window.partitionBy("range_name")
-    bounds = {"min_date_id": F.min("inside").over(each), "max_date_id": F.max("inside").over(each)}
-    tried = days.select("id", "count", F.inline(F.array(*(inside(*r) for r in ranges.items()))))
-    selected = F.when(F.col("id").between(*map(F.col, bounds)), F.col("count"))
-    by_range = tried.withColumns(bounds).groupBy("range_name", *bounds)
-    return by_range.agg(F.zeroifnull(F.sum(selected)).alias("num_lines"))
+    def figures(name: str, low: int | None, high: int | None) -> Column:
+        selected = F.when(F.col("id").between(low, high), F.col("count"))
+        return F.struct(
+            F.lit(name).alias("range_name"),
+            F.lit(low).cast("bigint").alias("min_date_id"),
+            F.lit(high).cast("bigint").alias("max_date_id"),
+            F.zeroifnull(F.sum(selected)).alias("num_lines"),
+        )
+
+    own_ids = [F.when(chosen.holds(F.col("sale_date")), F.col("id")) for chosen in ranges.values()]
+    bounds = days.agg(*(F.struct(F.min(ids), F.max(ids)) for ids in own_ids)).first()
+    each = F.array(*(figures(name, *ids) for name, ids in zip(ranges, bounds)))
+    return days.agg(each.alias("ranges")).select(F.inline("ranges"))
 
 
 def known_or_all_time(star: Star, days: DateRange) -> DateRange:
