@@ -18,6 +18,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fornada.llm.corpus import per_text, text_bytes
 
@@ -85,20 +86,24 @@ class Tokenizer:
         yield text[start:]
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False) -> DataFrame:
     """Add `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`.
 
+    With `round_trip`, also add what `decode` would, without a second Python worker per task.
+
     There are no special tokens: their spellings are ordinary text. A null text is empty and has
     no ids. Each row is encoded on its own, so null ids and repeated rows pass through. Input
     columns named like the new ones are replaced.
     """
+    schema = "token_ids binary, n_tokens bigint" + (", decoded binary" if round_trip else "")
 
     def encode_texts(texts: list[bytes]) -> Sequence:
         ids = [tokenizer.encode(text) for text in texts]
-        return [row.tobytes() for row in ids], [len(row) for row in ids]
+        encoded = [row.tobytes() for row in ids], [len(row) for row in ids]
+        return (*encoded, list(map(tokenizer.decode, ids))) if round_trip else encoded
 
-    encoded = per_text(encode_texts, "token_ids binary, n_tokens bigint")(text_bytes())
-    return docs.withColumns({name: encoded[name] for name in ("token_ids", "n_tokens")})
+    found = per_text(encode_texts, schema)(text_bytes())
+    return docs.withColumns({name: found[name] for name in StructType.fromDDL(schema).names})
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -20,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Bytes of text that batch code sees at once. Its arrays are a few dozen times as large.
 _SLICE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Every step of staged work ends in a scratch table, so its shuffle files are of no use afterwards.
 _STAGED_WORK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -71,6 +72,7 @@ def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
 @contextmanager
 def staged_work(spark: SparkSession) -> Iterator[None]:
     """A block of steps that stage their results. It leaves no scratch table or shuffle file."""
+    _limit_batches(spark)
     with settings(spark, _STAGED_WORK), scratch_scope(spark):
         yield
 
@@ -96,6 +98,7 @@ def per_text(compute: Callable[..., Sequence], schema: str) -> Callable[..., Col
 
     `compute` is called on `slices` and returns one sequence of values for each field.
     """
+    _limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -107,3 +110,13 @@ def per_text(compute: Callable[..., Sequence], schema: str) -> Callable[..., Col
         return pa.concat_arrays([on_slice(*piece) for piece in slices(*columns)])
 
     return F.arrow_udf(on_batch, struct)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, hand Python a few slices at a time instead of 64 MB.
+
+    A batch and its result exist several times over, outside the heap. The setting stays, as it is
+    read only when a query runs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * _SLICE_BYTES))

@@ -28,9 +28,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every text, and give its token count and digests of ids and bytes."""
-    tokenizer = bpe.Tokenizer(spark, rank_file)
     docs = read_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.encode(docs, bpe.Tokenizer(spark, rank_file), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
