@@ -46,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether decoding them gives it back."""
-    tokenizer = bpe.Tokenizer(spark)
-    rows = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    rows = bpe.encode(docs, bpe.Tokenizer(spark), round_trip=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return rows.withColumn("lossless", lossless).drop("text", "decoded")
 
