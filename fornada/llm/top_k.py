@@ -97,9 +97,11 @@ def _draw() -> Column:
 
 
 def _pivots(rows: DataFrame, max_pivots: int) -> np.ndarray:
-    """Rows chosen by hash, and put in an order in which each is close to the one before."""
-    count = min(max_pivots, math.isqrt(rows.count()))
-    chosen = _matrix(rows.orderBy(_draw()).limit(count).toArrow()["vector"])
+    """Rows chosen at random, and put in an order in which each is close to the one before."""
+    size = max(rows.count(), 1)
+    count = min(max_pivots, math.isqrt(size))
+    ample = rows.sample(min(64 * count / size, 1.0), seed=0)
+    chosen = _matrix(ample.orderBy(_draw()).limit(count).toArrow()["vector"])
     left = list(np.unique(chosen, axis=0).astype(float))
     tour = left[:1]
     del left[:1]
