@@ -29,23 +29,19 @@ class KeySample:
     def slices(self, key: Sequence[str]) -> dict[int, int]:
         """The number of slices to cut each hot value of the key into, by the value's hash."""
         number = self._keys.index(list(key))
-        counts = {value: count for key_no, value, count in self._heaviest if key_no == number}
-        per_partition = counts.pop(None, 0) / shuffle_partitions(self._rows.sparkSession)
-        return {
-            value: math.ceil(count / per_partition * _SLICES_PER_PARTITION)
-            for value, count in counts.items()
-            if count >= max(_MIN_SAMPLED_ROWS, _HOT_SHARE * per_partition)
-        }
+        return {value: slices for key_no, value, slices in self._hot if key_no == number}
 
     @cached_property
-    def _heaviest(self) -> list[Row]:
-        """Each key's total, under the value null, and as many values as can possibly be hot."""
+    def _hot(self) -> list[Row]:
+        """A hot value has a fixed share of an even partition, so there are few per partition."""
         columns = dict.fromkeys(column for key in self._keys for column in key)
         sample = self._rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
         hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys)))
-        counts = sample.select(hashes).groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
-        per_key = math.ceil(shuffle_partitions(self._rows.sparkSession) / _HOT_SHARE) + 1
-        return counts.orderBy(F.desc("count"), "col").take(per_key * len(self._keys))
+        counts, count = sample.select(hashes).groupBy("pos", "col").count(), F.col("count")
+        parts = shuffle_partitions(self._rows.sparkSession) * len(self._keys)
+        share = count * parts / counts.agg(F.sum(count)).scalar()
+        hot = counts.where((count >= _MIN_SAMPLED_ROWS) & (share >= _HOT_SHARE))
+        return hot.select("pos", "col", F.ceil(share * _SLICES_PER_PARTITION)).collect()
 
 
 def lookup(

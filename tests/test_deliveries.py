@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from fornada import model
@@ -16,7 +17,7 @@ from fornada.mart.incremental import changed_rows, load_addresses, load_incremen
 from fornada.mart.replay import replay_quarantine
 from fornada.sources.catalog import Sources
 from fornada.sources.files import TextLines
-from fornada.sources.schemas import EXPORT_FIELDS, TILL_FIELDS
+from fornada.sources.schemas import EXPORT_FIELDS, SCHEMAS, TILL_FIELDS
 from fornada.storage.warehouse import Warehouse
 from tests.support import defined_rows, rows_of, run_sql, with_rows
 from tests.tidy_shops import ANA, COSTA, LIMA, till_row
@@ -164,12 +165,26 @@ def test_every_acceptable_export_line_becomes_one_fact(spark, request, tables):
     assert len(documents) == len({d[0] for d in documents}) == len({d[1:] for d in documents})
 
 
-@pytest.mark.parametrize("tables", TABLES)
-def test_a_replay_accounts_for_every_quarantined_line(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    before = {tuple(r.values())[:3]: r["reason"] for r in defined_rows(folder, "rejected_lines")}
-    after = jobs.replay_quarantine(spark, folder).collect()
-    assert sorted(row[:3] for row in after) == sorted(before)
-    for row in after:
-        assert before[row[:3]] in ("date", row["reason"])
-        assert all((value is None) == (row["reason"] is not None) for value in row[4:])
+def with_iso_days(folder, target):
+    """A copy of the tables in which the leniently written days are rewritten beforehand."""
+    time = "(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+    for table in SCHEMAS:
+        columns = "*"
+        if day := {"order_documents": "date", "till_rows": "sale_date"}.get(table):
+            untimed = rf"regexp_replace({day}, '^(.{{10}}){time}$', '\1')"
+            turned = rf"regexp_replace({untimed}, '^(..)/(..)/(....)$', '\3-\2-\1')"
+            columns = f"* REPLACE ({turned} AS {day})"
+        rows = run_sql(folder, f"SELECT {columns} FROM {table}")
+        pq.write_table(rows, target / f"{table}.parquet")
+    return str(target)
+
+
+def test_a_replay_ends_as_if_the_days_had_been_readable(spark, medium_dir, tmp_path):
+    after = jobs.replay_quarantine(spark, medium_dir).collect()
+    before, expected = (
+        sorted(tuple(row.values()) for row in defined_rows(sources, "rejected_lines"))
+        for sources in (medium_dir, with_iso_days(medium_dir, tmp_path))
+    )
+    assert sorted(row[:3] for row in after) == [row[:3] for row in before]
+    assert sorted(row[:4] for row in after if row["reason"]) == expected != before
+    assert all((value is None) == bool(row["reason"]) for row in after for value in row[4:])
