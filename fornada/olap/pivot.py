@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fornada.functions.money import two_decimals
 from fornada.functions.periods import GRAINS, period_label
 from fornada.olap.cube import Cube, require_levels
 from fornada.olap.reports import total_sales
@@ -55,19 +54,18 @@ def matrix(pair_cells: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     This is for a known list of members, such as the stores. For those in the data, see `strips`.
     """
-    # Members may hold dots or backticks, so the columns go by position until the end.
-    position = F.array_position(F.lit(list(columns)), F.col("col_dim"))
-    placed = pair_cells.withColumn("position", position).groupBy("row_dim")
-    spread = placed.pivot("position", list(range(1, len(columns) + 1))).max("total_sales")
-    return spread.fillna(0.0).toDF("row_dim", *columns)
+    amounts = (F.max(F.when(F.col("col_dim") == name, F.col("total_sales"))) for name in columns)
+    spread = pair_cells.groupBy("row_dim").agg(*map(F.zeroifnull, amounts))
+    return spread.toDF("row_dim", *columns)
 
 
 def export_matrix(wide: DataFrame, warehouse: Warehouse, name: str) -> None:
     """Publish a `matrix` as CSV files in row order, each with a header and the row label first."""
+    # Members may hold dots or backticks, so the columns go by position until the end.
     members = wide.columns[1:]
     positions = [f"_{position}" for position in range(len(members))]
     in_order = wide.toDF(ROW_HEADER, *positions).orderBy(ROW_HEADER)
-    printed = in_order.select(ROW_HEADER, *(two_decimals(F.col(name)) for name in positions))
+    printed = in_order.select(ROW_HEADER, *(_printed(F.col(name)) for name in positions))
     warehouse.replace(name, printed.toDF(ROW_HEADER, *members), "csv")
 
 
@@ -108,10 +106,7 @@ def sheet_lines(matrix_strips: DataFrame, height: int = SHEET_ROWS) -> DataFrame
     def line(number: Column, label: Column, fields: Column) -> Column:
         return F.struct(number.alias("line_no"), F.concat_ws(",", label, fields).alias("line"))
 
-    def printed(amount: Column) -> Column:
-        return F.when(amount == 0, "0.00").otherwise(two_decimals(amount))
-
-    body = line(line_no, _quoted(F.col("row_dim")), F.transform("total_sales", printed))
+    body = line(line_no, _quoted(F.col("row_dim")), F.transform("total_sales", _printed))
     header = line(line_no - 1, F.lit(ROW_HEADER), F.transform("col_dims", _quoted))
     lines = F.when(line_no == 1, F.array(header, body)).otherwise(F.array(body))
     return matrix_strips.select("across", F.floor(skipped / height).alias("down"), F.inline(lines))
@@ -142,5 +137,10 @@ def _label(level: str) -> Column:
     return period_label(F.col(level), level) if level in GRAINS else F.col(level)
 
 
+def _printed(total: Column) -> Column:
+    """Totals are rounded to the cent already, so the plain formatter has nothing to round."""
+    return F.format_string("%.2f", total)
+
+
 def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
