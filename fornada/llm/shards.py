@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from fornada.llm.bpe import Tokenizer
 from fornada.llm.corpus import row_name, slices, staged_work, text_bytes
-from fornada.llm.words import bounds, chain
+from fornada.llm.words import bounds, chain, owners, ranges
+from fornada.session import shuffle_partitions
 from fornada.storage.files import SharedPath
 from fornada.storage.scratch import stage
 
@@ -36,6 +37,7 @@ _INDEX = (
     "slot bigint, sequence_no bigint, shard bigint, byte_offset bigint, n_tokens bigint,"
     " doc_ids array<bigint>, sha256 string"
 )
+_PIECES = "slot bigint, sequence_no bigint, start bigint, doc_id bigint, ids binary"
 _ROUNDS = 6
 
 
@@ -102,10 +104,9 @@ def write_shards(
         stream, n_tokens = _token_stream(docs, tokenizer, id_type)
         shape = (sequence_length, sequences_per_shard)
         layout = Layout(tokenizer.name, id_type, end_of_text, *shape, key, n_tokens)
-        pieces = _pieces(stream, layout)
         per_wave = max(1, math.ceil(layout.n_shards / waves))
         for first in range(0, max(layout.n_shards, 1), per_wave):
-            index = _write_range(pieces, layout, target.qualified(), first, per_wave)
+            index = _write_range(stream, layout, target.qualified(), first, per_wave)
             index.write.parquet(f"{target}/index", mode="append")
     (target / MANIFEST).create_json(asdict(layout))
     return spark.read.schema(_INDEX).parquet(f"{target}/index")
@@ -162,39 +163,49 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, id_type: str) -> tuple[
 
     texts = docs.where(F.octet_length("text") > 0).select(row_name(), text_bytes().alias("text"))
     ordered = texts.orderBy("row").select("text", F.col("row.doc_id").cast("bigint").alias("id"))
-    ranges = ordered.mapInArrow(encode, "doc_id bigint, ids binary, start bigint, end bigint")
-    ranges = stage(ranges.withColumn("range", F.spark_partition_id()), "tokens", "zstd")
+    parts = ordered.mapInArrow(encode, "doc_id bigint, ids binary, start bigint, end bigint")
+    parts = stage(parts.withColumn("range", F.spark_partition_id()), "tokens", "zstd")
 
-    lengths = dict(ranges.groupBy("range").agg(F.max("end")).collect())
+    lengths = dict(parts.groupBy("range").agg(F.max("end")).collect())
     in_order = (lengths.get(index, 0) for index in range(max(lengths, default=0) + 1))
     offsets = list(accumulate(in_order, initial=0))
     earlier = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("range")]
-    stream = ranges.withColumns({edge: F.col(edge) + earlier for edge in ("start", "end")})
+    stream = parts.withColumns({edge: F.col(edge) + earlier for edge in ("start", "end")})
     return stream, offsets[-1]
 
 
-def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:
-    """Each document's part in each sequence that it touches, with that sequence's `slot`."""
+def _pieces(stream: DataFrame, layout: Layout, first: int, shards: int) -> DataFrame:
+    """Each document's part in each sequence of these shards, with that sequence's `slot`."""
+    length, width = layout.sequence_length, np.dtype(layout.id_type).itemsize
 
-    @F.arrow_udf("bigint")
-    def slot_of(numbers: pa.Array) -> pa.Array:
-        return pa.array(permute(numbers.to_numpy(), layout.n_sequences, layout.key))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, end = batch["start"].to_numpy(), batch["end"].to_numpy()
+            touched = (end - 1) // length - start // length + 1
+            numbers = ranges(start // length, touched)
+            slots = permute(numbers, layout.n_sequences, layout.key)
+            place = slots // layout.sequences_per_shard - first
+            wanted = (0 <= place) & (place < shards)
+            rows, ids = owners(touched)[wanted], batch["ids"].to_pylist()
+            begins = (numbers[wanted] * length - start[rows]) * width
+            parts = [ids[row][max(at, 0) : at + layout.stride] for row, at in zip(rows, begins)]
+            yield pa.record_batch(
+                {
+                    "slot": slots[wanted],
+                    "sequence_no": numbers[wanted],
+                    "start": start[rows],
+                    "doc_id": batch["doc_id"].take(rows),
+                    "ids": pa.array(parts, pa.binary()),
+                }
+            )
 
-    length, width = layout.sequence_length, np.dtype(layout.id_type).itemsize
-    touched = F.expr(f"sequence(start div {length}, (end - 1) div {length})")
-    number, start = F.col("sequence_no"), F.col("start")
-    skipped = F.greatest(number * length - start, F.lit(0))
-    taken = (number + 1) * length - start - skipped
-    ids = F.col("ids").substr((skipped * width + 1).cast("int"), (taken * width).cast("int"))
-    return stream.withColumn("sequence_no", F.explode(touched)).select(
-        slot_of(number).alias("slot"), "sequence_no", "start", "doc_id", ids.alias("ids")
-    )
+    return stream.mapInArrow(cut, _PIECES)
 
 
 def _write_range(
-    pieces: DataFrame, layout: Layout, folder: str, first: int, shards: int
+    stream: DataFrame, layout: Layout, folder: str, first: int, shards: int
 ) -> DataFrame:
-    """The index of these shards. Computing it writes them, one per task."""
+    """The index of these shards. Computing it writes them, each task a range of them."""
     schema = to_arrow_schema(StructType.fromDDL(_INDEX))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,9 +213,11 @@ def _write_range(
         for shard, own in groupby(rows, lambda row: row["slot"] // layout.sequences_per_shard):
             yield pa.RecordBatch.from_pylist(_write_shard(own, layout, folder, shard), schema)
 
-    task = F.expr(f"int(slot div {layout.sequences_per_shard} - {first})")
-    by_shard = pieces.where(task.between(0, shards - 1)).repartitionById(shards, task)
-    return by_shard.sortWithinPartitions("slot", "start").mapInArrow(write, _INDEX)
+    place = F.expr(f"slot div {layout.sequences_per_shard}") - first
+    tasks = min(shards, shuffle_partitions(stream.sparkSession))
+    task = (place * tasks / shards).cast("int")
+    by_range = _pieces(stream, layout, first, shards).repartitionById(tasks, task)
+    return by_range.sortWithinPartitions("slot", "start").mapInArrow(write, _INDEX)
 
 
 def _write_shard(pieces: Iterator[dict], layout: Layout, folder: str, shard: int) -> list[dict]:

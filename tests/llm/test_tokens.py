@@ -102,3 +102,9 @@ def test_shards_hold_the_whole_stream_and_resume_anywhere(
         assert np.array_equal(list(read_sequences(folder, slot)), sequences[slot:])
     with pytest.raises(FileExistsError):
         write_shards(docs, tokenizer, folder)
+
+
+def test_a_text_of_thousands_of_sequences_is_not_copied_for_each(spark, tokenizer, tmp_path):
+    docs = corpus(spark, [(1, "a " * 2_000_000)])
+    index = write_shards(docs, tokenizer, str(tmp_path), sequence_length=256)
+    assert sum(n_tokens for (n_tokens,) in rows_of(index, "n_tokens")) == 2_000_002
