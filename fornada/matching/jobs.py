@@ -8,6 +8,7 @@ from fornada.matching.identities import email_clusters
 from fornada.plans.dimensions import customer_records
 from fornada.sources.catalog import Sources
 from fornada.sources.till_exports import scan_exports
+from fornada.storage.files import SharedPath
 
 
 def match_export_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,5 +24,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which NIFs are one person, and not just relatives, from names and contact details."""
-    return link_people(contact_records(Sources.in_folder(spark, data_dir)))
+    """Learn which NIFs are one person, and not just relatives, from names and contact details.
+
+    The loyalty cards are used if the folder has them.
+    """
+    sources = Sources.in_folder(spark, data_dir)
+    if not SharedPath(spark, sources.locations["loyalty_cards"].path).exists():
+        sources = sources.using(loyalty_cards=Sources.empty(spark)["loyalty_cards"])
+    return link_people(contact_records(sources))

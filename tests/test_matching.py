@@ -1,6 +1,7 @@
 """Linking customers. All people, emails, phones and addresses here are made up."""
 
 import random
+from shutil import copytree, ignore_patterns
 
 from fornada.matching import jobs
 from fornada.matching.duplicates import link_people
@@ -83,8 +84,9 @@ def test_similar_names_link_and_relatives_and_placeholders_do_not(spark, as_if_l
     assert {nif: person for nif, person in people if nif != person} == twins
 
 
-def test_every_known_nif_belongs_to_one_person(spark, awkward_dir):
-    people = rows_of(jobs.link_duplicate_customers(spark, awkward_dir))
+def test_every_known_nif_belongs_to_one_person_also_without_cards(spark, awkward_dir, tmp_path):
+    folder = copytree(awkward_dir, tmp_path / "data", ignore=ignore_patterns("loyal*"))
+    people = rows_of(jobs.link_duplicate_customers(spark, str(folder)))
     known = "SELECT nif FROM shop_customers UNION SELECT nif FROM master_customers ORDER BY nif"
     assert [row[0] for row in people] == run_sql(awkward_dir, known)["nif"].to_pylist()
     for _, person, size, probability, _ in people:
