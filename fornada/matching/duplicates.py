@@ -8,6 +8,10 @@ The given name tells these apart. Pairs whose given names differ are different p
 pairs show how often such people's given names match by chance. That gives the number of chance
 matches to expect in each stratum, and the matches beyond it are duplicates. So a shared placeholder
 email counts for nothing, and a typo among three shared contacts for much, without any set weight.
+
+Every pair that shares a contact counts, but not every pair is listed. NIFs with the same names and
+shared contacts are copies, and the lowest stands for all. On a crowded contact, equi-joins find the
+names that have a similar word; the other pairs differ in everything, and group sizes count them.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ MIN_PROBABILITY = 0.9
 _DIFFERENT, _INITIAL, _TYPO, _EQUAL = range(4)
 _CONTACT_KINDS = ["email", "phone", "address"]
 _CONTACT = ["kind", "contact"]
-_STRATUM = ["matched_on", "crowd", "surnames"]
+_SHARING = ["matched_on", "crowd"]
+_STRATUM = [*_SHARING, "surnames"]
 
 
 def contact_records(sources: Sources) -> DataFrame:
@@ -59,22 +64,28 @@ def link_people(
     `probability` and `matched_on`, the contacts shared, describe that match even if it was too weak
     to link, so that someone can look into it. Both are null if no other NIF comes into question.
 
-    A contact that more than `block_size` NIFs give is split by each of their surnames. If that
-    many still share the contact and a surname, they must share another of either to be compared:
-    among so many, namesakes are far likelier than duplicates.
+    All NIFs that share a contact are compared. `block_size` only chooses how, and does not affect
+    the result: a contact that more NIFs give is crowded, and is searched instead of paired in full.
     """
     profiles = stage(_normalised(records.groupBy(*records.columns).count()), "profiles")
     holders = stage(_holders(profiles), "holders")
-    pairs = stage(_compared(holders, block_size), "pairs")
+    members, heads = _without_copies(holders)
+    crowded = stage(members.where(F.col("nifs") > block_size), "crowded")
+    pairs = stage(_compared(members.where(F.col("nifs") <= block_size), crowded), "pairs")
     # Seven sets of contacts, a logarithm and two grades: a few thousand rows at most.
-    scored = pairs.join(F.broadcast(_probabilities(pairs, holders)), [*_STRATUM, "given"])
-    scored = stage(scored, "scored")
-
-    links = scored.where(F.col("probability") >= min_probability).select("nif", "other_nif")
+    probabilities = stage(_probabilities(_pair_counts(pairs, crowded), holders), "probabilities")
+    scored = pairs.join(F.broadcast(probabilities), [*_STRATUM, "given"])
+
+    ends = scored.withColumn("head", F.explode(F.array("nif", "other_nif")))
+    best = ends.groupBy("head").agg(F.max(F.struct("probability", "matched_on")).alias("best"))
+    best = lookup(heads, best.select("head", "best.*"), ["head"], spread_by=["nif"], how="inner")
+    best = stage(best, "best")
+    # Copies have all the links of their head, so any one of those connects them.
+    likely = F.col("probability") >= min_probability
+    links = scored.where(likely).select("nif", "other_nif")
+    links = links.union(best.where(likely).select("nif", "head"))
     people = cluster_nifs(profiles, links).toDF("nif", "person_nif", "num_nifs")
-    ends = scored.withColumn("nif", F.explode(F.array("nif", "other_nif")))
-    best = ends.groupBy("nif").agg(F.max(F.struct("probability", "matched_on")).alias("best"))
-    return people.join(best.select("nif", "best.*"), "nif", "left")
+    return people.join(best.drop("head"), "nif", "left")
 
 
 def _normalised(records: DataFrame) -> DataFrame:
@@ -104,31 +115,131 @@ def _holders(profiles: DataFrame) -> DataFrame:
     return spellings.groupBy(*_CONTACT, "nif").agg(usual.alias("names"))
 
 
-def _compared(holders: DataFrame, block_size: int) -> DataFrame:
-    """Each pair of NIFs in one block, with its stratum and how its `given` names match."""
-
-    def sized(rows: DataFrame, key: list[str], size: str) -> DataFrame:
-        sizes = rows.groupBy(*key).agg(F.count("*").alias(size)).where(F.col(size) > 1)
-        return lookup(rows, sizes, key, spread_by=["nif"], how="inner")
+def _without_copies(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The heads that hold each shared contact, and the `head` of every NIF that holds one.
 
-    # Splitting by given names too would make their matches look more frequent than they are.
-    surnames = F.array_distinct(F.slice("names", 2, F.array_size("names")))
-    splitting = F.when(F.col("nifs") > block_size, surnames).otherwise(F.lit([""]))
-    members = stage(sized(holders, _CONTACT, "nifs").withColumn("word", F.explode(splitting)))
-    members = sized(members, [*_CONTACT, "word"], "size").where(F.col("size") <= block_size)
-    blocks = members.groupBy(*_CONTACT, "word", "nifs").agg(
-        F.sort_array(F.collect_list(F.struct("nif", "names"))).alias("block")
+    The former come with the number of `copies` they stand for, and of `nifs` with that contact.
+    """
+    sizes = holders.groupBy(*_CONTACT).agg(F.count("*").alias("nifs")).where(F.col("nifs") > 1)
+    sharing = stage(lookup(holders, sizes, _CONTACT, spread_by=["nif"], how="inner"), "sharing")
+    halves = ["low", "high"]
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), *_CONTACT, "names")).alias(half) for half in halves]
+    digests = stage(sharing.groupBy("nif").agg(*digest), "digests")
+    alike = digests.groupBy(*halves).agg(F.min("nif").alias("head"), F.count("*").alias("copies"))
+    heads = lookup(digests, alike, halves, spread_by=["nif"], how="inner").select("nif", "head")
+    members = sharing.join(alike.select(F.col("head").alias("nif"), "copies"), "nif")
+    return stage(members, "members"), heads
+
+
+def _compared(uncrowded: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs of heads with their stratum, their `given` grade and their `count` of pairs of NIFs.
+
+    Left out are those that share only crowded contacts and match in neither part of their names.
+    `in_crowds` says what a pair shares if only crowded contacts are looked at.
+    """
+    holder, nifs = F.struct("nif", "names", "copies"), F.col("nifs")
+    ends = [F.col("a.nif").alias("nif"), F.col("b.nif").alias("other_nif")]
+    count = _pairs_between(F.col("a.copies"), F.col("b.copies"), F.col("a.nif") == F.col("b.nif"))
+    blocks = uncrowded.groupBy(*_CONTACT, "nifs").agg(
+        F.sort_array(F.collect_list(holder)).alias("block")
     )
     later = blocks.select("*", F.posexplode("block").alias("before", "b"))
-    met = later.select("kind", "nifs", "b", F.explode(F.slice("block", 1, "before")).alias("a"))
-
-    names = F.struct(*_name_grades(F.col("a.names"), F.col("b.names")))
-    pairs = met.groupBy(F.col("a.nif").alias("nif"), F.col("b.nif").alias("other_nif")).agg(
-        F.array_join(F.sort_array(F.collect_set("kind")), "+").alias("matched_on"),
-        F.floor(F.log(5.0, F.min("nifs"))).alias("crowd"),
-        F.max(names).alias("names"),
+    so_far = F.slice("block", 1, F.col("before") + 1)
+    met = stage(later.select("kind", "nifs", F.explode(so_far).alias("a"), "b").where(count > 0))
+
+    wanted = stage(met.select(*ends).union(_similarly_named(crowded)).distinct(), "wanted")
+    ours = crowded.select("nif", *_CONTACT, "nifs", holder.alias("a"))
+    theirs = crowded.select(F.col("nif").alias("other_nif"), *_CONTACT, holder.alias("b"))
+    found = wanted.join(ours, "nif").join(theirs, ["other_nif", *_CONTACT]).where(count > 0)
+    found = found.select(*met.columns, F.lit(True).alias("crowded"))
+
+    def shared(counted: Column) -> Column:
+        return _sharing(F.collect_set(F.when(counted, F.col("kind"))), F.min(F.when(counted, nifs)))
+
+    pairs = met.withColumn("crowded", F.lit(False)).union(found).groupBy(*ends).agg(
+        shared(F.lit(True)).alias("shared"),
+        shared(F.col("crowded")).alias("in_crowds"),
+        F.max(F.struct(*_name_grades(F.col("a.names"), F.col("b.names")))).alias("names"),
+        F.max(count).alias("count"),
     )
-    return pairs.select("nif", "other_nif", "matched_on", "crowd", "names.*")
+    return pairs.select("nif", "other_nif", "shared.*", "names.*", "count", "in_crowds")
+
+
+def _similarly_named(members: DataFrame) -> DataFrame:
+    """At least every `nif` and `other_nif` of one contact whose given names or surnames match.
+
+    Either needs a word of one name to be found in the other: its first, or its longest surname.
+    """
+    word, key = F.col("word"), [*_CONTACT, "signature"]
+    words = members.select(*_CONTACT, "nif", F.explode(F.array_distinct("names")).alias("word"))
+    vocabulary = stage(words.drop("nif").distinct(), "vocabulary")
+    sought = vocabulary.withColumn("signature", F.explode(_signatures(word, seeking=True)))
+    offered = vocabulary.withColumn("signature", F.explode(_signatures(word, seeking=False)))
+    similar = sought.join(offered.withColumnRenamed("word", "other_word"), key).drop("signature")
+    similar = similar.where(_word_grade(word, F.col("other_word")) > _DIFFERENT)
+    similar = stage(similar.distinct(), "similar")
+
+    surnames = F.slice("names", 2, F.array_size("names"))
+    longest = F.array_max(F.transform(surnames, lambda w: F.struct(F.length(w), w.alias("word"))))
+    telling = F.explode(F.array_compact(F.array(F.col("names")[0], longest["word"])))
+    probes = members.select(*_CONTACT, "nif", telling.alias("word"))
+    probes = lookup(probes, similar, [*_CONTACT, "word"], spread_by=["nif"], how="inner")
+    others, key = words.toDF(*_CONTACT, "other_nif", "other_word"), [*_CONTACT, "other_word"]
+    met = lookup(probes, others, key, spread_by=["nif"], how="inner", costly=True)
+    ends = ["nif", "other_nif"]
+    return met.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+
+
+def _signatures(word: Column, seeking: bool) -> Column:
+    """Hashes of which a word that seeks and a word on offer share one if they match at all.
+
+    Words one edit apart are equal after at most one deletion from each. An initial seeks every word
+    that starts with it, and a longer word seeks its initial.
+    """
+    is_initial, letter = F.length(word) == 1, word.substr(1, 1)
+    places = F.sequence(F.lit(1), F.length(word) + 1)
+    shortened = F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))
+    return F.array_distinct(F.array_append(shortened, F.xxhash64(letter, is_initial == seeking)))
+
+
+def _pair_counts(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The `count` of all pairs of NIFs per stratum and `given` grade, listed in `pairs` or not."""
+    listed = pairs.select("in_crowds.*", -F.col("count")).where(F.col("crowd").isNotNull())
+    unlisted = _pairs_sharing(crowded).union(listed)
+    unlisted = unlisted.withColumns({"surnames": F.lit(False), "given": F.lit(_DIFFERENT)})
+    grades = pairs.select(*unlisted.columns).union(unlisted).groupBy(*_STRATUM, "given")
+    return grades.agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+
+
+def _pairs_sharing(members: DataFrame) -> DataFrame:
+    """Signed counts that add up to the number of pairs of NIFs per `matched_on` and `crowd`.
+
+    A contact's holders are grouped by their commoner contacts, so the largest crowds have the
+    fewest groups. Each contact adds a pair under what it shares from there on, and takes back what
+    the next shared contact adds. Only the entry of the rarest stays, which has all of them.
+    """
+    contact = F.struct("nifs", *_CONTACT)
+    held = members.groupBy("nif", "copies").agg(F.sort_array(F.collect_list(contact)).alias("all"))
+    held = held.select("*", F.posexplode("all").alias("rarer", "own"))
+    commoner = F.slice("all", F.col("rarer") + 2, F.array_size("all")).alias("commoner")
+    groups = stage(held.groupBy("own", commoner).agg(F.sum("copies").alias("size")), "groups")
+    met = groups.join(groups.toDF("own", "other_commoner", "other_size"), "own")
+    ours, theirs = F.col("commoner"), F.col("other_commoner")
+    count = _pairs_between(F.col("size"), F.col("other_size"), ours == theirs)
+    met, further = met.where(ours <= theirs), F.array_intersect(ours, theirs)
+    added = met.select(F.array_append(further, F.col("own")).alias("shared"), count.alias("count"))
+    entries = added.union(met.where(F.array_size(further) > 0).select(further, -count))
+    shared = _sharing(F.col("shared.kind"), F.array_min("shared.nifs"))
+    return entries.withColumn("shared", shared).select("shared.*", "count")
+
+
+def _sharing(kinds: Column, fewest_nifs: Column) -> Column:
+    matched_on = F.array_join(F.sort_array(F.array_distinct(kinds)), "+")
+    return F.struct(matched_on.alias("matched_on"), F.floor(F.log(5.0, fewest_nifs)).alias("crowd"))
+
+
+def _pairs_between(size: Column, other_size: Column, same_group: Column) -> Column:
+    return F.when(same_group, F.shiftright(size * (size - 1), 1)).otherwise(size * other_size)
 
 
 def _name_grades(ours: Column, theirs: Column) -> tuple[Column, Column]:
@@ -156,7 +267,7 @@ def _word_grade(word: Column, other: Column) -> Column:
     )
 
 
-def _probabilities(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+def _probabilities(counts: DataFrame, holders: DataFrame) -> DataFrame:
     """Per stratum and grade of the given names: the share of such pairs that is not chance."""
     by_chance, given = F.lit(_chance_grades(holders)), F.col("given")
     differing = F.sum(F.when(given == _DIFFERENT, F.col("count")).otherwise(0))
@@ -164,7 +275,6 @@ def _probabilities(pairs: DataFrame, holders: DataFrame) -> DataFrame:
     # A margin of one standard deviation keeps a handful of lucky matches from looking certain.
     expected = different_people * by_chance[given]
     excess = 1 - (expected + F.sqrt(expected)) / F.col("count")
-    counts = pairs.groupBy(*_STRATUM, "given").count()
     shares = counts.withColumn("probability", F.round(F.greatest(excess, F.lit(0.0)), 6))
     return shares.where(given != _DIFFERENT).drop("count")
 

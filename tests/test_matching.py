@@ -3,6 +3,8 @@
 import random
 from shutil import copytree, ignore_patterns
 
+import pytest
+
 from fornada.matching import jobs
 from fornada.matching.duplicates import link_people
 from fornada.matching.identities import email_clusters
@@ -84,6 +86,33 @@ def test_similar_names_link_and_relatives_and_placeholders_do_not(spark, as_if_l
     assert {nif: person for nif, person in people if nif != person} == twins
 
 
+@pytest.mark.parametrize("copies", [41, 1_000])
+def test_one_person_is_linked_under_any_number_of_nifs(spark, copies):
+    contacts = ("rita@x.example", "900000001", "Rua Nova 1", "1000-001")
+    records = [(nif, "Rita Montim", *contacts) for nif in range(copies)]
+    people = rows_of(link_people(frame(spark, RECORD, records)))
+    assert [row[:3] for row in people] == [(nif, 0, copies) for nif in range(copies)]
+    assert all(row[3] >= 0.9 and row[4] == "address+email+phone" for row in people)
+
+
+def test_crowded_contacts_give_the_result_of_listing_every_pair(spark, as_if_large):
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdelmnoж", k=chance.randint(1, 6))) for _ in range(120)]
+    records = [(nif, "Rita Montim", "rita@x.example", None, None, None) for nif in range(45)]
+    slips = ["Rita Montin", "Montim Rita", "Rita", "R. Montim", "Rta Montim"]
+    records += [(nif, name, *records[0][2:]) for nif, name in enumerate(slips, start=45)]
+    for nif in [*range(100, 400), *range(100, 200)]:
+        name = " ".join(chance.sample(words, chance.randint(1, 3)))
+        email, phone, door = (int(chance.expovariate(rate)) for rate in (1, 0.4, 0.1))
+        record = (name, f"p{email}@x.example", f"9{phone:08d}", f"Rua Nova {door}", "1000-001")
+        records += [(nif + 1_000 * copy, *record) for copy in range(chance.choice([1, 1, 1, 2, 3]))]
+
+    records = frame(spark, RECORD, records)
+    people = rows_of(link_people(records))
+    assert [row[:3] for row in people[:50]] == [(nif, 0, 50) for nif in range(50)]
+    assert people == rows_of(link_people(records, block_size=10_000))
+
+
 def test_every_known_nif_belongs_to_one_person_also_without_cards(spark, awkward_dir, tmp_path):
     folder = copytree(awkward_dir, tmp_path / "data", ignore=ignore_patterns("loyal*"))
     people = rows_of(jobs.link_duplicate_customers(spark, str(folder)))
