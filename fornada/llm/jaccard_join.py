@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,21 +28,27 @@ from fornada.llm.words import Words, owners, shingle_sets
 from fornada.operators.joins import lookup
 from fornada.storage.scratch import stage
 
+# The size of the pieces in which links are counted. None of these affects the result.
+_TILE_SETS = 512
+_TILE_SHINGLES = 1 << 19
+_SHINGLES_AT_ONCE = 1 << 12
+
 
 def similarity_components(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id` and `component_size`.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `component_size`, `n_links`.
 
     A document's set holds its distinct runs of `words` words, with A-Z in lower case. A shorter
     text is one shingle. Two documents link if the intersection of their sets is at least `percent`
-    of the union. A component is named by the lowest id that links reach.
+    of the union. A component is named by the lowest id that links reach. `n_links` counts the other
+    rows that a row links with directly, its copies included.
 
     A text that is null or has no word has an empty set and links with nothing. Repeated rows are
     copies like any other. A null id never names a component that has another. Other input columns
     are ignored.
     """
-    rows = work_out(docs.sparkSession, lambda: _PrefixJoin(docs, words, percent).components())
+    rows = work_out(docs.sparkSession, lambda: _PrefixJoin(docs, words, percent).linked_rows())
     component_id = F.col("first.doc_id").alias("component_id")
-    return rows.select("row.doc_id", "n_shingles", component_id, "component_size")
+    return rows.select("row.doc_id", "n_shingles", component_id, "component_size", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
@@ -82,7 +89,18 @@ class _PrefixJoin:
         self._prefixes = stage(_prefixes(self._sets, percent), "prefixes")
 
     def components(self) -> DataFrame:
-        """Each `row` with the `first` row of its component.
+        """Each `row` with the `first` row of its component."""
+        return self._placed(self._rooted_sets())
+
+    def linked_rows(self) -> DataFrame:
+        """The `components`, and each row's `n_links`."""
+        sets = self._rooted_sets()
+        n_links = F.zeroifnull("linked") + F.col("copies") - 1
+        counted = sets.join(self._link_counts(sets), "node", "left").withColumn("n_links", n_links)
+        return self._placed(stage(counted, "counted"), "n_links")
+
+    def _rooted_sets(self) -> DataFrame:
+        """Each set with the `root` of its component.
 
         Sets are first tried against a few likely partners, which connects a cluster of near copies
         in linear time. The full join then skips the pairs that are already connected.
@@ -92,16 +110,49 @@ class _PrefixJoin:
         roots = find_roots(further.select("a", "b").union(roots))
 
         sets = with_root(self._sets.select("node", "set_key", "first", "copies"), roots)
-        sets = stage(sets, "rooted")
+        return stage(sets, "rooted")
+
+    def _placed(self, sets: DataFrame, *counts: str) -> DataFrame:
+        """Each row with its component and its set's `counts`, which are 0 if it cannot link."""
         components = sets.groupBy("root").agg(
             F.min("first").alias("first"), F.sum("copies").alias("component_size")
         )
-        named = lookup(sets.select("set_key", "root"), components, ["root"], spread_by=["set_key"])
+        sets = sets.select("set_key", "root", *counts)
+        named = lookup(sets, components, ["root"], spread_by=["set_key"])
         rows = self._rows.select("row", "n_shingles", "set_key")
         linkable = F.col("set_key").isNotNull()
         placed = lookup(rows.where(linkable), named, ["set_key"], spread_by=["row"])
         alone = rows.where(~linkable).select("row", "n_shingles", "row", F.lit(1))
-        return placed.select("row", "n_shingles", "first", "component_size").union(alone)
+        alone = alone.withColumns({name: F.lit(0) for name in counts})
+        return placed.select("row", "n_shingles", "first", "component_size", *counts).union(alone)
+
+    def _link_counts(self, sets: DataFrame) -> DataFrame:
+        """For each `node` that is not alone, the number of rows of other sets `linked` with it.
+
+        Links stay within a component, so each is cut into tiles that meet two at a time. A set goes
+        only to meetings with tiles that hold one of its prefix shingles. No pair leaves a task.
+        """
+        nodes = F.count("*")
+        tiles = F.ceil(F.greatest(nodes / _TILE_SETS, F.sum("size") / _TILE_SHINGLES))
+        sets = sets.select("node", "root").join(self._sets.select("node", "size"), "node")
+        cut = sets.groupBy("root").agg(nodes.alias("nodes"), tiles.alias("tiles"))
+        sets = lookup(sets, cut.where("nodes > 1"), ["root"], spread_by=["node"], how="inner")
+        tile = F.pmod(F.xxhash64("node"), "tiles").alias("tile")
+        tiled = stage(sets.select("node", "root", "tiles", tile), "tiled")
+
+        postings = _postings(stage(self._prefixes.join(tiled.where("tiles > 1"), "node")))
+        key, visit = ["root", "shingle"], ["node", "root", "tile"]
+        held = postings.select(*key, F.col("tile").alias("other_tile")).distinct()
+        visits = lookup(postings, held, key, spread_by=["node"], how="inner")
+        visits = visits.select(*visit, "other_tile").union(tiled.select(*visit, "tile")).distinct()
+        ends = ["tile", "other_tile"]
+        visits = visits.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        met = visits.join(self._sets.select("node", "copies", "shingles"), "node")
+        percent = self._percent
+        counts = met.groupBy("root", "low", "high").applyInArrow(
+            lambda meeting: _count_links(meeting, percent), "node bigint, linked bigint"
+        )
+        return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
 
     def all_links(self) -> DataFrame:
         links = self._verified(self._open_pairs(self._prefixes.withColumn("root", F.col("node"))))
@@ -239,6 +290,31 @@ def _postings(groups: DataFrame) -> DataFrame:
     return rows.withColumn("room", F.col("size") - F.col("position")).drop("prefix", "position")
 
 
+def _count_links(meeting: pa.Table, percent: int) -> pa.Table:
+    """Each set's links, weighted by copies, to the other tile; to its own if there is only one."""
+    nodes, copies, tile, low, high = (
+        meeting[name].to_numpy() for name in ("node", "copies", "tile", "low", "high")
+    )
+    ours, theirs = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    sets = meeting["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    _, shingle, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared, n_shared = uses[shingle] > 1, np.count_nonzero(uses > 1)
+    owner, column = owners(sizes)[shared], (np.cumsum(uses > 1) - 1)[shingle[shared]]
+
+    common = np.zeros((len(ours), len(theirs)), np.int64)
+    for first in range(0, n_shared, _SHINGLES_AT_ONCE):
+        holds = np.zeros((len(nodes), min(_SHINGLES_AT_ONCE, n_shared - first)), np.float32)
+        some = (column >= first) & (column < first + _SHINGLES_AT_ONCE)
+        holds[owner[some], column[some] - first] = 1
+        common += (holds[ours] @ holds[theirs].T).astype(np.int64)
+    links = common * (100 + percent) >= (sizes[ours, None] + sizes[theirs]) * percent
+    links &= ours[:, None] != theirs
+    linked = np.zeros(len(nodes), np.int64)
+    linked[ours], linked[theirs] = links @ copies[theirs], copies[ours] @ links
+    return pa.table({"node": nodes, "linked": linked})
+
+
 def _shingle_marks(width: int, texts: list[bytes]) -> Marks:
     sets = _word_shingles(texts, width)
     owner = owners([len(shingles) for shingles in sets])

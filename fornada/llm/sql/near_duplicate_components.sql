@@ -18,6 +18,8 @@ WITH RECURSIVE shingles AS MATERIALIZED (
   WHERE 100 * c.n >= 75 * (x.n + y.n - c.n)
 ), reached(doc_id, other) AS (
   SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+), degrees AS (
+  SELECT doc_id, count(b) AS n_links FROM sizes LEFT JOIN links ON a = doc_id GROUP BY 1
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size, n_links
+FROM reached JOIN sizes USING (doc_id) JOIN degrees USING (doc_id) GROUP BY 1, 2, 5

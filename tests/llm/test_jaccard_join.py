@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from fornada.llm import jaccard_join
 from fornada.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -33,15 +34,17 @@ def links_among(sets, percent):
 
 def by_brute_force(rows, width=5, percent=75):
     sets = [shingles(text, width) for _, text in rows]
-    labels = components(len(rows), links_among(sets, percent))
+    links = links_among(sets, percent)
+    labels = components(len(rows), links)
+    n_links = Counter(end for link in links for end in link)
 
     def lowest_id(label):
         ids = [row[0] for row, own in zip(rows, labels) if own == label and row[0] is not None]
         return min(ids, default=None)
 
     return Counter(
-        (doc_id, len(own), lowest_id(label), labels.count(label))
-        for (doc_id, _), own, label in zip(rows, sets, labels)
+        (doc_id, len(own), lowest_id(label), labels.count(label), n_links[index])
+        for index, ((doc_id, _), own, label) in enumerate(zip(rows, sets, labels))
     )
 
 
@@ -66,6 +69,13 @@ def test_components_are_those_of_all_pairs(spark, as_if_large):
     assert Counter(map(tuple, found.collect())) == by_brute_force(rows)
 
 
+def test_links_of_chains_and_cliques_are_counted_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 3)
+    rows = near_copies()
+    found = similarity_components(corpus(spark, rows))
+    assert Counter(map(tuple, found.collect())) == by_brute_force(rows)
+
+
 def test_no_link_is_lost_where_all_shingles_are_common(spark):
     rows = [(n, " ".join(prose(n, 6 + n % 17, vocabulary=22))) for n in range(300)]
     found = similarity_components(corpus(spark, rows), words=1, percent=72)
