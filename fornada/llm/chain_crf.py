@@ -7,10 +7,15 @@ Lafferty, McCallum and Pereira, "Conditional random fields" (2001).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+# Neither affects the result: one bounds labels times positions, the other picks the faster pass.
+_CELLS_AT_ONCE = 1 << 21
+_FEW_LABELS = 12
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -24,6 +29,19 @@ class Sequences:
     items: np.ndarray
     features: np.ndarray
 
+    def parts(self, n_labels: int) -> Iterator[tuple[slice, Sequences]]:
+        """Runs of whole sequences that are short enough to label at once, and their positions."""
+        firsts = np.flatnonzero(self.starts)
+        cuts = firsts[np.diff(firsts * n_labels // _CELLS_AT_ONCE, prepend=-1) > 0]
+        if len(cuts) < 2:
+            yield slice(None), self
+            return
+        for some in map(slice, cuts, [*cuts[1:], None]):
+            held, item_at = np.unique(self.item_at[some], return_inverse=True)
+            own = np.isin(self.items, held)
+            items = held.searchsorted(self.items[own])
+            yield some, Sequences(self.starts[some], item_at, items, self.features[own])
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -47,13 +65,20 @@ class ChainCrf:
         `shape` is the number of labels and of features. Unseen features keep a weight of zero.
         """
         n_labels = shape[0]
-        seen, features = np.unique(data.features, return_inverse=True)
-        data = Sequences(data.starts, data.item_at, data.items, features)
+        seen, parts = np.unique(data.features), []
+        for some, part in data.parts(n_labels):
+            own, features = np.unique(part.features, return_inverse=True)
+            part = Sequences(part.starts, part.item_at, part.items, features)
+            parts.append((part, labels[some], seen.searchsorted(own)))
         values = np.zeros((n_labels, n_labels + len(seen)))
         model = cls(weights=values[:, n_labels:], transitions=values[:, :n_labels])
         steps, previous = np.full(values.shape, 0.05), np.zeros(values.shape)
         for _ in range(iterations if len(labels) else 0):
-            direction = np.sign(model._gradient(data, labels) - penalty * values)
+            gradient = -penalty * values
+            for part, truth, own in parts:
+                narrowed = cls(model.weights.take(own, axis=1), model.transitions)
+                gradient[:, np.r_[:n_labels, n_labels + own]] += narrowed._gradient(part, truth)
+            direction = np.sign(gradient, out=gradient)
             agreement = direction * previous
             steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
             previous = np.where(agreement < 0, 0, direction)
@@ -64,8 +89,11 @@ class ChainCrf:
 
     def posteriors(self, data: Sequences) -> np.ndarray:
         """The probability of each [label, position], by the forward-backward algorithm."""
-        forward, local, backward = self._messages(data)
-        return _normalised(forward * local * backward)
+        found = np.empty((len(self.transitions), len(data.starts)))
+        for some, part in data.parts(len(found)):
+            forward, local, backward = self._messages(part)
+            found[:, some] = _normalised(forward * local * backward)
+        return found
 
     def best_labels(self, data: Sequences) -> np.ndarray:
         """The most probable labelling of each sequence, by the Viterbi algorithm."""
@@ -93,8 +121,9 @@ class ChainCrf:
         scores = self._scores(data)
         local, moves = np.exp(scores - scores.max(axis=0)), np.exp(self.transitions)
         ends = np.roll(data.starts, -1)
-        backward = _propagate(local[:, ::-1], ends[::-1], moves.T)[:, ::-1]
-        return _propagate(local, data.starts, moves), local, backward
+        propagate = _propagate if len(moves) <= _FEW_LABELS else _propagate_plainly
+        backward = propagate(local[:, ::-1], ends[::-1], moves.T)[:, ::-1]
+        return propagate(local, data.starts, moves), local, backward
 
     def _gradient(self, data: Sequences, labels: np.ndarray) -> np.ndarray:
         """Observed less expected counts: of the transitions, and beside them of the features."""
@@ -153,5 +182,17 @@ def _propagate(local: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.n
     return messages[:, 0].transpose(1, 2, 0).reshape(n_labels, -1)[:, :size]
 
 
+def _propagate_plainly(local: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Like `_propagate`, with the sequences stepping together: more steps, but no cubic work."""
+    local = np.ascontiguousarray(local.T)
+    messages, goes_on = np.ones(local.shape), np.append(~starts[1:], False)
+    at = np.flatnonzero(starts)
+    while len(at := at[goes_on[at]]):
+        onward = (messages[at] * local[at]) @ moves
+        at = at + 1
+        messages[at] = onward / onward.sum(axis=1, keepdims=True)
+    return messages.T
+
+
 def _normalised(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=0)

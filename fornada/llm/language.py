@@ -23,7 +23,6 @@ from fornada.llm.corpus import WORD, per_text, row_key, text_bytes
 from fornada.llm.words import Words, bounds, chain, code_points, owners, ranges, sums_between
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
 
 _HASHED_FEATURES = 1 << 18
 _GRAM_SIZES = (1, 2, 3)
@@ -52,8 +51,8 @@ def fit_languages(
     """Learn from `text` and `lang`; rows without a label or without a letter teach nothing.
 
     The model is fitted on a bounded sample, chosen by hash: of about `docs_per_language` documents
-    of each language, at most `runs_per_language` runs of 16 words. Raises ValueError for more than
-    MAX_LANGUAGES labels.
+    of each language, at most `runs_per_language` runs of 16 words. There may be any number of
+    languages; each adds a megabyte to the model.
     """
     runs = _sampled_runs(docs, docs_per_language, runs_per_language)
     languages = sorted({run["lang"] for run in runs})
@@ -108,9 +107,7 @@ def _verdict(posteriors: np.ndarray, numbers: np.ndarray, languages: list[str])
 
 def _sampled_runs(docs: DataFrame, docs_per_language: int, runs_per_language: int) -> list:
     labelled = docs.where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a model tells at most {MAX_LANGUAGES} languages apart")
+    sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return []
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]

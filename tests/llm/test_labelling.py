@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fornada.llm import jobs
+from fornada.llm import chain_crf, jobs
 from fornada.llm.chain_crf import ChainCrf, Sequences, sequence_starts
 from fornada.llm.corpus import read_table
 from fornada.llm.language import fit_languages, identify_languages
@@ -68,6 +68,30 @@ def test_switches_of_language_are_found_to_the_word(spark):
     assert all(verdicts[doc_id][0] in SYLLABLES for doc_id in range(3, len(ODD_TEXTS)))
 
 
+def test_any_number_of_languages_is_told_apart(spark):
+    # Seventy made-up languages, each with three letters of its own.
+    letters = {f"l{n}": [chr(0x4E00 + 3 * n + m) for m in range(3)] for n in range(70)}
+    rows = [
+        (n, " ".join(map("".join, product(own, repeat=3))), lang)
+        for n, (lang, own) in enumerate(letters.items())
+    ]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
+    found = rows_of(identify_languages(docs, fit_languages(docs)), "lang", "lang_pred")
+    assert found == sorted((lang, lang) for lang in letters)
+
+
+def test_plain_passes_over_parts_give_the_same_field(monkeypatch):
+    draw, lengths = np.random.default_rng(1), [50, 1, 0, 60, 2, 40, 1, 1, 45]
+    items, features = np.arange(90) // 3, draw.integers(40, size=90)
+    data = Sequences(sequence_starts(lengths), draw.integers(30, size=200), items, features)
+    labels = draw.integers(5, size=200)
+    expected = ChainCrf.fit(data, labels, (5, 40), iterations=200).posteriors(data)
+    monkeypatch.setattr(chain_crf, "_FEW_LABELS", 0)
+    monkeypatch.setattr(chain_crf, "_CELLS_AT_ONCE", 200)
+    found = ChainCrf.fit(data, labels, (5, 40), iterations=200).posteriors(data)
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     docs = frame(spark, "doc_id bigint, text string, lang string", [(1, "some words", None)])
     assert rows_of(identify_languages(docs, fit_languages(docs)), "lang_pred") == [("und",)]
