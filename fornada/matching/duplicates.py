@@ -10,8 +10,8 @@ matches to expect in each stratum, and the matches beyond it are duplicates. So
 email counts for nothing, and a typo among three shared contacts for much, without any set weight.
 
 Every pair that shares a contact counts, but not every pair is listed. NIFs with the same names and
-shared contacts are copies, and the lowest stands for all. On a crowded contact, equi-joins find the
-names that have a similar word; the other pairs differ in everything, and group sizes count them.
+shared contacts are copies, and the lowest stands for all. Pairs that share only crowded
+contacts are graded and counted in bulk; see `crowds`.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada.functions.text import full_name, match_key, plain_words
+from fornada.matching.crowds import CONTACT, OUTCOME, Crowds, crowd_level
 from fornada.matching.identities import cluster_nifs
+from fornada.matching.tiles import DIFFERENT, EQUAL, INITIAL, TYPO
 from fornada.operators.frames import select_once, union_all
 from fornada.operators.joins import lookup
 from fornada.plans.conform import typed_till_rows
@@ -29,12 +31,8 @@ from fornada.storage.scratch import stage
 
 MIN_PROBABILITY = 0.9
 
-# How well two words match, from worst to best.
-_DIFFERENT, _INITIAL, _TYPO, _EQUAL = range(4)
 _CONTACT_KINDS = ["email", "phone", "address"]
-_CONTACT = ["kind", "contact"]
-_SHARING = ["matched_on", "crowd"]
-_STRATUM = [*_SHARING, "surnames"]
+_STRATUM = ["matched_on", "crowd", "surnames"]
 
 
 def contact_records(sources: Sources) -> DataFrame:
@@ -65,25 +63,29 @@ def link_people(
     to link, so that someone can look into it. Both are null if no other NIF comes into question.
 
     All NIFs that share a contact are compared. `block_size` only chooses how, and does not affect
-    the result: a contact that more NIFs give is crowded, and is searched instead of paired in full.
+    the result: a contact that more NIFs give is crowded, and its pairs are not listed.
     """
     profiles = stage(_normalised(records.groupBy(*records.columns).count()), "profiles")
     holders = stage(_holders(profiles), "holders")
     members, heads = _without_copies(holders)
     crowded = stage(members.where(F.col("nifs") > block_size), "crowded")
     pairs = stage(_compared(members.where(F.col("nifs") <= block_size), crowded), "pairs")
+    crowds = Crowds(crowded, settled=pairs.select("nif", "other_nif"))
+    counts = pairs.select(*OUTCOME, "count").union(crowds.counts())
+    counts = counts.groupBy(*OUTCOME).agg(F.sum("count").alias("count"))
     # Seven sets of contacts, a logarithm and two grades: a few thousand rows at most.
-    probabilities = stage(_probabilities(_pair_counts(pairs, crowded), holders), "probabilities")
-    scored = pairs.join(F.broadcast(probabilities), [*_STRATUM, "given"])
+    probabilities = stage(_probabilities(counts, holders), "probabilities")
 
-    ends = scored.withColumn("head", F.explode(F.array("nif", "other_nif")))
+    ends = pairs.select(F.explode(F.array("nif", "other_nif")).alias("head"), *OUTCOME)
+    ends = ends.union(crowds.outcomes()).join(F.broadcast(probabilities), OUTCOME)
     best = ends.groupBy("head").agg(F.max(F.struct("probability", "matched_on")).alias("best"))
     best = lookup(heads, best.select("head", "best.*"), ["head"], spread_by=["nif"], how="inner")
     best = stage(best, "best")
     # Copies have all the links of their head, so any one of those connects them.
     likely = F.col("probability") >= min_probability
-    links = scored.where(likely).select("nif", "other_nif")
-    links = links.union(best.where(likely).select("nif", "head"))
+    linking = probabilities.where(likely)
+    links = pairs.join(F.broadcast(linking), OUTCOME).select("nif", "other_nif")
+    links = links.union(crowds.links(linking)).union(best.where(likely).select("nif", "head"))
     people = cluster_nifs(profiles, links).toDF("nif", "person_nif", "num_nifs")
     return people.join(best.drop("head"), "nif", "left")
 
@@ -109,10 +111,10 @@ def _normalised(records: DataFrame) -> DataFrame:
 def _holders(profiles: DataFrame) -> DataFrame:
     """Each NIF of each contact, under the name that it gives most often with that contact."""
     named = profiles.where(F.array_size("names") > 0)
-    uses = named.unpivot(["nif", "names", "count"], _CONTACT_KINDS, *_CONTACT).dropna()
-    spellings = uses.groupBy(*_CONTACT, "nif", "names").agg(F.sum("count").alias("count"))
+    uses = named.unpivot(["nif", "names", "count"], _CONTACT_KINDS, *CONTACT).dropna()
+    spellings = uses.groupBy(*CONTACT, "nif", "names").agg(F.sum("count").alias("count"))
     usual = F.max(F.struct("count", "names"))["names"]
-    return spellings.groupBy(*_CONTACT, "nif").agg(usual.alias("names"))
+    return spellings.groupBy(*CONTACT, "nif").agg(usual.alias("names"))
 
 
 def _without_copies(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -120,10 +122,10 @@ def _without_copies(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The former come with the number of `copies` they stand for, and of `nifs` with that contact.
     """
-    sizes = holders.groupBy(*_CONTACT).agg(F.count("*").alias("nifs")).where(F.col("nifs") > 1)
-    sharing = stage(lookup(holders, sizes, _CONTACT, spread_by=["nif"], how="inner"), "sharing")
+    sizes = holders.groupBy(*CONTACT).agg(F.count("*").alias("nifs")).where(F.col("nifs") > 1)
+    sharing = stage(lookup(holders, sizes, CONTACT, spread_by=["nif"], how="inner"), "sharing")
     halves = ["low", "high"]
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), *_CONTACT, "names")).alias(half) for half in halves]
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), *CONTACT, "names")).alias(half) for half in halves]
     digests = stage(sharing.groupBy("nif").agg(*digest), "digests")
     alike = digests.groupBy(*halves).agg(F.min("nif").alias("head"), F.count("*").alias("copies"))
     heads = lookup(digests, alike, halves, spread_by=["nif"], how="inner").select("nif", "head")
@@ -134,108 +136,36 @@ def _without_copies(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _compared(uncrowded: DataFrame, crowded: DataFrame) -> DataFrame:
     """Pairs of heads with their stratum, their `given` grade and their `count` of pairs of NIFs.
 
-    Left out are those that share only crowded contacts and match in neither part of their names.
-    `in_crowds` says what a pair shares if only crowded contacts are looked at.
+    A head's pair with itself stands for those among its copies. Left out are pairs of different
+    heads that share only crowded contacts.
     """
-    holder, nifs = F.struct("nif", "names", "copies"), F.col("nifs")
+    holder = F.struct("nif", "names", "copies")
     ends = [F.col("a.nif").alias("nif"), F.col("b.nif").alias("other_nif")]
     count = _pairs_between(F.col("a.copies"), F.col("b.copies"), F.col("a.nif") == F.col("b.nif"))
-    blocks = uncrowded.groupBy(*_CONTACT, "nifs").agg(
+    blocks = uncrowded.groupBy(*CONTACT, "nifs").agg(
         F.sort_array(F.collect_list(holder)).alias("block")
     )
     later = blocks.select("*", F.posexplode("block").alias("before", "b"))
     so_far = F.slice("block", 1, F.col("before") + 1)
     met = stage(later.select("kind", "nifs", F.explode(so_far).alias("a"), "b").where(count > 0))
 
-    wanted = stage(met.select(*ends).union(_similarly_named(crowded)).distinct(), "wanted")
-    ours = crowded.select("nif", *_CONTACT, "nifs", holder.alias("a"))
-    theirs = crowded.select(F.col("nif").alias("other_nif"), *_CONTACT, holder.alias("b"))
-    found = wanted.join(ours, "nif").join(theirs, ["other_nif", *_CONTACT]).where(count > 0)
-    found = found.select(*met.columns, F.lit(True).alias("crowded"))
+    copied = crowded.where(F.col("copies") > 1).select("nif", "nif")
+    wanted = stage(met.select(*ends).union(copied).distinct(), "wanted")
+    ours = crowded.select("nif", *CONTACT, "nifs", holder.alias("a"))
+    theirs = crowded.select(F.col("nif").alias("other_nif"), *CONTACT, holder.alias("b"))
+    found = wanted.join(ours, "nif").join(theirs, ["other_nif", *CONTACT]).where(count > 0)
 
-    def shared(counted: Column) -> Column:
-        return _sharing(F.collect_set(F.when(counted, F.col("kind"))), F.min(F.when(counted, nifs)))
-
-    pairs = met.withColumn("crowded", F.lit(False)).union(found).groupBy(*ends).agg(
-        shared(F.lit(True)).alias("shared"),
-        shared(F.col("crowded")).alias("in_crowds"),
+    pairs = met.union(found.select(*met.columns)).groupBy(*ends).agg(
+        _sharing(F.collect_set("kind"), F.min("nifs")).alias("shared"),
         F.max(F.struct(*_name_grades(F.col("a.names"), F.col("b.names")))).alias("names"),
         F.max(count).alias("count"),
     )
-    return pairs.select("nif", "other_nif", "shared.*", "names.*", "count", "in_crowds")
-
-
-def _similarly_named(members: DataFrame) -> DataFrame:
-    """At least every `nif` and `other_nif` of one contact whose given names or surnames match.
-
-    Either needs a word of one name to be found in the other: its first, or its longest surname.
-    """
-    word, key = F.col("word"), [*_CONTACT, "signature"]
-    words = members.select(*_CONTACT, "nif", F.explode(F.array_distinct("names")).alias("word"))
-    vocabulary = stage(words.drop("nif").distinct(), "vocabulary")
-    sought = vocabulary.withColumn("signature", F.explode(_signatures(word, seeking=True)))
-    offered = vocabulary.withColumn("signature", F.explode(_signatures(word, seeking=False)))
-    similar = sought.join(offered.withColumnRenamed("word", "other_word"), key).drop("signature")
-    similar = similar.where(_word_grade(word, F.col("other_word")) > _DIFFERENT)
-    similar = stage(similar.distinct(), "similar")
-
-    surnames = F.slice("names", 2, F.array_size("names"))
-    longest = F.array_max(F.transform(surnames, lambda w: F.struct(F.length(w), w.alias("word"))))
-    telling = F.explode(F.array_compact(F.array(F.col("names")[0], longest["word"])))
-    probes = members.select(*_CONTACT, "nif", telling.alias("word"))
-    probes = lookup(probes, similar, [*_CONTACT, "word"], spread_by=["nif"], how="inner")
-    others, key = words.toDF(*_CONTACT, "other_nif", "other_word"), [*_CONTACT, "other_word"]
-    met = lookup(probes, others, key, spread_by=["nif"], how="inner", costly=True)
-    ends = ["nif", "other_nif"]
-    return met.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-
-
-def _signatures(word: Column, seeking: bool) -> Column:
-    """Hashes of which a word that seeks and a word on offer share one if they match at all.
-
-    Words one edit apart are equal after at most one deletion from each. An initial seeks every word
-    that starts with it, and a longer word seeks its initial.
-    """
-    is_initial, letter = F.length(word) == 1, word.substr(1, 1)
-    places = F.sequence(F.lit(1), F.length(word) + 1)
-    shortened = F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))
-    return F.array_distinct(F.array_append(shortened, F.xxhash64(letter, is_initial == seeking)))
-
-
-def _pair_counts(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The `count` of all pairs of NIFs per stratum and `given` grade, listed in `pairs` or not."""
-    listed = pairs.select("in_crowds.*", -F.col("count")).where(F.col("crowd").isNotNull())
-    unlisted = _pairs_sharing(crowded).union(listed)
-    unlisted = unlisted.withColumns({"surnames": F.lit(False), "given": F.lit(_DIFFERENT)})
-    grades = pairs.select(*unlisted.columns).union(unlisted).groupBy(*_STRATUM, "given")
-    return grades.agg(F.sum("count").alias("count")).where(F.col("count") > 0)
-
-
-def _pairs_sharing(members: DataFrame) -> DataFrame:
-    """Signed counts that add up to the number of pairs of NIFs per `matched_on` and `crowd`.
-
-    A contact's holders are grouped by their commoner contacts, so the largest crowds have the
-    fewest groups. Each contact adds a pair under what it shares from there on, and takes back what
-    the next shared contact adds. Only the entry of the rarest stays, which has all of them.
-    """
-    contact = F.struct("nifs", *_CONTACT)
-    held = members.groupBy("nif", "copies").agg(F.sort_array(F.collect_list(contact)).alias("all"))
-    held = held.select("*", F.posexplode("all").alias("rarer", "own"))
-    commoner = F.slice("all", F.col("rarer") + 2, F.array_size("all")).alias("commoner")
-    groups = stage(held.groupBy("own", commoner).agg(F.sum("copies").alias("size")), "groups")
-    met = groups.join(groups.toDF("own", "other_commoner", "other_size"), "own")
-    ours, theirs = F.col("commoner"), F.col("other_commoner")
-    count = _pairs_between(F.col("size"), F.col("other_size"), ours == theirs)
-    met, further = met.where(ours <= theirs), F.array_intersect(ours, theirs)
-    added = met.select(F.array_append(further, F.col("own")).alias("shared"), count.alias("count"))
-    entries = added.union(met.where(F.array_size(further) > 0).select(further, -count))
-    shared = _sharing(F.col("shared.kind"), F.array_min("shared.nifs"))
-    return entries.withColumn("shared", shared).select("shared.*", "count")
+    return pairs.select("nif", "other_nif", "shared.*", "names.*", "count")
 
 
 def _sharing(kinds: Column, fewest_nifs: Column) -> Column:
     matched_on = F.array_join(F.sort_array(F.array_distinct(kinds)), "+")
-    return F.struct(matched_on.alias("matched_on"), F.floor(F.log(5.0, fewest_nifs)).alias("crowd"))
+    return F.struct(matched_on.alias("matched_on"), crowd_level(fewest_nifs))
 
 
 def _pairs_between(size: Column, other_size: Column, same_group: Column) -> Column:
@@ -254,38 +184,38 @@ def _name_grades(ours: Column, theirs: Column) -> tuple[Column, Column]:
 
     given = F.least(found(ours[0], theirs), found(theirs[0], ours))
     surnames = F.greatest(rest_found(ours, theirs), rest_found(theirs, ours))
-    return given.alias("given"), (surnames > _DIFFERENT).alias("surnames")
+    return given.alias("given"), (surnames > DIFFERENT).alias("surnames")
 
 
 def _word_grade(word: Column, other: Column) -> Column:
     shorter = F.least(F.length(word), F.length(other))
     return (
-        F.when(word == other, F.when(shorter > 1, _EQUAL).otherwise(_INITIAL))
-        .when((shorter > 1) & (F.levenshtein(word, other, 1) == 1), _TYPO)
-        .when((shorter == 1) & (word.substr(1, 1) == other.substr(1, 1)), _INITIAL)
-        .otherwise(_DIFFERENT)
+        F.when(word == other, F.when(shorter > 1, EQUAL).otherwise(INITIAL))
+        .when((shorter > 1) & (F.levenshtein(word, other, 1) == 1), TYPO)
+        .when((shorter == 1) & (word.substr(1, 1) == other.substr(1, 1)), INITIAL)
+        .otherwise(DIFFERENT)
     )
 
 
 def _probabilities(counts: DataFrame, holders: DataFrame) -> DataFrame:
     """Per stratum and grade of the given names: the share of such pairs that is not chance."""
     by_chance, given = F.lit(_chance_grades(holders)), F.col("given")
-    differing = F.sum(F.when(given == _DIFFERENT, F.col("count")).otherwise(0))
-    different_people = (differing.over(Window.partitionBy(*_STRATUM)) + 1) / by_chance[_DIFFERENT]
+    differing = F.sum(F.when(given == DIFFERENT, F.col("count")).otherwise(0))
+    different_people = (differing.over(Window.partitionBy(*_STRATUM)) + 1) / by_chance[DIFFERENT]
     # A margin of one standard deviation keeps a handful of lucky matches from looking certain.
     expected = different_people * by_chance[given]
     excess = 1 - (expected + F.sqrt(expected)) / F.col("count")
     shares = counts.withColumn("probability", F.round(F.greatest(excess, F.lit(0.0)), 6))
-    return shares.where(given != _DIFFERENT).drop("count")
+    return shares.where(given != DIFFERENT).drop("count")
 
 
 def _chance_grades(holders: DataFrame) -> list[float]:
     """For each grade, the share of random pairs of NIFs whose given names match that well."""
     draw, urns = F.xxhash64("nif"), max(holders.count() // 8, 1)
-    person = F.struct(draw, F.xxhash64(*_CONTACT), "nif", "names")
+    person = F.struct(draw, F.xxhash64(*CONTACT), "nif", "names")
     drawn = holders.groupBy(F.pmod(draw, F.lit(urns)))
     pairs = drawn.agg(F.min(person).alias("a"), F.max(person).alias("b")).where("a.nif != b.nif")
     given, _ = _name_grades(F.col("a.names"), F.col("b.names"))
     found = dict(pairs.groupBy(given).count().collect())
-    counts = [found.get(grade, 0) + 0.5 for grade in range(_EQUAL + 1)]
+    counts = [found.get(grade, 0) + 0.5 for grade in range(EQUAL + 1)]
     return [count / sum(counts) for count in counts]

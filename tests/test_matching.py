@@ -5,9 +5,10 @@ from shutil import copytree, ignore_patterns
 
 import pytest
 
-from fornada.matching import jobs
+from fornada.matching import crowds, duplicates, jobs
 from fornada.matching.duplicates import link_people
 from fornada.matching.identities import email_clusters
+from fornada.storage.scratch import stage
 from tests.support import frame, rows_of, run_sql
 
 RECORD = "nif bigint, name string, email string, phone string, address string, postal_code string"
@@ -113,6 +114,35 @@ def test_crowded_contacts_give_the_result_of_listing_every_pair(spark, as_if_lar
     assert people == rows_of(link_people(records, block_size=10_000))
 
 
+def test_namesakes_in_a_crowd_of_many_tiles_are_compared_but_not_listed(spark, monkeypatch):
+    chance = random.Random(6)
+    words = ["".join(chance.choices("abcdelmnoж", k=chance.randint(1, 6))) for _ in range(200)]
+    records = []
+    for nif in range(600):
+        given = chance.choice(["Ana", "Ana", "Anna", "A.", chance.choice(words)])
+        name = " ".join([given, *chance.sample(words, chance.randint(0, 2))])
+        records.append((nif, name, "none@counter.example", None, None, None))
+        name = chance.choice([name, " ".join(chance.sample(words, 2))])
+        records.append((nif, name, None, f"9{nif % 3 and nif // 2:08d}", None, None))
+    for nif, word in enumerate(words[:90], start=1_000):
+        records.append((nif, f"Rita {word} Montim", "rita@x.example", None, None, None))
+    records = frame(spark, RECORD, records)
+    expected = rows_of(link_people(records, block_size=10_000))
+
+    stored = []
+
+    def watched(*arguments):
+        stored.append(stage(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(duplicates, "stage", watched)
+    monkeypatch.setattr(crowds, "stage", watched)
+    monkeypatch.setattr(crowds, "BAND_SIZE", 60)
+    assert rows_of(link_people(records)) == expected
+    assert expected[-1][1:3] == (1_000, 90)
+    assert max(table.count() for table in stored) < 10_000
+
+
 def test_every_known_nif_belongs_to_one_person_also_without_cards(spark, awkward_dir, tmp_path):
     folder = copytree(awkward_dir, tmp_path / "data", ignore=ignore_patterns("loyal*"))
     people = rows_of(jobs.link_duplicate_customers(spark, str(folder)))
