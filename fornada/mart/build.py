@@ -13,8 +13,9 @@ from fornada import defaults, model
 from fornada.mart import deliveries
 from fornada.operators.frames import union_all
 from fornada.plans import addresses, dimensions, facts, lines
+from fornada.plans.full_load import FullLoad, Loaded
 from fornada.quality.integrity import require_integrity
-from fornada.session import concurrently, once
+from fornada.session import concurrently, once, small_tasks
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import scratch_scope
 from fornada.storage.warehouse import Draft, Release, Table, Warehouse
@@ -58,9 +59,10 @@ def load_mart(sources: Sources, mart_dir: str, load_time: datetime) -> Release:
 
 
 def write_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
-    """Write rows of a mart table in that table's layout."""
+    """Write rows of a mart table in that table's layout; for facts, see `facts.laid_out`."""
     if name == model.SALES:
-        return warehouse.write(name, facts.laid_out(rows), facts.FACT_PARTITIONS)
+        with small_tasks(warehouse.spark):
+            return warehouse.write(name, facts.laid_out(rows), facts.FACT_PARTITIONS)
     return warehouse.write(name, rows)
 
 
@@ -110,7 +112,7 @@ class _Sitting:
         self.build = build
         self.sources = build.sources
         self.with_facts = with_facts
-        self.lines = once(self._source_lines)
+        self.loaded = once(self._load_lines)
 
     def table(self, name: str) -> Table:
         """A table of the mart, written now unless it is finished already."""
@@ -146,26 +148,22 @@ class _Sitting:
                 return dimensions.store_dimension(sources.spark)
             case model.TYPE_LIST:
                 return dimensions.document_type_dimension(sources.spark)
+            case model.REJECTED_LINES if self.with_facts:
+                return self.loaded().rejected
             case model.REJECTED_LINES:
-                return lines.rejected(self.lines())
+                return lines.rejected(lines.source_lines(sources, with_raw=True))
             case model.SALES:
-                return self._facts()
+                return self.loaded().sales
         raise LookupError(f"the mart has no table called {name!r}")
 
-    def _facts(self) -> DataFrame:
-        """The facts, once every dimension that they refer to is written."""
-        numbered, documents, dates, customers, products, *_ = concurrently(
+    def _load_lines(self) -> Loaded:
+        """The facts and the quarantine, once every dimension that facts refer to is written."""
+        documents, dates, customers, products, *_ = concurrently(
             self.sources.spark,
-            self.lines,
             self._documents,
             *(partial(self._read, name) for name in _PARENTS[model.SALES]),
         )
-        sold = lines.accepted(numbered, "id")
-        return facts.fact_rows(sold, documents, dates, customers, products)
+        return FullLoad(self.sources, documents, dates, customers, products).run()
 
     def _documents(self) -> DataFrame:
         return facts.number_documents(facts.document_headers(self.sources))
-
-    def _source_lines(self) -> DataFrame:
-        everything = lines.source_lines(self.sources, with_raw=True)
-        return facts.number_lines(everything) if self.with_facts else everything

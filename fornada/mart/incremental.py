@@ -163,7 +163,7 @@ class Increment:
         quarantine = untouched.unionByName(lines.rejected(arrived))
         added, _ = concurrently(
             self._warehouse.spark,
-            partial(write_table, self._warehouse, model.SALES, rows),
+            partial(write_table, self._warehouse, model.SALES, facts.by_day(rows)),
             partial(self._replace, model.REJECTED_LINES, quarantine),
         )
         self._new_facts = [added]

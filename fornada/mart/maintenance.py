@@ -19,7 +19,7 @@ from fornada.operators.numbering import number_rows
 from fornada.operators.survivors import first_per_key
 from fornada.plans.conform import typed_till_rows
 from fornada.plans.dimensions import PRODUCT_COLUMNS
-from fornada.plans.facts import FACT_COLUMNS, FACT_PARTITIONS
+from fornada.plans.facts import FACT_COLUMNS, FACT_PARTITIONS, by_day
 from fornada.plans.star import PublishedStar
 from fornada.quality.constraints import MART_FOREIGN_KEYS
 from fornada.quality.integrity import require_integrity
@@ -48,7 +48,7 @@ def replace_period(release: Release, store_id: int, days: DateRange, facts: Data
             raise ValueError(f"fact {stray['id']} is not of store {store_id} within {days}")
         keeps_ids = facts.join(outdated, "id", "left_anti").isEmpty()
         rows = neighbours.select(*FACT_COLUMNS).union(facts)
-        patch = write_table(release.warehouse, model.SALES, rows)
+        patch = write_table(release.warehouse, model.SALES, by_day(rows))
     replaced = release.followed_by([release.patched(patch, months)])
     require_integrity(release.followed_by([patch]) if keeps_ids else replaced)
     return replaced.publish()
@@ -142,4 +142,4 @@ def _without(release: Release, table: str, ids_by_column: Mapping[str, DataFrame
         return release.warehouse.write(table, kept)
     months = partitions_of(marked.where(hit), FACT_PARTITIONS)
     rewritten = kept.where(in_partitions(FACT_PARTITIONS, months))
-    return release.patched(write_table(release.warehouse, table, rewritten), months)
+    return release.patched(write_table(release.warehouse, table, by_day(rewritten)), months)

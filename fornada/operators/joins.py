@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fornada.session import shuffle_partitions
+from fornada.operators.frames import union_all
+from fornada.session import shuffle_partitions, size_setting
 from fornada.storage.scratch import stage
 
 _SAMPLE_FRACTION = 0.01
@@ -17,6 +17,8 @@ _MIN_SAMPLED_ROWS = 10
 # A key is hot from this share of an even partition. Fine slices even out hash collisions.
 _HOT_SHARE = 0.25
 _SLICES_PER_PARTITION = 64
+_PIECE_BITS = 12
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 class KeySample:
@@ -68,7 +70,7 @@ def lookup(
     can share a `KeySample`.
     """
     keys = list(on)
-    if _input_bytes(table) <= _broadcast_threshold(table.sparkSession):
+    if _input_bytes(table) <= size_setting(table.sparkSession, _BROADCAST_THRESHOLD):
         return rows.join(F.broadcast(table), keys, how)
     if costly:
         rows = stage(rows)
@@ -87,6 +89,33 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_ranges(
+    rows: DataFrame, table: DataFrame, on: str, along: str, *, ranges: int, sample_from: DataFrame
+) -> DataFrame:
+    """A left `lookup` whose partitions are consecutive ranges of `on` and `along`.
+
+    One shuffle thus serves both the join and a sort. `table` must have one row per key, which is
+    sorted in before that key's rows and handed down to them. A hot key is cut into pieces by the
+    integer column `along`, each with a copy. `sample_from` is a cheaper table that has at least
+    all the values of `on` and `along` that `rows` has.
+    """
+    hot = KeySample(sample_from, [on]).slices([on])
+    is_hot = F.xxhash64(on).isin(list(hot))
+    piece = F.when(is_hot, F.shiftright(along, _PIECE_BITS)).otherwise(0).alias("_piece")
+    entries = table.select(on, F.struct(*table.drop(on).columns).alias("_found"))
+    parts = [rows.select("*", piece), entries.where(~is_hot).withColumn("_piece", F.lit(0))]
+    if hot:
+        pieces = sample_from.where(is_hot).select(on, piece).distinct()
+        parts.append(pieces.join(F.broadcast(entries.where(is_hot)), on))
+
+    mixed = union_all(parts).repartitionByRange(ranges, on, "_piece")
+    mixed = mixed.withColumn("_is_row", F.col("_found").isNull())
+    in_piece = Window.partitionBy(on, "_piece").orderBy("_is_row", along)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = mixed.withColumn("_found", F.first("_found").over(so_far))
+    return joined.where("_is_row").select(*rows.columns, "_found.*")
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The `rows` whose key is in the one column of `wanted`. For few keys, none is shuffled."""
     keys = stage(wanted.toDF(key).distinct(), "keys")
@@ -112,9 +141,3 @@ def _input_bytes(table: DataFrame) -> int:
     """
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fornada.storage.scratch import stage
+from fornada.storage.scratch import stage_compactly
 
 Order = Sequence[Column | str]
 
@@ -37,6 +37,17 @@ def number_rows(rows: DataFrame, order: Order, name: str = "id", start: int = 1)
     return ranges.select(number.alias(name), *rows.columns)
 
 
+def number_in_ranges(rows: DataFrame, order: Order, counted: Column) -> DataFrame:
+    """`number_rows` without a shuffle, where the partitions are consecutive ranges of `order`.
+
+    Rows that are not `counted` get a null `id` and leave no gap.
+    """
+    marked = rows.withColumn("_counted", counted)
+    ranges = _stored_with_places(marked.sortWithinPartitions(F.desc("_counted"), *order))
+    number = _in_earlier_ranges(ranges, F.count_if("_counted")) + F.col("_place") + 1
+    return ranges.select(F.when(F.col("_counted"), number).alias("id"), *rows.columns)
+
+
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add a bigint column that counts from 1 in `order` within each group, however large."""
     ranges = _sorted_ranges(rows, [*group, *order])
@@ -76,9 +87,13 @@ def place_among_few(*order: Column | str, within: Sequence[str] = ()) -> Column:
 
 
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    return _stored_with_places(rows.orderBy(*order))
+
+
+def _stored_with_places(ranges: DataFrame) -> DataFrame:
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    ranges = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
-    return stage(ranges, "sorted")
+    placed = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
+    return stage_compactly(placed, "sorted")
 
 
 def _in_earlier_ranges(ranges: DataFrame, aggregate: Column) -> Column:

@@ -13,6 +13,7 @@ from fornada.model import (
     RELATIONAL_STORE,
     TILL_STORE,
 )
+from fornada.operators.frames import union_all
 from fornada.operators.joins import KeySample, lookup
 from fornada.operators.numbering import number_rows
 from fornada.plans.lines import (
@@ -34,7 +35,10 @@ FACT_COLUMNS = (
     *LINE_COLUMNS,
     "total_amount",
 )
+DOCUMENT_IDS = ("document_num", "date_id", "customer_id")
 FACT_PARTITIONS = ("store_id", "sale_year", "sale_month")
+# Beyond this many stray files per task, a shuffle is worth its cost.
+_FILES_PER_TASK = 32
 
 
 def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
@@ -51,12 +55,15 @@ def document_headers(sources: Sources) -> DataFrame:
     """Every sales document, in the shape of `headers_of_lines`.
 
     Orders and order documents count even without an accepted line, so they use up a number.
+    Orders also bring the `created_at` and `document_type_id` that their items lack.
     """
     orders = sources["shop_orders"].select(
         F.lit(RELATIONAL_STORE).alias("store_id"),
         F.col("id").alias("order_ref"),
         F.col("created_at").cast("date").alias("sale_date"),
         F.col("customer_nif").alias("nif"),
+        "created_at",
+        "document_type_id",
     )
     documents = sources["order_documents"].select(
         F.lit(DOCUMENT_STORE).alias("store_id"),
@@ -64,8 +71,8 @@ def document_headers(sources: Sources) -> DataFrame:
         iso_day(F.col("date")).alias("sale_date"),
         "customer.nif",
     )
-    recorded = orders.unionByName(documents).withColumn("document_ref", F.col("order_ref"))
-    return recorded.unionByName(headers_of_lines(accepted(till_lines(sources))))
+    recorded = union_all([orders, documents]).withColumn("document_ref", F.col("order_ref"))
+    return union_all([recorded, headers_of_lines(accepted(till_lines(sources)))])
 
 
 def headers_of_facts(facts: DataFrame) -> DataFrame:
@@ -92,28 +99,53 @@ def fact_rows(
     Day and customer are looked up once per document instead of once per line. A line that does
     not find its day, customer or product fails the job; it is neither written nor dropped.
     """
-    date_ids = dates.select("sale_date", F.col("id").alias("date_id"))
-    customer_ids = customers.select("nif", F.col("id").alias("customer_id"))
-    product_ids = products.select("sku", F.col("id").alias("product_id"))
-
-    number, sample = ["document_num"], KeySample(documents, ["nif"], ["sale_date"])
-    keyed = lookup(documents, customer_ids, ["nif"], spread_by=number, sample_from=sample)
-    keyed = lookup(keyed, date_ids, ["sale_date"], spread_by=number, sample_from=sample)
+    keyed = with_date_and_customer(documents, dates, ids_by_key(customers, "nif", "customer_id"))
+    keyed = keyed.select(*DOCUMENT_KEY, "document_ref", *DOCUMENT_IDS)
+    product_ids = ids_by_key(products, "sku", "product_id")
     sample = KeySample(lines, ["sku"], DOCUMENT_KEY)
     facts = lookup(lines, product_ids, ["sku"], spread_by=["id"], sample_from=sample)
     facts = lookup(facts, keyed, DOCUMENT_KEY, spread_by=["id"], sample_from=sample)
+    return checked(facts.withColumn("order_ref", F.col("document_ref")))
+
+
+def ids_by_key(dimension: DataFrame, key: str, name: str) -> DataFrame:
+    return dimension.select(key, F.col("id").alias(name))
+
+
+def with_date_and_customer(documents: DataFrame, dates: DataFrame, by_nif: DataFrame) -> DataFrame:
+    """Add to numbered documents their `date_id`, and the columns that `by_nif` has for them."""
+    date_ids = ids_by_key(dates, "sale_date", "date_id")
+    number, sample = ["document_num"], KeySample(documents, ["nif"], ["sale_date"])
+    keyed = lookup(documents, by_nif, ["nif"], spread_by=number, sample_from=sample)
+    return lookup(keyed, date_ids, ["sale_date"], spread_by=number, sample_from=sample)
+
 
+def checked(facts: DataFrame) -> DataFrame:
+    """The `FACT_COLUMNS`. A row without its day's, customer's or product's id fails the job."""
     found = {name: _or_fail(name) for name in ("date_id", "customer_id", "product_id")}
-    return facts.withColumns({"order_ref": F.col("document_ref"), **found}).select(*FACT_COLUMNS)
+    return facts.withColumns(found).select(*FACT_COLUMNS)
+
+
+def by_day(facts: DataFrame) -> DataFrame:
+    """Shuffle facts into equal ranges of store and day. Even one busy day goes to many tasks."""
+    return facts.repartitionByRange("store_id", "sale_date", "id")
+
+
+def by_day_if_scattered(facts: DataFrame) -> DataFrame:
+    """Leave facts where they are if each task has few months. They are evaluated to find out."""
+    files = with_partition_columns(facts).select(*FACT_PARTITIONS, F.spark_partition_id())
+    files = files.toDF(*FACT_PARTITIONS, "task").distinct()
+    strays = F.count("*") - 2 * F.count_distinct(*FACT_PARTITIONS)
+    (scattered,) = files.agg(strays > _FILES_PER_TASK * (F.max("task") + 1)).first()
+    return by_day(facts) if scattered else facts
 
 
 def laid_out(facts: DataFrame) -> DataFrame:
-    """Arrange facts for writing under `FACT_PARTITIONS`.
+    """Arrange each task's facts for writing under `FACT_PARTITIONS`, by day within a file.
 
-    Sorting cuts them into equal ranges, so even one busy day is written by many tasks, and a
-    date filter can skip most of a month's files.
+    A task writes a file for every month that it has, so scattered facts go through `by_day` first.
     """
-    return with_partition_columns(facts).orderBy(*FACT_PARTITIONS, "sale_date", "id")
+    return with_partition_columns(facts).sortWithinPartitions(*FACT_PARTITIONS, "sale_date", "id")
 
 
 def with_partition_columns(rows: DataFrame) -> DataFrame:

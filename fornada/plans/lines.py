@@ -58,8 +58,14 @@ def relational_lines(sources: Sources, with_raw: bool = False) -> DataFrame:
     sample = KeySample(items, ["order_id"], ["product_id"])
     lines = lookup(items, orders, ["order_id"], spread_by=["id"], sample_from=sample)
     lines = lookup(lines, products, ["product_id"], spread_by=["id"], sample_from=sample)
-    raw = F.struct(*items.columns, "created_at", "customer_nif", "document_type_id", "sku", "price")
-    return lines.select(
+    return item_lines(lines, items.columns, with_raw)
+
+
+def item_lines(joined: DataFrame, own: Sequence[str], with_raw: bool, *keep: str) -> DataFrame:
+    """As lines, order items that have their order's and product's columns beside their `own`."""
+    raw = F.struct(*own, "created_at", "customer_nif", "document_type_id", "sku", "price")
+    return joined.select(
+        *keep,
         F.lit(RELATIONAL_STORE).alias("store_id"),
         F.col("order_id").alias("order_ref"),
         F.col("id").alias("line_ref"),
@@ -70,7 +76,7 @@ def relational_lines(sources: Sources, with_raw: bool = False) -> DataFrame:
         "quantity",
         F.col("price").alias("unit_price"),
         raw.alias("raw"),
-    ).transform(_raw_if_rejected, with_raw)
+    ).transform(_raw_if_rejected, with_raw, *keep)
 
 
 def document_lines(sources: Sources, with_raw: bool = False) -> DataFrame:
@@ -195,9 +201,9 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def _raw_if_rejected(lines: DataFrame, with_raw: bool) -> DataFrame:
+def _raw_if_rejected(lines: DataFrame, with_raw: bool, *keep: str) -> DataFrame:
     """Keep `raw` on rejected lines only, so that accepted ones stay narrow."""
     if not with_raw:
-        return lines.select(*LINE_COLUMNS)
+        return lines.select(*keep, *LINE_COLUMNS)
     raw = F.when(rejection_reason().isNotNull(), F.to_json("raw"))
-    return lines.select(*LINE_COLUMNS, raw.alias("raw"))
+    return lines.select(*keep, *LINE_COLUMNS, raw.alias("raw"))

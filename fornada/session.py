@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
-from threading import Lock
+from threading import Lock, RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_PER_TASK = 500_000
+_FEWEST_ROWS_PER_TASK = 20_000
+_SMALL_TASK_BYTES = 16 * 2**20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_resizing = RLock()
+
 
 def start_session(
     name: str = "fornada", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,6 +65,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as '10m', in bytes."""
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks that each can hold its share of the rows, and that no core idles over many."""
+    busy = min(rows // _FEWEST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return max(busy, rows // ROWS_PER_TASK + 1)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int = 0) -> Iterator[None]:
+    """Run a block's actions with little input per task, and at least so many shuffle partitions.
+
+    Spark sizes tasks by compressed bytes. This is for steps that hold many times those in memory.
+    Blocks take turns, so that each restores the session's own settings.
+    """
+    with _resizing:
+        values = {key: min(size_setting(spark, key), _SMALL_TASK_BYTES) for key in _TASK_SIZES}
+        values["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), partitions)
+        with settings(spark, {key: str(value) for key, value in values.items()}):
+            yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that small ones do not leave the cluster idle.
 

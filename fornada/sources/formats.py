@@ -3,8 +3,11 @@
 # Standard CSV: a header, and a quote inside a field is doubled.
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+# Version 2 stores running ids as their differences, which take next to no room.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 WRITE_OPTIONS = {
-    "parquet": {},
+    "parquet": COMPACT_PARQUET,
     "text": {},
     "json": {},
     "csv": {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fornada.sources.formats import COMPACT_PARQUET
 from fornada.storage.files import OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -30,7 +31,12 @@ def stage(rows: DataFrame, label: str = "rows", compression: str | None = None)
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells the
     optimizer its true size.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, label), compression)
+    return _store(rows, scratch_folder(rows.sparkSession, label), compression=compression)
+
+
+def stage_compactly(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Like `stage`, in about half the room. For long tables of ids and numbers."""
+    return _store(rows, scratch_folder(rows.sparkSession, label), **COMPACT_PARQUET)
 
 
 class Relay:
@@ -75,8 +81,10 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, compression=compression)
+def _store(
+    rows: DataFrame, folder: str, compression: str | None = None, **options: str
+) -> DataFrame:
+    rows.write.options(**options).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

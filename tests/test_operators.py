@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from fornada.operators.co_occurrence import frequent_pairs
 from fornada.operators.components import connected_components
-from fornada.operators.joins import lookup, without_keys
+from fornada.operators.joins import lookup, lookup_in_ranges, without_keys
 from fornada.operators.near_match import nearest_within_one_edit
-from fornada.operators.numbering import number_rows, number_within, running_totals
+from fornada.operators.numbering import number_in_ranges, number_rows, number_within, running_totals
 from fornada.operators.order_statistics import value_at, value_ranks
 from fornada.operators.sampling import draw_from, sample_exactly
 from fornada.operators.survivors import first_per_key
@@ -179,3 +179,15 @@ def test_a_giant_basket_counts_without_listing_its_billion_pairs(spark):
     couples = items.select(F.floor(F.col("item") / 2).alias("basket"), "item")
     members = stage(couples.unionByName(items.withColumn("basket", F.lit(-1))))
     assert rows_of(frequent_pairs(members, 2)) == [(a, a + 1, 2, 2, 2) for a in range(0, 50_000, 2)]
+
+
+def test_one_shuffle_joins_and_numbers_and_spreads_a_hot_key(spark, skewed):
+    table = spark.range(900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    rows = skewed.withColumnRenamed("id", "row")
+    joined = lookup_in_ranges(rows, table, "key", "row", ranges=8, sample_from=rows)
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 8_000
+
+    numbered = number_in_ranges(joined, ["key", "row"], F.col("value").isNotNull())
+    found = sorted((key, row) for row, key in rows_of(skewed) if key is not None and key < 900)
+    expected = [(number, row, key, key * 2) for number, (key, row) in enumerate(found, 1)]
+    assert rows_of(numbered.dropna()) == expected and numbered.count() == 30_000
