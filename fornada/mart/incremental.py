@@ -5,19 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fornada import model
 from fornada.mart import deliveries
 from fornada.mart.build import SALES_TABLES, MartBuild, write_table
-from fornada.operators.frames import any_of, extent, highest, stack
-from fornada.operators.joins import without_keys
+from fornada.operators.differences import Differences
+from fornada.operators.frames import any_of, extent, highest, stack, union_all
+from fornada.operators.joins import with_keys, without_keys
 from fornada.plans import addresses, dimensions, facts, lines
 from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
-from fornada.storage.scratch import scratch_scope, stage
+from fornada.storage.scratch import scratch_scope, stage, stage_compactly
 from fornada.storage.warehouse import Release, Table, Warehouse, in_partitions, partitions_of
 
 GROWING_TABLES = (model.DATES, model.CUSTOMERS, model.PRODUCTS, model.SALES)
@@ -28,6 +29,9 @@ _LINE_ORIGINS = {
     "order_documents": (model.DOCUMENT_STORE, "order_ref"),
     "till_rows": (model.TILL_STORE, "line_ref"),
 }
+_LINE_VALUES = ("sale_date", "nif", "sku", "quantity", "unit_price")
+# Deliveries are compared in blocks of a dozen lines or so, since one rejected line spoils a block.
+_BLOCK_BITS = {"line_ref": 4, "order_ref": 1, "id": 10}
 
 
 def load_increment(sources: Sources, warehouse: Warehouse, load_time: datetime) -> Release:
@@ -76,10 +80,14 @@ def changed_rows(earlier: Release, later: Release) -> DataFrame:
         return release.read(table).select("id", F.xxhash64("*").alias("digest"))
 
     def changed(table: str) -> DataFrame:
-        lost = digests(earlier, table).join(digests(later, table), ["id", "digest"], "left_anti")
+        sides = digests(earlier, table), digests(later, table)
+        differences = Differences(*sides, _BLOCK_BITS["id"])
+        ours, theirs = (differences.narrow(side, "id") for side in sides)
+        lost = ours.join(theirs, ["id", "digest"], "left_anti")
         return lost.agg(F.count("*").alias("changed_rows"))
 
-    return stack({table: changed(table) for table in GROWING_TABLES}, "table_name")
+    counts = concurrently(later.warehouse.spark, *(partial(changed, t) for t in GROWING_TABLES))
+    return stack(dict(zip(GROWING_TABLES, counts)), "table_name")
 
 
 class Increment:
@@ -126,13 +134,13 @@ class Increment:
 
     def add_customers(self, winners: DataFrame, load_time: datetime) -> None:
         known = self._stored.read(model.CUSTOMERS)
-        new = winners.join(known, "nif", "left_anti")
+        new = _unknown(winners, known, "nif")
         rows = dimensions.customer_dimension(new, load_time, _next_id(known), stored=known)
         self._append(model.CUSTOMERS, rows)
 
     def add_products(self, winners: DataFrame) -> None:
         known = self._stored.read(model.PRODUCTS)
-        new = winners.join(known, "sku", "left_anti")
+        new = _unknown(winners, known, "sku")
         self._append(model.PRODUCTS, dimensions.product_dimension(new, _next_id(known)))
 
     def add_addresses(self, sources: Sources) -> None:
@@ -203,27 +211,48 @@ class Increment:
 
 def _lines_not_stored(sources: Sources, sales: DataFrame) -> DataFrame:
     """The delivered lines that are not facts. Only facts within the delivered keys are read."""
-
-    def within(table: str, store: int, key: str) -> Column:
-        low, high = extent(sources[table], sources[table].columns[0])
-        return (F.col("store_id") == store) & F.col(key).between(low, high)
-
-    nearby = sales.where(any_of(within(table, *origin) for table, origin in _LINE_ORIGINS.items()))
-    values = ("sale_date", "nif", "sku", "quantity", "unit_price")
-    known = lines.with_source_key(nearby).select(*lines.SOURCE_KEY, F.struct(*values).alias("fact"))
-    delivered = lines.source_lines(sources, with_raw=True)
+    narrowing = (partial(_in_doubt, sources, sales, table) for table in _LINE_ORIGINS)
+    tables, nearby = zip(*concurrently(sources.spark, *narrowing))
+    sources = sources.using(**dict(zip(_LINE_ORIGINS, tables)))
+    orders = with_keys(sources["shop_orders"], sources["shop_order_items"].select("order_id"), "id")
+
+    fact = F.struct(*_LINE_VALUES).alias("fact")
+    known = lines.with_source_key(union_all(nearby)).select(*lines.SOURCE_KEY, fact)
+    delivered = lines.source_lines(sources.using(shop_orders=orders), with_raw=True)
     compared = lines.with_source_key(delivered).join(known, list(lines.SOURCE_KEY), "left")
 
     # An order item takes all but its quantity from other tables, which may have changed since.
     differs = F.when(
         F.col("store_id") == model.RELATIONAL_STORE, F.col("quantity") != F.col("fact.quantity")
-    ).otherwise(any_of(F.col(name) != F.col(f"fact.{name}") for name in values))
-    unsettled = stage(compared.where(F.col("fact").isNull() | differs), "delivered")
+    ).otherwise(any_of(F.col(name) != F.col(f"fact.{name}") for name in _LINE_VALUES))
+    unsettled = stage_compactly(compared.where(F.col("fact").isNull() | differs), "delivered")
     if line := unsettled.where(F.col("fact").isNotNull()).select(*lines.SOURCE_KEY).first():
         raise ValueError(f"the line {line.asDict()} was loaded before with other content")
     return unsettled.select(*delivered.columns)
 
 
+def _in_doubt(sources: Sources, sales: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """A table's delivered rows and its store's facts, without the stretches where they agree."""
+    (store, key), rows = _LINE_ORIGINS[table], sources[table]
+    own_key = rows.columns[0]
+    stored = sales.where((F.col("store_id") == store) & F.col(key).between(*extent(rows, own_key)))
+    if store == model.RELATIONAL_STORE:
+        delivered, values = rows.withColumnRenamed(own_key, key), ["quantity"]
+        stored = stored.select("store_id", "order_ref", key, *values)
+    else:
+        delivered, values = lines.source_lines(sources, [store]), ["line_ref", *_LINE_VALUES]
+    compared, quantity = dict.fromkeys([key, *values]), F.col("quantity").cast("bigint")
+    sides = (t.withColumn("quantity", quantity).select(*compared) for t in (delivered, stored))
+    differences = Differences(*sides, _BLOCK_BITS[key])
+    return stage_compactly(differences.narrow(rows, own_key)), differences.narrow(stored, key)
+
+
+def _unknown(winners: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Keys are compared first. If few are new, Spark drops the other records before it shuffles."""
+    new = stage(winners.select(key).join(known, key, "left_anti"), "keys")
+    return winners.join(new, key, "left_semi")
+
+
 def _next_id(table: DataFrame) -> int:
     return highest(table, "id") + 1
 
