@@ -63,13 +63,17 @@ def flat_facts(mart: Release) -> DataFrame:
             mask_email(F.col("email")).alias("masked_email"),
         ],
         ("product_id", model.PRODUCTS): [
+            "sku",
             F.col("name").alias("product_name"),
             LEVELS["material"].member.alias("material"),
         ],
         ("store_id", model.STORE_LIST): [F.col("name").alias("store_name"), "location"],
         ("document_type_id", model.TYPE_LIST): [F.col("name").alias("document_type")],
     }
-    wide = mart.read(model.SALES)
+    # Facts are shuffled without their SKU, and without an amount that their other columns imply.
+    amount = F.col("quantity") * F.col("unit_price")
+    wide = mart.read(model.SALES).drop("sku")
+    wide = wide.withColumn("other_amount", F.nullif("total_amount", amount))
     sample = KeySample(wide, *([key] for key, _ in attributes))
     for (key, table), columns in attributes.items():
         dimension = mart.read(table).select(F.col("id").alias(key), *columns)
@@ -88,5 +92,5 @@ def flat_facts(mart: Release) -> DataFrame:
         "masked_email",
         "quantity",
         "unit_price",
-        "total_amount",
+        F.coalesce("other_amount", amount).alias("total_amount"),
     )

@@ -12,7 +12,7 @@ from fornada.olap import jobs, navigation, pivot, publishing, reports
 from fornada.olap.cube import Cube
 from fornada.plans.star import PublishedStar
 from fornada.storage.warehouse import Warehouse
-from tests.support import csv_rows, defined_rows, frame, rows_of
+from tests.support import csv_rows, defined_rows, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -224,3 +224,10 @@ def test_several_dices_at_once(cube, monkeypatch, listed_keys):
         ("cake", 1, "12/2023", 5.5),
         ("cake", 2, "01/2024", 11.0),
     ]
+
+
+def test_the_export_does_not_carry_skus_through_its_joins(tidy_mart, as_if_large):
+    flat, kept = publishing.flat_facts(tidy_mart), ("id", "sku", "total_amount")
+    schemas = [line for line in plan_of(flat, "formatted").splitlines() if "ReadSchema" in line]
+    assert ["sku" in schema for schema in schemas if "document_num" in schema] == [False]
+    assert rows_of(flat, *kept) == rows_of(tidy_mart.read("sales"), *kept)
