@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from fornada.operators.frames import union_all
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows, number_within
-from fornada.session import shuffle_partitions
-from fornada.storage.scratch import stage
+from fornada.session import shuffle_partitions, tasks_for
+from fornada.storage.scratch import stage, stage_compactly
 
 _PAGE_SIZE = 16
 _PURCHASES_PER_BLOCK = 100_000
+_MOST_PURCHASES_PER_BLOCK = 20_000_000
+_FEW_BLOCKS = 8
+# A customer with more products than this is spread over many tasks.
+_MOST_OWNED_PER_TASK = 10_000
 
 
 def recommend(
@@ -41,28 +45,33 @@ def recommend(
     Each audience is padded with `prior_customers` average customers. That tames small audiences,
     and gives a score to the products that none of its members bought.
     """
-    bought = stage(facts.groupBy("nif", "sku").agg(F.count("*").alias("lines")), "bought")
+    bought = facts.groupBy("nif", "sku").agg(F.count("*").alias("lines"))
+    bought = stage_compactly(bought, "bought")
     customers = number_rows(bought.groupBy("nif").agg(F.count("*").alias("owned")), ["nif"], "user")
-    reach = (F.count("*") / customers.count()).alias("reach")
+    everyone = customers.count()
+    reach = (F.count("*") / everyone).alias("reach")
     products = number_rows(bought.groupBy("sku").agg(reach), [F.desc("reach"), "sku"], "rank")
     purchases = lookup(bought, products, ["sku"], spread_by=["nif"])
+    purchases = lookup(purchases, customers, ["nif"], spread_by=["rank"], sample_from=bought)
+    purchases = stage_compactly(purchases.select("user", "rank", "lines"), "purchases")
 
-    def purchases_with(table: DataFrame) -> DataFrame:
-        return lookup(purchases, table, ["nif"], spread_by=["sku"], sample_from=bought)
-
-    members = _with_audience(customers, stage(purchases_with(customers)), factors, audiences, seed)
+    members = _with_audience(customers, purchases, factors, audiences, seed)
     by_prior = prior_customers * F.col("reach")
-    liked = purchases_with(members).groupBy("audience", "sku", "reach")
-    liked = liked.agg((F.count("*") + by_prior).alias("buyers"))
+    liked = lookup(purchases, members, ["user"], spread_by=["rank"])
+    liked = liked.groupBy("audience", "rank").count().join(products, "rank")
+    liked = liked.select("audience", "sku", (F.col("count") + by_prior).alias("buyers"))
     liked = number_within(liked, ["audience"], [F.desc("buyers"), "sku"], "rank")
-    offers = [
+    pages = [
         _first_pages(members, liked, ["audience"], count),
         _first_pages(members, products.withColumn("buyers", by_prior), [], count),
     ]
+    rows = 3 * bought.count() + 2 * (count + _PAGE_SIZE) * everyone
+    tasks = max(shuffle_partitions(facts.sparkSession), tasks_for(facts.sparkSession, rows))
+    offers = _beside_purchases(union_all(pages), bought, customers, tasks)
 
     score = F.max(F.col("buyers") / (F.col("members") + prior_customers)).alias("score")
-    is_new = F.max("lines").isNull().alias("is_new")
-    scored = union_all([*offers, bought]).groupBy("nif", "sku").agg(score, is_new)
+    is_new = F.every(F.col("buyers").isNotNull()).alias("is_new")
+    scored = offers.groupBy("nif", "part", "sku").agg(score, is_new)
     # Spark trims each task's rows to the top before this shuffle.
     place = F.row_number().over(Window.partitionBy("nif").orderBy(F.desc("score"), "sku"))
     new = scored.where("is_new").withColumn("sort_no", place)
@@ -75,7 +84,7 @@ def _with_audience(
     """Add each customer's `audience`, and its number of `members`."""
     if not (size := purchases.count()):
         return customers.withColumns({"audience": F.lit(0), "members": F.lit(0)})
-    blocks = min(size // _PURCHASES_PER_BLOCK + 1, shuffle_partitions(purchases.sparkSession))
+    blocks = _blocks(size, shuffle_partitions(purchases.sparkSession))
     als = ALS(rank=factors, maxIter=5, implicitPrefs=True, itemCol="rank", seed=seed)
     ratings = purchases.select("user", "rank", F.log1p("lines").alias("rating"))
     learned = stage(als.setNumBlocks(blocks).fit(ratings).userFactors, "tastes")
@@ -87,6 +96,12 @@ def _with_audience(
     return stage(customers.join(placed, "user").join(F.broadcast(sizes), "audience"), "members")
 
 
+def _blocks(purchases: int, partitions: int) -> int:
+    """Every pass sends each vector to every block that needs it, so blocks stay few until full."""
+    few = min(purchases // _PURCHASES_PER_BLOCK + 1, partitions, _FEW_BLOCKS)
+    return max(few, purchases // _MOST_PURCHASES_PER_BLOCK + 1)
+
+
 def _clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add an `audience`. Spark's k-means fails if it has fewer distinct points than clusters."""
     distinct = stage(points.select("features").distinct(), "points")
@@ -106,4 +121,25 @@ def _first_pages(
     last_page = F.ceil((F.col("owned") + count) / _PAGE_SIZE)
     wanted = members.withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
     found = lookup(wanted, pages, [*key, "page"], spread_by=["nif"], how="inner")
-    return found.select("nif", "members", F.inline("offers"))
+    return found.select("nif", "members", "owned", "offers")
+
+
+def _beside_purchases(
+    pages: DataFrame, bought: DataFrame, customers: DataFrame, tasks: int
+) -> DataFrame:
+    """A row per offer and per purchase, partitioned by `nif` and a `part` that the SKU decides.
+
+    Pages travel whole and are opened on arrival. Many customers share one, so it takes little room.
+    """
+    spread, offers = F.col("owned") > _MOST_OWNED_PER_TASK, F.col("offers")
+    pieces = F.when(spread, F.transform(offers, lambda offer: F.array(offer)))
+    pages = pages.withColumn("offers", F.explode(pieces.otherwise(F.array(offers))))
+    large = stage(customers.where(spread).select("nif", "owned"), "large_buyers")
+    bought = lookup(bought, large, ["nif"], spread_by=["sku"])
+    together = union_all(
+        rows.withColumn("part", F.when(spread, F.xxhash64(sku)).otherwise(0)).drop("owned", "lines")
+        for rows, sku in ((pages, offers[0]["sku"]), (bought, F.col("sku")))
+    )
+    opened = together.repartition(tasks, "nif", "part").withColumn("offer", F.explode_outer(offers))
+    sku = F.coalesce("offer.sku", "sku").alias("sku")
+    return opened.select("nif", "part", sku, "members", "offer.buyers")

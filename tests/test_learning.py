@@ -1,5 +1,6 @@
 """The models are scored on data that they have not seen, against simple baselines."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fornada.learning import jobs
+from fornada.learning import jobs, recommendations
 from fornada.learning.forecast import forecast_sales
 from fornada.learning.materials import predict_materials
 from fornada.learning.repeat_purchase import repeat_probabilities
@@ -17,7 +18,7 @@ from fornada.plans.dimensions import store_dimension
 from fornada.plans.star import LiveStar
 from fornada.sources.catalog import Sources
 from fornada.storage.scratch import stage
-from tests.support import defined_rows, frame, over_facts, rows_of
+from tests.support import defined_rows, frame, over_facts, plan_of, rows_of
 
 
 @pytest.mark.parametrize(("tables", "accuracy"), [("medium_dir", 0.65), ("large_dir", 0.8)])
@@ -200,3 +201,21 @@ def test_recommendations_hit_as_often_as_best_sellers_and_vary_more(spark, reque
     ours = checked_recommendations(spark, folder, earlier)
     assert hits(ours) >= hits(baseline)
     assert len(set().union(*ours.values())) >= 2 * len(set().union(*baseline.values()))
+
+
+def test_offers_are_not_shuffled_one_by_one_and_large_buyers_lose_none(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_MOST_OWNED_PER_TASK", 20)
+    sales = [(nif, f"P{number:02d}") for nif in range(1, 41) for number in range(nif)]
+    facts = frame(spark, "nif bigint, sku string", sales)
+    result = recommendations.recommend(facts, 3, seed=1, audiences=1)
+    assert not re.search(r"hashpartitioning\(nif#\w+, sku", plan_of(result, "simple"))
+    assert rows_of(result, "nif", "sort_no", "sku") == [
+        (nif, place, f"P{number:02d}")
+        for nif in range(1, 41)
+        for place, number in enumerate(range(nif, 40)[:3], 1)
+    ]
+
+
+def test_tastes_are_learned_in_few_blocks_until_those_are_full():
+    sizes = (1_000, 300_000, 30_000_000, 1_000_000_000)
+    assert [recommendations._blocks(size, 200) for size in sizes] == [1, 4, 8, 51]
