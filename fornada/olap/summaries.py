@@ -11,6 +11,8 @@ from fornada.functions.money import euros, sales_cents
 from fornada.functions.periods import period_label, period_start
 from fornada.operators.frames import sums
 from fornada.plans.star import document_values
+from fornada.session import small_tasks, tasks_for
+from fornada.storage.scratch import stage_compactly
 
 CUBE_AXES = ("store_id", "document_type_id", "sale_year")
 ALL_MEMBERS = 0
@@ -30,17 +32,21 @@ def subtotal_cube(facts: DataFrame) -> DataFrame:
 
     One pass reduces the facts to a row per cell and customer and a row per cell and product, and
     only those are expanded eightfold. The sums travel on the customer rows: a document has one
-    customer and lies in one cell, so documents add up like lines do.
+    customer and lies in one cell, so documents add up like lines do. Both steps hold their
+    groups in memory, so their tasks are sized by counted rows.
     """
     document, product = [*CUBE_AXES, "nif", "sale_date", "order_ref"], [*CUBE_AXES, "sku"]
-    dated = facts.withColumn("sale_year", F.year("sale_date"))
+    spark, dated = facts.sparkSession, facts.withColumn("sale_year", F.year("sale_date"))
+    dated = stage_compactly(dated.select(*document, "sku", "total_amount"), "facts")
     reduced = dated.groupingSets([document, product], *document, "sku").agg(
         sales_cents(), F.count("*").alias("num_lines"), F.lit(1).alias("num_documents")
     )
     additive = sums("cents", "num_lines", "num_documents")
-    members = reduced.groupBy(*CUBE_AXES, "nif", "sku").agg(*additive)
+    with small_tasks(spark, tasks_for(spark, dated.count())):
+        members = stage_compactly(reduced.groupBy(*CUBE_AXES, "nif", "sku").agg(*additive))
     # With all of a customer's or product's cells in one task, the expansion needs no shuffle.
-    expanded = members.repartition("nif", "sku")
+    # About half of the eight copies fall together.
+    expanded = members.repartition(tasks_for(spark, 4 * members.count()), "nif", "sku")
     for axis in CUBE_AXES:
         expanded = expanded.withColumn(axis, F.explode(F.array(axis, F.lit(ALL_MEMBERS))))
     distinct = expanded.groupBy(*CUBE_AXES, "nif", "sku").agg(*additive)
