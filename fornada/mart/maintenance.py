@@ -19,7 +19,7 @@ from fornada.operators.numbering import number_rows
 from fornada.operators.survivors import first_per_key
 from fornada.plans.conform import typed_till_rows
 from fornada.plans.dimensions import PRODUCT_COLUMNS
-from fornada.plans.facts import FACT_COLUMNS, FACT_PARTITIONS, by_day
+from fornada.plans.facts import FACT_COLUMNS, FACT_PARTITIONS, by_day, by_day_if_scattered
 from fornada.plans.star import PublishedStar
 from fornada.quality.constraints import MART_FOREIGN_KEYS
 from fornada.quality.integrity import require_integrity
@@ -141,5 +141,5 @@ def _without(release: Release, table: str, ids_by_column: Mapping[str, DataFrame
     if table != model.SALES:
         return release.warehouse.write(table, kept)
     months = partitions_of(marked.where(hit), FACT_PARTITIONS)
-    rewritten = kept.where(in_partitions(FACT_PARTITIONS, months))
-    return release.patched(write_table(release.warehouse, table, by_day(rewritten)), months)
+    rewritten = by_day_if_scattered(kept.where(in_partitions(FACT_PARTITIONS, months)))
+    return release.patched(write_table(release.warehouse, table, rewritten), months)
