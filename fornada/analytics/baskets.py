@@ -16,7 +16,8 @@ from fornada.operators.itemsets import frequent_sets
 from fornada.operators.joins import lookup
 from fornada.operators.order_statistics import value_at, value_ranks
 from fornada.plans.star import document_values
-from fornada.storage.scratch import stage
+from fornada.session import small_tasks, tasks_for
+from fornada.storage.scratch import stage, stage_compactly
 
 
 def basket_figures(facts: DataFrame) -> DataFrame:
@@ -45,8 +46,10 @@ def bought_together(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     `lines` should come from shops that record orders. The till's documents are only a guess.
     """
     basket = F.struct("store_id", "order_ref").alias("basket")
-    members = stage(lines.select(basket, F.col("sku").alias("item")).distinct(), "members")
-    baskets = members.select("basket").distinct().count()
+    sold = stage_compactly(lines.select(basket, F.col("sku").alias("item")), "sold")
+    with small_tasks(sold.sparkSession, tasks_for(sold.sparkSession, sold.count())):
+        members = stage(sold.distinct(), "members")
+        baskets = members.select("basket").distinct().count()
     confidence = F.col("together") / F.col("count_a")
     return frequent_pairs(members, min_baskets).select(
         F.col("item_a").alias("sku_a"),

@@ -12,15 +12,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fornada.operators.joins import lookup
-from fornada.session import shuffle_partitions
-from fornada.storage.scratch import stage
+from fornada.session import shuffle_partitions, small_tasks, tasks_for
+from fornada.storage.scratch import stage, stage_compactly
 
 TILE_SIZE = 64
+PAIRS_PER_TASK = 2_000_000
+# Only for sizing tasks: the largest baskets list few of their pairs, or none.
+_MOST_EXPECTED_PARTNERS = 1_000
 
 
 def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """From distinct, stored (basket, item) rows: item_a < item_b, together, count_a and count_b."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    spark = members.sparkSession
+    tasks = tasks_for(spark, members.count())
+    with small_tasks(spark, tasks):
+        sizes = stage_compactly(members.groupBy("basket").agg(F.count("*").alias("size")), "sizes")
+    partners = F.least("size", F.lit(_MOST_EXPECTED_PARTNERS))
+    (pairs,) = sizes.agg(F.zeroifnull(F.sum(F.col("size") * partners / 2))).first()
+    # A task holds the pairs that it counts, so there are as many tasks as those need.
+    with small_tasks(spark, max(tasks, int(pairs // PAIRS_PER_TASK))):
+        return _counted_pairs(members, sizes, min_count, tile_size)
+
+
+def _counted_pairs(
+    members: DataFrame, sizes: DataFrame, min_count: int, tile_size: int
+) -> DataFrame:
     large = stage(sizes.where(F.col("size") > tile_size), "large_baskets")
     sized = lookup(members, large, ["basket"], spread_by=["item"])
     items = stage(_frequent_items(members, sized, min_count), "items")
