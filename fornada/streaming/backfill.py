@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
+from fornada.sources.formats import COMPACT_PARQUET
 from fornada.storage.files import SharedPath
 from fornada.storage.scratch import scratch_folder, scratch_scope
 from fornada.streaming.runner import read_inbox
@@ -35,7 +36,7 @@ def backfill(
             rows = sources[table]
             delivery = F.pmod(F.xxhash64(F.lit(table), rows.columns[0]), F.lit(deliveries))
             parcels = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            parcels.parquet(f"{held}/{table}")
+            parcels.options(**COMPACT_PARQUET).parquet(f"{held}/{table}")
             (inbox / table).make_folder()
 
         concurrently(spark, *(partial(pack, table) for table in tables))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fornada.operators.frames import union_all
 from fornada.sources.schemas import SCHEMAS
-from fornada.storage.scratch import scratch_scope, stage
+from fornada.storage.scratch import scratch_scope, stage_compactly
 from fornada.storage.warehouse import Release, Table, Warehouse
 
 Trigger = Mapping[str, Any]
@@ -88,7 +88,7 @@ def bundle(**streams: DataFrame) -> DataFrame:
 
 def unbundle(batch: DataFrame) -> dict[str, DataFrame]:
     """The parts of a batch of `bundle`, read from the source once."""
-    stored = stage(batch, "batch")
+    stored = stage_compactly(batch, "batch")
     return {
         name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in stored.columns
     }

@@ -15,7 +15,7 @@ from fornada.operators.joins import lookup, with_keys
 from fornada.plans import lines
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
-from fornada.storage.scratch import stage
+from fornada.storage.scratch import stage, stage_compactly
 from fornada.storage.warehouse import Release, Table, Warehouse
 from fornada.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -74,12 +74,13 @@ def start_order_lines(
         new_orders, new_items = unbundle(batch).values()
         awaited = with_keys(release.read(EARLY_ITEMS), new_orders.select("id"), "order_id")
         known = sources.using(shop_orders=release.read(SEEN_ORDERS).unionByName(new_orders))
-        delivery = _delivery_of(stage(awaited.unionByName(new_items), "items"), known)
+        delivery = _delivery_of(stage_compactly(awaited.unionByName(new_items), "items"), known)
         tried = lines.relational_lines(delivery, with_raw=True)
-        matched = stage(tried.where(F.col("sale_date").isNotNull()), "matched")
-        early = new_items.join(matched, F.col("id") == F.col("line_ref"), "left_anti")
+        matched = stage_compactly(tried.where(F.col("sale_date").isNotNull()), "matched")
+        dated = delivery["shop_orders"].dropna(subset="created_at").select("id").toDF("order_id")
+        early = lookup(new_items, dated, ["order_id"], spread_by=["id"], how="left_anti")
         additions = {
-            EARLY_ITEMS: early,
+            EARLY_ITEMS: early.select(*new_items.columns),
             SEEN_ORDERS: new_orders,
             SALE_LINES: lines.accepted(matched),
             REJECTED_LINES: lines.rejected(matched),

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from operator import itemgetter
+from threading import Lock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from fornada.sources.schemas import SCHEMAS
 from fornada.storage.warehouse import Release, Warehouse
 from fornada.streaming import customers, jobs, runner, sales
 from fornada.streaming.runner import read_inbox
-from tests.support import defined_rows, frame, rows_of
+from tests.support import defined_rows, frame, plan_of, rows_of
 from tests.tidy_shops import ANA, LIMA, RUI, till_row
 
 ARRIVING = ("shop_orders", "shop_order_items", "order_documents", "till_rows")
@@ -75,6 +76,24 @@ def test_an_item_waits_for_its_order_and_an_order_for_its_items(run):
     assert files_of(early) < files_of(last)
 
 
+def test_waiting_items_are_found_from_the_orders_and_not_from_the_lines(run, monkeypatch):
+    plans, printing = {}, Lock()
+
+    def watched(release, name, rows):
+        with printing:
+            plans[name] = plan_of(rows, "simple")
+        return runner.append(release, name, rows)
+
+    monkeypatch.setattr(sales, "append", watched)
+    release = run(
+        sales.start_order_lines,
+        shop_orders=[(7, datetime(2020, 1, 1), ANA, 1), (9, None, ANA, 1)],
+        shop_order_items=[(1, 2, 1, 7), (2, 1, 1, 8), (3, 1, 1, 9), (4, 1, 1, None)],
+    )
+    assert rows_of(release.read(sales.EARLY_ITEMS), "id") == [(2,), (3,), (4,)]
+    assert "line_ref" not in plans[sales.EARLY_ITEMS]
+
+
 def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
     release, folders = Warehouse(spark, str(tmp_path)).current().followed_by([]), []
