@@ -13,13 +13,14 @@ from fornada.mart.deliveries import with_origin
 from fornada.mart.incremental import Increment
 from fornada.matching.export_keys import match_keys
 from fornada.operators.numbering import number_rows
+from fornada.operators.sieve import sieve
 from fornada.plans import dimensions, lines
 from fornada.prepare.enrichment import correct_prices
 from fornada.session import concurrently
 from fornada.sources.catalog import Sources
 from fornada.sources.schemas import SCHEMAS
 from fornada.sources.till_exports import scan_exports
-from fornada.storage.scratch import scratch_scope, stage
+from fornada.storage.scratch import scratch_scope, stage_compactly
 from fornada.storage.warehouse import Release, Warehouse
 
 
@@ -39,12 +40,13 @@ def load_exports(sources: Sources, mart_dir: str, load_time: datetime) -> Releas
         if delivery.new_files.isEmpty():
             return stored
 
-        scan = scan_exports(stage(delivery.new_rows.withColumnRenamed("place", "line_no")))
-        till = sources.using(till_rows=_as_till_rows(stage(scan.sales), sources))
-        arrived = stage(lines.till_lines(till, with_raw=True), "lines")
+        new_rows = delivery.new_rows.withColumnRenamed("place", "line_no")
+        scan = scan_exports(stage_compactly(new_rows))
+        till = sources.using(till_rows=_as_till_rows(stage_compactly(scan.sales), sources))
+        arrived = stage_compactly(lines.till_lines(till, with_raw=True), "lines")
         sold = lines.accepted(arrived)
-        buyers = sources["master_customers"].join(sold.select("nif").distinct(), "nif")
-        products = sources["master_products"].join(sold.select("sku").distinct(), "sku")
+        buyers = _named_on(sold, sources["master_customers"], "nif")
+        products = _named_on(sold, sources["master_products"], "sku")
         concurrently(
             sources.spark,
             partial(increment.add_days, arrived.select("sale_date").dropna().distinct()),
@@ -71,6 +73,10 @@ def _by_origin(mart: Release, table: str, number: str) -> DataFrame:
     return with_origin(at_till, number, mart, "till_rows")
 
 
+def _named_on(sold: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    return sieve(master, sold, [key]).join(sold.select(key).distinct(), key)
+
+
 def _as_till_rows(sales: DataFrame, sources: Sources) -> DataFrame:
     keys = match_keys(sales, sources["master_customers"], sources["master_products"])
     keyed = correct_prices(sales).join(keys, "line_no")

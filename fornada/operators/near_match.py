@@ -6,15 +6,22 @@ or deleting the same position from both makes them equal. So each text gets sign
 
 A digest is the XOR of a 128-bit hash per (position, code point), after Zobrist (1970). All of a
 text's deletions then follow from running XORs, in time linear in its length.
+
+Signatures take many times the room of their text. One edit leaves three quarters of a candidate as
+they are, so only the candidates that share three quarters with a sought text get signatures.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fornada.operators.joins import lookup
 from fornada.session import shuffle_partitions
 from fornada.storage.scratch import stage
 
 _NOTHING_DELETED = -1
+_PARTS = 4
 
 
 def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -31,7 +38,8 @@ def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFram
     rest = asked.where(F.col("id").isNull()).drop("id")
 
     at, nowhere = F.col("position"), F.lit(_NOTHING_DELETED)
-    offered = _signatures(known, "id", each=[("shortened", at)], once=("whole", nowhere))
+    similar = stage(_sharing_an_outline(known, rest), "similar")
+    offered = _signatures(similar, "id", each=[("shortened", at)], once=("whole", nowhere))
     replaced, inserted, deleted = ("shortened", at), ("shortened", nowhere), ("whole", at + 1)
     sought = _signatures(rest, "handle", each=[replaced, inserted, deleted], once=("whole", at))
 
@@ -40,6 +48,26 @@ def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFram
     return exact.union(near.join(rest, "handle").select("text", "id", F.lit(1)))
 
 
+def _sharing_an_outline(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidates that differ from one of the texts in a single part at most."""
+    outlines = F.concat(*(_outlines(F.length("text") + change) for change in (-1, 0, 1)))
+    sought = stage(texts.select(F.explode(outlines).alias("outline")).distinct(), "outlines")
+    offered = candidates.select("id", F.explode(_outlines(F.length("text"))).alias("outline"))
+    met = lookup(offered, sought, ["outline"], spread_by=["id"], how="left_semi")
+    return candidates.join(met, "id", "left_semi")
+
+
+def _outlines(length: Column) -> Column:
+    """For each part of a candidate of that length, a hash of the text before and after it."""
+    bounds = [F.floor(length / _PARTS * part).cast("int") for part in range(_PARTS + 1)]
+    return F.array(
+        *(
+            F.xxhash64(length, F.left("text", start), F.right("text", length - end))
+            for start, end in pairwise(bounds)
+        )
+    )
+
+
 def _signatures(
     texts: DataFrame, key: str, each: list[tuple[str, Column]], once: tuple[str, Column]
 ) -> DataFrame:

@@ -8,11 +8,12 @@ import math
 from collections.abc import Mapping, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,18 @@ def plan_of(result: DataFrame, mode: str = "extended") -> str:
     return printed.getvalue()
 
 
+def first_arguments(monkeypatch, module: ModuleType, function: str) -> list[list[Row]]:
+    """A list that gains the rows of the function's first argument whenever it is called."""
+    calls, original = [], getattr(module, function)
+
+    def watched(rows, *arguments, **options):
+        calls.append(rows.collect())
+        return original(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, function, watched)
+    return calls
+
+
 def csv_rows(folder: str | Path) -> list[dict[str, str]]:
     """The records of all CSV files below a folder, read by the standard library."""
     records = []
