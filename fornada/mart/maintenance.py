@@ -16,6 +16,7 @@ from fornada.model import DateRange
 from fornada.operators.frames import any_of, highest
 from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
+from fornada.operators.sieve import sieve
 from fornada.operators.survivors import first_per_key
 from fornada.plans.conform import typed_till_rows
 from fornada.plans.dimensions import PRODUCT_COLUMNS
@@ -61,14 +62,12 @@ def remove_till_resends(release: Release, till_rows: DataFrame, days: DateRange)
     if it has a resend's number and values, so `till_rows` may be any part of what was loaded.
     """
     sent = till_rows.where(days.holds_text(F.col("sale_date")))
-    content = [or_empty(F.col(name)) for name in TILL_FIELDS]
-    originals = sent.groupBy(*content).agg(F.min("line_no").alias("line_no"))
-    resends = typed_till_rows(sent.join(originals, "line_no", "left_anti"))
-    resends = resends.withColumnRenamed("line_no", "line_ref")
     stored = PublishedStar(release).sales(days).where(F.col("store_id") == model.TILL_STORE)
     same_line = ["line_ref", "sale_date", "nif", "sku", "quantity", "unit_price"]
-    corrected = stored.join(resends, same_line, "left_anti")
-    return replace_period(release, model.TILL_STORE, days, corrected)
+    with scratch_scope(release.warehouse.spark):
+        resends = typed_till_rows(_resends(sent)).withColumnRenamed("line_no", "line_ref")
+        corrected = stored.join(stage(resends.select(*same_line)), same_line, "left_anti")
+        return replace_period(release, model.TILL_STORE, days, corrected)
 
 
 def delete_cascading(release: Release, doomed: Mapping[str, DataFrame]) -> Release:
@@ -130,6 +129,16 @@ def merge_products(release: Release, master: DataFrame) -> Release:
     return release.followed_by(tables).publish()
 
 
+def _resends(sent: DataFrame) -> DataFrame:
+    """Till rows that equal an earlier one. Texts are compared only where their hash repeats."""
+    content = [or_empty(F.col(name)) for name in TILL_FIELDS]
+    hashed = sent.withColumn("digest", F.xxhash64(*content))
+    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1)
+    suspects = stage(sieve(hashed, repeated, ["digest"]).drop("digest"), "suspects")
+    originals = suspects.groupBy(*content).agg(F.min("line_no").alias("line_no"))
+    return suspects.join(originals, "line_no", "left_anti")
+
+
 def _without(release: Release, table: str, ids_by_column: Mapping[str, DataFrame]) -> Table:
     """Rewrite a table without the rows that hold one of the given ids in the given column."""
     stored = marked = release.read(table)
