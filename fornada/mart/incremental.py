@@ -14,6 +14,7 @@ from fornada.mart.build import SALES_TABLES, MartBuild, write_table
 from fornada.operators.differences import Differences
 from fornada.operators.frames import any_of, extent, highest, stack, union_all
 from fornada.operators.joins import with_keys, without_keys
+from fornada.operators.sieve import sieve
 from fornada.plans import addresses, dimensions, facts, lines
 from fornada.quality.integrity import require_integrity
 from fornada.session import concurrently
@@ -167,7 +168,9 @@ class Increment:
         rows = facts.fact_rows(lines.accepted(arrived, "id"), documents, *keyed)
 
         earlier, again = self._stored.read(model.REJECTED_LINES), lines.with_source_key(arrived)
-        untouched = earlier.join(again, list(lines.SOURCE_KEY), "left_anti")
+        key = list(lines.SOURCE_KEY)
+        judged_anew = stage(earlier.select(*key).join(again, key, "left_semi"), "keys")
+        untouched = earlier.join(judged_anew, key, "left_anti")
         quarantine = untouched.unionByName(lines.rejected(arrived))
         added, _ = concurrently(
             self._warehouse.spark,
@@ -195,6 +198,7 @@ class Increment:
         key = list(model.DOCUMENT_KEY)
         months = partitions_of(facts.with_partition_columns(sold), facts.FACT_PARTITIONS)
         nearby = self.sales.where(in_partitions(facts.FACT_PARTITIONS, months))
+        nearby = sieve(nearby, sold, ["store_id", "sale_date", "nif"])
         headers = lines.headers_of_lines(sold).withColumnRenamed("document_ref", "new_ref")
         matched = stage(headers.join(facts.headers_of_facts(nearby), key, "left"), "documents")
         is_new = F.col("document_num").isNull()
