@@ -25,6 +25,7 @@ from fornada.operators.joins import lookup
 from fornada.operators.numbering import number_rows
 from fornada.plans import facts, lines
 from fornada.plans.conform import sold_within, typed_till_rows
+from fornada.quality.totals import yearly_figures
 from fornada.sources.catalog import Sources
 from fornada.sources.schemas import ADDRESS_FIELDS
 from fornada.storage.scratch import stage
@@ -127,15 +128,7 @@ def resume_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     stopped = MartBuild.from_folder(spark, data_dir, out_dir)
     stopped.write(*model.DIMENSION_TABLES)
     release = load_mart(stopped.sources, str(stopped.warehouse.root), stopped.load_time)
-
-    figures = release.read(model.SALES).groupBy("store_id", "sale_year").agg(
-        F.count("*").alias("num_lines"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-        F.count_distinct("document_num").alias("num_documents"),
-        sales_cents(),
-    )
-    return figures.withColumn("total_sales", euros("cents")).drop("cents")
+    return yearly_figures(release.read(model.SALES))
 
 
 def incremental_mart_load(

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fornada.functions.money import cents, euros
+from fornada.functions.bits import bit_of, word_of
+from fornada.functions.money import cents, euros, sales_cents
 from fornada.functions.parsing import finite
 from fornada.functions.periods import period_label, period_start
 from fornada.model import REJECTED_LINES, SALES
@@ -38,6 +39,28 @@ def reconcile(sources: Sources, release: Release) -> DataFrame:
     )
 
 
+def yearly_figures(sales: DataFrame) -> DataFrame:
+    """Lines, range of ids, documents and sales of stored facts, per store and year.
+
+    Document numbers are dense, so they are counted exactly in 64-bit sets, a row for each set.
+    """
+    number = F.col("document_num")
+    words = sales.groupBy("store_id", "sale_year", word_of(number)).agg(
+        F.count("*").alias("num_lines"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.zeroifnull(F.bit_count(F.bit_or(bit_of(number)))).alias("num_documents"),
+        sales_cents(),
+    )
+    return words.groupBy("store_id", "sale_year").agg(
+        F.sum("num_lines").alias("num_lines"),
+        F.min("min_id").alias("min_id"),
+        F.max("max_id").alias("max_id"),
+        F.sum("num_documents").alias("num_documents"),
+        euros(F.sum("cents")).alias("total_sales"),
+    )
+
+
 def items_total(items: Column) -> Column:
     """Price times quantity over a document's items, in euros; null if any item lacks either."""
 
