@@ -136,14 +136,15 @@ class _Sitting:
             case model.DATES:
                 return dimensions.date_dimension(dimensions.sale_days(sources))
             case model.CUSTOMERS:
-                winners = dimensions.winning_customers(sources)
+                winners = dimensions.whole_winners(dimensions.customer_records(sources), "nif")
                 return dimensions.customer_dimension(winners, self.build.load_time)
             case model.ADDRESSES:
                 return addresses.address_dimension(sources, self._read(model.CUSTOMERS))
             case model.OWNERLESS_ADDRESSES:
                 return addresses.ownerless_addresses(sources, self._read(model.CUSTOMERS))
             case model.PRODUCTS:
-                return dimensions.product_dimension(dimensions.winning_products(sources))
+                winners = dimensions.whole_winners(dimensions.product_records(sources), "sku")
+                return dimensions.product_dimension(winners)
             case model.STORE_LIST:
                 return dimensions.store_dimension(sources.spark)
             case model.TYPE_LIST:

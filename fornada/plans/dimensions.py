@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from fornada.functions.parsing import finite, iso_day
 from fornada.functions.text import full_name, tag_email
-from fornada.model import DOCUMENT_STORE, DOCUMENT_TYPES, RELATIONAL_STORE, STORES, TILL_STORE
+from fornada.model import (
+    DOCUMENT_STORE,
+    DOCUMENT_TYPES,
+    RELATIONAL_STORE,
+    STORE_IDS,
+    STORES,
+    TILL_STORE,
+)
 from fornada.operators.frames import constant_table, select_once, union_all
 from fornada.operators.joins import without_keys
 from fornada.operators.numbering import number_rows, place_among_few
+from fornada.operators.sieve import sieve
 from fornada.operators.survivors import first_per_key
 from fornada.plans.conform import explode_items, typed_till_rows
 from fornada.sources.catalog import Sources
@@ -56,6 +64,22 @@ def date_dimension(days: DataFrame, first_id: int = 1) -> DataFrame:
     )
 
 
+def whole_winners(records: DataFrame, key: str) -> DataFrame:
+    """The winning record of each key, for callers that need all winners with all their columns.
+
+    Every sale repeats a record, and each task would pass on its own copy of the texts. The winners'
+    places are therefore found first, from keys and numbers alone, and most losers never move.
+    """
+    store, place = F.col("source_store"), F.col("source_seq")
+    firsts = [F.min(F.when(store == store_id, place)) for store_id in STORE_IDS]
+    winning = records.groupBy(key).agg(
+        F.min(store).alias("source_store"), F.coalesce(*firsts).alias("source_seq")
+    )
+    at_front = (store == RELATIONAL_STORE) | place.isNull()
+    from_sales = sieve(records.where(~at_front), winning.where(~at_front), [key, "source_seq"])
+    return first_per_key(records.where(at_front).union(from_sales), [key], PRIORITY)
+
+
 def customer_records(sources: Sources) -> DataFrame:
     """Every record of a customer with a NIF."""
     return union_all([registered_records(sources), buyer_records(sources)])
