@@ -90,7 +90,13 @@ def lookup(
 
 
 def lookup_in_ranges(
-    rows: DataFrame, table: DataFrame, on: str, along: str, *, ranges: int, sample_from: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    along: str,
+    *,
+    ranges: int,
+    sample_from: DataFrame,
 ) -> DataFrame:
     """A left `lookup` whose partitions are consecutive ranges of `on` and `along`.
 
@@ -99,18 +105,19 @@ def lookup_in_ranges(
     integer column `along`, each with a copy. `sample_from` is a cheaper table that has at least
     all the values of `on` and `along` that `rows` has.
     """
-    hot = KeySample(sample_from, [on]).slices([on])
-    is_hot = F.xxhash64(on).isin(list(hot))
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = KeySample(sample_from, keys).slices(keys)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     piece = F.when(is_hot, F.shiftright(along, _PIECE_BITS)).otherwise(0).alias("_piece")
-    entries = table.select(on, F.struct(*table.drop(on).columns).alias("_found"))
+    entries = table.select(*keys, F.struct(*table.drop(*keys).columns).alias("_found"))
     parts = [rows.select("*", piece), entries.where(~is_hot).withColumn("_piece", F.lit(0))]
     if hot:
-        pieces = sample_from.where(is_hot).select(on, piece).distinct()
-        parts.append(pieces.join(F.broadcast(entries.where(is_hot)), on))
+        pieces = sample_from.where(is_hot).select(*keys, piece).distinct()
+        parts.append(pieces.join(F.broadcast(entries.where(is_hot)), keys))
 
-    mixed = union_all(parts).repartitionByRange(ranges, on, "_piece")
+    mixed = union_all(parts).repartitionByRange(ranges, *keys, "_piece")
     mixed = mixed.withColumn("_is_row", F.col("_found").isNull())
-    in_piece = Window.partitionBy(on, "_piece").orderBy("_is_row", along)
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy("_is_row", along)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = mixed.withColumn("_found", F.first("_found").over(so_far))
     return joined.where("_is_row").select(*rows.columns, "_found.*")

@@ -2,7 +2,8 @@
 
 Where a shop records orders, its facts are numbered in their order. A line then travels to its
 product with nothing but its own few values, and from there to its order's range, where it gets both
-its document's columns and its number. Other lines take the general way of `facts.fact_rows`.
+its document's columns and its number. Till lines are numbered first, and meet their receipts in
+ranges of days. Tables with repeated keys take the general way of `facts.fact_rows`.
 """
 
 from __future__ import annotations
@@ -89,7 +90,17 @@ class FullLoad:
         return _loaded(_numbered(sold), rejected)
 
     def _till(self) -> Loaded:
-        return self._by_document_key(TILL_STORE)
+        """Ranges of days are what the table is written in, so no shuffle follows the join."""
+        numbered = facts.number_lines(lines.till_lines(self.sources, with_raw=True))
+        items, receipt = lines.accepted(numbered, "id"), ["sale_date", "nif"]
+        headers = self._headers(TILL_STORE, self._customer_ids())
+        headers = headers.select(*receipt, F.col("document_ref").alias("order_ref"), *DOCUMENT_IDS)
+        product_ids, count = facts.ids_by_key(self.products, "sku", "product_id"), items.count()
+        ranges = tasks_for(self.sources.spark, count)
+        sold = lookup(items.drop("order_ref"), product_ids, ["sku"], spread_by=["id"])
+        sold = lookup_in_ranges(sold, headers, receipt, "id", ranges=ranges, sample_from=items)
+        sales = facts.checked(lines.accepted(sold, "id", *DOCUMENT_IDS, "product_id"))
+        return Loaded(sales, count, lines.rejected(numbered))
 
     def _by_document_key(self, store: int) -> Loaded:
         numbered = facts.number_lines(lines.source_lines(self.sources, [store], with_raw=True))

@@ -14,7 +14,8 @@ from fornada.plans import facts
 from fornada.quality.integrity import IntegrityError
 from fornada.session import size_setting, small_tasks
 from fornada.storage.warehouse import Warehouse
-from tests.support import plan_of, rows_of, with_rows
+from tests.support import first_arguments, plan_of, rows_of, with_rows
+from tests.tidy_shops import LIMA, till_row
 
 
 def test_numbered_lines_of_orders_are_written_without_another_shuffle(
@@ -58,3 +59,14 @@ def test_small_tasks_leave_the_session_as_it_was(spark):
     with small_tasks(spark, 500):
         assert [size_setting(spark, key) for key in keys] == [16 * 2**20, 500]
     assert [size_setting(spark, key) for key in keys] == before
+
+
+def test_till_facts_are_written_where_they_meet_their_receipts(spark, tidy, tmp_path, monkeypatch):
+    crowd = [till_row(line_no, LIMA, "AAA111") for line_no in range(4, 10_004)]
+    sources = with_rows(tidy, till_rows=crowd)
+    regrouped = first_arguments(monkeypatch, facts, "by_day")
+    mart = MartBuild(sources, Warehouse(spark, str(tmp_path)), LOAD_TIME).publish([model.SALES])
+    at_till = mart.read(model.SALES).where(F.col("store_id") == model.TILL_STORE)
+    receipts = at_till.groupBy("document_num", "order_ref").agg(F.count("*"), F.max("id"))
+    assert rows_of(receipts) == [(100_000_006, 1, 10_002, 10_010), (100_000_007, 2, 1, 9)]
+    assert not regrouped
