@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fornada.functions.parsing import iso_day
@@ -29,20 +29,26 @@ def address_uses(documents: DataFrame) -> DataFrame:
     return uses.dropna(subset=["nif", "first_seen"])
 
 
-def combine_uses(uses: DataFrame) -> DataFrame:
-    """One row per address: its first use and its number of uses. Its own output combines too."""
+def combine_uses(uses: DataFrame, **more: Column) -> DataFrame:
+    """One row per address: its first use, its number of uses and `more` aggregates.
+
+    Its own output combines too.
+    """
     combined = uses.groupBy(*ADDRESS_KEY).agg(
         F.min("first_doc_seq").alias("first_doc_seq"),
         F.min("first_seen").alias("first_seen"),
         F.sum("num_documents").alias("num_documents"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
-    return combined.select("first_doc_seq", *ADDRESS_KEY, "first_seen", "num_documents")
+    return combined.select("first_doc_seq", *ADDRESS_KEY, "first_seen", "num_documents", *more)
 
 
 def addresses_not_on_file(documents: DataFrame, on_file: DataFrame) -> DataFrame:
     """Addresses on order documents that the relational shop does not hold for that customer."""
-    known = on_file.withColumnRenamed("customer_nif", "nif")
-    return without_keys(combine_uses(address_uses(documents)), known, ADDRESS_KEY)
+    known = on_file.withColumnRenamed("customer_nif", "nif").select(*ADDRESS_KEY)
+    mentions = union_all([address_uses(documents), known])
+    combined = combine_uses(mentions, is_known=F.bool_or(F.col("num_documents").isNull()))
+    return combined.where(~F.col("is_known")).drop("is_known")
 
 
 def address_records(sources: Sources) -> DataFrame:
