@@ -3,8 +3,14 @@
 # Standard CSV: a header, and a quote inside a field is doubled.
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
-# Version 2 stores running ids as their differences, which take next to no room.
-COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Version 2 stores running ids as their differences, which take next to no room. Those that repeat
+# on every line of a document would get a dictionary instead, which is several times as large.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#document_num": "false",
+    "parquet.enable.dictionary#order_ref": "false",
+}
 
 WRITE_OPTIONS = {
     "parquet": COMPACT_PARQUET,
