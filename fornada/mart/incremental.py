@@ -125,7 +125,7 @@ class Increment:
             sources.spark,
             partial(self.add_days, dimensions.sale_days(sources)),
             partial(self.add_customers, dimensions.winning_customers(sources), load_time),
-            partial(self.add_products, dimensions.winning_products(sources)),
+            partial(self.add_products, dimensions.products_in_one_pass(sources)),
         )
 
     def add_days(self, days: DataFrame) -> None:

@@ -181,6 +181,11 @@ def listed_products(master: DataFrame) -> DataFrame:
 
 
 def winning_products(sources: Sources) -> DataFrame:
+    return whole_winners(product_records(sources), "sku")
+
+
+def products_in_one_pass(sources: Sources) -> DataFrame:
+    """The `winning_products` for callers that read only some of their SKUs or columns."""
     return first_per_key(product_records(sources), ["sku"], PRIORITY)
 
 

@@ -81,7 +81,7 @@ class LiveStar(Star):
                 owners = dimensions.winning_customers(sources).withColumn("id", F.col("nif"))
                 return address_dimension(sources, owners).drop("id", "customer_id")
             case model.PRODUCTS:
-                return dimensions.winning_products(sources)
+                return dimensions.products_in_one_pass(sources)
             case model.STORE_LIST:
                 return dimensions.store_dimension(sources.spark)
             case model.TYPE_LIST:

@@ -17,7 +17,7 @@ def test_the_store_counts_before_the_row_and_the_row_before_the_item(spark):
 
 
 def test_losing_product_records_stay_where_they_are(spark, tidy, tmp_path, monkeypatch):
-    winners = dimensions.winning_products(tidy)
+    winners = dimensions.products_in_one_pass(tidy)
     moved = first_arguments(monkeypatch, dimensions, "first_per_key")
     mart = MartBuild(tidy, Warehouse(spark, str(tmp_path)), LOAD_TIME).write(model.PRODUCTS)
     values = dimensions.PRODUCT_COLUMNS[1:]
