@@ -24,6 +24,7 @@ from fornada.plans.lines import (
     rejection_reason,
     till_lines,
 )
+from fornada.session import ROWS_PER_TASK, small_tasks
 from fornada.sources.catalog import Sources
 
 FACT_COLUMNS = (
@@ -132,11 +133,17 @@ def by_day(facts: DataFrame) -> DataFrame:
 
 
 def by_day_if_scattered(facts: DataFrame) -> DataFrame:
-    """Leave facts where they are if each task has few months. They are evaluated to find out."""
+    """Leave facts where they are if each task has few months.
+
+    They are evaluated to find out, in tasks as small as those that write them. A larger task reads
+    many unrelated files, and would make any long table look scattered.
+    """
     files = with_partition_columns(facts).select(*FACT_PARTITIONS, F.spark_partition_id())
-    files = files.toDF(*FACT_PARTITIONS, "task").distinct()
+    files = files.toDF(*FACT_PARTITIONS, "task").groupBy(*FACT_PARTITIONS, "task").count()
     strays = F.count("*") - 2 * F.count_distinct(*FACT_PARTITIONS)
-    (scattered,) = files.agg(strays > _FILES_PER_TASK * (F.max("task") + 1)).first()
+    tasks = F.greatest(F.max("task") + 1, F.sum("count") / ROWS_PER_TASK)
+    with small_tasks(facts.sparkSession):
+        (scattered,) = files.agg(strays > _FILES_PER_TASK * tasks).first()
     return by_day(facts) if scattered else facts
 
 

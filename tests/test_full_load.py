@@ -12,7 +12,7 @@ from fornada.defaults import LOAD_TIME
 from fornada.mart.build import MartBuild
 from fornada.plans import facts
 from fornada.quality.integrity import IntegrityError
-from fornada.session import size_setting, small_tasks
+from fornada.session import settings, size_setting, small_tasks
 from fornada.storage.warehouse import Warehouse
 from tests.support import first_arguments, plan_of, rows_of, with_rows
 from tests.tidy_shops import LIMA, till_row
@@ -46,6 +46,14 @@ def test_only_facts_that_would_make_many_files_are_regrouped(spark, month, shuff
     assert ("Exchange" in plan_of(facts.by_day_if_scattered(rows), "simple")) == shuffled
 
 
+def test_many_files_of_few_months_each_are_not_regrouped(spark, tmp_path):
+    day = F.add_months(F.lit(date(2010, 1, 1)), F.pmod(F.hash("id"), F.lit(100)))
+    rows = spark.range(0, 1_000, 1, 40).withColumns({"store_id": F.lit(1), "sale_date": day})
+    stored = Warehouse(spark, str(tmp_path)).replace("lines", rows)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m"}):
+        assert "Exchange" not in plan_of(facts.by_day_if_scattered(stored), "simple")
+
+
 def test_running_ids_take_next_to_no_room(spark, tmp_path):
     stored = Warehouse(spark, str(tmp_path)).replace("ids", spark.range(100_000, numPartitions=1))
     (file,) = stored.inputFiles()
