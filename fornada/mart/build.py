@@ -158,12 +158,14 @@ class _Sitting:
 
     def _load_lines(self) -> Loaded:
         """The facts and the quarantine, once every dimension that facts refer to is written."""
-        documents, dates, customers, products, *_ = concurrently(
+        (at_till, documents), dates, customers, products, *_ = concurrently(
             self.sources.spark,
             self._documents,
             *(partial(self._read, name) for name in _PARENTS[model.SALES]),
         )
-        return FullLoad(self.sources, documents, dates, customers, products).run()
+        return FullLoad(self.sources, at_till, documents, dates, customers, products).run()
 
-    def _documents(self) -> DataFrame:
-        return facts.number_documents(facts.document_headers(self.sources))
+    def _documents(self) -> tuple[DataFrame, DataFrame]:
+        """The numbered till lines, and all numbered documents. Receipts come from those lines."""
+        at_till = facts.number_lines(lines.till_lines(self.sources, with_raw=True))
+        return at_till, facts.number_documents(facts.document_headers(self.sources, at_till))

@@ -97,16 +97,18 @@ def lookup_in_ranges(
     *,
     ranges: int,
     sample_from: DataFrame,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """A left `lookup` whose partitions are consecutive ranges of `on` and `along`.
 
     One shuffle thus serves both the join and a sort. `table` must have one row per key, which is
     sorted in before that key's rows and handed down to them. A hot key is cut into pieces by the
     integer column `along`, each with a copy. `sample_from` is a cheaper table that has at least
-    all the values of `on` and `along` that `rows` has.
+    all the values of `on` and `along` that `rows` has. Pass a `sample` of it to share that with
+    other lookups.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = KeySample(sample_from, keys).slices(keys)
+    hot = (sample or KeySample(sample_from, keys)).slices(keys)
     is_hot = F.xxhash64(*keys).isin(list(hot))
     piece = F.when(is_hot, F.shiftright(along, _PIECE_BITS)).otherwise(0).alias("_piece")
     entries = table.select(*keys, F.struct(*table.drop(*keys).columns).alias("_found"))

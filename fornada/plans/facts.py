@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ FACT_PARTITIONS = ("store_id", "sale_year", "sale_month")
 _FILES_PER_TASK = 32
 
 
+class Spread(NamedTuple):
+    """How many facts there are, and whether their tasks would each write files for many months."""
+
+    num_facts: int
+    scattered: bool
+
+
 def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     """Give source lines their fact ids, in the order in which the shops recorded them.
 
@@ -52,12 +61,14 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     return number_rows(lines, order, start=first_id)
 
 
-def document_headers(sources: Sources) -> DataFrame:
+def document_headers(sources: Sources, at_till: DataFrame | None = None) -> DataFrame:
     """Every sales document, in the shape of `headers_of_lines`.
 
     Orders and order documents count even without an accepted line, so they use up a number.
     Orders also bring the `created_at` and `document_type_id` that their items lack.
+    A caller that has stored the `till_lines` passes them as `at_till`, to spare parsing them again.
     """
+    at_till = till_lines(sources) if at_till is None else at_till
     orders = sources["shop_orders"].select(
         F.lit(RELATIONAL_STORE).alias("store_id"),
         F.col("id").alias("order_ref"),
@@ -73,7 +84,7 @@ def document_headers(sources: Sources) -> DataFrame:
         "customer.nif",
     )
     recorded = union_all([orders, documents]).withColumn("document_ref", F.col("order_ref"))
-    return union_all([recorded, headers_of_lines(accepted(till_lines(sources)))])
+    return union_all([recorded, headers_of_lines(accepted(at_till))])
 
 
 def headers_of_facts(facts: DataFrame) -> DataFrame:
@@ -132,19 +143,23 @@ def by_day(facts: DataFrame) -> DataFrame:
     return facts.repartitionByRange("store_id", "sale_date", "id")
 
 
-def by_day_if_scattered(facts: DataFrame) -> DataFrame:
-    """Leave facts where they are if each task has few months.
+def by_day_if_scattered(facts: DataFrame, spread: Spread | None = None) -> DataFrame:
+    """Leave facts where they are if each task has few months. Pass their `spread` if known."""
+    return by_day(facts) if (spread or spread_of(facts)).scattered else facts
+
+
+def spread_of(facts: DataFrame) -> Spread:
+    """Evaluate the facts once, in tasks as small as those that write them.
 
-    They are evaluated to find out, in tasks as small as those that write them. A larger task reads
-    many unrelated files, and would make any long table look scattered.
+    A larger task reads many unrelated files, and would make any long table look scattered.
     """
     files = with_partition_columns(facts).select(*FACT_PARTITIONS, F.spark_partition_id())
     files = files.toDF(*FACT_PARTITIONS, "task").groupBy(*FACT_PARTITIONS, "task").count()
     strays = F.count("*") - 2 * F.count_distinct(*FACT_PARTITIONS)
     tasks = F.greatest(F.max("task") + 1, F.sum("count") / ROWS_PER_TASK)
     with small_tasks(facts.sparkSession):
-        (scattered,) = files.agg(strays > _FILES_PER_TASK * tasks).first()
-    return by_day(facts) if scattered else facts
+        num_facts, scattered = files.agg(F.sum("count"), strays > _FILES_PER_TASK * tasks).first()
+    return Spread(num_facts or 0, bool(scattered))
 
 
 def laid_out(facts: DataFrame) -> DataFrame:

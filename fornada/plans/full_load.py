@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fornada.model import DOCUMENT_STORE, RELATIONAL_STORE, TILL_STORE
 from fornada.operators.frames import union_all
-from fornada.operators.joins import lookup, lookup_in_ranges
+from fornada.operators.joins import KeySample, lookup, lookup_in_ranges
 from fornada.operators.numbering import number_in_ranges
 from fornada.plans import facts, lines
 from fornada.plans.facts import DOCUMENT_IDS
@@ -34,9 +34,10 @@ class Loaded(NamedTuple):
 
 @dataclass(frozen=True)
 class FullLoad:
-    """The sources with their numbered `documents` and the dimensions made from them."""
+    """The sources, their numbered `till_lines` and `documents`, and their dimensions."""
 
     sources: Sources
+    till_lines: DataFrame
     documents: DataFrame
     dates: DataFrame
     customers: DataFrame
@@ -70,10 +71,13 @@ class FullLoad:
 
         items = self.sources["shop_order_items"]
         ranges = tasks_for(self.sources.spark, items.count())
-        sold = lookup(items, listed, ["product_id"], spread_by=["id"])
-        sold = lookup_in_ranges(sold, orders, "order_id", "id", ranges=ranges, sample_from=items)
+        sample = KeySample(items, ["product_id"], ["order_id"])
+        sold = lookup(items, listed, ["product_id"], spread_by=["id"], sample_from=sample)
+        sold = lookup_in_ranges(
+            sold, orders, "order_id", "id", ranges=ranges, sample_from=items, sample=sample
+        )
         numbered = _numbered(lines.item_lines(sold, items.columns, True, *DOCUMENT_IDS, "sku_id"))
-        return _loaded(numbered, lines.rejected(numbered))
+        return _loaded(numbered, lines.rejected_when_numbered(numbered))
 
     def _embedded(self) -> Loaded:
         if not self._has_unique_keys("order_documents"):
@@ -82,32 +86,35 @@ class FullLoad:
         headers = headers.select("order_ref", "sale_date", "nif", *DOCUMENT_IDS)
         items = lines.document_lines(self.sources).drop("sale_date", "nif")
         ranges = tasks_for(self.sources.spark, items.count())
-        sold = lookup(items, self._product_ids(), ["sku"], spread_by=["order_ref", "line_ref"])
+        sample, line = KeySample(items, ["sku"], ["order_ref"]), ["order_ref", "line_ref"]
+        sold = lookup(items, self._product_ids(), ["sku"], spread_by=line, sample_from=sample)
         sold = lookup_in_ranges(
-            sold, headers, "order_ref", "line_ref", ranges=ranges, sample_from=items
+            sold, headers, "order_ref", "line_ref", ranges=ranges, sample_from=items, sample=sample
         )
         rejected = lines.rejected(lines.document_lines(self.sources, with_raw=True))
         return _loaded(_numbered(sold), rejected)
 
     def _till(self) -> Loaded:
         """Ranges of days are what the table is written in, so no shuffle follows the join."""
-        numbered = facts.number_lines(lines.till_lines(self.sources, with_raw=True))
-        items, receipt = lines.accepted(numbered, "id"), ["sale_date", "nif"]
+        items, receipt = lines.accepted(self.till_lines, "id"), ["sale_date", "nif"]
         headers = self._headers(TILL_STORE, self._customer_ids())
         headers = headers.select(*receipt, F.col("document_ref").alias("order_ref"), *DOCUMENT_IDS)
         product_ids, count = facts.ids_by_key(self.products, "sku", "product_id"), items.count()
         ranges = tasks_for(self.sources.spark, count)
-        sold = lookup(items.drop("order_ref"), product_ids, ["sku"], spread_by=["id"])
-        sold = lookup_in_ranges(sold, headers, receipt, "id", ranges=ranges, sample_from=items)
+        items, sample = items.drop("order_ref"), KeySample(items, ["sku"], receipt)
+        sold = lookup(items, product_ids, ["sku"], spread_by=["id"], sample_from=sample)
+        sold = lookup_in_ranges(
+            sold, headers, receipt, "id", ranges=ranges, sample_from=items, sample=sample
+        )
         sales = facts.checked(lines.accepted(sold, "id", *DOCUMENT_IDS, "product_id"))
-        return Loaded(sales, count, lines.rejected(numbered))
+        return Loaded(sales, count, lines.rejected_when_numbered(self.till_lines))
 
     def _by_document_key(self, store: int) -> Loaded:
         numbered = facts.number_lines(lines.source_lines(self.sources, [store], with_raw=True))
         sold = lines.accepted(numbered, "id")
         documents = self.documents.where(F.col("store_id") == store)
         sales = facts.fact_rows(sold, documents, self.dates, self.customers, self.products)
-        return Loaded(facts.by_day(sales), sold.count(), lines.rejected(numbered))
+        return Loaded(facts.by_day(sales), sold.count(), lines.rejected_when_numbered(numbered))
 
     def _headers(self, store: int, by_nif: DataFrame) -> DataFrame:
         documents = self.documents.where(F.col("store_id") == store)
@@ -133,4 +140,5 @@ def _numbered(in_ranges: DataFrame) -> DataFrame:
 def _loaded(numbered: DataFrame, rejected: DataFrame) -> Loaded:
     sold = lines.accepted(numbered, "id", *DOCUMENT_IDS, "sku_id")
     sales = facts.checked(sold.withColumnRenamed("sku_id", "product_id"))
-    return Loaded(facts.by_day_if_scattered(sales), sold.count(), rejected)
+    spread = facts.spread_of(sales)
+    return Loaded(facts.by_day_if_scattered(sales, spread), spread.num_facts, rejected)

@@ -157,6 +157,14 @@ def rejected(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_when_numbered(numbered: DataFrame) -> DataFrame:
+    """`rejected` for stored lines whose rejected ones were sorted last.
+
+    Only those have a `raw`, and by that filter Parquet skips the pages of the accepted ones.
+    """
+    return rejected(numbered.where(F.col("raw").isNotNull()))
+
+
 def rejection_reason() -> Column:
     """The first rule that a line breaks; null if it is accepted."""
     return F.coalesce(*(F.when(holds, None).otherwise(name) for name, holds in _rules().items()))
