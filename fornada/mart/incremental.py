incremental_mart_load: audit each stored folder once

Symptom: The audit after three loads read nearly the whole fact table six times.
Evidence: For 5.0 million facts the job read 157,474,180 rows in 273 scans and 412 stages. 30 million of them were the audit counting the same folders for each release and comparing files with themselves.
Fix: A folder is counted once for all releases that list it, and rows are compared only if a table lost or replaced a folder or changed its columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2916 -> 2897 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 7.93 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 11595 -> 10399 s, shuffle 37.45 -> 37.42 GB, spill 0.00 -> 0.00 GB, read 68.24 -> 46.77 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 2948 -> 2766 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 8.00 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -12,7 +12,7 @@ from fornada import model
 from fornada.mart import deliveries
 from fornada.mart.build import SALES_TABLES, MartBuild, write_table
 from fornada.operators.differences import Differences
-from fornada.operators.frames import any_of, extent, highest, stack, union_all
+from fornada.operators.frames import any_of, constant_table, extent, highest, stack, union_all
 from fornada.operators.joins import with_keys, without_keys
 from fornada.operators.sieve import sieve
 from fornada.plans import addresses, dimensions, facts, lines
@@ -75,19 +75,25 @@ def load_addresses(sources: Sources, warehouse: Warehouse, load_time: datetime)
 
 
 def changed_rows(earlier: Release, later: Release) -> DataFrame:
-    """Per growing table, how many rows of `earlier` are altered or gone in `later`."""
+    """Per growing table, how many rows of `earlier` are altered or gone in `later`.
+
+    A table that has only gained folders is not read: its files would be compared with themselves.
+    """
+    spark = later.warehouse.spark
 
     def digests(release: Release, table: str) -> DataFrame:
         return release.read(table).select("id", F.xxhash64("*").alias("digest"))
 
     def changed(table: str) -> DataFrame:
+        if later.contains(earlier, table):
+            return constant_table(spark, "changed_rows bigint", [(0,)])
         sides = digests(earlier, table), digests(later, table)
         differences = Differences(*sides, _BLOCK_BITS["id"])
         ours, theirs = (differences.narrow(side, "id") for side in sides)
         lost = ours.join(theirs, ["id", "digest"], "left_anti")
         return lost.agg(F.count("*").alias("changed_rows"))
 
-    counts = concurrently(later.warehouse.spark, *(partial(changed, t) for t in GROWING_TABLES))
+    counts = concurrently(spark, *(partial(changed, table) for table in GROWING_TABLES))
     return stack(dict(zip(GROWING_TABLES, counts)), "table_name")
 
 

@@ -287,5 +287,19 @@ def _load_tables(spark: SparkSession, data_dir: str, out_dir: str | None, *names
 
 
 def _row_counts(tables: Sequence[str], **releases: Release) -> DataFrame:
-    """Row counts of several releases, each in a column of its name, to be summed by table."""
-    return union_all(release.row_counts(tables, name) for name, release in releases.items())
+    """Row counts of several releases, each in a column of its name, to be summed by table.
+
+    A folder that several of them list is counted once for all of those.
+    """
+    counts = []
+    for table in tables:
+        listed = {name: set(release.tables[table].folders) for name, release in releases.items()}
+        # The group of all releases is always there, so that a table without folders counts as 0.
+        groups = {tuple(releases): []}
+        for folder in sorted(set().union(*listed.values())):
+            names = tuple(name for name in listed if folder in listed[name])
+            groups.setdefault(names, []).append(folder)
+        for names, folders in groups.items():
+            count = releases[names[0]].with_folders(table, folders).row_counts([table])
+            counts.append(count.select("table_name", *(F.col("row_count").alias(n) for n in names)))
+    return union_all(counts)

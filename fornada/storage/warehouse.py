@@ -49,6 +49,11 @@ class Table:
     def empty(cls, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
         return cls(name, schema.json(), [], partition_by)
 
+    @property
+    def columns(self) -> str:
+        """The names and types of the columns, whether they allow nulls or not."""
+        return StructType.fromJson(json.loads(self.schema)).simpleString()
+
 
 class Warehouse:
     """A folder of tables and their releases."""
@@ -161,6 +166,16 @@ class Release:
         """A view of this release that lacks one table."""
         return replace(self, tables={key: t for key, t in self.tables.items() if key != name})
 
+    def with_folders(self, name: str, folders: Sequence[str]) -> Release:
+        """A view of this release in which one table has just these folders."""
+        part = replace(self.tables[name], folders=folders)
+        return replace(self, tables={**self.tables, name: part})
+
+    def contains(self, earlier: Release, name: str) -> bool:
+        """Whether a table still has all the folders it had in `earlier`, under the same columns."""
+        same_columns = self.tables[name].columns == earlier.tables[name].columns
+        return same_columns and set(self.paths(name)) >= set(earlier.paths(name))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and failed jobs, for whoever expires old data."""
         used = {f"{t.name}/{f.split('/')[0]}" for t in self.tables.values() for f in t.folders}
