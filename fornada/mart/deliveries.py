@@ -25,6 +25,8 @@ NUMBERED_TABLES = ("order_documents", "till_rows")
 _LEDGER = "source_table string, file_name string, first_no bigint, num_rows bigint, digest bigint"
 # A later file's numbers hold the position in their lower bits, and the file above them.
 _POSITION_BITS = 32
+# `register` hands out numbers above this one, so lower ones are never in its way.
+FILE_NUMBERS_FROM = 1 << _POSITION_BITS
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def with_origin(rows: DataFrame, number: str, stored: Release, table: str) -> Da
     """The rows that came by `register`, with their `file_name` and `line_position`."""
     ledger = _ledger(stored, table)
     blocks = ledger.select("file_name", F.shiftright("first_no", _POSITION_BITS).alias("block"))
-    rows = rows.where(F.col(number) >= 1 << _POSITION_BITS).withColumns(
+    rows = rows.where(F.col(number) >= FILE_NUMBERS_FROM).withColumns(
         {
             "block": F.shiftright(number, _POSITION_BITS),
             "line_position": F.col(number) % (1 << _POSITION_BITS),

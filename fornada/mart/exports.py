@@ -20,7 +20,7 @@ from fornada.session import concurrently
 from fornada.sources.catalog import Sources
 from fornada.sources.schemas import SCHEMAS
 from fornada.sources.till_exports import scan_exports
-from fornada.storage.scratch import scratch_scope, stage_compactly
+from fornada.storage.scratch import scratch_scope, stage, stage_compactly
 from fornada.storage.warehouse import Release, Warehouse
 
 
@@ -45,8 +45,11 @@ def load_exports(sources: Sources, mart_dir: str, load_time: datetime) -> Releas
         till = sources.using(till_rows=_as_till_rows(stage_compactly(scan.sales), sources))
         arrived = stage_compactly(lines.till_lines(till, with_raw=True), "lines")
         sold = lines.accepted(arrived)
-        buyers = _named_on(sold, sources["master_customers"], "nif")
-        products = _named_on(sold, sources["master_products"], "sku")
+        buyers, products = concurrently(
+            sources.spark,
+            partial(_named_on, sold, sources["master_customers"], "nif"),
+            partial(_named_on, sold, sources["master_products"], "sku"),
+        )
         concurrently(
             sources.spark,
             partial(increment.add_days, arrived.select("sale_date").dropna().distinct()),
@@ -74,7 +77,8 @@ def _by_origin(mart: Release, table: str, number: str) -> DataFrame:
 
 
 def _named_on(sold: DataFrame, master: DataFrame, key: str) -> DataFrame:
-    return sieve(master, sold, [key]).join(sold.select(key).distinct(), key)
+    """The master rows that the lines name. Stored, as both their keys and their values are read."""
+    return stage(sieve(master, sold, [key]).join(sold.select(key).distinct(), key), "named")
 
 
 def _as_till_rows(sales: DataFrame, sources: Sources) -> DataFrame:

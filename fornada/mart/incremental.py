@@ -120,7 +120,8 @@ class Increment:
         store, key = _LINE_ORIGINS[table]
         of_store = F.col("store_id") == store
         rejected = self._stored.read(model.REJECTED_LINES).where(of_store).select("source_id")
-        last_used = highest(self.sales.where(of_store).select(key).union(rejected), key)
+        used = self.sales.where(of_store).select(key).union(rejected)
+        last_used = highest(used.where(F.col(key) >= deliveries.FILE_NUMBERS_FROM), key)
         delivery = deliveries.register(self._stored, table, rows, last_used)
         self._append(model.DELIVERED_FILES, delivery.new_files)
         return delivery
@@ -166,8 +167,7 @@ class Increment:
 
         A line that was in quarantine before is judged anew. Call it once.
         """
-        unused = (0, model.FIRST_DOCUMENT_NUMBER - 1)
-        last_numbers = self._stored.notes.get("last_numbers") or _last_numbers(self.sales, unused)
+        last_numbers = self._stored.notes.get("last_numbers") or _last_stored_numbers(self.sales)
         arrived = facts.number_lines(new_lines, last_numbers[0] + 1)
         documents = self._documents(lines.accepted(arrived), last_numbers[1] + 1)
         keyed = map(self._so_far().read, (model.DATES, model.CUSTOMERS, model.PRODUCTS))
@@ -177,7 +177,7 @@ class Increment:
         key = list(lines.SOURCE_KEY)
         judged_anew = stage(earlier.select(*key).join(again, key, "left_semi"), "keys")
         untouched = earlier.join(judged_anew, key, "left_anti")
-        quarantine = untouched.unionByName(lines.rejected(arrived))
+        quarantine = untouched.unionByName(lines.rejected_when_numbered(arrived))
         added, _ = concurrently(
             self._warehouse.spark,
             partial(write_table, self._warehouse, model.SALES, facts.by_day(rows)),
@@ -267,6 +267,18 @@ def _next_id(table: DataFrame) -> int:
     return highest(table, "id") + 1
 
 
+def _last_stored_numbers(sales: DataFrame) -> tuple[int, int]:
+    """`_last_numbers` of a whole mart.
+
+    A full load numbers the till last. The other stores are therefore asked only for numbers above
+    the till's, and Parquet's statistics rule out the files that have none.
+    """
+    at_till, unused = F.col("store_id") == model.TILL_STORE, (0, model.FIRST_DOCUMENT_NUMBER - 1)
+    last_id, last_document = _last_numbers(sales.where(at_till), unused)
+    higher = (F.col("id") > last_id) | (F.col("document_num") > last_document)
+    return _last_numbers(sales.where(~at_till & higher), (last_id, last_document))
+
+
 def _last_numbers(sales: DataFrame, at_least: tuple[int, int]) -> tuple[int, int]:
     """The highest fact id and document number in use."""
     found = sales.agg(F.max("id"), F.max("document_num")).first()
